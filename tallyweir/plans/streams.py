@@ -160,7 +160,7 @@ def load_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         _new_app_id(), f"{workspace}/log", f"{workspace}/output", start_position="earliest"
     )
     job = counts.GraceCounts(spark, settings)
-    run_on_feed(job, table(spark, data_dir, "producer_starts"), FEED_SECONDS)
+    run_on_feed(job, table_path(data_dir, "producer_starts"), FEED_SECONDS)
     return job.result()
 
 

@@ -3,6 +3,7 @@
 from tallyweir.plans.consumers_sql import CLIENT_TOTALS
 from tallyweir.plans.inputs_sql import INPUT, UPDATES, bounds, changelog, counters, hops
 from tallyweir.plans.reports_sql import CELLS
+from tallyweir.plans.tallies_sql import TALLY_TUMBLING
 
 TALLY_SERVICE = f"""
 WITH {INPUT}
@@ -22,6 +23,17 @@ FROM ({changelog("accepted", "appended_at, partition_no, offset_no")})"""
 
 STREAM_CHANGELOG = f"WITH {INPUT} {changelog('countable', 'appended_us, partition_no, offset_no')}"
 
+TALLY_TABLE_UPSERT = TALLY_TUMBLING
+
+TALLY_START_LATEST = f"""
+WITH {INPUT},
+skipped AS (
+    SELECT partition_no, max(offset_no) AS last_skipped
+    FROM records WHERE log_date < DATE '2025-03-30' GROUP BY partition_no)
+SELECT client_name, {bounds()}, {counters()}
+FROM countable LEFT JOIN skipped USING (partition_no)
+WHERE last_skipped IS NULL OR offset_no > last_skipped GROUP BY client_name, start_us"""
+
 TALLY_STATE_RESTORE = f"""
 WITH {INPUT}, {UPDATES},
 counted AS (SELECT client_name, {bounds()}, {counters()} FROM countable GROUP BY client_name, start_us)

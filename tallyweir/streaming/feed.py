@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyweir import schemas
 from tallyweir.folders import WRITE_DEFAULTS, Folder
 from tallyweir.session import session_defaults
 from tallyweir.sinks.tables import Snapshots
+from tallyweir.sources.files import read_files
 from tallyweir.sources.generator import SLOT_SCHEMA, feed_slots, live_events
 
 
 def start_feed(
-    producers: DataFrame,
+    spark: SparkSession,
+    producers: str,
     output: str,
     state: str,
     seed: int = 0,
@@ -24,9 +27,10 @@ def start_feed(
     Every valid producer is a client with its own value range and pace. The fleet is saved in
     ``state`` at the first start, so a resumed feed continues the same log.
     """
-    spark = producers.sparkSession
     fleet = Snapshots(Folder(spark, state) / "fleet", SLOT_SCHEMA)
-    slots = fleet.read() if fleet.next_number() else fleet.write(feed_slots(producers))
+    if fleet.next_number() == 0:
+        fleet.write(feed_slots(read_files(spark, producers, schemas.PRODUCER_STARTS)))
+    slots = fleet.read()
     fleet_size = max(slots.count(), 1)
     ticks = spark.readStream.format("rate").option("rowsPerSecond", fleet_size).load()
     with session_defaults(spark, WRITE_DEFAULTS):

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyweir.sources.replay import Replay
@@ -33,9 +32,9 @@ def run_replay(job: StreamJob, replay: Replay, slices: int | None = None) -> Non
             query.processAllAvailable()
 
 
-def run_on_feed(job: StreamJob, producers: DataFrame, seconds: int) -> None:
+def run_on_feed(job: StreamJob, producers: str, seconds: int) -> None:
     """Run a job on the live feed until that has sent at least ``seconds`` worth of records."""
-    feed = start_feed(producers, job.settings.input, (job.state / "feed").path)
+    feed = start_feed(job.spark, producers, job.settings.input, (job.state / "feed").path)
     with stopping(feed), stopping(job.start()) as query:
         while _seconds_sent(feed) < seconds and not feed.awaitTermination(_POLL_SECONDS):
             pass
