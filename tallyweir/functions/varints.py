@@ -1,15 +1,16 @@
-"""Zigzag varints, the integer encoding of Avro: seven bits a byte, low bits first."""
+"""Zigzag varints, the integer encoding of Avro: seven bits a byte, low bits first.
 
-from __future__ import annotations
+The functions take column names or SQL text. Their expressions are kept small on purpose: the JVM
+does not compile a generated method of more than 8,000 bytes, and then runs it many times slower.
+"""
 
-from functools import reduce
+from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Varints are handled in groups of five bytes, which fit a signed 64-bit word with room to spare.
-_GROUP_BYTES = 5
-_GROUP_BITS = 7 * _GROUP_BYTES
+# Varints are handled in big-endian words of five bytes, which a signed 64-bit integer can hold.
+_WORD_BYTES = 5
 
 
 def max_varint_bytes(bits: int) -> int:
@@ -17,60 +18,64 @@ def max_varint_bytes(bits: int) -> int:
     return -(-bits // 7)
 
 
-def varint_length(data: Column, bits: int) -> Column:
+def varint_length(data: str, bits: int) -> Column:
     """Byte length of the varint that ``data`` starts with.
 
     Null if it is cut short, or too long or too large for an integer of the given width.
     """
     longest = max_varint_bytes(bits)
-    spare_bits = bits - 7 * (longest - 1)
 
-    def ends_at(length: int) -> Column:
-        limit = 1 << spare_bits if length == longest else 0x80
-        ends = F.substring(data, length, 1) < F.lit(bytes([limit]))
-        return F.when(ends & (F.length(data) >= length), length)
+    def ends_at(length: int) -> str:
+        limit = 1 << min(bits - 7 * (length - 1), 7)
+        is_last = f"substring({data}, {length}, 1) < X'{limit:02X}'"
+        return f"WHEN {is_last} AND length({data}) >= {length} THEN {length}"
+
+    return F.expr(f"CASE {' '.join(map(ends_at, range(1, longest + 1)))} END")
+
 
-    return F.coalesce(*(ends_at(length) for length in range(1, longest + 1)))
+def varint_words(data: str, length: str, bits: int) -> Column:
+    """The first ``length`` bytes of ``data`` as an array of words, padded with zeros."""
 
+    def word(first: int) -> str:
+        part = f"substring(substring({data}, 1, {length}), {first + 1}, {_WORD_BYTES})"
+        return f"bigint(conv(rpad(hex({part}), {2 * _WORD_BYTES}, '0'), 16, 10))"
 
-def varint_words(data: Column, length: Column, bits: int) -> Column:
-    """The first ``length`` bytes of ``data`` as an array of big-endian five-byte words."""
-    varint = F.substring(data, 1, length)
-    groups = (
-        F.substring(varint, start + 1, _GROUP_BYTES)
-        for start in range(0, max_varint_bytes(bits), _GROUP_BYTES)
-    )
-    digits = (F.rpad(F.hex(group), 2 * _GROUP_BYTES, "0") for group in groups)
-    return F.array(*(F.conv(text, 16, 10).cast("long") for text in digits))
+    return F.expr(f"array({', '.join(map(word, _word_starts(bits)))})")
 
 
-def varint_value(words: Column, bits: int) -> Column:
+def varint_value(words: str, bits: int) -> Column:
     """The signed integer held by the result of ``varint_words``."""
 
-    def payload(index: int) -> Column:
-        group, place = divmod(index, _GROUP_BYTES)
-        byte = F.shiftright(words[group], 8 * (_GROUP_BYTES - 1 - place))
-        return F.shiftleft(byte.bitwiseAND(0x7F), 7 * index)
+    def payload(index: int) -> str:
+        return f"((({words}[{index // _WORD_BYTES}] >> {_shift(index)}) & 127) << {7 * index})"
 
-    zigzag = _bit_union(payload(index) for index in range(max_varint_bytes(bits)))
-    return F.shiftrightunsigned(zigzag, 1).bitwiseXOR(-payload(0).bitwiseAND(1))
+    zigzag = " | ".join(map(payload, range(max_varint_bytes(bits))))
+    return F.expr(f"(({zigzag}) >>> 1) ^ -({payload(0)} & 1)")
 
 
-def encode_varint(value: Column, bits: int) -> Column:
+def encode_varint(value: str, bits: int) -> Column:
     """The shortest varint for a signed integer of the given width; null for null."""
-    number = value.cast("long")
-    zigzag = F.shiftleft(number, 1).bitwiseXOR(F.shiftright(number, 63))
-    every_byte = F.lit(bytes(range(256)))
+    # Arithmetic on a number that cannot be null compiles without a null check at every step.
+    number = f"coalesce(bigint({value}), 0L)"
+    zigzag = f"(({number} << 1) ^ ({number} >> 63))"
+
+    def byte(index: int) -> str:
+        rest = f"({zigzag} >>> {7 * index})"
+        return f"((({rest} & 127) | (int(({rest} >>> 7) != 0) << 7)) << {_shift(index)})"
+
+    def word(first: int) -> str:
+        packed = " | ".join(map(byte, range(first, first + _WORD_BYTES)))
+        return f"lpad(hex({packed}), {2 * _WORD_BYTES}, '0')"
+
+    padded = f"unhex(concat({', '.join(map(word, _word_starts(bits)))}))"
+    length = f"if(({value}) IS NULL, NULL, int((length(bin({zigzag})) + 6) div 7))"
+    return F.expr(f"substring({padded}, 1, {length})")
 
-    def byte(index: int) -> Column:
-        rest = F.shiftrightunsigned(zigzag, 7 * index)
-        continued = F.when(F.shiftrightunsigned(rest, 7) == 0, 0).otherwise(0x80)
-        code = (rest.bitwiseAND(0x7F) + continued).cast("int")
-        encoded = F.substring(every_byte, code + 1, 1)
-        return encoded if index == 0 else F.when(rest == 0, F.lit(b"")).otherwise(encoded)
 
-    return F.concat(*(byte(index) for index in range(max_varint_bytes(bits))))
+def _word_starts(bits: int) -> range:
+    return range(0, max_varint_bytes(bits), _WORD_BYTES)
 
 
-def _bit_union(parts) -> Column:
-    return reduce(lambda left, right: left.bitwiseOR(right), parts)
+def _shift(index: int) -> int:
+    """Where in its word the varint's byte with this index lies."""
+    return 8 * (_WORD_BYTES - 1 - index % _WORD_BYTES)

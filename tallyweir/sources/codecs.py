@@ -64,16 +64,17 @@ class WireCodec:
 
     key_column: str = "key_bytes"
     value_column: str = "value_bytes"
+    column_type: str = "binary"
 
     def encode(self, schema: RecordSchema) -> Column:
         """The shortest frame for the schema's columns; null if any of them is null."""
         parts = [F.lit(self._header(schema))]
         for field in schema.fields:
-            value = F.col(field.column)
             if field.type == "string":
-                parts += [encode_varint(F.octet_length(value), 32), value.cast("binary")]
+                parts.append(encode_varint(f"octet_length({field.column})", 32))
+                parts.append(F.col(field.column).cast("binary"))
             else:
-                parts.append(encode_varint(value, self._bits(field)))
+                parts.append(encode_varint(field.column, self._bits(field)))
         return F.concat(*parts)
 
     def decode(self, rows: DataFrame, source: str, schema: RecordSchema, status: str) -> DataFrame:
@@ -97,16 +98,18 @@ class WireCodec:
         rest, length, number = F.col("_rest"), F.col("_length"), F.col("_number")
         bits = self._bits(field)
         rows = (
-            rows.withColumn("_length", varint_length(rest, bits))
-            .withColumn("_words", varint_words(rest, length, bits))
-            .withColumn("_number", varint_value(F.col("_words"), bits))
+            rows.withColumn("_length", varint_length("_rest", bits))
+            .withColumn("_words", varint_words("_rest", "_length", bits))
+            .withColumn("_number", varint_value("_words", bits))
             .withColumn("_rest", F.substr(rest, length + 1))
         )
         if field.type != "string":
             return rows.withColumn(field.column, number.cast(field.type))
+        text_length = F.when(number.between(0, F.length(rest)), number.cast("int"))
+        text = F.try_validate_utf8(F.substring(rest, 1, length).cast("string"))
         return (
-            rows.withColumn("_length", F.when(number.between(0, F.length(rest)), number.cast("int")))
-            .withColumn(field.column, F.try_validate_utf8(F.substring(rest, 1, length).cast("string")))
+            rows.withColumn("_length", text_length)
+            .withColumn(field.column, text)
             .withColumn("_rest", F.substr(rest, length + 1))
         )
 
@@ -130,36 +133,61 @@ class JsonCodec:
 
     key_column: str = "key_json"
     value_column: str = "value_json"
+    column_type: str = "string"
 
     def encode(self, schema: RecordSchema) -> Column:
         """JSON text for the schema's columns."""
         return F.to_json(as_members(schema), {"ignoreNullFields": "false"})
 
     def decode(self, rows: DataFrame, source: str, schema: RecordSchema, status: str) -> DataFrame:
-        """Add the schema's columns and ``status`` from the text in ``source``."""
-        text, elements = F.col(source), F.col("_elements")
-        # Spark's parser stops after the first value. To notice anything behind it, the text is
-        # parsed as the first element of an array whose second element is a seal: the text's hash.
-        seal = F.xxhash64(text).cast("string")
-        sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
-        members = ", ".join(f"`{field.member}`: variant" for field in schema.fields)
-        strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-        parsed = rows.withColumn(
-            "_elements", F.from_json(sealed, f"array<struct<{members}, _seal: string>>", strict)
-        )
-        record = F.get(elements, 0)
-        is_one_object = record.isNotNull() & F.get(elements, 1)["_seal"].eqNullSafe(seal)
-        parsed = parsed.withColumns(
-            {field.column: self._typed(record[field.member], field) for field in schema.fields}
+        """Add the schema's columns and ``status`` from the text in ``source``.
+
+        Nearly all texts have the compact form that encoders write, and a pattern takes those apart
+        several times faster than the JSON parser, which gets only the rest.
+        """
+        text, is_compact, pattern = F.col(source), F.col("_is_compact"), self._compact_form(schema)
+        parsed = rows.withColumn("_is_compact", text.rlike(pattern))
+        parsed = self._with_object(parsed, F.when(~is_compact, text), schema).withColumns(
+            {
+                field.column: F.when(
+                    is_compact, F.regexp_extract(text, pattern, group).try_cast(field.type)
+                ).otherwise(self._typed(F.col("_object")[field.member], field))
+                for group, field in enumerate(schema.fields, 1)
+            }
         )
         fields = {field.column: F.col(field.column) for field in schema.fields}
         problem = (
             F.when(text.isNull(), MISSING)
-            .when(~is_one_object, "malformed")
+            .when(~is_compact & F.col("_object").isNull(), "malformed")
             .when(~_all_present(fields), "bad_field")
         )
         return _with_outcome(parsed, rows.columns, fields, status, problem)
 
+    @staticmethod
+    def _compact_form(schema: RecordSchema) -> str:
+        """A pattern for just the schema's members, in order, without blanks or escapes."""
+        string, integer = r'"([^"\\\x00-\x1f]*+)"', r"(-?(?:0|[1-9][0-9]*+))"
+        members = (
+            f'"{field.member}":{string if field.type == "string" else integer}'
+            for field in schema.fields
+        )
+        return r"\A\{" + ",".join(members) + r"\}\z"
+
+    @staticmethod
+    def _with_object(rows: DataFrame, text: Column, schema: RecordSchema) -> DataFrame:
+        """Add the schema's members as ``_object``; null unless ``text`` is exactly one object."""
+        # Spark's parser stops after the first value. To notice anything behind it, the text is
+        # parsed as the first element of an array whose second element is a seal: the text's hash.
+        seal = F.xxhash64(text).cast("string")
+        sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+        members = ", ".join(f"`{field.member}`: variant" for field in schema.fields)
+        strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+        elements = F.from_json(sealed, f"array<struct<{members}, _seal: string>>", strict)
+        is_sealed = F.get("_elements", 1)["_seal"] == seal
+        return rows.withColumn("_elements", elements).withColumn(
+            "_object", F.when(is_sealed, F.get("_elements", 0))
+        )
+
     @staticmethod
     def _typed(member: Column, field: Field) -> Column:
         json_type = "STRING" if field.type == "string" else "BIGINT"
@@ -197,7 +225,7 @@ def _all_present(fields: Mapping[str, Column]) -> Column:
 def _with_outcome(
     parsed: DataFrame, kept: list[str], fields: Mapping[str, Column], status: str, problem: Column
 ) -> DataFrame:
-    readable = F.col(status) == OK
-    outcome = F.struct(*(F.when(readable, value).alias(name) for name, value in fields.items()), status)
+    readable = (F.when(F.col(status) == OK, value).alias(name) for name, value in fields.items())
     # A generator keeps later filters from being pushed down, where each would decode again.
-    return parsed.withColumn(status, problem.otherwise(OK)).select(*kept, F.inline(F.array(outcome)))
+    outcome = F.inline(F.array(F.struct(*readable, status)))
+    return parsed.withColumn(status, problem.otherwise(OK)).select(*kept, outcome)
