@@ -20,8 +20,8 @@ from tallyweir.plans.catalog import named_plans
 from tallyweir.session import build_session
 from tallyweir.sinks.tables import publish
 from tallyweir.streaming import consumer, counts, feed, monitors, open_windows, service
-from tallyweir.streaming.job import StreamJob, StreamSettings
-from tallyweir.streaming.runs import stopping
+from tallyweir.streaming.job import StreamJob, stopping
+from tallyweir.streaming.settings import StreamSettings
 from tallyweir.windows import WindowSpec
 
 JOBS: dict[str, Callable] = {
@@ -101,7 +101,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in (JOBS | {"plan": _run_plan}).items():
         description = inspect.getdoc(job).replace("``", "'")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         for option in _options_of(job):
             command.add_argument(_flag(option), help=OPTIONS[option].help)
         command.add_argument("--config", help="TOML file with further settings")

@@ -4,16 +4,12 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from tallyweir.session import new_workspace, session_defaults
-
-# Spark's default for Parquet is a legacy timestamp type that has no statistics to prune by.
-WRITE_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-_NOTE = "_note.json"
+from tallyweir.session import new_workspace
 
 
 class Folder:
@@ -30,79 +26,50 @@ class Folder:
         return self.path
 
     def exists(self) -> bool:
-        return self._file_system.exists(self._location)
+        file_system, location = self._resolve()
+        return file_system.exists(location)
 
     def is_empty(self) -> bool:
-        return not self.exists() or not self._file_system.listStatusIterator(self._location).hasNext()
+        file_system, location = self._resolve()
+        return not (self.exists() and file_system.listStatusIterator(location).hasNext())
 
     def create(self) -> None:
-        self._file_system.mkdirs(self._location)
-
-    def numbered(self, prefix: str, number: int) -> Folder:
-        """The child with the given number. Names sort in the order of their numbers."""
-        return self / f"{prefix}-{number:010d}"
-
-    def next_number(self, prefix: str) -> int:
-        """One more than the greatest number among the ``numbered`` children; 0 without any."""
-        matches = self._file_system.globStatus((self / f"{prefix}-{'[0-9]' * 10}")._location)
-        if not matches:
-            return 0
-        return int(matches[len(matches) - 1].getPath().getName().removeprefix(f"{prefix}-")) + 1
-
-    def move_to(self, target: Folder) -> None:
-        if target.exists() or not self._file_system.rename(self._location, target._location):
-            raise OSError(f"could not move {self} to {target}")
-
-    def write(
-        self,
-        rows: DataFrame | None,
-        file_format: str = "parquet",
-        partition_by: Sequence[str] = (),
-        note: dict | None = None,
-    ) -> None:
-        """Create this folder with ``rows``, a ``note`` or both, all at once or not at all.
-
-        The rows go to a hidden sibling that is then renamed, which needs the same atomic rename
-        as Spark's own streaming checkpoints.
-        """
-        draft = Folder(self.spark, f"{self.path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
-        try:
-            if rows is not None:
-                with session_defaults(rows.sparkSession, WRITE_DEFAULTS):
-                    writer = rows.write.option("ignoreNullFields", False)
-                    writer.save(draft.path, file_format, partitionBy=list(partition_by) or None)
-            if note is not None:
-                with closing(self._file_system.create((draft / _NOTE)._location)) as stream:
-                    stream.write(json.dumps(note).encode())
-            draft.move_to(self)
-        except Exception:
-            draft._discard()
-            raise
-
-    def note(self) -> dict:
-        """The note that this folder was written with."""
-        with closing(self._file_system.open((self / _NOTE)._location)) as stream:
+        file_system, location = self._resolve()
+        file_system.mkdirs(location)
+
+    def last_name(self, pattern: str) -> str | None:
+        """The name that sorts last among the children that match a glob pattern."""
+        file_system, location = (self / pattern)._resolve()
+        matches = file_system.globStatus(location)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def write_json(self, name: str, content: dict) -> None:
+        """Create a small file that appears whole or not at all. It must not exist yet."""
+        file_system, target = (self / name)._resolve()
+        _, draft = (self / f".{name}.{uuid.uuid4().hex}")._resolve()
+        with closing(file_system.create(draft)) as stream:
+            stream.write(json.dumps(content).encode())
+        if file_system.exists(target) or not file_system.rename(draft, target):
+            raise FileExistsError(f"{self / name} has been written by another run")
+
+    def read_json(self, name: str) -> dict:
+        file_system, location = (self / name)._resolve()
+        with closing(file_system.open(location)) as stream:
             return json.loads(stream.readAllBytes())
 
     @classmethod
     @contextmanager
     def scratch(cls, spark: SparkSession, purpose: str) -> Iterator[Folder]:
-        """A new folder in the shared folder that lasts for the length of a block."""
+        """Make a folder with a random name in the shared folder, and remove it after a block."""
         folder = cls(spark, new_workspace(spark, purpose))
         folder.create()
         try:
             yield folder
         finally:
-            folder._discard()
-
-    def _discard(self) -> None:
-        """Remove a folder that this class has just made under a random name."""
-        self._file_system.delete(self._location, True)
-
-    @property
-    def _location(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+            file_system, location = folder._resolve()
+            file_system.delete(location, True)
 
-    @property
-    def _file_system(self):
-        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+    def _resolve(self):
+        """Hadoop's file system and path objects, for which PySpark has no wrapper."""
+        location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyweir.windows import DAY_MS, SECOND_MS
+from tallyweir.windows import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS
 
 
 def epoch() -> Column:
@@ -44,16 +44,26 @@ def read_as_utc(local_time: Column | str) -> Column:
     return F.make_timestamp_ltz(*fields, F.extract(F.lit("SECOND"), local_time), F.lit("UTC"))
 
 
-def utc_text(millis: Column) -> Column:
-    """Epoch milliseconds as ``2025-03-28T10:00:20Z``, with three decimals unless they are 0."""
-    fraction = F.pmod(millis, F.lit(SECOND_MS))
-    local_epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    clock = F.timestamp_add("MILLISECOND", millis - fraction, local_epoch).cast("string")
-    decimals = F.concat(F.lit("."), F.lpad(fraction.cast("string"), 3, "0"))
-    return F.concat(
-        F.replace(clock, F.lit(" "), F.lit("T")),
-        F.when(fraction == 0, "").otherwise(decimals),
-        F.lit("Z"),
+def utc_text(millis: str) -> Column:
+    """Epoch milliseconds as ``2025-03-28T10:00:20Z``, with three decimals unless they are 0.
+
+    ``millis`` is a column name or SQL text. The clock's digits are looked up, because
+    ``date_format`` would apply the session's time zone.
+    """
+
+    def clock_part(unit_ms: int, cycle_ms: int) -> str:
+        digits = ", ".join(f"'{number:02}'" for number in range(cycle_ms // unit_ms))
+        return f"array({digits})[pmod({millis}, {cycle_ms}) div {unit_ms}]"
+
+    day = f"({millis} - pmod({millis}, {DAY_MS})) div {DAY_MS}"
+    fraction = f"pmod({millis}, {SECOND_MS})"
+    return F.expr(
+        f"""concat(
+            string(date_from_unix_date(int({day}))),
+            'T', {clock_part(HOUR_MS, DAY_MS)},
+            ':', {clock_part(MINUTE_MS, HOUR_MS)},
+            ':', {clock_part(SECOND_MS, MINUTE_MS)},
+            if({fraction} = 0, 'Z', concat('.', lpad(string({fraction}), 3, '0'), 'Z')))"""
     )
 
 

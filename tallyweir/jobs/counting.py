@@ -35,6 +35,9 @@ from tallyweir.windows import DEFAULT_WINDOW, WindowSpec
 
 logger = logging.getLogger(__name__)
 
+# Up to this many tasks share each partition of a rebuilt output log.
+_LOG_LANES = 4096
+
 
 def backfill(
     spark: SparkSession,
@@ -48,11 +51,14 @@ def backfill(
     Writes ``counts``, with one folder per ``window_date``, and ``quarantine``.
     """
     log_format = RECORD_FORMATS[record_format]
-    log = read_files(spark, input, log_format.input_schema)
-    publish(rejected(log_format.sift(log)), f"{output}/quarantine")
-    cells = tally(log_format.decode(log).where(log_format.is_counted()), window)
-    dated = cells.withColumn("window_date", utc_date("window_start")).hint("rebalance", "window_date")
-    return publish(as_results(dated, window, ["window_date"]), f"{output}/counts", ["window_date"])
+    records = log_format.decode(read_files(spark, input, log_format.input_schema))
+    publish(rejected(log_format.sift(records)), f"{output}/quarantine")
+    cells = (
+        tally(records.where(log_format.is_counted()), window)
+        .withColumn("window_date", utc_date("window_start"))
+        .hint("rebalance", "window_date")
+    )
+    return publish(as_results(cells, window, ["window_date"]), f"{output}/counts", ["window_date"])
 
 
 def count_json(
@@ -65,7 +71,7 @@ def count_json(
     log_format = RECORD_FORMATS["json"]
     log = read_files(spark, input, log_format.input_schema)
     # Parsing is most of the work, so both outputs share one pass.
-    with cached(log_format.sift(log)) as records:
+    with cached(log_format.sift(log_format.decode(log))) as records:
         publish(rejected(records), f"{output}/quarantine")
         lines = as_results(tally(accepted(records), window), window).select(
             codecs.as_members(codecs.OUTPUT_KEY).alias("key"),
@@ -83,7 +89,7 @@ def rebuild_updates(
 ) -> DataFrame:
     """Rebuild the output log, one update per counted record, and write it to ``updates``."""
     items = read_countable(spark, input).select(*COUNTED_COLUMNS)
-    updates = update_log(with_windows(items, window), schemas.POSITION, window)
+    updates = update_log(with_windows(items, window), schemas.POSITION, window, lanes=_LOG_LANES)
     return publish(RECORD_FORMATS["typed"].encode_updates(updates), f"{output}/updates")
 
 
@@ -101,7 +107,7 @@ def count_deployments(spark: SparkSession, input: str, deployments: str, output:
     items = read_countable(spark, input)
     passes = (
         tally_each(items, windows).select(
-            "app_id", "client_name", *window_bounds(F.col("size_ms")), *int32_counters()
+            "app_id", "client_name", *window_bounds("size_ms"), *int32_counters()
         )
         for windows in in_passes(accepted_windows)
     )

@@ -40,7 +40,7 @@ def load_day(
     """
     table = loaded_counts(spark, output)
     number = table.next_number()
-    loaded = table.folder(number - 1).note()["loaded_dates"] if number else []
+    loaded = table.commits.note(number - 1)["loaded_dates"] if number else []
     if day.isoformat() in loaded:
         logger.info("%s is already loaded", day)
         return table.read()

@@ -13,6 +13,7 @@ from tallyweir.folders import Folder
 from tallyweir.models import anomalies, faults, forecast
 from tallyweir.operators.records import usable
 from tallyweir.session import cached
+from tallyweir.sinks.commits import Commits
 from tallyweir.sinks.tables import Snapshots, publish
 from tallyweir.sources.files import read_files, read_records
 from tallyweir.windows import DEFAULT_WINDOW, WindowSpec
@@ -63,8 +64,9 @@ def _save(spark: SparkSession, model: PipelineModel | None, output: str) -> None
     if model is None:
         logger.warning("there is too little training data to fit a model")
         return
-    versions = Folder(spark, output) / "model"
-    model.save(versions.numbered(Snapshots.prefix, versions.next_number(Snapshots.prefix)).path)
+    versions = Commits(Folder(spark, output) / "model", Snapshots.kind)
+    with versions.writing(versions.next_number()) as path:
+        model.save(path)
 
 
 def _report(quality: DataFrame, output: str) -> None:

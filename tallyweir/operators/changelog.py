@@ -11,7 +11,7 @@ from tallyweir.functions.labels import LABELS
 from tallyweir.operators.logs import key_partition
 from tallyweir.operators.scan import Greatest, Total, running
 from tallyweir.operators.skew import split_crowded
-from tallyweir.operators.tally import CELL, RESULT_KEY, as_results
+from tallyweir.operators.tally import CELL, COUNTERS, RESULT_KEY, as_results
 from tallyweir.schemas import POSITION
 from tallyweir.windows import WindowSpec
 
@@ -21,55 +21,83 @@ DEFAULT_OUTPUT_PARTITIONS = 256
 # position of the input record that caused it.
 LINEAGE_SCHEMA = "update_no bigint, source_partition_no bigint, source_offset_no bigint"
 
+_ALL_OFFSETS = range(1 << 52)
 _COUNTS_SO_FAR = {
-    **{counter: Total(counter) for counter in (*LABELS, "events")},
+    **{counter: Total(counter) for counter in COUNTERS},
     "record_time": Greatest("record_time"),
 }
 
 
 def running_counts(
-    items: DataFrame, order: Sequence[str], earlier: DataFrame | None = None
+    items: DataFrame,
+    order: Sequence[str],
+    earlier: DataFrame | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add to each windowed record the state of its cell once it has been counted, in ``order``.
 
-    Cells listed in ``earlier`` go on from the counts given there.
+    Cells listed in ``earlier`` go on from the counts given there. ``row_count`` bounds the number
+    of records, if that is known.
     """
-    return running(_increments(items, earlier), CELL, order, _COUNTS_SO_FAR).where("is_record")
+    steps = _increments(items, earlier)
+    return running(steps, CELL, order, _COUNTS_SO_FAR, row_count=row_count).where("is_record")
 
 
-def update_log(
+def place_updates(
     items: DataFrame,
     order: Sequence[str],
-    window: WindowSpec,
     earlier: DataFrame | None = None,
+    *,
     partitions: int = DEFAULT_OUTPUT_PARTITIONS,
-    first_offset: int = 0,
+    lanes: int = 1,
+    offsets: range = _ALL_OFFSETS,
+    row_count: int | None = None,
 ) -> DataFrame:
-    """``running_counts`` in published form, with a position in an output log.
+    """``running_counts``, each with a ``new_partition`` and ``new_offset`` in an output log.
 
-    All updates of a key go to one partition, at rising offsets. Both the offsets and the counts
-    are scans within that partition, so they share one shuffle.
+    All updates of a cell go to one partition, at rising offsets. A partition's cells are spread
+    over ``lanes``, which each number their own share of the ``offsets``. More lanes leave gaps in
+    the log, but let more tasks than there are partitions work on it.
     """
-    rows = _increments(items, earlier).withColumn("target", key_partition(CELL, partitions))
-    rows, pieces = split_crowded(rows, ["target"], order)
-    appended = {"appended": Total(F.col("is_record").cast("int"))}
-    rows = running(rows, ["target"], order, appended, pieces, bounded=True)
-    rows = running(rows, [*reversed(CELL), "target"], ["appended"], _COUNTS_SO_FAR, pieces, bounded=True)
-    return as_results(
-        rows.where("is_record"),
-        window,
-        [
-            "record_time",
-            "appended_at",
-            F.col("events").alias("update_no"),
-            F.col("partition_no").alias("source_partition_no"),
-            F.col("offset_no").alias("source_offset_no"),
-            F.col("target").alias("partition_no"),
-            (F.col("appended") + (first_offset - 1)).alias("offset_no"),
-        ],
+    in_lane = [*CELL, *order]
+    rows = _increments(items, earlier).withColumn("lane", key_partition(CELL, partitions * lanes))
+    rows, cuts = split_crowded(rows, ["lane"], in_lane, row_count=row_count)
+    # Both scans need the same order, so they share one shuffle and one sort.
+    place = {"place": Total(F.col("is_record").cast("int"))}
+    rows = running(rows, ["lane"], in_lane, place, cuts, bounded=True)
+    # A cut lane is sorted anew, and only the place then keeps repeated deliveries in order.
+    in_cell = [*order, "place"] if cuts else order
+    rows = running(rows, ["lane", *CELL], in_cell, _COUNTS_SO_FAR, cuts, bounded=True)
+    lane_start = F.expr(f"lane div {partitions}") * (len(offsets) // lanes) + offsets.start
+    return rows.where("is_record").withColumns(
+        {"new_partition": F.col("lane") % partitions, "new_offset": lane_start + F.col("place") - 1}
     )
 
 
+def as_update_log(placed: DataFrame, window: WindowSpec) -> DataFrame:
+    """The result of ``place_updates`` in published form, with the columns of ``LINEAGE_SCHEMA``."""
+    details = [
+        "record_time",
+        "appended_at",
+        F.col("events").alias("update_no"),
+        F.col("partition_no").alias("source_partition_no"),
+        F.col("offset_no").alias("source_offset_no"),
+        F.col("new_partition").alias("partition_no"),
+        F.col("new_offset").alias("offset_no"),
+    ]
+    return as_results(placed, window, details)
+
+
+def update_log(items: DataFrame, order: Sequence[str], window: WindowSpec, **layout) -> DataFrame:
+    """A whole output log for windowed records. The ``layout`` is as in ``place_updates``."""
+    return as_update_log(place_updates(items, order, **layout), window)
+
+
+def last_counts(counted: DataFrame) -> DataFrame:
+    """The cells as they are after all running counts. Nothing in a cell ever falls."""
+    return counted.groupBy(*CELL).agg(*(F.max(name).alias(name) for name in _COUNTS_SO_FAR))
+
+
 def by_source_position(updates: DataFrame) -> DataFrame:
     """Flat updates under the positions of the input records that caused them."""
     source = (F.col(f"source_{name}").alias(name) for name in POSITION)
@@ -80,7 +108,7 @@ def _increments(items: DataFrame, earlier: DataFrame | None) -> DataFrame:
     """What each record adds to its cell. Earlier counts have no position, so they sort first."""
     steps = items.withColumns(
         {
-            **{label: (F.col("item_type") == label).cast("long") for label in LABELS},
+            **{label: F.expr(f"bigint(item_type = '{label}')") for label in LABELS},
             "events": F.lit(1).cast("long"),
             "record_time": F.col("event_time"),
             "is_record": F.lit(True),
@@ -88,4 +116,5 @@ def _increments(items: DataFrame, earlier: DataFrame | None) -> DataFrame:
     ).drop("item_type", "event_time")
     if earlier is None:
         return steps
-    return steps.unionByName(earlier.withColumn("is_record", F.lit(False)), allowMissingColumns=True)
+    carried = earlier.withColumn("is_record", F.lit(False))
+    return steps.unionByName(carried, allowMissingColumns=True)

@@ -2,8 +2,8 @@
 
 Each partition has its own clock, its *stream time*: the greatest event time among the records that
 have reached the count so far, in offset order. A record is late for a window whose grace period
-ended at or before that time. Spark's watermark cannot express this rule, as it is one clock for the
-whole stream and moves only between micro-batches.
+ended at or before that time. Spark's watermark cannot express this rule, as it is one clock for
+the whole stream and moves only between micro-batches.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyweir.functions.labels import LABELS, UNMATCHED, has_client
 from tallyweir.functions.times import millis_between, period_start, shifted, utc_date
 from tallyweir.operators.records import is_countable
-from tallyweir.operators.scan import Greatest, offset_block, running
+from tallyweir.operators.scan import Greatest, offset_blocks, running
 from tallyweir.operators.tally import CELL, with_windows
 from tallyweir.schemas import POSITION
 from tallyweir.windows import DEFAULT_WINDOW, SECOND_MS, WindowSpec
@@ -29,9 +29,14 @@ GRACE_CHOICES = (0, 20, 60, 600, 3600, 21600, 86380)
 FUNNEL_STAGES = ("invalid", "no_client", "unmatched", "late", "counted")
 
 
-def with_stream_time(items: DataFrame, clocks: DataFrame | None = None) -> DataFrame:
-    """Add each record's ``stream_time``, going on from the partitions' ``clocks`` if given."""
-    timed = _in_offset_order(items, stream_time=Greatest("event_time"))
+def with_stream_time(
+    items: DataFrame, clocks: DataFrame | None = None, row_count: int | None = None
+) -> DataFrame:
+    """Add each record's ``stream_time``, going on from the partitions' ``clocks`` if given.
+
+    ``row_count`` bounds the number of records, if that is known.
+    """
+    timed = _in_offset_order(items, row_count, stream_time=Greatest("event_time"))
     if clocks is None:
         return timed
     return (
@@ -58,10 +63,13 @@ def is_closed(window: WindowSpec, stream_time: Column | None = None) -> Column:
 
 
 def on_time(
-    items: DataFrame, window: WindowSpec = DEFAULT_WINDOW, clocks: DataFrame | None = None
+    items: DataFrame,
+    window: WindowSpec = DEFAULT_WINDOW,
+    clocks: DataFrame | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """One row per record and window that it is in time for."""
-    windowed = with_windows(with_stream_time(items, clocks), window)
+    windowed = with_windows(with_stream_time(items, clocks, row_count), window)
     return windowed.where(~is_closed(window)).drop("stream_time")
 
 
@@ -126,7 +134,7 @@ def grace_losses(
         F.sum("events").alias("events"),
         *(F.sum(name).alias(name) for name in dropped.values()),
         *(F.count_if(F.col(name) > 0).alias(f"hit_{g}") for g, name in dropped.items()),
-        *(F.count_if(F.col(name) == F.col("events")).alias(f"lost_{g}") for g, name in dropped.items()),
+        *(F.count_if(F.expr(f"{name} = events")).alias(f"lost_{g}") for g, name in dropped.items()),
     )
 
     def total(name: str) -> Column:
@@ -174,5 +182,8 @@ def stage_funnel(records: DataFrame, window: WindowSpec = DEFAULT_WINDOW) -> Dat
     )
 
 
-def _in_offset_order(items: DataFrame, **measures: Greatest) -> DataFrame:
-    return running(items, ["partition_no"], ["offset_no"], measures, [offset_block()])
+def _in_offset_order(
+    items: DataFrame, row_count: int | None = None, **measures: Greatest
+) -> DataFrame:
+    blocks = offset_blocks()
+    return running(items, ["partition_no"], ["offset_no"], measures, blocks, row_count=row_count)

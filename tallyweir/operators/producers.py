@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyweir.functions.labels import UNMATCHED, label_counts
 from tallyweir.functions.times import period_start
 from tallyweir.operators.records import delay_ms, labelled, with_client
-from tallyweir.operators.scan import Greatest, Previous, offset_block, running
+from tallyweir.operators.scan import Greatest, Previous, offset_blocks, running
 from tallyweir.schemas import POSITION
 from tallyweir.windows import HOUR_MS
 
@@ -49,16 +49,16 @@ def assign_runs(records: DataFrame, producer_starts: DataFrame) -> DataFrame:
         .where(F.col("client_name").isNotNull() & F.col("event_time").isNotNull())
         .withColumn("is_record", F.col("run").isNull())
     )
-    micros = F.unix_micros("event_time")
     scanned = running(
         merged,
         ["client_name"],
         ["event_time", "is_record"],
-        {"run": Greatest("run"), "micros_before": Previous(F.when(F.col("is_record"), micros))},
+        {"run": Greatest("run"), "before": Previous(F.struct("event_time", "is_record"))},
         [period_start("event_time", HOUR_MS)],
     )
+    pause_ms = (F.unix_micros("event_time") - F.unix_micros("before.event_time")) / 1000
     return scanned.where(F.col("is_record") & F.col("run").isNotNull()).select(
-        *records.columns, "run.*", ((micros - F.col("micros_before")) / 1000).alias("pause_ms")
+        *records.columns, "run.*", F.when(F.col("before.is_record"), pause_ms).alias("pause_ms")
     )
 
 
@@ -110,7 +110,7 @@ def clock_skew(records: DataFrame) -> DataFrame:
             ["client_name", "partition_no"],
             ["offset_no"],
             {"newest": Greatest("event_time")},
-            [offset_block()],
+            offset_blocks(),
         )
         .groupBy("client_name")
         .agg(F.count_if(F.col("event_time") < F.col("newest")).alias("out_of_order"))

@@ -79,6 +79,17 @@ def time_problem(time: Column) -> Column:
     return F.when(time.isNull(), "no_event_time").when(time < epoch(), "before_epoch")
 
 
+def reject_future(records: DataFrame, max_lead_ms: int) -> DataFrame:
+    """Treat an event time more than ``max_lead_ms`` after the record's arrival as no time at all."""
+    ahead = -delay_ms() > max_lead_ms
+    return records.withColumns(
+        {
+            "reason": F.coalesce("reason", F.when(ahead, "from_future")),
+            "event_time": F.when(~ahead, F.col("event_time")),
+        }
+    )
+
+
 def labelled(records: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
     """Add each record's label as ``item_type``."""
     return records.withColumn("item_type", classify(F.col("num_value"), rules))

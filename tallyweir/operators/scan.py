@@ -1,9 +1,9 @@
 """Running values over ordered groups of any size.
 
-A plain window function sorts a whole group in one task. Here a group is cut into blocks that
+A plain window function sorts a whole group in one task. Here a large group is cut into blocks that
 follow its order. Each block is scanned on its own, and one summary row per block carries the
-running value into the blocks after it. This is the two-level prefix scan of Blelloch, "Prefix
-Sums and Their Applications" (1990).
+running value into the blocks after it. This is the blocked prefix scan of Blelloch, "Prefix Sums
+and Their Applications" (1990).
 """
 
 from __future__ import annotations
@@ -24,16 +24,13 @@ _NEIGHBOUR_BLOCK_ROWS = 4000
 
 @dataclass(frozen=True)
 class Measure(ABC):
-    """A running value of ``value``, in the four steps that a scan by blocks needs."""
+    """A running value of ``value`` up to a row, which takes part only if ``inclusive``."""
 
     value: Column | str
-
-    def whole_group(self, rows: WindowSpec) -> Column:
-        """The running value in a group that is not cut at all."""
-        return self.within_block(rows)
+    inclusive: bool = True
 
     @abstractmethod
-    def within_block(self, rows: WindowSpec) -> Column:
+    def over(self, rows: WindowSpec) -> Column:
         """The running value as if the row's block were the first."""
 
     @abstractmethod
@@ -41,74 +38,55 @@ class Measure(ABC):
         """The aggregate that stands for a whole block."""
 
     @abstractmethod
-    def carried(self, summary: str, blocks: WindowSpec) -> Column:
-        """What the summaries of all earlier blocks hand to a block."""
+    def combined(self, carried: str, within_block: str) -> Column:
+        """The final value from that of all earlier blocks and the block's own; both may be null."""
 
-    @abstractmethod
-    def combined(self, carried: Column, within_block: Column) -> Column:
-        """The final value; ``carried`` is null in the first block."""
+    def _so_far(self, rows: WindowSpec) -> WindowSpec:
+        return rows.rowsBetween(Window.unboundedPreceding, 0 if self.inclusive else -1)
 
 
 class Total(Measure):
-    """Sum of a non-null value up to and including the row."""
+    """Sum of a non-null value."""
 
-    def within_block(self, rows):
-        return F.sum(self.value).over(_up_to(rows, 0))
+    def over(self, rows: WindowSpec) -> Column:
+        return F.sum(self.value).over(self._so_far(rows))
 
-    def summary(self, order):
+    def summary(self, order: Sequence[str]) -> Column:
         return F.sum(self.value)
 
-    def carried(self, summary, blocks):
-        return F.sum(summary).over(_up_to(blocks, -1))
-
-    def combined(self, carried, within_block):
-        return F.coalesce(carried, F.lit(0)) + within_block
+    def combined(self, carried: str, within_block: str) -> Column:
+        return F.zeroifnull(carried) + F.zeroifnull(within_block)
 
 
 class Greatest(Measure):
-    """Greatest non-null value up to and including the row."""
+    """Greatest non-null value."""
 
-    def within_block(self, rows):
-        return F.max(self.value).over(_up_to(rows, 0))
+    def over(self, rows: WindowSpec) -> Column:
+        return F.max(self.value).over(self._so_far(rows))
 
-    def summary(self, order):
+    def summary(self, order: Sequence[str]) -> Column:
         return F.max(self.value)
 
-    def carried(self, summary, blocks):
-        return F.max(summary).over(_up_to(blocks, -1))
-
-    def combined(self, carried, within_block):
+    def combined(self, carried: str, within_block: str) -> Column:
         return F.greatest(carried, within_block)
 
 
 class Previous(Measure):
-    """Value of the row before; null for a group's first row.
+    """A non-null value as it was in the row before; null for a group's first row."""
 
-    Values travel inside a struct, which tells a null value from a missing row.
-    """
-
-    def whole_group(self, rows):
+    def over(self, rows: WindowSpec) -> Column:
         return F.lag(self.value).over(rows)
 
-    def within_block(self, rows):
-        return F.lag(self._boxed()).over(rows)
-
-    def summary(self, order):
-        return F.max_by(self._boxed(), F.struct(*order))
-
-    def carried(self, summary, blocks):
-        return F.lag(summary).over(blocks)
-
-    def combined(self, carried, within_block):
-        return F.coalesce(within_block, carried)["value"]
+    def summary(self, order: Sequence[str]) -> Column:
+        return F.max_by(self.value, F.struct(*order))
 
-    def _boxed(self) -> Column:
-        return F.named_struct(F.lit("value"), self.value)
+    def combined(self, carried: str, within_block: str) -> Column:
+        return F.coalesce(within_block, carried)
 
 
-def offset_block() -> Column:
-    """Blocks for a scan in offset order: each spans a fixed range of offsets."""
-    return F.shiftright("offset_no", _OFFSET_BLOCK_BITS)
+def offset_blocks(bits: int = _OFFSET_BLOCK_BITS) -> list[Column]:
+    """Blocks for a scan in offset order: ranges of ``2**bits`` offsets, within wider ranges."""
+    return [F.shiftright("offset_no", 2 * bits), F.shiftright("offset_no", bits)]
 
 
 def running(
@@ -118,33 +96,31 @@ def running(
     measures: Mapping[str, Measure],
     blocks: Sequence[Column | str] = (),
     bounded: bool = False,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add one column per measure, computed per group of ``keys`` in ascending ``order``.
 
-    ``blocks`` are expressions that, taken together, never fall along the order, such as the hour
-    of a time. Keys and blocks must not be null. Blocks that still turn out too large for one task
-    are cut further; ``bounded`` skips that check where the caller knows a bound on their size.
+    Args:
+        rows: The input. Its keys and blocks must not be null.
+        keys: The columns that make a group.
+        order: The columns that order a group.
+        measures: The columns to add, by name.
+        blocks: Expressions, from coarse to fine, that together never fall along the order, such
+            as the hour of a time. They are used only if some group is too large for one task, and
+            a block that is still too large is cut further.
+        bounded: The caller knows that every block fits one task, so no sizes are checked.
+        row_count: An upper bound on the number of rows, if known. A low one saves the check too.
     """
-    named_blocks = {
-        f"_block_{index}": F.col(block) if isinstance(block, str) else block
+    named = {
+        block if isinstance(block, str) else f"_block_{index}": block
         for index, block in enumerate(blocks)
     }
     result = dict.fromkeys([*rows.columns, *measures])
-    rows, pieces = rows.withColumns(named_blocks), []
+    rows = rows.withColumns({name: b for name, b in named.items() if isinstance(b, Column)})
+    cuts = list(named)
     if not bounded:
-        rows, pieces = split_crowded(rows, [*keys, *named_blocks], order)
-    cuts = [*named_blocks, *pieces]
-
-    in_block = Window.partitionBy(*keys, *cuts).orderBy(*order)
-    if not cuts:
-        return rows.withColumns({name: m.whole_group(in_block) for name, m in measures.items()})
-    final = {name: m.combined(F.col(f"_carried_{name}"), F.col(name)) for name, m in measures.items()}
-    return (
-        rows.withColumns({name: m.within_block(in_block) for name, m in measures.items()})
-        .join(_carries(rows, keys, cuts, order, measures), [*keys, *cuts], "left")
-        .withColumns(final)
-        .select(*result)
-    )
+        rows, cuts = split_crowded(rows, keys, order, cuts, row_count)
+    return _scan(rows, keys, cuts, order, measures).select(*result)
 
 
 def with_neighbours(
@@ -171,20 +147,25 @@ def with_neighbours(
     )
 
 
-def _carries(
+def _scan(
     rows: DataFrame,
     keys: Sequence[str],
     cuts: Sequence[str],
     order: Sequence[str],
     measures: Mapping[str, Measure],
 ) -> DataFrame:
-    summaries = rows.groupBy(*keys, *cuts).agg(
-        *(measure.summary(order).alias(name) for name, measure in measures.items())
-    )
-    in_group = Window.partitionBy(*keys).orderBy(*cuts)
-    carried = (m.carried(name, in_group).alias(f"_carried_{name}") for name, m in measures.items())
-    return summaries.select(*keys, *cuts, *carried)
-
+    in_block = Window.partitionBy(*cuts, *keys).orderBy(*order)
+    scanned = rows.withColumns({name: m.over(in_block) for name, m in measures.items()})
+    if not cuts:
+        return scanned
 
-def _up_to(window: WindowSpec, last: int) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, last)
+    # What a block starts from is itself a scan: over the summaries, cut by the coarser blocks.
+    carried = {f"_carried_{name}": measure for name, measure in measures.items()}
+    summaries = rows.groupBy(*cuts, *keys).agg(
+        *(measure.summary(order).alias(name) for name, measure in carried.items())
+    )
+    of_earlier = {name: type(measure)(name, inclusive=False) for name, measure in carried.items()}
+    carries = _scan(summaries, keys, cuts[:-1], cuts[-1:], of_earlier)
+    return scanned.join(carries, [*cuts, *keys]).withColumns(
+        {name: measure.combined(f"_carried_{name}", name) for name, measure in measures.items()}
+    )

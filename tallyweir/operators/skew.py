@@ -1,4 +1,4 @@
-"""Guards against inputs that are larger, or more lopsided, than one task or a broadcast can take."""
+"""Guards against inputs that are larger, or more lopsided, than a task or a broadcast can take."""
 
 from __future__ import annotations
 
@@ -23,15 +23,17 @@ _PIECES_PER_TASK = 4
 _SALTS = 1024
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute a narrow lookup table, and broadcast it only if its row count allows.
+def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Broadcast a narrow lookup table only if its number of rows allows.
 
+    Without ``row_count``, an upper bound on that number, the table is computed once and counted.
     A larger one is left to a shuffle join, whose hot keys adaptive execution splits.
     """
-    conf = rows.sparkSession.conf
-    limit = int(conf.get(MAX_BROADCAST_ROWS_SETTING, str(DEFAULT_MAX_BROADCAST_ROWS)))
-    table = materialize(rows)
-    return F.broadcast(table) if table.count() <= limit else table
+    if row_count is None:
+        rows = materialize(rows)
+        row_count = rows.count()
+    limit = _setting(rows, MAX_BROADCAST_ROWS_SETTING, DEFAULT_MAX_BROADCAST_ROWS)
+    return F.broadcast(rows) if row_count <= limit else rows
 
 
 def with_group_minimum(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
@@ -46,41 +48,50 @@ def with_group_minimum(rows: DataFrame, key: str, value: str, name: str) -> Data
 
 
 def split_crowded(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    blocks: Sequence[str] = (),
+    row_count: int | None = None,
 ) -> tuple[DataFrame, list[str]]:
-    """Cut the groups that are too large for one task into pieces that follow ``order``.
+    """Find the cheapest way to cut ordered groups so that no part is too large for one task.
 
-    Returns all rows, and the columns that number the pieces: none if no group is crowded.
-    Even a group of identical rows is cut, along the input splits that it came from.
+    Returns all rows, and the columns to cut by: none if no group is crowded, else the ``blocks``,
+    and also ``PIECE`` if a block is still crowded. Sizes are estimated from a sample, which only
+    chooses among these plans and has no effect on any result.
     """
-    crowded = _crowded_groups(rows, group)
-    if crowded is None:
+    limit = _setting(rows, MAX_GROUP_ROWS_SETTING, DEFAULT_MAX_GROUP_ROWS)
+    if row_count is not None and row_count <= limit:
         return rows, []
+
+    block, fraction = [*keys, *blocks], min(1.0, _ESTIMATE_ROWS / limit)
+    sample = rows.select(*block).sample(fraction, seed=0)
+    sizes = sample.groupBy(*block).agg((F.count("*") / fraction).alias("rows"))
+    groups = sizes.groupBy(*keys).agg(F.sum("rows").alias("rows"), F.max("rows").alias("in_block"))
+    total, in_group, in_block = groups.agg(F.sum("rows"), F.max("rows"), F.max("in_block")).first()
+    if total is None or in_group <= limit:
+        return rows, []
+    threshold = max(limit, total / shuffle_tasks(rows.sparkSession))
+    if in_block <= threshold:
+        return rows, list(blocks)
+
+    # Fewer blocks than there are shuffle tasks can exceed an even share, which bounds this table.
+    crowded = F.broadcast(materialize(sizes.where(F.col("rows") > threshold).select(*block)))
+    others = rows.join(crowded, block, "left_anti").withColumn(PIECE, F.lit(0))
+    pieces = _in_pieces(rows.join(crowded, block, "left_semi"), [*block, *order])
+    return pieces.unionByName(others), [*blocks, PIECE]
+
+
+def _in_pieces(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Number even ranges of ``order``. Identical rows are cut along the splits they came from."""
     pieces = (
-        rows.join(crowded, list(group), "left_semi")
-        .withColumn(PIECE, F.spark_partition_id())
-        .repartitionByRange(
-            _PIECES_PER_TASK * shuffle_tasks(rows.sparkSession), *group, *order, PIECE
-        )
+        rows.withColumn(PIECE, F.spark_partition_id())
+        .repartitionByRange(_PIECES_PER_TASK * shuffle_tasks(rows.sparkSession), *order, PIECE)
         .withColumn(PIECE, F.spark_partition_id())
     )
-    others = rows.join(crowded, list(group), "left_anti").withColumn(PIECE, F.lit(0))
     # Range bounds differ from one evaluation to the next, so the pieces must be fixed.
-    return materialize(pieces).unionByName(others), [PIECE]
+    return materialize(pieces)
 
 
-def _crowded_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame | None:
-    """Groups above both the row limit and one task's even share of all rows.
-
-    The sample only chooses the plan; it has no effect on results. Fewer groups than there are
-    shuffle tasks can exceed an even share, which bounds the broadcast.
-    """
-    spark = rows.sparkSession
-    limit = int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-    fraction = min(1.0, _ESTIMATE_ROWS / limit)
-    sizes = rows.select(*group).sample(fraction, seed=0).groupBy(*group).count()
-    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
-    threshold = max(limit * fraction, (total or 0) / shuffle_tasks(spark))
-    if (largest or 0) <= threshold:
-        return None
-    return F.broadcast(materialize(sizes.where(F.col("count") > threshold).select(*group)))
+def _setting(rows: DataFrame, name: str, default: int) -> int:
+    return int(rows.sparkSession.conf.get(name, str(default)))

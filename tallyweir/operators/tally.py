@@ -24,6 +24,7 @@ from tallyweir.functions.times import floor_to, period_start, utc_text, window_s
 from tallyweir.windows import DEFAULT_WINDOW, WindowSpec
 
 CELL = ("client_name", "window_start")
+COUNTERS = (*LABELS, "events")
 RESULT_KEY = ("client_name", "window_start", "window_stop")
 
 CELL_SCHEMA = """
@@ -139,12 +140,12 @@ def as_results(
     return cells.select("client_name", *window_bounds(window.size_ms), *int32_counters(), *extra)
 
 
-def window_bounds(size_ms: Column | int) -> list[Column]:
-    """The published text of the bounds of the window at ``window_start``."""
-    start = F.unix_millis("window_start")
+def window_bounds(size_ms: int | str) -> list[Column]:
+    """The published bounds of the window at ``window_start``; its size may be a column's name."""
+    start = "unix_millis(window_start)"
     return [
         utc_text(start).alias("window_start"),
-        utc_text(start + size_ms).alias("window_stop"),
+        utc_text(f"{start} + {size_ms}").alias("window_stop"),
     ]
 
 

@@ -45,16 +45,19 @@ def _instant(value: str | date) -> datetime:
 
 
 OPTIONS = {
-    "input": Option("file or folder of the log to read"),
+    "input": Option("file, folder or topic of the log to read"),
     "output": Option("folder below which the job writes its tables"),
     "window_size": Option("length of a window, like '20 seconds', '1h' or '1500' (default 20s)"),
     "window_step": Option("time between the starts of two windows (default 20s)"),
-    "window_grace": Option("time that a window stays open after its end (default 24h less its size)"),
+    "window_grace": Option("how long a window stays open after its end (default 24h less its size)"),
     "record_format": Option("typed, labelled, wire or json"),
     "app_id": Option("the application's name, which also names its state"),
     "start_position": Option("where to begin at the first start: latest or earliest"),
-    "file_format": Option("Spark data source that reads the input files"),
+    "source_format": Option("Spark data source that reads the input: a file format, or kafka"),
     "source_options": Option("its options as TOML, like 'maxFilesPerTrigger=100'", flatten_options),
+    "output_topic": Option("topic to which the service also sends its updates"),
+    "sink_options": Option("options of the topic's sink, as TOML", flatten_options),
+    "max_lead_ms": Option("reject records dated further than this after their arrival", _duration),
     "state": Option("folder that holds the state of streaming jobs"),
     "input_partitions": Option("partitions of the input log; lets closed windows expire", int),
     "output_partitions": Option("partitions of the output log", int),
@@ -94,7 +97,8 @@ def resolve(
     values = {}
     for parameter in parameters:
         name = setting_name(parameter)
-        sources = (flags.get(name), environment.get(ENVIRONMENT_PREFIX + name.upper()), configured.get(name))
+        variable = ENVIRONMENT_PREFIX + name.upper()
+        sources = (flags.get(name), environment.get(variable), configured.get(name))
         given = next((value for value in sources if value is not None), None)
         if given is not None:
             values[parameter] = OPTIONS[parameter].parse(given)

@@ -1,28 +1,31 @@
-"""The streaming jobs, run over a replay of the archived logs."""
+"""The streaming jobs, run over a replay of the archived logs with a restart after each slice."""
 
 from __future__ import annotations
 
 import uuid
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweir.folders import Folder
 from tallyweir.functions.labels import LABELS
 from tallyweir.operators.changelog import by_source_position
 from tallyweir.operators.tally import RESULT_KEY
-from tallyweir.operators.updates import last_per_key
 from tallyweir.plans.inputs import table, table_path
 from tallyweir.session import new_workspace
-from tallyweir.sources.replay import Replay, arrival_cuts, replay_by_arrival, replay_by_offset
+from tallyweir.sources.replay import arrival_cuts, slices_by_arrival, slices_by_offset
 from tallyweir.streaming import counts, monitors
 from tallyweir.streaming.consumer import OutputTotals
-from tallyweir.streaming.job import StreamJob, StreamSettings
+from tallyweir.streaming.job import StreamJob
 from tallyweir.streaming.open_windows import OpenWindows
 from tallyweir.streaming.runs import run_on_feed, run_replay
 from tallyweir.streaming.service import ChangelogService, TallyService
-from tallyweir.windows import DAY_MS, SECOND_MS, WindowSpec
+from tallyweir.streaming.settings import StreamSettings
+from tallyweir.windows import DAY_MS, HOUR_MS, SECOND_MS, WindowSpec
 
 # An archive is replayed in this many micro-batches.
 SLICES = 3
@@ -31,164 +34,150 @@ FIRST_START = datetime(2025, 3, 30, tzinfo=UTC)
 # How long the live feed runs.
 FEED_SECONDS = 3
 
+Job = TypeVar("Job", bound=StreamJob)
+
 
 def tally_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each window's last update from the whole application, and how many updates it got."""
-    with replay_by_offset(table(spark, data_dir, "input_log"), SLICES) as replay:
-        service = TallyService(spark, _settings(replay))
-        updates = _run_with_restart(service, replay)
-    last = last_per_key(updates, F.count("*").alias("updates"))
-    return last.select(*RESULT_KEY, *LABELS, "record_time", "updates")
+    service = _replay(spark, TallyService, _in_offset_order(spark, data_dir))
+    # The service keeps each key in one partition, so its greatest offset is its last update.
+    last = (F.max_by(name, "offset_no").alias(name) for name in (*LABELS, "record_time"))
+    return service.result().groupBy(*RESULT_KEY).agg(*last, F.count("*").alias("updates"))
 
 
 def wire_tally_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each window's last frames from the application on binary records, in hexadecimal."""
-    with replay_by_offset(table(spark, data_dir, "wire_log"), SLICES) as replay:
-        service = TallyService(spark, _settings(replay, record_format="wire"))
-        _run_with_restart(service, replay)
+    slices = _in_offset_order(spark, data_dir, "wire_log")
+    service = _replay(spark, TallyService, slices, record_format="wire")
     return (
         service.updates.read()
-        .groupBy(F.hex("key_bytes").alias("key_hex"))
-        .agg(F.hex(F.max_by("value_bytes", "offset_no")).alias("value_hex"))
+        .groupBy("key_bytes")
+        .agg(F.max_by("value_bytes", "offset_no").alias("value_bytes"))
+        .select(F.hex("key_bytes").alias("key_hex"), F.hex("value_bytes").alias("value_hex"))
     )
 
 
 def label_tally_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every update that the counting stage publishes for records labelled upstream."""
-    with _in_arrival_order(spark, data_dir, "label_log") as replay:
-        updates = _run(ChangelogService(spark, _settings(replay, record_format="labelled")), replay)
-    return updates.select(*RESULT_KEY, *LABELS, "update_no")
+    slices = _in_arrival_order(spark, data_dir, "label_log")
+    service = _replay(spark, ChangelogService, slices, record_format="labelled")
+    return service.result().select(*RESULT_KEY, *LABELS, "update_no")
 
 
 def stream_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every update of a stream in which no record is too late."""
-    with _in_arrival_order(spark, data_dir) as replay:
-        updates = _run_with_restart(ChangelogService(spark, _settings(replay)), replay)
-    return by_source_position(updates)
+    service = _replay(spark, ChangelogService, _in_arrival_order(spark, data_dir))
+    return by_source_position(service.result())
 
 
 def tally_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table of window counts that the stream keeps up to date."""
-    with _in_arrival_order(spark, data_dir) as replay:
-        return _run_with_restart(counts.CountsTable(spark, _settings(replay)), replay)
+    return _replay(spark, counts.CountsTable, _in_arrival_order(spark, data_dir)).result()
 
 
 def tally_state_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts restored from the output log, with the input log counted on top of them."""
-    published = table_path(data_dir, "output_log")
-    with _in_arrival_order(spark, data_dir) as replay:
-        return _run_with_restart(counts.RestoredCounts(spark, _settings(replay), published), replay)
+    job = partial(counts.RestoredCounts, published=table_path(data_dir, "output_log"))
+    return _replay(spark, job, _in_arrival_order(spark, data_dir)).result()
 
 
 def tally_start_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of an application that first starts, at the log's end, on ``FIRST_START``."""
     start_ms = int(FIRST_START.timestamp()) * SECOND_MS
-    archive = table(spark, data_dir, "input_log")
-    with replay_by_arrival(archive, [start_ms, start_ms + DAY_MS]) as replay:
-        job = counts.CountsTable(spark, _settings(replay, start_position="latest"))
-        replay.deliver()
-        return _run_with_restart(job, replay).drop("record_time")
+    slices = slices_by_arrival(table(spark, data_dir, "input_log"), [start_ms, start_ms + DAY_MS])
+    job = _replay(spark, counts.CountsTable, slices, start_position="latest")
+    return job.result().drop("record_time")
 
 
 def stream_hopping_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time counts in windows of a minute that start every 20 seconds."""
     window = WindowSpec.parse("60s", "20s")
-    with replay_by_offset(table(spark, data_dir, "input_log"), SLICES) as replay:
-        job = counts.OnTimeCounts(spark, _settings(replay, window=window))
-        return _run_with_restart(job, replay).drop("record_time")
+    job = _replay(spark, counts.OnTimeCounts, _in_offset_order(spark, data_dir), window=window)
+    return job.result().drop("record_time")
 
 
 def stream_grace_tally(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of a stream whose state is bounded by a watermark."""
-    with _in_arrival_order(spark, data_dir) as replay:
-        return _run(counts.GraceCounts(spark, _settings(replay)), replay).drop("record_time")
+    job = _replay(spark, counts.GraceCounts, _in_arrival_order(spark, data_dir))
+    return job.result().drop("record_time")
 
 
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows whose grace period has passed, each published once."""
-    with _in_arrival_order(spark, data_dir) as replay:
-        return _run_with_restart(counts.ClosedWindows(spark, _settings(replay)), replay)
+    return _replay(spark, counts.ClosedWindows, _in_arrival_order(spark, data_dir)).result()
 
 
 def stream_redelivery_safe_tally(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counts of a stream in which each log position counts once."""
-    with _in_arrival_order(spark, data_dir) as replay:
-        job = counts.RedeliverySafeCounts(spark, _settings(replay))
-        return _run_with_restart(job, replay).drop("record_time")
+    """The counts of a stream in which each log position counts once.
+
+    The replay is in order of arrival, so an hour's memory of positions is exact.
+    """
+    job = partial(counts.RedeliverySafeCounts, horizon_ms=HOUR_MS)
+    return _replay(spark, job, _in_arrival_order(spark, data_dir)).result().drop("record_time")
 
 
 def stream_window_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows that are still open in the saved state of the stopped application."""
-    with replay_by_offset(table(spark, data_dir, "input_log"), SLICES) as replay:
-        return _run(OpenWindows(spark, _settings(replay)), replay)
+    return _replay(spark, OpenWindows, _in_offset_order(spark, data_dir)).result()
 
 
 def stream_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each record that was the 25th of its client and window."""
-    with _in_arrival_order(spark, data_dir) as replay:
-        return _run_with_restart(monitors.BurstAlerts(spark, _settings(replay), limit=25), replay)
+    job = partial(monitors.BurstAlerts, limit=25)
+    return _replay(spark, job, _in_arrival_order(spark, data_dir)).result()
 
 
 def stream_client_silence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times when clients fell silent for more than ten minutes."""
-    with _in_arrival_order(spark, data_dir) as replay:
-        return _run(monitors.ClientSilences(spark, _settings(replay)), replay)
+    return _replay(spark, monitors.ClientSilences, _in_arrival_order(spark, data_dir)).result()
 
 
 def stream_hourly_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's activity and its fullest window."""
-    with _in_arrival_order(spark, data_dir) as replay:
-        return _run(monitors.HourlyPeaks(spark, _settings(replay)), replay)
+    return _replay(spark, monitors.HourlyPeaks, _in_arrival_order(spark, data_dir)).result()
 
 
 def stream_heavy_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clients with at least about a thousandth of each day's rows."""
-    with _in_arrival_order(spark, data_dir) as replay:
-        return _run(monitors.HeavyClients(spark, _settings(replay), resolution=1000), replay)
+    job = partial(monitors.HeavyClients, resolution=1000)
+    return _replay(spark, job, _in_arrival_order(spark, data_dir)).result()
 
 
 def stream_output_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's totals, kept by following the output log."""
-    with _in_arrival_order(spark, data_dir, "output_log") as replay:
-        return _run_with_restart(OutputTotals(spark, _settings(replay)), replay)
+    return _replay(spark, OutputTotals, _in_arrival_order(spark, data_dir, "output_log")).result()
 
 
 def load_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts after a few seconds in which every producer sends live. No two runs are alike."""
-    workspace = new_workspace(spark, "live")
-    settings = StreamSettings(
-        _new_app_id(), f"{workspace}/log", f"{workspace}/output", start_position="earliest"
-    )
-    job = counts.GraceCounts(spark, settings)
-    run_on_feed(job, table_path(data_dir, "producer_starts"), FEED_SECONDS)
+    with Folder.scratch(spark, "feed") as inbox:
+        job = counts.GraceCounts(spark, _settings(inbox))
+        run_on_feed(job, table_path(data_dir, "producer_starts"), FEED_SECONDS)
     return job.result()
 
 
-def _in_arrival_order(
-    spark: SparkSession, data_dir: str, log: str = "input_log"
-) -> AbstractContextManager[Replay]:
+def _in_arrival_order(spark: SparkSession, data_dir: str, log: str = "input_log") -> list[DataFrame]:
     archive = table(spark, data_dir, log)
-    return replay_by_arrival(archive, arrival_cuts(archive, SLICES))
+    return slices_by_arrival(archive, arrival_cuts(archive, SLICES))
 
 
-def _settings(replay: Replay, start_position: str = "earliest", **others) -> StreamSettings:
-    output = new_workspace(replay.inbox.spark, "stream")
-    return StreamSettings(
-        _new_app_id(), replay.inbox.path, output, start_position=start_position, **others
-    )
+def _in_offset_order(spark: SparkSession, data_dir: str, log: str = "input_log") -> list[DataFrame]:
+    return slices_by_offset(table(spark, data_dir, log), SLICES)
 
 
-def _new_app_id() -> str:
-    return f"replay-{uuid.uuid4().hex}"
-
-
-def _run(job: StreamJob, replay: Replay) -> DataFrame:
-    run_replay(job, replay)
-    return job.result()
+def _replay(
+    spark: SparkSession,
+    job_type: Callable[[SparkSession, StreamSettings], Job],
+    slices: Sequence[DataFrame],
+    **settings,
+) -> Job:
+    """Run a new application over the slices, and return it stopped, with its input removed."""
+    with Folder.scratch(spark, "replay") as inbox:
+        job = job_type(spark, _settings(inbox, **settings))
+        run_replay(job, slices)
+    return job
 
 
-def _run_with_restart(job: StreamJob, replay: Replay) -> DataFrame:
-    """Stop the job after one slice; the next arrives while it is down, and it resumes from there."""
-    run_replay(job, replay, slices=1)
-    replay.deliver()
-    return _run(job, replay)
+def _settings(inbox: Folder, start_position: str = "earliest", **others) -> StreamSettings:
+    app_id, output = f"replay-{uuid.uuid4().hex}", new_workspace(inbox.spark, "stream")
+    return StreamSettings(app_id, inbox.path, output, start_position=start_position, **others)

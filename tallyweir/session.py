@@ -13,12 +13,18 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Spark's default for Parquet is a legacy timestamp type that has no statistics to prune by.
+WRITE_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 SESSION_DEFAULTS = {
+    **WRITE_DEFAULTS,
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    # Micro-batches and restarts run the same plans again, and can then reuse their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -80,7 +86,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those ``defaults`` that the session has not set itself."""
+    """Apply, for the length of a block, the ``defaults`` that the session has not set itself."""
     missing = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in missing:
         spark.conf.set(name, defaults[name])

@@ -1,9 +1,4 @@
-"""Three ways to keep results in numbered folders of plain files.
-
-Every write adds one complete folder, and no folder is changed afterwards. A reader therefore never
-sees half a write, and a micro-batch that runs again after a crash finds its folder and leaves it
-alone. Removing superseded folders is left to the storage's retention rules.
-"""
+"""Stored results that a write replaces, appends to or upserts into, each exactly once."""
 
 from __future__ import annotations
 
@@ -14,82 +9,91 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyweir.folders import Folder
-from tallyweir.session import empty_table
+from tallyweir.session import WRITE_DEFAULTS, empty_table, session_defaults
+from tallyweir.sinks.commits import Commits
 
 DELETED = "_deleted"
 _WRITTEN_IN = "_written_in"
 
 
-class NumberedFolders:
-    """Rows of one schema in folders numbered from 0."""
+class StoredTable:
+    """Rows of one schema, stored by numbered writes. Writing a number again does nothing."""
 
-    prefix: str
+    kind: str
 
     def __init__(self, root: Folder, schema: StructType | str, file_format: str = "parquet"):
         self.root = root
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.file_format = file_format
-
-    def folder(self, number: int) -> Folder:
-        return self.root.numbered(self.prefix, number)
+        self.commits = Commits(root, self.kind)
 
     def next_number(self) -> int:
-        return self.root.next_number(self.prefix)
+        return self.commits.next_number()
 
-    def _write_once(self, number: int, rows: DataFrame, **details) -> None:
-        if not self.folder(number).exists():
-            self.folder(number).write(rows, self.file_format, **details)
-
-    def _load(self, paths: Sequence[str], schema: StructType | None = None, **options) -> DataFrame:
+    def _write_once(
+        self,
+        rows: DataFrame,
+        number: int,
+        partition_by: Sequence[str] = (),
+        note: dict | None = None,
+    ) -> None:
+        if number in self.commits:
+            return
+        writer = rows.write.format(self.file_format).option("ignoreNullFields", False)
+        with (
+            session_defaults(rows.sparkSession, WRITE_DEFAULTS),
+            self.commits.writing(number, note) as path,
+        ):
+            writer.save(path, partitionBy=list(partition_by) or None)
+
+    def _load(self, numbers: Sequence[int], schema: StructType | None = None) -> DataFrame:
         spark, schema = self.root.spark, schema or self.schema
-        if not paths:
+        if not numbers:
             return empty_table(spark, schema)
-        return spark.read.load(list(paths), self.file_format, schema, **options)
+        return spark.read.load(list(map(self.commits.path, numbers)), self.file_format, schema)
 
 
-class Snapshots(NumberedFolders):
+class Snapshots(StoredTable):
     """A table that each write replaces as a whole."""
 
-    prefix = "version"
+    kind = "version"
 
     def write(
         self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Publish ``rows`` as version ``number``, by default the next, and read them back."""
         number = self.next_number() if number is None else number
-        self._write_once(number, rows.select(*self.schema.names), partition_by=partition_by)
+        self._write_once(rows.select(*self.schema.names), number, partition_by)
         return self.read(before=number + 1)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest version, or the one that version ``before`` replaces."""
         before = self.next_number() if before is None else before
-        paths = [self.folder(before - 1).path] if before else []
-        return self._load(paths).select(*self.schema.names)
+        return self._load([before - 1] if before else []).select(*self.schema.names)
 
 
-class AppendLog(NumberedFolders):
-    """A table that each micro-batch adds rows to. Other jobs can follow it as a file stream."""
+class AppendLog(StoredTable):
+    """A table that each micro-batch adds rows to."""
 
-    prefix = "batch"
+    kind = "batch"
 
     def append(self, rows: DataFrame, number: int) -> None:
-        self._write_once(number, rows.select(*self.schema.names))
+        self._write_once(rows.select(*self.schema.names), number)
 
-    def read(self) -> DataFrame:
-        """All rows from the beginning."""
-        return self._load([self.root.path] if self.root.exists() else [], recursiveFileLookup=True)
+    def read(self, first: int = 0) -> DataFrame:
+        """The rows of all batches from number ``first`` on."""
+        return self._load(range(first, self.next_number()))
 
 
-class KeyedTable(NumberedFolders):
+class KeyedTable(StoredTable):
     """A table with one row per key, in which each write replaces or deletes some rows.
 
     A write stores only its changes, and reading keeps each key's newest row. Every ``FAN_IN``-th
-    write also folds in the folders since the last such write, every ``FAN_IN``-th of those folds
-    in the folds, and so on. A reader thus opens few folders, and a row is rewritten only a
-    logarithmic number of times. Writes must be numbered without gaps.
+    write also folds in the writes since the last such one, every ``FAN_IN``-th of those folds in
+    the folds, and so on. A reader thus opens few folders however long a stream has run.
     """
 
-    prefix = "changes"
+    kind = "changes"
     FAN_IN = 8
 
     def __init__(self, root: Folder, schema: StructType | str, key: Sequence[str]):
@@ -109,9 +113,8 @@ class KeyedTable(NumberedFolders):
         ``note`` is committed together with the changes.
         """
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
-        rows = changes.select(
-            *self.schema.names, deleted.alias(DELETED), F.lit(number).cast("long").alias(_WRITTEN_IN)
-        )
+        stamp = F.lit(number).cast("long")
+        rows = changes.select(*self.schema.names, deleted.alias(DELETED), stamp.alias(_WRITTEN_IN))
         first = self._first_covered(number)
         if first < number:
             rows = self._newest(self._changes(first, number).unionByName(rows))
@@ -120,7 +123,7 @@ class KeyedTable(NumberedFolders):
             if expired is not None:
                 rows = rows.where(~expired)
             rows = rows.sortWithinPartitions(*self.key)
-        self._write_once(number, rows, note=note)
+        self._write_once(rows, number, note=note)
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that write ``before`` started from.
@@ -131,17 +134,17 @@ class KeyedTable(NumberedFolders):
         rows = self._changes(0, before)
         if keys is not None:
             rows = rows.join(keys, keys.columns, "left_semi")
-        if len(self.live_folders(0, before)) > 1:
+        if len(self.live_writes(0, before)) > 1:
             rows = self._newest(rows)
         return rows.where(~F.col(DELETED)).select(*self.schema.names)
 
-    def live_folders(self, first: int, before: int) -> list[str]:
-        """The fewest folders that hold all changes of the writes from ``first`` to ``before``."""
-        paths = []
+    def live_writes(self, first: int, before: int) -> list[int]:
+        """The fewest writes that hold all changes of those from ``first`` to below ``before``."""
+        numbers = []
         while before > first:
-            paths.append(self.folder(before - 1).path)
+            numbers.append(before - 1)
             before = self._first_covered(before - 1)
-        return paths
+        return numbers
 
     def _first_covered(self, number: int) -> int:
         span = 1
@@ -151,7 +154,7 @@ class KeyedTable(NumberedFolders):
 
     def _changes(self, first: int, before: int) -> DataFrame:
         stored = StructType(list(self.schema)).add(DELETED, "boolean").add(_WRITTEN_IN, "long")
-        return self._load(self.live_folders(first, before), stored)
+        return self._load(self.live_writes(first, before), stored)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         values = (name for name in changes.columns if name not in self.key)

@@ -10,6 +10,7 @@ from tallyweir import schemas
 from tallyweir.folders import Folder
 from tallyweir.operators.records import countable, flatten_input
 from tallyweir.operators.updates import flatten_updates
+from tallyweir.sinks.commits import Commits
 from tallyweir.sinks.tables import AppendLog, Snapshots
 from tallyweir.sources.formats import RECORD_FORMATS
 
@@ -22,9 +23,10 @@ def read_files(
     A table that a batch job published gives its newest version, and a log that a stream wrote
     gives all of its batches.
     """
-    folder = _newest_version(Folder(spark, path))
-    in_batches = folder.numbered(AppendLog.prefix, 0).exists()
-    return spark.read.load(folder.path, file_format, schema, recursiveFileLookup=in_batches)
+    log = AppendLog(Folder(spark, path), schema, file_format)
+    if 0 in log.commits:
+        return log.read()
+    return spark.read.load(newest_version(spark, path), file_format, schema)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -51,11 +53,15 @@ def follow_files(
     file_format: str = "parquet",
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Stream the files that appear in a folder or in its subfolders."""
+    """Stream the files that appear in a folder or in its subfolders.
+
+    Files are taken as they appear, committed or not. Following a job's output log can therefore
+    deliver a batch twice after a crash, at the same positions.
+    """
     return (
         spark.readStream.option("recursiveFileLookup", True)
         .options(**(options or {}))
-        .load(_newest_version(Folder(spark, path)).path, file_format, schema)
+        .load(newest_version(spark, path), file_format, schema)
     )
 
 
@@ -63,10 +69,12 @@ def read_present_files(
     spark: SparkSession, path: str, schema: str, file_format: str = "parquet"
 ) -> DataFrame:
     """The rows that ``follow_files`` would find right now."""
-    folder = _newest_version(Folder(spark, path))
-    return spark.read.load(folder.path, file_format, schema, recursiveFileLookup=True)
+    reader = spark.read.option("recursiveFileLookup", True)
+    return reader.load(newest_version(spark, path), file_format, schema)
 
 
-def _newest_version(folder: Folder) -> Folder:
-    versions = folder.next_number(Snapshots.prefix)
-    return folder.numbered(Snapshots.prefix, versions - 1) if versions else folder
+def newest_version(spark: SparkSession, path: str) -> str:
+    """The folder that was last published at ``path``; ``path`` itself if it holds plain files."""
+    versions = Commits(Folder(spark, path), Snapshots.kind)
+    count = versions.next_number()
+    return versions.path(count - 1) if count else str(path)

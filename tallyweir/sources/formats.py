@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyweir import schemas
 from tallyweir.functions.labels import LABELS
@@ -31,11 +32,13 @@ class TypedRecords:
         """Whether a decoded record reaches the count."""
         return is_countable()
 
-    def sift(self, log: DataFrame) -> DataFrame:
-        """Decode once for both ``accepted`` and ``rejected``, and keep only what they need."""
+    def sift(self, records: DataFrame) -> DataFrame:
+        """Keep of decoded records only what ``accepted`` and ``rejected`` need, to be cached."""
         is_bad = F.col("reason").isNotNull()
-        original = F.when(is_bad, F.struct(*log.columns, "reason")).alias("rejected")
-        return self.decode(log).where(is_bad | self.is_counted()).select(*COUNTED_COLUMNS, original)
+        original = F.struct(*StructType.fromDDL(self.input_schema).names, "reason")
+        return records.where(is_bad | self.is_counted()).select(
+            *COUNTED_COLUMNS, F.when(is_bad, original).alias("rejected")
+        )
 
     def encode_updates(self, updates: DataFrame) -> DataFrame:
         """Pack the key and the counters of flat results into the columns of ``output_schema``."""
@@ -58,10 +61,10 @@ class LabelledRecords(TypedRecords):
 
     input_schema = schemas.LABEL_LOG
 
-    def decode(self, log):
+    def decode(self, log: DataFrame) -> DataFrame:
         return flatten_labelled(log)
 
-    def is_counted(self):
+    def is_counted(self) -> Column:
         return F.col("reason").isNull() & F.col("client_name").isNotNull()
 
 
@@ -73,7 +76,7 @@ class EncodedRecords(TypedRecords):
         self.input_schema = schema
         self.output_schema = f"{schema}, record_time timestamp"
 
-    def decode(self, log):
+    def decode(self, log: DataFrame) -> DataFrame:
         key, value, millis = F.col("key_status"), F.col("value_status"), F.col("event_ms")
         dated = (millis >= 0) & (millis < _END_OF_TIME_MS)
         reason = (
@@ -85,7 +88,7 @@ class EncodedRecords(TypedRecords):
             {"event_time": F.timestamp_millis(F.when(dated, millis)), "reason": reason}
         )
 
-    def decode_updates(self, log):
+    def decode_updates(self, log: DataFrame) -> DataFrame:
         decoded = codecs.decode_pairs(log, self.codec, codecs.OUTPUT_KEY, codecs.OUTPUT_VALUE)
         key, value = F.col("key_status"), F.col("value_status")
         # Only a missing value deletes its key. An unreadable one loses the key, and is ignored.
@@ -96,7 +99,7 @@ class EncodedRecords(TypedRecords):
             F.when(value == codecs.OK, F.struct(*LABELS)).alias("payload"),
         )
 
-    def _key_and_value(self):
+    def _key_and_value(self) -> dict[str, Column]:
         return {
             self.codec.key_column: self.codec.encode(codecs.OUTPUT_KEY),
             self.codec.value_column: self.codec.encode(codecs.OUTPUT_VALUE),

@@ -1,66 +1,31 @@
-"""Replay of an archived log as a file stream, in consecutive slices."""
+"""Cutting an archived log into the consecutive slices in which a replay delivers it."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.folders import Folder
 from tallyweir.operators.skew import broadcast_if_small
 from tallyweir.sources.positions import offset_ranges
 
-_SLICE = "slice_no"
 
+def slices_by_offset(archive: DataFrame, slices: int) -> list[DataFrame]:
+    """Slices that keep each partition in offset order; each takes a share of every partition."""
+    first, end = F.col("first_offset"), F.col("next_offset")
+    progress = (F.col("offset_no").cast("double") - first) / (end.cast("double") - first + 1)
+    slice_no = F.least(F.floor(progress * slices), F.lit(slices - 1))
+    placed = archive.join(broadcast_if_small(offset_ranges(archive)), "partition_no")
+    return [placed.where(slice_no == number).select(*archive.columns) for number in range(slices)]
 
-class Replay:
-    """An archive cut into slices, which ``deliver`` moves one by one into a stream's input folder.
 
-    The archive is read and written once, in parallel and without a shuffle. A slice appears all at
-    once, so a micro-batch never holds part of a slice ahead of the rest.
-    """
-
-    def __init__(self, sliced: DataFrame, slices: int, scratch: Folder):
-        self._waiting = scratch / "waiting"
-        self._waiting.write(sliced, partition_by=[_SLICE])
-        self._slices = slices
-        self.delivered = 0
-        self.inbox = scratch / "inbox"
-        self.inbox.create()
-
-    @property
-    def remaining(self) -> int:
-        return max(self._slices - self.delivered, 0)
-
-    def deliver(self) -> None:
-        """Let the next slice arrive."""
-        files = self._waiting / f"{_SLICE}={self.delivered}"
-        if files.exists():
-            files.move_to(self.inbox.numbered("slice", self.delivered))
-        self.delivered += 1
-
-
-@contextmanager
-def replay_by_offset(archive: DataFrame, slices: int) -> Iterator[Replay]:
-    """Replay each partition in offset order; every slice takes a share of every partition."""
-    progress = (F.col("offset_no") - F.col("first_offset")) / (
-        F.col("next_offset") - F.col("first_offset")
-    )
-    slice_no = F.least(F.floor(progress * slices), F.lit(slices - 1)).alias(_SLICE)
-    sliced = archive.join(broadcast_if_small(offset_ranges(archive)), "partition_no")
-    with Folder.scratch(archive.sparkSession, "replay") as scratch:
-        yield Replay(sliced.select(*archive.columns, slice_no), slices, scratch)
-
-
-@contextmanager
-def replay_by_arrival(archive: DataFrame, cuts_ms: Sequence[int]) -> Iterator[Replay]:
-    """Replay in order of ``appended_at``; a new slice begins at each of the given epoch times."""
-    passed = ((F.unix_millis("appended_at") >= cut).cast("int") for cut in cuts_ms)
-    sliced = archive.withColumn(_SLICE, sum(passed, F.lit(0)))
-    with Folder.scratch(archive.sparkSession, "replay") as scratch:
-        yield Replay(sliced, len(cuts_ms) + 1, scratch)
+def slices_by_arrival(archive: DataFrame, cuts_ms: Sequence[int]) -> list[DataFrame]:
+    """Slices in order of ``appended_at``; a new one begins at each of the given epoch times."""
+    passed = [F.col("appended_at") >= F.timestamp_millis(F.lit(cut)) for cut in sorted(cuts_ms)]
+    bounds = pairwise([F.lit(True), *passed, F.lit(False)])
+    return [archive.where(has_begun & ~has_ended) for has_begun, has_ended in bounds]
 
 
 def arrival_cuts(archive: DataFrame, slices: int) -> list[int]:

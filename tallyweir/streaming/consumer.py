@@ -11,7 +11,8 @@ from tallyweir.operators.updates import CLIENT_TOTALS, contribution, flatten_upd
 from tallyweir.schemas import POSITION
 from tallyweir.session import cached
 from tallyweir.sinks.tables import DELETED, KeyedTable
-from tallyweir.streaming.job import BatchwiseJob, StreamSettings
+from tallyweir.streaming.job import BatchwiseJob
+from tallyweir.streaming.settings import StreamSettings
 
 _KEY_SCHEMA = f"{RESULT_SCHEMA}, partition_no bigint, offset_no bigint, is_delete boolean"
 _TOTALS_SCHEMA = "client_name string, windows bigint, by3 bigint, by5 bigint, by15 bigint"
@@ -20,8 +21,8 @@ _TOTALS_SCHEMA = "client_name string, windows bigint, by3 bigint, by5 bigint, by
 class OutputTotals(BatchwiseJob):
     """Follow an output log and keep each client's ``totals`` over its live keys.
 
-    An update replaces its key's earlier one, so only the difference goes into the totals. Deleted keys
-    stay in the state with their position, which keeps an older update that arrives later out.
+    An update replaces its key's earlier one, so only the difference goes into the totals. Deleted
+    keys stay in the state with their position, which keeps out an older update that arrives later.
     """
 
     def __init__(self, spark: SparkSession, settings: StreamSettings):
@@ -33,11 +34,11 @@ class OutputTotals(BatchwiseJob):
     def input_schema(self):
         return self.format.output_schema
 
-    def transform(self, log):
+    def transform(self, log: DataFrame) -> DataFrame:
         updates = flatten_updates(self.format.decode_updates(log))
         return updates.select(*self.keys.schema.names, "record_time")
 
-    def write_batch(self, batch, number):
+    def write_batch(self, batch: DataFrame, number: int) -> None:
         update = F.struct(*POSITION, *LABELS, "is_delete")
         with cached(last_per_key(batch)) as arrived:
             stored = self.keys.read(number, keys=arrived.select(*RESULT_KEY))
@@ -52,7 +53,7 @@ class OutputTotals(BatchwiseJob):
                 )
                 self._add_to_totals(changes, number)
 
-    def result(self):
+    def result(self) -> DataFrame:
         return self.totals.read()
 
     def _add_to_totals(self, changes: DataFrame, number: int) -> None:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyweir.functions.labels import LABELS, int32_counters, label_sums
-from tallyweir.functions.times import epoch
+from tallyweir.functions.times import epoch, shifted
 from tallyweir.operators.tally import (
     CELL,
     RESULT_KEY,
@@ -21,8 +22,9 @@ from tallyweir.schemas import POSITION
 from tallyweir.session import cached
 from tallyweir.sinks.tables import KeyedTable, Snapshots
 from tallyweir.sources.files import follow_files, read_updates
-from tallyweir.streaming.job import BatchwiseJob, StreamJob, StreamSettings, drain
-from tallyweir.streaming.state import CellState, PartitionClocks
+from tallyweir.streaming.job import BatchwiseJob, StreamJob, drain
+from tallyweir.streaming.settings import StreamSettings
+from tallyweir.streaming.state import CellTable, PartitionClocks
 from tallyweir.windows import WindowSpec
 
 
@@ -39,16 +41,16 @@ class CountsTable(BatchwiseJob):
         """The streaming aggregation."""
         return with_windows(items, self.window).groupBy(*CELL).agg(*cell_counts())
 
-    def transform(self, log):
+    def transform(self, log: DataFrame) -> DataFrame:
         return as_results(self.cells(self.counted(log)), self.window, ["record_time"])
 
-    def write_batch(self, batch, number):
-        if self.counts.folder(number).exists():
+    def write_batch(self, batch: DataFrame, number: int) -> None:
+        if number in self.counts.commits:
             drain(batch)
         else:
             self.counts.upsert(batch, number)
 
-    def result(self):
+    def result(self) -> DataFrame:
         return self.counts.read()
 
 
@@ -58,27 +60,38 @@ class GraceCounts(CountsTable):
     The watermark moves between micro-batches, so a few overdue records may still be counted.
     """
 
-    def cells(self, items):
+    def cells(self, items: DataFrame) -> DataFrame:
         return watermarked_cells(items, self.window)
 
 
 class RedeliverySafeCounts(CountsTable):
     """Keep ``counts`` in which each log position counts once, however often it is delivered.
 
-    All positions are remembered by default. With ``horizon_ms`` only those appended that long before
-    the newest record are, and anything older is taken to be a repeat. That bounds their state, and is
-    exact as long as first deliveries are never further out of order.
+    All positions are remembered by default. With ``horizon_ms`` only those appended that long
+    before the newest record are, and anything older is taken to be a repeat. That bounds their
+    state, and is exact as long as first deliveries are never further out of order.
     """
 
-    def __init__(self, spark: SparkSession, settings: StreamSettings, horizon_ms: int | None = None):
+    def __init__(
+        self, spark: SparkSession, settings: StreamSettings, horizon_ms: int | None = None
+    ):
         super().__init__(spark, settings)
         self.horizon_ms = horizon_ms
 
-    def cells(self, items):
+    def fixed_settings(self) -> dict:
+        return {**super().fixed_settings(), "has_horizon": self.horizon_ms is not None}
+
+    def cells(self, items: DataFrame) -> DataFrame:
         if self.horizon_ms is None:
             return super().cells(items.dropDuplicates(list(POSITION)))
-        recent = items.withWatermark("appended_at", f"{self.horizon_ms} milliseconds")
-        return super().cells(recent.dropDuplicates([*POSITION, "appended_at"]).drop("appended_at"))
+        # A watermark starts at 1970, and would take anything not after that for a repeat.
+        first_deliveries = (
+            items.withColumn("arrival", F.greatest("appended_at", shifted(epoch(), 1)))
+            .withWatermark("arrival", f"{self.horizon_ms} milliseconds")
+            .dropDuplicates([*POSITION, "arrival"])
+            .drop("arrival")
+        )
+        return super().cells(first_deliveries)
 
 
 class RestoredCounts(CountsTable):
@@ -95,13 +108,13 @@ class RestoredCounts(CountsTable):
         self.published = published
         self.restored = Snapshots(self.state / "restored", RESULT_SCHEMA)
 
-    def start(self, **trigger):
+    def start(self, **trigger) -> StreamingQuery:
         if self.restored.next_number() == 0:
             updates = read_updates(self.spark, self.published, self.settings.record_format)
             self.restored.write(compact(updates))
         return super().start(**trigger)
 
-    def transform(self, log):
+    def transform(self, log: DataFrame) -> DataFrame:
         restored = follow_files(self.spark, self.restored.root.path, RESULT_SCHEMA)
         increments = with_windows(self.counted(log), self.window).select(
             "client_name",
@@ -119,38 +132,37 @@ class RestoredCounts(CountsTable):
 
 
 class OnTimeCounts(BatchwiseJob):
-    """Keep ``counts`` under the exact lateness rule, which is applied to each window of a record."""
+    """Keep ``counts`` under the exact lateness rule, applied to each window of a record.
+
+    The table is also the job's window state: a batch adds to the rows that it finds there.
+    """
 
     def __init__(self, spark: SparkSession, settings: StreamSettings):
         super().__init__(spark, settings)
-        self.clocks = PartitionClocks(self.state / "clocks", self.window, settings.input_partitions)
-        self.cells = CellState(self.state / "windows")
-        self.counts = KeyedTable(self.output / "counts", CountsTable.schema, RESULT_KEY)
+        self.clocks = PartitionClocks(self.state / "clocks", self.window)
+        self.counts = CellTable(self.output / "counts")
 
-    def transform(self, log):
+    def transform(self, log: DataFrame) -> DataFrame:
         return self.counted(log).select(*POSITION, "client_name", "event_time", "item_type")
 
-    def write_batch(self, batch, number):
-        with (
-            cached(batch),
-            cached(self.clocks.admit(batch, number)) as windowed,
-            cached(self.cells.changed_by(windowed, number)) as changed,
-        ):
-            self.cells.table.upsert(changed, number, self.clocks.closed_everywhere(number))
-            self.counts.upsert(as_results(changed, self.window, ["record_time"]), number)
+    def write_batch(self, batch: DataFrame, number: int) -> None:
+        with cached(batch):
+            windowed = self.clocks.admit(batch, number, batch.count())
+            with cached(windowed.groupBy(*CELL).agg(*cell_counts())) as added:
+                self.counts.upsert(self.counts.plus(added, number), number)
 
-    def result(self):
-        return self.counts.read()
+    def result(self) -> DataFrame:
+        return as_results(self.counts.read(), self.window, ["record_time"])
 
 
 class ClosedWindows(StreamJob):
     """Append each window to ``closed`` once, when the stream's watermark has passed its grace."""
 
-    def writer(self, log):
+    def writer(self, log: DataFrame) -> DataStreamWriter:
         closed = as_results(watermarked_cells(self.counted(log), self.window), self.window)
         return closed.writeStream.format("parquet").option("path", (self.output / "closed").path)
 
-    def result(self):
+    def result(self) -> DataFrame:
         return self.spark.read.schema(RESULT_SCHEMA).parquet((self.output / "closed").path)
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyweir import schemas
-from tallyweir.folders import WRITE_DEFAULTS, Folder
-from tallyweir.session import session_defaults
+from tallyweir.folders import Folder
+from tallyweir.session import WRITE_DEFAULTS, session_defaults
 from tallyweir.sinks.tables import Snapshots
 from tallyweir.sources.files import read_files
 from tallyweir.sources.generator import SLOT_SCHEMA, feed_slots, live_events

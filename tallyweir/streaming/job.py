@@ -1,75 +1,35 @@
-"""What all streaming jobs share: their settings, their start position and their life cycle."""
+"""What all streaming jobs share: their source, their start position and their life cycle."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyweir.folders import WRITE_DEFAULTS, Folder
-from tallyweir.operators.changelog import DEFAULT_OUTPUT_PARTITIONS
-from tallyweir.session import is_local, session_defaults, shared_folder
+from tallyweir.folders import Folder
+from tallyweir.operators.records import reject_future
+from tallyweir.operators.skew import broadcast_if_small
+from tallyweir.session import WRITE_DEFAULTS, is_local, session_defaults, shared_folder
+from tallyweir.sinks.tables import Snapshots
 from tallyweir.sources.files import follow_files, read_present_files
 from tallyweir.sources.formats import RECORD_FORMATS
 from tallyweir.sources.positions import POSITION_SCHEMA, offset_ranges, skip_to
-from tallyweir.windows import DEFAULT_WINDOW, WindowSpec
+from tallyweir.sources.topics import KAFKA, follow_topic
+from tallyweir.streaming.settings import StreamSettings
 
-START_POSITIONS = ("latest", "earliest")
-
-# State lives on the executors' disks rather than their heaps, and each batch saves only its changes.
+# State lives on the executors' disks rather than their heaps, and a batch saves only its changes.
 _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-
-
-@dataclass(frozen=True)
-class StreamSettings:
-    """Settings of one streaming application.
-
-    Attributes:
-        app_id: The application's name, which also names its state.
-        input: Folder in which the files of the input log appear.
-        output: Folder for the application's tables and logs.
-        window: The windows to count in.
-        start_position: ``latest`` skips what is in the log at the first start; ``earliest`` reads it.
-        record_format: A key of ``RECORD_FORMATS``.
-        file_format: The Spark data source that reads the input files.
-        source_options: Options of that source, such as ``maxBytesPerTrigger``.
-        state: Folder that holds the state of applications; by default ``spark.checkpoint.dir``.
-        input_partitions: How many partitions the input log has. Windows that are closed in all of
-            them can only be forgotten if this is known.
-        output_partitions: How many partitions an output log gets.
-    """
-
-    app_id: str
-    input: str
-    output: str
-    window: WindowSpec = DEFAULT_WINDOW
-    start_position: str = "latest"
-    record_format: str = "typed"
-    file_format: str = "parquet"
-    source_options: Mapping[str, str] = field(default_factory=dict)
-    state: str | None = None
-    input_partitions: int | None = None
-    output_partitions: int = DEFAULT_OUTPUT_PARTITIONS
-
-    def __post_init__(self) -> None:
-        if not self.app_id or "/" in self.app_id:
-            raise ValueError("an application id must not be empty or hold a slash")
-        if self.start_position not in START_POSITIONS:
-            raise ValueError(f"start position must be one of {START_POSITIONS}")
-        if self.record_format not in RECORD_FORMATS:
-            raise ValueError(f"record format must be one of {tuple(RECORD_FORMATS)}")
-
-    @property
-    def state_name(self) -> str:
-        return f"{self.app_id.lower()}-aggregation"
+_MIN_CLUSTER_STATE_PARTITIONS = 200
+_FIRST_START = "first_start.json"
 
 
 class StreamJob(ABC):
@@ -98,9 +58,10 @@ class StreamJob(ABC):
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume. Arguments are those of Spark's ``trigger``, such as ``availableNow``."""
         # The number of state partitions is fixed for good by the first start.
-        cores = self.spark.sparkContext.defaultParallelism
-        state_partitions = cores if is_local(self.spark) else max(cores, 200)
-        defaults = {"spark.sql.shuffle.partitions": str(state_partitions)}
+        partitions = self.spark.sparkContext.defaultParallelism
+        if not is_local(self.spark):
+            partitions = max(partitions, _MIN_CLUSTER_STATE_PARTITIONS)
+        defaults = {"spark.sql.shuffle.partitions": str(partitions)}
         with session_defaults(self.spark, defaults | _STATE_STORE_DEFAULTS | WRITE_DEFAULTS):
             writer = (
                 self.writer(self._source())
@@ -109,57 +70,90 @@ class StreamJob(ABC):
             )
             return (writer.trigger(**trigger) if trigger else writer).start()
 
+    def catch_up(self) -> StreamingQuery:
+        """Start or resume, process all input that is there now, and stop."""
+        with stopping(self.start(availableNow=True)) as query:
+            query.awaitTermination()
+        return query
+
+    def decoded(self, log: DataFrame) -> DataFrame:
+        """All rows of the log as labelled records, each with the ``reason`` to reject it, if any."""
+        records, max_lead_ms = self.format.decode(log), self.settings.max_lead_ms
+        return records if max_lead_ms is None else reject_future(records, max_lead_ms)
+
     def counted(self, log: DataFrame) -> DataFrame:
         """The labelled records of the log that reach the count."""
-        return self.format.decode(log).where(self.format.is_counted())
-
-    def _source(self) -> DataFrame:
-        settings, first_start = self.settings, self.state / "first_start"
-        location = (self.spark, settings.input, self.input_schema, settings.file_format)
-        if not first_start.exists():
-            if not self.output.is_empty():
-                raise ValueError(f"{self.output} is not empty, but {self.state} holds no state for it")
-            skips = settings.start_position == "latest"
-            ends = offset_ranges(read_present_files(*location)) if skips else None
-            first_start.write(ends, note={"skips": skips, "fixed": self._fixed_settings()})
-
-        saved = first_start.note()
-        if saved["fixed"] != self._fixed_settings():
-            raise ValueError(f"{self.state} belongs to an application with {saved['fixed']}")
-        log = follow_files(*location, settings.source_options)
-        if not saved["skips"]:
-            return log
-        return skip_to(log, self.spark.read.schema(POSITION_SCHEMA).parquet(first_start.path))
+        return self.decoded(log).where(self.format.is_counted())
 
-    def _fixed_settings(self) -> dict:
+    def fixed_settings(self) -> dict:
         """What may not change once there is state, because the state would be misread."""
         return {
             "job": type(self).__name__,
             "app_id": self.settings.app_id,
             "window": asdict(self.window),
+            "output": self.output.path,
             "output_partitions": self.settings.output_partitions,
         }
 
+    def _source(self) -> DataFrame:
+        settings = self.settings
+        start_position = self._claim_state()
+        if settings.source_format == KAFKA:
+            codec, options = self.format.codec, settings.source_options
+            return follow_topic(self.spark, settings.input, codec, start_position, options)
+
+        location = (self.spark, settings.input, self.input_schema, settings.source_format)
+        log = follow_files(*location, settings.source_options)
+        if start_position == "earliest":
+            return log
+        saved = Snapshots(self.state / "start_offsets", POSITION_SCHEMA)
+        if saved.next_number() == 0:
+            saved.write(offset_ranges(read_present_files(*location)))
+        positions = saved.read()
+        return skip_to(log, broadcast_if_small(positions, positions.count()))
+
+    def _claim_state(self) -> str:
+        """Check that state and output are this application's; return its first start position."""
+        fixed = self.fixed_settings()
+        if not (self.state / _FIRST_START).exists():
+            if not self.output.is_empty():
+                raise ValueError(f"{self.output} is in use, but {self.state} holds no state for it")
+            first_start = {"start_position": self.settings.start_position, "fixed": fixed}
+            self.state.write_json(_FIRST_START, first_start)
+        first_start = self.state.read_json(_FIRST_START)
+        if first_start["fixed"] != fixed:
+            raise ValueError(f"{self.state} belongs to an application with {first_start['fixed']}")
+        return first_start["start_position"]
+
 
 class BatchwiseJob(StreamJob):
     """A job that stores the outcome of each micro-batch under the batch's number.
 
-    ``write_batch`` must read its tables as they were before that number. Running a batch again after
-    a crash then gives the same rows, and completes whichever of its writes are missing.
+    ``write_batch`` must read its tables as they were before that number. Running a batch again
+    after a crash then gives the same rows, and completes whichever of its writes are missing.
     """
 
+    @abstractmethod
     def transform(self, log: DataFrame) -> DataFrame:
         """The streaming part of the query, which may keep state in Spark's state store."""
-        return log
 
     @abstractmethod
     def write_batch(self, batch: DataFrame, number: int) -> None:
         """Store what follows from one micro-batch of ``transform``."""
 
-    def writer(self, log):
+    def writer(self, log: DataFrame) -> DataStreamWriter:
         return self.transform(log).writeStream.outputMode("update").foreachBatch(self.write_batch)
 
 
+@contextmanager
+def stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
+    """Stop a query at the end of a block."""
+    try:
+        yield query
+    finally:
+        query.stop()
+
+
 def drain(batch: DataFrame) -> None:
     """Run a stateful micro-batch whose output is already stored, so that its state is committed."""
     batch.write.format("noop").mode("append").save()

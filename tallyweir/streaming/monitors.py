@@ -11,13 +11,14 @@ from tallyweir.operators.activity import PAUSE_SCHEMA, activity_bursts, pauses
 from tallyweir.operators.changelog import running_counts
 from tallyweir.operators.records import is_usable, with_client
 from tallyweir.operators.sketches import HEAVY_SUMMARY_SCHEMA, heavy_clients, merge_heavy_clients
-from tallyweir.operators.tally import CELL, with_windows
+from tallyweir.operators.tally import CELL, cell_counts, with_windows
 from tallyweir.schemas import ARRIVAL_ORDER, LOG_COLUMNS
 from tallyweir.session import cached
 from tallyweir.sinks.tables import DELETED, AppendLog, KeyedTable
 from tallyweir.sources.formats import COUNTED_COLUMNS
-from tallyweir.streaming.job import BatchwiseJob, StreamSettings, drain
-from tallyweir.streaming.state import CellState, earlier_counts
+from tallyweir.streaming.job import BatchwiseJob, drain
+from tallyweir.streaming.settings import StreamSettings
+from tallyweir.streaming.state import CellTable
 from tallyweir.windows import HOUR_MS, MINUTE_MS
 
 
@@ -31,25 +32,32 @@ class BurstAlerts(BatchwiseJob):
     def __init__(self, spark: SparkSession, settings: StreamSettings, limit: int = 25):
         super().__init__(spark, settings)
         self.limit = limit
-        self.cells = CellState(self.state / "windows")
+        self.cells = CellTable(self.state / "windows")
         self.alerts = AppendLog(self.output / "alerts", self.schema)
 
-    def transform(self, log):
+    def transform(self, log: DataFrame) -> DataFrame:
         return with_windows(self.counted(log).select(*COUNTED_COLUMNS), self.window)
 
-    def write_batch(self, batch, number):
-        with cached(batch), cached(self.cells.changed_by(batch, number)) as changed:
-            self.cells.table.upsert(changed, number)
+    def write_batch(self, batch: DataFrame, number: int) -> None:
+        with (
+            cached(batch),
+            cached(batch.groupBy(*CELL).agg(*cell_counts())) as added,
+            cached(self.cells.plus(added, number)) as changed,
+        ):
+            self.cells.upsert(changed, number)
             # Only the cells that pass the limit in this batch need their records put in order.
-            was_below = F.coalesce("earlier.events", F.lit(0)) < self.limit
+            was_below = F.zeroifnull("earlier.events") < self.limit
             passing = changed.where(was_below & (F.col("events") >= self.limit))
             counts = running_counts(
-                batch.join(passing, list(CELL), "semi"), ARRIVAL_ORDER, earlier_counts(passing)
+                batch.join(passing, list(CELL), "semi"),
+                ARRIVAL_ORDER,
+                earlier=passing.where(F.col("earlier").isNotNull()).select(*CELL, "earlier.*"),
+                row_count=batch.count(),
             )
             alerts = counts.where(F.col("events") == self.limit)
             self.alerts.append(alerts.select(*CELL, *LOG_COLUMNS, *int32_counters()), number)
 
-    def result(self):
+    def result(self) -> DataFrame:
         return self.alerts.read()
 
 
@@ -63,12 +71,16 @@ class ClientSilences(BatchwiseJob):
     def __init__(self, spark: SparkSession, settings: StreamSettings, gap_ms: int = 10 * MINUTE_MS):
         super().__init__(spark, settings)
         self.gap_ms = gap_ms
-        self.pauses = KeyedTable(self.output / "silences", PAUSE_SCHEMA, ["client_name", "last_seen"])
+        key = ["client_name", "last_seen"]
+        self.pauses = KeyedTable(self.output / "silences", PAUSE_SCHEMA, key)
 
-    def transform(self, log):
-        return self.format.decode(log).select("client_name", "event_time", "appended_at")
+    def fixed_settings(self) -> dict:
+        return {**super().fixed_settings(), "gap_ms": self.gap_ms}
 
-    def write_batch(self, batch, number):
+    def transform(self, log: DataFrame) -> DataFrame:
+        return self.decoded(log).select("client_name", "event_time", "appended_at")
+
+    def write_batch(self, batch: DataFrame, number: int) -> None:
         newest = F.greatest(F.max(F.unix_micros("appended_at")), F.lit(self._log_time(number)))
         (log_time,) = batch.agg(newest).first()
         with cached(activity_bursts(batch.where(is_usable()), self.gap_ms)) as bursts:
@@ -77,7 +89,7 @@ class ClientSilences(BatchwiseJob):
                 changes = _differences(known, pauses(bursts, self.gap_ms, known))
                 self.pauses.upsert(changes, number, note={"log_time_micros": log_time})
 
-    def result(self):
+    def result(self) -> DataFrame:
         """The silences; one that is still going on has a null ``resumed_at``."""
         number = self.pauses.next_number()
         log_time = F.timestamp_micros(F.lit(self._log_time(number)).cast("long"))
@@ -87,7 +99,7 @@ class ClientSilences(BatchwiseJob):
         )
 
     def _log_time(self, before: int) -> int | None:
-        return self.pauses.folder(before - 1).note()["log_time_micros"] if before else None
+        return self.pauses.commits.note(before - 1)["log_time_micros"] if before else None
 
 
 class HourlyPeaks(BatchwiseJob):
@@ -105,18 +117,20 @@ class HourlyPeaks(BatchwiseJob):
         super().__init__(spark, settings)
         self.hours = KeyedTable(self.output / "hours", self.schema, ["hour_start"])
 
-    def transform(self, log):
+    def transform(self, log: DataFrame) -> DataFrame:
         arrivals = with_windows(self.counted(log), self.window).select(*CELL)
         sizes = arrivals.groupBy(*CELL).agg(F.count("*").alias("size"))
         # The arrivals travel beside the new sizes, to tell by how much each cell has grown.
         return sizes.unionByName(arrivals, allowMissingColumns=True)
 
-    def write_batch(self, batch, number):
-        if self.hours.folder(number).exists():
-            return drain(batch)
+    def write_batch(self, batch: DataFrame, number: int) -> None:
+        if number in self.hours.commits:
+            drain(batch)
+            return
         size, growth = F.max("size"), F.count_if(F.col("size").isNull())
         changed_cells = batch.groupBy(
-            F.col("window_start").alias("peak_window_start"), F.col("client_name").alias("peak_client")
+            F.col("window_start").alias("peak_window_start"),
+            F.col("client_name").alias("peak_client"),
         ).agg(
             (size == growth).cast("long").alias("cells"),
             growth.alias("events"),
@@ -127,12 +141,12 @@ class HourlyPeaks(BatchwiseJob):
             stored = self.hours.read(number, keys=changes.select("hour_start"))
             self.hours.upsert(self._merged(changes.unionByName(stored)), number)
 
-    def result(self):
+    def result(self) -> DataFrame:
         return self.hours.read()
 
     @staticmethod
     def _merged(parts: DataFrame) -> DataFrame:
-        """Cells only grow, so an hour's new peak is the best of its old peak and its changed cells."""
+        """Cells only grow, so an hour's peak is the best of its old peak and its changed cells."""
         peak = F.min(F.struct(-F.col("peak_events"), "peak_window_start", "peak_client"))
         return parts.groupBy("hour_start").agg(
             F.sum("cells").alias("cells"),
@@ -151,16 +165,20 @@ class HeavyClients(BatchwiseJob):
         self.resolution = resolution
         self.summaries = KeyedTable(self.output / "summaries", HEAVY_SUMMARY_SCHEMA, ["log_date"])
 
-    def transform(self, log):
-        records = with_client(self.format.decode(log))
+    def fixed_settings(self) -> dict:
+        return {**super().fixed_settings(), "resolution": self.resolution}
+
+    def transform(self, log: DataFrame) -> DataFrame:
+        records = with_client(self.decoded(log))
         return records.select(utc_date("appended_at").alias("log_date"), "client_name")
 
-    def write_batch(self, batch, number):
-        with cached(batch.groupBy("log_date", "client_name").agg(F.count("*").alias("rows"))) as added:
+    def write_batch(self, batch: DataFrame, number: int) -> None:
+        added = batch.groupBy("log_date", "client_name").agg(F.count("*").alias("rows"))
+        with cached(added):
             stored = self.summaries.read(number, keys=added.select("log_date").distinct())
             self.summaries.upsert(merge_heavy_clients(stored, added, self.resolution), number)
 
-    def result(self):
+    def result(self) -> DataFrame:
         return heavy_clients(self.summaries.read(), self.resolution)
 
 

@@ -10,7 +10,8 @@ from tallyweir.operators.lateness import is_closed
 from tallyweir.operators.tally import CELL, tally
 from tallyweir.session import cached
 from tallyweir.sinks.tables import Snapshots
-from tallyweir.streaming.job import BatchwiseJob, StreamSettings
+from tallyweir.streaming.job import BatchwiseJob
+from tallyweir.streaming.settings import StreamSettings
 from tallyweir.streaming.state import PartitionClocks
 
 _KEY = ("partition_no", *CELL)
@@ -22,21 +23,22 @@ _SCHEMA = """
 class OpenWindows(BatchwiseJob):
     """Keep each partition's counts for the windows that its own stream time has not closed.
 
-    A record is only ever late for a closed window, so discarding those after each batch is all of the
-    lateness rule that is needed here.
+    A record is only ever late for a closed window, so discarding those after each batch is all of
+    the lateness rule that is needed here.
     """
 
     def __init__(self, spark: SparkSession, settings: StreamSettings):
         super().__init__(spark, settings)
-        self.clocks = PartitionClocks(self.state / "clocks", self.window, settings.input_partitions)
+        self.clocks = PartitionClocks(self.state / "clocks", self.window)
         self.windows = Snapshots(self.state / "windows", _SCHEMA)
 
-    def transform(self, log):
+    def transform(self, log: DataFrame) -> DataFrame:
         return self.counted(log).select("partition_no", "client_name", "event_time", "item_type")
 
-    def write_batch(self, batch, number):
+    def write_batch(self, batch: DataFrame, number: int) -> None:
         with cached(tally(batch, self.window, by=["partition_no", "client_name"])) as added:
-            clocks = self.clocks.advance(added.withColumnRenamed("record_time", "event_time"), number)
+            newest_events = added.withColumnRenamed("record_time", "event_time")
+            clocks = self.clocks.advance(newest_events, number)
             still_open = (
                 added.select(*_KEY, *LABELS)
                 .unionByName(self.windows.read(number).drop("stream_time"))
@@ -47,6 +49,6 @@ class OpenWindows(BatchwiseJob):
             )
             self.windows.write(still_open.select(*_KEY, *int32_counters(), "stream_time"), number)
 
-    def result(self):
+    def result(self) -> DataFrame:
         """The saved state itself; the input is not read."""
         return self.windows.read()

@@ -2,34 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyweir.sources.replay import Replay
+from tallyweir.folders import Folder
+from tallyweir.sinks.tables import AppendLog
 from tallyweir.streaming.feed import start_feed
-from tallyweir.streaming.job import StreamJob
+from tallyweir.streaming.job import StreamJob, stopping
 
 _POLL_SECONDS = 0.05
 
 
-@contextmanager
-def stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
-    """Stop a query at the end of a block."""
-    try:
-        yield query
-    finally:
-        query.stop()
+def run_replay(job: StreamJob, slices: Iterable[DataFrame]) -> None:
+    """Append the slices of an archive to a job's input folder, and let it catch up after each.
 
-
-def run_replay(job: StreamJob, replay: Replay, slices: int | None = None) -> None:
-    """Start or resume a job, feed it ``slices`` slices or all that remain, and stop it again."""
-    with stopping(job.start()) as query:
-        query.processAllAvailable()
-        for _ in range(replay.remaining if slices is None else min(slices, replay.remaining)):
-            replay.deliver()
-            query.processAllAvailable()
+    A slice arrives while the job is stopped, so no micro-batch sees a part of it ahead of the
+    rest, and every slice after the first is read by a job that resumes from its saved state.
+    """
+    inbox = AppendLog(Folder(job.spark, job.settings.input), job.input_schema)
+    for number, rows in enumerate(slices):
+        inbox.append(rows, number)
+        job.catch_up()
 
 
 def run_on_feed(job: StreamJob, producers: str, seconds: int) -> None:

@@ -4,18 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tallyweir.operators.changelog import LINEAGE_SCHEMA, update_log
-from tallyweir.operators.tally import with_windows
+from tallyweir.operators.changelog import LINEAGE_SCHEMA, as_update_log, last_counts, place_updates
+from tallyweir.operators.tally import CELL, with_windows
 from tallyweir.operators.updates import flatten_updates
 from tallyweir.schemas import ARRIVAL_ORDER, POSITION
 from tallyweir.session import cached
 from tallyweir.sinks.tables import AppendLog
+from tallyweir.sinks.topics import send_to_topic
 from tallyweir.sources.formats import accepted, rejected
-from tallyweir.streaming.job import BatchwiseJob, StreamSettings
-from tallyweir.streaming.state import CellState, PartitionClocks, earlier_counts
+from tallyweir.streaming.job import BatchwiseJob
+from tallyweir.streaming.settings import StreamSettings
+from tallyweir.streaming.state import CellTable, Extent, PartitionClocks
 
-# Each micro-batch has its own range of offsets in every partition of the output log.
+# Each micro-batch has its own range of offsets in every partition of the output log, which this
+# many tasks may share.
 _OFFSETS_PER_BATCH = 1 << 36
+_LANES = 16
 
 
 class ChangelogService(BatchwiseJob):
@@ -28,7 +32,7 @@ class ChangelogService(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, settings: StreamSettings):
         super().__init__(spark, settings)
-        self.cells = CellState(self.state / "windows")
+        self.cells = CellTable(self.state / "windows")
         self.updates = AppendLog(
             self.output / "updates", f"{self.format.output_schema}, {LINEAGE_SCHEMA}"
         )
@@ -36,20 +40,22 @@ class ChangelogService(BatchwiseJob):
             self.output / "quarantine", f"{self.format.input_schema}, reason string"
         )
 
-    def transform(self, log):
-        return self.format.sift(log)
+    def transform(self, log: DataFrame) -> DataFrame:
+        return self.format.sift(self.decoded(log))
 
-    def write_batch(self, batch, number):
+    def write_batch(self, batch: DataFrame, number: int) -> None:
         with cached(batch):
             self.quarantine.append(rejected(batch), number)
-            with cached(self.admit(accepted(batch), number)) as windowed:
-                self._count(windowed, number)
+            self._count(accepted(batch), number)
+        if topic := self.settings.output_topic:
+            stored = self.updates.read(first=number)
+            send_to_topic(stored, topic, self.format.codec, self.settings.sink_options)
 
-    def result(self):
+    def result(self) -> DataFrame:
         """All published updates, decoded and flat."""
         return flatten_updates(self.format.decode_updates(self.updates.read()))
 
-    def admit(self, items: DataFrame, number: int) -> DataFrame:
+    def admit(self, items: DataFrame, number: int, row_count: int | None) -> DataFrame:
         """One row per record and window that it counts in."""
         return with_windows(items, self.window)
 
@@ -57,18 +63,22 @@ class ChangelogService(BatchwiseJob):
         """Which windows can no longer change."""
         return None
 
-    def _count(self, windowed: DataFrame, number: int) -> None:
-        with cached(self.cells.changed_by(windowed, number)) as changed:
-            self.cells.table.upsert(changed, number, self.expired(number))
-            updates = update_log(
-                windowed,
-                self.order,
-                self.window,
-                earlier_counts(changed),
-                self.settings.output_partitions,
-                first_offset=number * _OFFSETS_PER_BATCH,
-            )
-            self.updates.append(self.format.encode_updates(updates), number)
+    def _count(self, items: DataFrame, number: int) -> None:
+        touched = with_windows(items, self.window).select(*CELL)
+        extent = Extent.of(touched)
+        placed = place_updates(
+            self.admit(items, number, extent.rows),
+            self.order,
+            earlier=self.cells.look_up(touched.distinct(), extent, number),
+            partitions=self.settings.output_partitions,
+            lanes=_LANES,
+            offsets=range(number * _OFFSETS_PER_BATCH, (number + 1) * _OFFSETS_PER_BATCH),
+            row_count=extent.rows,
+        )
+        with cached(placed):
+            updates = self.format.encode_updates(as_update_log(placed, self.window))
+            self.updates.append(updates, number)
+            self.cells.upsert(last_counts(placed), number, self.expired(number))
 
 
 class TallyService(ChangelogService):
@@ -84,8 +94,8 @@ class TallyService(ChangelogService):
         super().__init__(spark, settings)
         self.clocks = PartitionClocks(self.state / "clocks", self.window, settings.input_partitions)
 
-    def admit(self, items, number):
-        return self.clocks.admit(items, number)
+    def admit(self, items: DataFrame, number: int, row_count: int | None) -> DataFrame:
+        return self.clocks.admit(items, number, row_count)
 
-    def expired(self, number):
+    def expired(self, number: int) -> Column | None:
         return self.clocks.closed_everywhere(number)

@@ -1,61 +1,76 @@
 """State kept in tables, for the jobs whose results depend on the order of single records.
 
-Spark's own aggregations see a micro-batch as a whole, and a custom stateful processor would pass all
-records of a hot client or partition through one Python task. These jobs instead scan each
+Spark's own aggregations see a micro-batch as a whole, and a custom stateful processor would pass
+all records of a hot client or partition through one Python task. These jobs instead scan each
 micro-batch with the batch operators, which split hot groups, and go on from stored values.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.folders import Folder
-from tallyweir.functions.labels import LABELS
-from tallyweir.functions.times import floor_to
 from tallyweir.operators.lateness import CLOCK_SCHEMA, advance_clocks, is_closed, on_time
-from tallyweir.operators.tally import CELL, CELL_SCHEMA, cell_counts
+from tallyweir.operators.skew import broadcast_if_small
+from tallyweir.operators.tally import CELL, CELL_SCHEMA, COUNTERS
 from tallyweir.sinks.tables import KeyedTable, Snapshots
 from tallyweir.windows import DAY_MS, WindowSpec
 
-_COUNTERS = (*LABELS, "events")
 # A batch that touches more days than this reads the whole state rather than a list of ranges.
 _MAX_DAY_RANGES = 64
 
 
-class CellState:
+class Extent(NamedTuple):
+    """The size of a micro-batch, if known, and a filter for the windows that it can touch."""
+
+    rows: int | None
+    on_its_days: Column
+
+    @classmethod
+    def of(cls, windowed: DataFrame) -> Extent:
+        day_start = F.expr(f"unix_millis(window_start) div {DAY_MS} * {DAY_MS}")
+        days = dict(windowed.groupBy(day_start).count().take(_MAX_DAY_RANGES + 1))
+        if len(days) > _MAX_DAY_RANGES:
+            return cls(None, F.lit(True))
+        # Plain ranges let Parquet statistics skip the stored windows of all other days.
+        ranges = (
+            f"window_start >= timestamp_millis({start})"
+            f" AND window_start < timestamp_millis({start + DAY_MS})"
+            for start in sorted(days)
+        )
+        return cls(sum(days.values()), F.expr(" OR ".join(["false", *ranges])))
+
+
+class CellTable(KeyedTable):
     """The counts so far of every cell."""
 
     def __init__(self, folder: Folder):
-        self.table = KeyedTable(folder, CELL_SCHEMA, ["window_start", "client_name"])
-
-    def changed_by(self, windowed: DataFrame, number: int) -> DataFrame:
-        """The cells that batch ``number`` changes, each with its ``earlier`` counts or null."""
-        added = windowed.groupBy(*CELL).agg(*cell_counts())
-        stored = self.table.read(number, keys=added.select(*CELL))
-        if number:
-            stored = stored.where(_on_days_of(windowed))
-        earlier = stored.select(*CELL, F.struct(*_COUNTERS, "record_time").alias("earlier"))
+        super().__init__(folder, CELL_SCHEMA, ["window_start", "client_name"])
+
+    def look_up(self, cells: DataFrame, extent: Extent, number: int) -> DataFrame:
+        """The counts that some distinct ``cells`` had before batch ``number``, if they had any."""
+        keys = broadcast_if_small(cells.select(*CELL), extent.rows)
+        return self.read(number, keys).where(extent.on_its_days)
+
+    def plus(self, added: DataFrame, number: int) -> DataFrame:
+        """A batch's cached cells on top of the stored ones, which stay at hand as ``earlier``."""
+        stored = self.look_up(added, Extent.of(added), number)
+        earlier = stored.select(*CELL, F.struct(*COUNTERS, "record_time").alias("earlier"))
         return added.join(earlier, list(CELL), "left").withColumns(
             {
-                **{n: F.col(n) + F.coalesce(f"earlier.{n}", F.lit(0)) for n in _COUNTERS},
+                **{name: F.col(name) + F.zeroifnull(f"earlier.{name}") for name in COUNTERS},
                 "record_time": F.greatest("record_time", "earlier.record_time"),
             }
         )
 
 
-def earlier_counts(changed: DataFrame) -> DataFrame:
-    """The cells from ``CellState.changed_by`` as they were before the batch."""
-    return changed.where(F.col("earlier").isNotNull()).select(*CELL, "earlier.*")
-
-
 class PartitionClocks:
     """Each input partition's stream time."""
 
-    def __init__(self, folder: Folder, window: WindowSpec, partitions: int | None):
+    def __init__(self, folder: Folder, window: WindowSpec, partitions: int | None = None):
         self.table = Snapshots(folder, CLOCK_SCHEMA)
         self.window = window
         self.partitions = partitions
@@ -64,10 +79,10 @@ class PartitionClocks:
         """Save and return the clocks as they are after a batch."""
         return self.table.write(advance_clocks(self.table.read(number), items), number)
 
-    def admit(self, items: DataFrame, number: int) -> DataFrame:
+    def admit(self, items: DataFrame, number: int, row_count: int | None) -> DataFrame:
         """Advance the clocks by a batch, and return its records per window they are in time for."""
         self.advance(items, number)
-        return on_time(items, self.window, self.table.read(number))
+        return on_time(items, self.window, self.table.read(number), row_count)
 
     def closed_everywhere(self, number: int) -> Column | None:
         """Whether no partition can add to a window after batch ``number``; None if unknowable.
@@ -79,18 +94,3 @@ class PartitionClocks:
         slowest = F.when(F.count("*") >= self.partitions, F.min("stream_time"))
         closed = is_closed(self.window, self.table.read(number + 1).agg(slowest).scalar())
         return F.coalesce(closed, F.lit(False))
-
-
-def _on_days_of(windowed: DataFrame) -> Column:
-    """A filter that lets Parquet statistics skip the state of days that a batch doesn't touch."""
-    days = windowed.select(floor_to(F.unix_millis("window_start"), DAY_MS)).distinct()
-    starts = [start for (start,) in days.take(_MAX_DAY_RANGES + 1)]
-    if len(starts) > _MAX_DAY_RANGES:
-        return F.lit(True)
-    ranges = (
-        F.col("window_start").between(
-            F.timestamp_millis(F.lit(start)), F.timestamp_millis(F.lit(start + DAY_MS - 1))
-        )
-        for start in starts
-    )
-    return reduce(or_, ranges, F.lit(False))

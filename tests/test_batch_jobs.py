@@ -25,14 +25,14 @@ def stored(spark, path, schema):
 
 def fail_commits_to(monkeypatch, table_name):
     """Let writes to the named table get as far as their files, but no further."""
-    move_to = Folder.move_to
+    write_json = Folder.write_json
 
-    def failing(folder, target):
-        if f"/{table_name}/" in target.path:
+    def failing(folder, name, content):
+        if f"/{table_name}/" in folder.path:
             raise OSError("injected failure")
-        move_to(folder, target)
+        write_json(folder, name, content)
 
-    monkeypatch.setattr(Folder, "move_to", failing)
+    monkeypatch.setattr(Folder, "write_json", failing)
 
 
 def test_a_second_backfill_replaces_the_first(spark, tmp_path):

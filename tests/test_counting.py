@@ -144,7 +144,8 @@ def test_only_counted_records_of_the_same_partition_move_its_clock(spark):
 )
 def test_bounds_and_dates_are_in_utc(spark, millis, text):
     date = utc_date(F.timestamp_millis(F.lit(millis))).cast("string")
-    assert tuple(spark.range(1).select(utc_text(F.lit(millis)), date).first()) == (text, text.split("T")[0])
+    shown = spark.range(millis, millis + 1).select(utc_text("id").alias("text"), date.alias("date"))
+    assert rows(shown) == [(text, text.split("T")[0])]
 
 
 def test_another_table_may_give_its_time_in_epoch_milliseconds(spark):

@@ -25,9 +25,9 @@ def lopsided():
     return random.sample(distinct + [distinct[70]] * 300, 660)
 
 
-@pytest.mark.parametrize("with_blocks", [False, True])
+@pytest.mark.parametrize("block_bits", [(), (4,), (6, 3)])
 @pytest.mark.parametrize("bounded", [False, True])
-def test_running_values_do_not_depend_on_how_a_group_is_cut(spark, tight_limits, lopsided, with_blocks, bounded):
+def test_running_values_do_not_depend_on_how_a_group_is_cut(spark, tight_limits, lopsided, block_bits, bounded):
     expected = []
     for _, group in groupby(in_order(lopsided), key=lambda row: row[0]):
         seen = []
@@ -40,11 +40,12 @@ def test_running_values_do_not_depend_on_how_a_group_is_cut(spark, tight_limits,
     measures = {
         "total": Total(F.coalesce("value", F.lit(0))),
         "greatest": Greatest("value"),
-        "previous": Previous("value"),
+        "previous": Previous(F.struct("value")),
     }
-    blocks = [F.shiftright("step", 4)] if with_blocks else []
+    blocks = [F.shiftright("step", bits) for bits in block_bits]
     table = frame_of(spark, "key string, step int, value int", lopsided)
-    assert rows(running(table, ["key"], ["step"], measures, blocks, bounded)) == in_order(expected)
+    scanned = running(table, ["key"], ["step"], measures, blocks, bounded)
+    assert rows(scanned.withColumn("previous", F.col("previous.value"))) == in_order(expected)
 
 
 def test_even_identical_rows_are_spread_over_pieces(spark, tight_limits, lopsided):
@@ -78,7 +79,8 @@ def test_the_baseline_follows_its_recurrence_through_dense_and_sparse_blocks(spa
         expected.append(0.8 * expected[-1] + 0.2 * events)
     table = frame_of(spark, "client_name string, window_start timestamp, events bigint", cells)
     baselines = [baseline for _, baseline in rows(rate_baseline(table), "window_start", "baseline")]
-    assert baselines == pytest.approx(expected, rel=1e-11)
+    assert baselines[0] is None
+    assert baselines[1:] == pytest.approx(expected[1:], rel=1e-11)
 
 
 def components_of(edges):

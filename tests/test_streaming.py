@@ -9,7 +9,7 @@ from tallyweir import WindowSpec, build_pipeline, flatten_input, schemas
 from tallyweir.folders import Folder
 from tallyweir.functions.labels import LABELS
 from tallyweir.operators.tally import RESULT_KEY
-from tallyweir.operators.updates import audit, latest_per_client
+from tallyweir.operators.updates import audit, compact, latest_per_client
 from tallyweir.plans import streams, tallies
 from tallyweir.plans.inputs import table_path
 from tallyweir.plans.inputs_sql import INPUT, bounds, counters
@@ -17,8 +17,8 @@ from tallyweir.sinks.tables import KeyedTable
 from tallyweir.sources.files import follow_files
 from tallyweir.streaming import counts, monitors
 from tallyweir.streaming.consumer import OutputTotals
-from tallyweir.streaming.job import StreamSettings
 from tallyweir.streaming.service import ChangelogService, TallyService
+from tallyweir.streaming.settings import StreamSettings
 from tests.compare import rows, sql_rows
 from tests.frames import frame
 from tests.tables import DAY, at, input_rows, write_file
@@ -49,13 +49,12 @@ class Harness:
         return self
 
     def run(self, *columns):
-        self.query = self.job.start(availableNow=True)
-        self.query.awaitTermination()
+        self.query = self.job.catch_up()
         return rows(self.job.result(), *columns)
 
     def crash(self, monkeypatch, after_writes):
-        """Run, but fail right after the given number of completed writes."""
-        write, done = Folder.write, []
+        """Run, but fail right after the given number of committed writes."""
+        write, done = Folder.write_json, []
 
         def write_then_fail(folder, *args, **kwargs):
             if len(done) < after_writes:
@@ -65,7 +64,7 @@ class Harness:
                 raise OSError("injected crash")
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="injected"):
-            patch.setattr(Folder, "write", write_then_fail)
+            patch.setattr(Folder, "write_json", write_then_fail)
             self.run()
 
     def state_rows(self):
@@ -128,11 +127,11 @@ def test_consumers_can_follow_what_the_service_publishes(spark, tmp_path):
 @pytest.mark.parametrize(("partitions", "windows_kept"), [(2, 1), (3, 2)])
 def test_a_window_is_forgotten_once_closed_in_every_partition(spark, tmp_path, monkeypatch, partitions, windows_kept):
     monkeypatch.setattr(KeyedTable, "FAN_IN", 2)
-    stream = Harness(spark, tmp_path, counts.OnTimeCounts, input_partitions=partitions)
+    stream = Harness(spark, tmp_path, TallyService, input_partitions=partitions)
     stream.add(("a", 3, at(0)), ("a", 3, at(2 * DAY))).run()
-    stream.add(("a", 5, at(1)), ("a", 5, at(2 * DAY)), partition=1)
-    assert stream.run(*LABELS) == [(1, 1, 0), (1, 1, 0)]
-    assert stream.job.cells.table.read().count() == windows_kept
+    stream.add(("a", 5, at(1)), ("a", 5, at(2 * DAY)), partition=1).run()
+    assert rows(compact(stream.job.result()), *LABELS) == [(1, 1, 0), (1, 1, 0)]
+    assert stream.job.cells.read().count() == windows_kept
 
 
 def test_unknown_labels_and_bad_times_are_quarantined(spark, tmp_path):

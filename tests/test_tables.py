@@ -55,7 +55,7 @@ def test_a_keyed_table_acts_like_a_dictionary_through_its_folds(spark, tmp_path)
         states.append({key: value for key, value in changed.items() if key not in deleted})
     for before, state in enumerate(states):
         assert rows(table.read(before)) == sorted(state.items())
-        assert len(table.live_folders(0, before)) == before.bit_count()
+        assert len(table.live_writes(0, before)) == before.bit_count()
     wanted = frame_of(spark, "key int", zip(range(4)))
     assert rows(table.read(keys=wanted)) == sorted(item for item in states[-1].items() if item[0] < 4)
 
