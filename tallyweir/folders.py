@@ -9,7 +9,7 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
-from tallyweir.session import new_workspace
+from tallyweir.session import shared_folder
 
 
 class Folder:
@@ -25,6 +25,10 @@ class Folder:
     def __str__(self) -> str:
         return self.path
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def exists(self) -> bool:
         file_system, location = self._resolve()
         return file_system.exists(location)
@@ -57,19 +61,29 @@ class Folder:
         with closing(file_system.open(location)) as stream:
             return json.loads(stream.readAllBytes())
 
-    @classmethod
-    @contextmanager
-    def scratch(cls, spark: SparkSession, purpose: str) -> Iterator[Folder]:
-        """Make a folder with a random name in the shared folder, and remove it after a block."""
-        folder = cls(spark, new_workspace(spark, purpose))
-        folder.create()
-        try:
-            yield folder
-        finally:
-            file_system, location = folder._resolve()
-            file_system.delete(location, True)
-
     def _resolve(self):
         """Hadoop's file system and path objects, for which PySpark has no wrapper."""
         location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
+
+
+class OwnFolder(Folder):
+    """A new folder under a random name. Only such folders are ever removed, and by their maker."""
+
+    def __init__(self, parent: Folder, purpose: str):
+        super().__init__(parent.spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        file_system, location = self._resolve()
+        file_system.delete(location, True)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[Folder]:
+    """Make a folder inside the shared folder, and remove it at the end of a block."""
+    folder = OwnFolder(Folder(spark, shared_folder(spark)), purpose)
+    folder.create()
+    try:
+        yield folder
+    finally:
+        folder.remove()

@@ -14,6 +14,7 @@ from tallyweir.schemas import LOG_COLUMNS, POSITION
 from tallyweir.sinks.tables import publish
 from tallyweir.sources import codecs
 from tallyweir.sources.files import read_files, read_records, read_updates
+from tallyweir.sources.formats import format_named
 
 
 def split_input(spark: SparkSession, input: str, output: str) -> DataFrame:
@@ -43,7 +44,7 @@ def clean_labels(spark: SparkSession, input: str, output: str) -> DataFrame:
 
 
 def decode_wire(spark: SparkSession, input: str, output: str) -> DataFrame:
-    """Write a log of binary frames to ``decoded`` as typed columns, with a status for each frame."""
+    """Write a log of binary frames to ``decoded`` as typed columns, with a status per frame."""
     return _decode(read_files(spark, input, schemas.WIRE_LOG), codecs.WIRE, output)
 
 
@@ -58,30 +59,22 @@ def encode_wire(spark: SparkSession, input: str, output: str) -> DataFrame:
     A frame cannot hold a null field, so payloads that have one go to ``quarantine``.
     """
     log = read_files(spark, input, schemas.INPUT_LOG)
-    records = flatten_input(log).withColumn("event_ms", F.unix_millis("event_time"))
     has_null_field = F.col("payload").isNotNull() & (
-        F.col("num_value").isNull() | F.col("event_time").isNull()
+        F.col("payload.num_value").isNull() | F.col("payload.event_time").isNull()
     )
-    incomplete = records.where(has_null_field).select(*log.columns, F.lit("null_field").alias("reason"))
+    incomplete = log.where(has_null_field).withColumn("reason", F.lit("null_field"))
     publish(incomplete, f"{output}/quarantine")
-    frames = records.where(~has_null_field).select(
-        *LOG_COLUMNS,
-        codecs.WIRE.encode(codecs.INPUT_KEY).alias("key_bytes"),
-        codecs.WIRE.encode(codecs.INPUT_VALUE).alias("value_bytes"),
-    )
-    return publish(frames, f"{output}/frames")
+    return publish(format_named("wire").encode(log.where(~has_null_field)), f"{output}/frames")
 
 
 def export_json(spark: SparkSession, input: str, output: str) -> DataFrame:
     """Write an input log to ``lines`` as JSON, and return the records that the lines hold."""
+    key = F.when(F.col("client_name").isNotNull(), codecs.as_members(codecs.INPUT_KEY))
+    value = F.when(F.col("payload").isNotNull(), codecs.as_members(codecs.INPUT_VALUE))
     lines = (
         read_records(spark, input)
         .withColumn("event_ms", F.unix_millis("event_time"))
-        .select(
-            *POSITION,
-            F.when(F.col("client_name").isNotNull(), codecs.as_members(codecs.INPUT_KEY)).alias("key"),
-            F.when(F.col("payload").isNotNull(), codecs.as_members(codecs.INPUT_VALUE)).alias("value"),
-        )
+        .select(*POSITION, key.alias("key"), value.alias("value"))
     )
     return publish(lines, f"{output}/lines", file_format="json").select(
         *POSITION,

@@ -28,7 +28,7 @@ from tallyweir.session import cached, empty_table, materialize
 from tallyweir.sinks.tables import publish
 from tallyweir.sources import codecs
 from tallyweir.sources.files import read_countable, read_files
-from tallyweir.sources.formats import COUNTED_COLUMNS, RECORD_FORMATS, accepted, rejected
+from tallyweir.sources.formats import COUNTED_COLUMNS, accepted, format_named, rejected
 from tallyweir.sources.positions import resume_positions, unread_by_application
 from tallyweir.sources.settings_tables import deployment_windows, in_passes
 from tallyweir.windows import DEFAULT_WINDOW, WindowSpec
@@ -50,7 +50,7 @@ def backfill(
 
     Writes ``counts``, with one folder per ``window_date``, and ``quarantine``.
     """
-    log_format = RECORD_FORMATS[record_format]
+    log_format = format_named(record_format)
     records = log_format.decode(read_files(spark, input, log_format.input_schema))
     publish(rejected(log_format.sift(records)), f"{output}/quarantine")
     cells = (
@@ -68,7 +68,7 @@ def count_json(
 
     Writes ``counts`` as JSON lines with a key and a value, and ``quarantine``.
     """
-    log_format = RECORD_FORMATS["json"]
+    log_format = format_named("json")
     log = read_files(spark, input, log_format.input_schema)
     # Parsing is most of the work, so both outputs share one pass.
     with cached(log_format.sift(log_format.decode(log))) as records:
@@ -90,7 +90,7 @@ def rebuild_updates(
     """Rebuild the output log, one update per counted record, and write it to ``updates``."""
     items = read_countable(spark, input).select(*COUNTED_COLUMNS)
     updates = update_log(with_windows(items, window), schemas.POSITION, window, lanes=_LOG_LANES)
-    return publish(RECORD_FORMATS["typed"].encode_updates(updates), f"{output}/updates")
+    return publish(format_named("typed").encode_updates(updates), f"{output}/updates")
 
 
 def count_deployments(spark: SparkSession, input: str, deployments: str, output: str) -> DataFrame:
@@ -99,7 +99,8 @@ def count_deployments(spark: SparkSession, input: str, deployments: str, output:
     Writes ``counts``, with one folder per application, and ``rejected``, the applications whose
     settings are invalid.
     """
-    accepted_windows, reasons = deployment_windows(read_files(spark, deployments, schemas.DEPLOYMENTS))
+    settings = read_files(spark, deployments, schemas.DEPLOYMENTS)
+    accepted_windows, reasons = deployment_windows(settings)
     for app_id, reason in reasons.items():
         logger.warning("deployment %r is rejected: %s", app_id, reason)
     publish(_text_table(spark, reasons, "app_id", "reason"), f"{output}/rejected")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyweir import schemas
 from tallyweir.sinks.tables import publish
 from tallyweir.sources.files import read_files
+from tallyweir.sources.formats import format_named
 from tallyweir.sources.generator import as_input_log, checked_producers, generate_events
 
 
@@ -18,6 +19,7 @@ def generate_load(
     seed: int = 0,
     events_each: int = 100,
     partitions: int = 32,
+    record_format: str = "typed",
 ) -> DataFrame:
     """Write a repeatable input log for a fleet of producers to ``log``.
 
@@ -27,4 +29,4 @@ def generate_load(
     log = as_input_log(generate_events(fleet, events_each, seed), partitions)
     invalid = checked_producers(fleet).where(F.col("reason").isNotNull())
     publish(invalid, f"{output}/invalid_producers")
-    return publish(log, f"{output}/log")
+    return publish(format_named(record_format).encode(log), f"{output}/log")

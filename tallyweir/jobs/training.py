@@ -12,7 +12,7 @@ from tallyweir import schemas
 from tallyweir.folders import Folder
 from tallyweir.models import anomalies, faults, forecast
 from tallyweir.operators.records import usable
-from tallyweir.session import cached
+from tallyweir.session import cached, materialize
 from tallyweir.sinks.commits import Commits
 from tallyweir.sinks.tables import Snapshots, publish
 from tallyweir.sources.files import read_files, read_records
@@ -43,10 +43,10 @@ def train_fault_model(
 ) -> DataFrame:
     """Score every producer run for faults. Writes ``model``, ``scores`` and ``quality``."""
     starts = read_files(spark, producers, schemas.PRODUCER_STARTS)
-    with cached(faults.run_features(read_records(spark, input), starts, test_from)) as features:
-        model = faults.fit_fault_model(features)
-        _save(spark, model, output)
-        scores = publish(faults.score_runs(features, model), f"{output}/scores")
+    features = materialize(faults.run_features(read_records(spark, input), starts, test_from))
+    model = faults.fit_fault_model(features)
+    _save(spark, model, output)
+    scores = publish(faults.score_runs(features, model), f"{output}/scores")
     _report(faults.fault_model_quality(scores), output)
     return scores
 

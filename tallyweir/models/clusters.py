@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyweir.functions.labels import LABELS
 from tallyweir.session import materialize
 
-# Shares of by3, by5 and by15: a default producer, one stuck on each label, and one matching nothing.
+# Shares of by3, by5 and by15: a default producer, one stuck on each label, one matching nothing.
 START_CENTRES = ((4 / 15, 2 / 15, 1 / 15), (1, 0, 0), (0, 1, 0), (0, 0, 1), (0, 0, 0))
 
 # Distances closer than this are a tie, which goes to the lowest-numbered centre.
@@ -32,36 +32,41 @@ def cluster_clients(
     """
     rows = sum(F.col(name) for name in (*LABELS, "unmatched"))
     points = materialize(mix.select("client_name", *((F.col(n) / rows).alias(n) for n in LABELS)))
-    nearest = _nearest_centre(len(start)).alias("cluster_no")
     means = [F.avg(label) for label in LABELS]
 
     centres = moved = np.array(start, dtype=float)
     for _ in range(max_iterations):
         centres, moved = moved, moved.copy()
-        assigned = points.withColumn("centres", F.lit(centres.ravel())).groupBy(nearest)
-        for cluster_no, *mean in assigned.agg(*means).collect():
+        clusters = _assigned(points, centres).groupBy("cluster_no").agg(*means)
+        for cluster_no, *mean in clusters.collect():
             moved[cluster_no] = mean
         if np.abs(moved - centres).max() < _SETTLED:
             break
 
-    final = {
-        f"centre_{label}": F.lit(moved[:, axis].copy())[F.col("cluster_no")]
+    final = (
+        F.lit(moved[:, axis].copy())[F.col("cluster_no")].alias(f"centre_{label}")
         for axis, label in enumerate(LABELS)
-    }
-    assigned = points.withColumn("centres", F.lit(centres.ravel())).select("client_name", nearest)
-    return assigned.withColumns(final)
+    )
+    return _assigned(points, centres).select("client_name", "cluster_no", *final)
 
 
-def _nearest_centre(count: int) -> Column:
-    """Number of the nearest of the centres whose coordinates the ``centres`` column lists."""
+def _assigned(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add the ``cluster_no`` of each point's nearest centre.
 
-    def distance(centre: int) -> Column:
-        offsets = [
-            F.col(label) - F.col("centres")[centre * len(LABELS) + axis]
-            for axis, label in enumerate(LABELS)
-        ]
-        return sum(offset * offset for offset in offsets)
+    The centres enter as one array, so that every iteration runs the same compiled code.
+    """
 
-    distances = [distance(centre) for centre in range(count)]
-    limit = F.array_min(F.array(*distances)) + _TIE
-    return F.coalesce(*(F.when(away <= limit, centre) for centre, away in enumerate(distances)))
+    def distance(centre: int) -> str:
+        offsets = (
+            f"({label} - centres[{place}])"
+            for place, label in enumerate(LABELS, centre * len(LABELS))
+        )
+        return " + ".join(f"{offset} * {offset}" for offset in offsets)
+
+    numbers = range(len(centres))
+    cases = (f"WHEN away[{n}] <= array_min(away) + {_TIE} THEN {n}" for n in numbers)
+    return (
+        points.withColumn("centres", F.lit(centres.ravel()))
+        .withColumn("away", F.expr(f"array({', '.join(map(distance, numbers))})"))
+        .withColumn("cluster_no", F.expr(f"CASE {' '.join(cases)} END"))
+    )

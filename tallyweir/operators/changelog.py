@@ -32,15 +32,15 @@ def running_counts(
     items: DataFrame,
     order: Sequence[str],
     earlier: DataFrame | None = None,
-    row_count: int | None = None,
+    cell_rows: int | None = None,
 ) -> DataFrame:
     """Add to each windowed record the state of its cell once it has been counted, in ``order``.
 
-    Cells listed in ``earlier`` go on from the counts given there. ``row_count`` bounds the number
-    of records, if that is known.
+    Cells listed in ``earlier`` go on from the counts given there. ``cell_rows`` bounds the number
+    of records in one cell, if that is known.
     """
     steps = _increments(items, earlier)
-    return running(steps, CELL, order, _COUNTS_SO_FAR, row_count=row_count).where("is_record")
+    return running(steps, CELL, order, _COUNTS_SO_FAR, group_rows=cell_rows).where("is_record")
 
 
 def place_updates(
@@ -51,17 +51,18 @@ def place_updates(
     partitions: int = DEFAULT_OUTPUT_PARTITIONS,
     lanes: int = 1,
     offsets: range = _ALL_OFFSETS,
-    row_count: int | None = None,
+    lane_rows: int | None = None,
 ) -> DataFrame:
     """``running_counts``, each with a ``new_partition`` and ``new_offset`` in an output log.
 
     All updates of a cell go to one partition, at rising offsets. A partition's cells are spread
     over ``lanes``, which each number their own share of the ``offsets``. More lanes leave gaps in
-    the log, but let more tasks than there are partitions work on it.
+    the log, but let more tasks than there are partitions work on it. ``lane_rows`` is the number
+    of records in the fullest lane, if that is roughly known.
     """
     in_lane = [*CELL, *order]
     rows = _increments(items, earlier).withColumn("lane", key_partition(CELL, partitions * lanes))
-    rows, cuts = split_crowded(rows, ["lane"], in_lane, row_count=row_count)
+    rows, cuts = split_crowded(rows, ["lane"], in_lane, group_rows=lane_rows)
     # Both scans need the same order, so they share one shuffle and one sort.
     place = {"place": Total(F.col("is_record").cast("int"))}
     rows = running(rows, ["lane"], in_lane, place, cuts, bounded=True)

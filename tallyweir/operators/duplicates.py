@@ -5,11 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.functions.labels import label_counts
+from tallyweir.functions.bitmaps import offset_bitmap, offset_word
+from tallyweir.functions.labels import LABELS, label_counts
+from tallyweir.functions.times import floor_to
 from tallyweir.operators.records import labelled
-from tallyweir.operators.tally import CELL, with_windows
+from tallyweir.operators.tally import CELL, cell_sums, with_windows
 from tallyweir.schemas import POSITION
-from tallyweir.windows import DEFAULT_WINDOW, WindowSpec
+from tallyweir.windows import DEFAULT_WINDOW, HOUR_MS, WindowSpec
+
+# The offsets that have been counted, as bitmaps. All deliveries of a record have the same arrival
+# time, so a batch has to be held only against the bitmaps of its own arrival hours.
+SEEN_KEY = ("arrival_hour_ms", "partition_no", "word")
+SEEN_SCHEMA = "arrival_hour_ms bigint, partition_no bigint, word bigint, seen bigint"
 
 
 def tally_distinct_events(items: DataFrame, window: WindowSpec = DEFAULT_WINDOW) -> DataFrame:
@@ -29,3 +36,40 @@ def tally_distinct_events(items: DataFrame, window: WindowSpec = DEFAULT_WINDOW)
             F.sum(F.col("positions") - 1).alias("resent"),
         )
     )
+
+
+def delivered_offsets(items: DataFrame, window: WindowSpec = DEFAULT_WINDOW) -> DataFrame:
+    """Per cell and ``SEEN_KEY``, one bitmap for each label with the offsets of its records."""
+    hour = floor_to(F.unix_millis("appended_at"), HOUR_MS).alias("arrival_hour_ms")
+    return (
+        with_windows(items, window)
+        .groupBy(hour, "partition_no", offset_word(), *CELL)
+        .agg(
+            *(offset_bitmap(F.col("item_type") == label).alias(label) for label in LABELS),
+            offset_bitmap().alias("delivered"),
+            F.max("event_time").alias("record_time"),
+        )
+    )
+
+
+def tally_unseen(delivered: DataFrame, seen: DataFrame) -> DataFrame:
+    """Cells of the ``delivered_offsets`` that are not among those ``seen`` before."""
+    unseen = F.bitwise_not(F.zeroifnull("seen"))
+    bitmaps = {**{label: F.col(label) for label in LABELS}, "events": F.col("delivered")}
+    return (
+        delivered.join(seen, list(SEEN_KEY), "left")
+        .withColumns({name: F.bit_count(bits.bitwiseAND(unseen)) for name, bits in bitmaps.items()})
+        .where(F.col("events") > 0)
+        .groupBy(*CELL)
+        .agg(*cell_sums())
+    )
+
+
+def mark_seen(delivered: DataFrame, seen: DataFrame) -> DataFrame:
+    """The rows of ``SEEN_SCHEMA`` that the ``delivered_offsets`` change or add."""
+    return (
+        delivered.groupBy(*SEEN_KEY)
+        .agg(F.bit_or("delivered").alias("delivered"))
+        .join(seen, list(SEEN_KEY), "left")
+        .select(*SEEN_KEY, F.zeroifnull("seen").bitwiseOR(F.col("delivered")).alias("seen"))
+    )

@@ -110,6 +110,26 @@ def dropped_records(items: DataFrame, window: WindowSpec = DEFAULT_WINDOW) -> Da
     )
 
 
+def blame_clocks(dropped: DataFrame) -> DataFrame:
+    """From ``dropped_records``: the clients whose event times closed windows, and what was lost.
+
+    A producer whose clock runs ahead stands out by its ``stream_time``, and by the many
+    ``foreign_rows`` that ``other_clients`` of its partition lost.
+    """
+    is_other = F.col("client_name") != F.col("pushed_by_client")
+    return (
+        dropped.groupBy("pushed_by_client", "client_name")
+        .agg(F.count("*").alias("rows"), F.max("stream_time").alias("stream_time"))
+        .groupBy("pushed_by_client")
+        .agg(
+            F.sum("rows").alias("late_rows"),
+            F.sum(F.when(is_other, F.col("rows")).otherwise(0)).alias("foreign_rows"),
+            F.count_if(is_other).alias("other_clients"),
+            F.max("stream_time").alias("stream_time"),
+        )
+    )
+
+
 def grace_losses(
     items: DataFrame,
     graces_seconds: Sequence[int] = GRACE_CHOICES,
@@ -186,4 +206,4 @@ def _in_offset_order(
     items: DataFrame, row_count: int | None = None, **measures: Greatest
 ) -> DataFrame:
     blocks = offset_blocks()
-    return running(items, ["partition_no"], ["offset_no"], measures, blocks, row_count=row_count)
+    return running(items, ["partition_no"], ["offset_no"], measures, blocks, group_rows=row_count)

@@ -1,28 +1,24 @@
-"""Checks on a log itself: its offsets, its balance, and how far its readers are behind.
-
-Offsets are reduced to bitmaps of 64 before they are shuffled. That removes repeated deliveries, and
-leaves one row for every 64 records.
-"""
+"""Checks on a log itself: its offsets, its balance, and how far its readers are behind."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyweir.functions.bitmaps import offset_bit, offset_bitmap, offset_word
 from tallyweir.functions.times import period_start
 from tallyweir.operators.records import with_client
 from tallyweir.operators.scan import Greatest, Previous, Total, running, with_neighbours
 from tallyweir.session import materialize
 from tallyweir.windows import DAY_MS, HOUR_MS
 
-_WORD_BITS = 6
 _WORD_BLOCK_BITS = 14
 
 
 def audit_partitions(input_log: DataFrame) -> DataFrame:
-    """Per partition: repeats, missing offsets, its share of the rows, and clients also elsewhere."""
-    words = _offset_words(input_log).agg(
-        _offset_bits(),
+    """Per partition: repeats, missing offsets, share of the rows, and clients also elsewhere."""
+    words = input_log.groupBy("partition_no", offset_word()).agg(
+        offset_bitmap().alias("bits"),
         F.count("*").alias("rows_in"),
         F.min("offset_no").alias("first_offset"),
         F.max("offset_no").alias("last_offset"),
@@ -78,8 +74,9 @@ def commit_lag(commits: DataFrame, log: DataFrame) -> DataFrame:
     commits = materialize(_with_end_offset(commits.withColumn("rewound", rewound), log))
 
     details = ("commit_id", "app_id", "partition_no", "end_offset")
+    end = F.coalesce("end_offset", "next_offset")
     bounds = F.array(
-        F.struct(F.coalesce("end_offset", "next_offset").alias("offset_no"), F.lit(1).alias("sign")),
+        F.struct(end.alias("offset_no"), F.lit(1).alias("sign")),
         F.struct(F.col("next_offset").alias("offset_no"), F.lit(-1).alias("sign")),
     )
     ranked = _with_records_below(commits.select(*details, "rewound", F.inline(bounds)), log)
@@ -105,13 +102,16 @@ def _with_end_offset(commits: DataFrame, log: DataFrame) -> DataFrame:
         {"last_offset": Greatest("offset_no")},
         [period_start("time", HOUR_MS)],
     )
-    return scanned.where("is_commit").select("commit.*", (F.col("last_offset") + 1).alias("end_offset"))
+    end_offset = (F.col("last_offset") + 1).alias("end_offset")
+    return scanned.where("is_commit").select("commit.*", end_offset)
 
 
 def _with_records_below(probes: DataFrame, log: DataFrame) -> DataFrame:
     """Add the number of distinct offsets in each probe's partition that lie below its own."""
-    words = _offset_words(log).agg(_offset_bits())
-    merged = words.unionByName(probes.select("*", _word()), allowMissingColumns=True)
+    words = log.groupBy("partition_no", offset_word()).agg(offset_bitmap().alias("bits"))
+    merged = materialize(words).unionByName(
+        probes.select("*", offset_word()), allowMissingColumns=True
+    )
     scanned = running(
         merged.withColumn("is_probe", F.col("bits").isNull()),
         ["partition_no"],
@@ -123,23 +123,7 @@ def _with_records_below(probes: DataFrame, log: DataFrame) -> DataFrame:
         [F.shiftright("word", _WORD_BLOCK_BITS)],
     )
     own_bits = F.when(F.col("nearest.word") == F.col("word"), F.col("nearest.bits")).otherwise(0)
-    not_below = F.bit_count(F.call_function("shiftrightunsigned", own_bits, _bit()))
+    not_below = F.bit_count(F.call_function("shiftrightunsigned", own_bits, offset_bit()))
     return scanned.where("is_probe").select(
         *probes.columns, (F.col("through_word") - not_below).alias("records_below")
     )
-
-
-def _offset_words(log: DataFrame) -> GroupedData:
-    return log.groupBy("partition_no", _word())
-
-
-def _offset_bits() -> Column:
-    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _bit())).alias("bits")
-
-
-def _word() -> Column:
-    return F.shiftright("offset_no", _WORD_BITS).alias("word")
-
-
-def _bit() -> Column:
-    return F.col("offset_no").bitwiseAND(63).cast("int")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tallyweir.operators.scan import Total, running
 from tallyweir.schemas import POSITION
 
-# Each new partition takes only a share of the old offsets, so its blocks can span many of them.
-_COPY_BLOCK_BITS = 20
+# Each new partition takes only a share of the old offsets, so its blocks can span more of them.
+_COPY_BLOCK_BITS = 18
 
 
 def key_partition(key: Sequence[str], partitions: int) -> Column:
@@ -29,7 +29,7 @@ def with_offsets(
     blocks: Sequence[Column | str] = (),
     bounded: bool = False,
 ) -> DataFrame:
-    """Number each partition's rows from 0 without gaps. The last arguments are as in ``running``."""
+    """Number each partition's rows from 0 without gaps. See ``running`` for the last arguments."""
     counted = running(rows, [partition], order, {offset: Total(F.lit(1))}, blocks, bounded)
     return counted.withColumn(offset, F.col(offset) - 1)
 

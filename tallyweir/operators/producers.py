@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyweir.functions.labels import UNMATCHED, label_counts
 from tallyweir.functions.times import period_start
 from tallyweir.operators.records import delay_ms, labelled, with_client
-from tallyweir.operators.scan import Greatest, Previous, offset_blocks, running
+from tallyweir.operators.scan import Greatest, Previous, known_not_null, offset_blocks, running
 from tallyweir.schemas import POSITION
 from tallyweir.windows import HOUR_MS
 
@@ -89,7 +89,7 @@ def label_mix(records: DataFrame) -> DataFrame:
 
 
 def check_label_mix(mix: DataFrame) -> DataFrame:
-    """Add Pearson's chi-square against a default producer, and whether it makes a client suspect."""
+    """Add Pearson's chi-square against a default producer, and whether the client is suspect."""
     rows = sum(F.col(name) for name in DEFAULT_MIX)
     expected = {name: rows * count / DEFAULT_MAX_VALUE for name, count in DEFAULT_MIX.items()}
     statistic = sum(F.pow(F.col(name) - due, 2) / due for name, due in expected.items())
@@ -122,13 +122,18 @@ def _delay_summary(records: DataFrame) -> DataFrame:
     """Exact medians by selection: a coarse histogram finds the one block of delays to sort."""
     block = F.shiftright("delay", _MEDIAN_BLOCK_BITS)
     delays = records.select("client_name", delay_ms().alias("delay")).withColumn("block", block)
+    distinct_delays = (
+        known_not_null(delays, "client_name", "block")
+        .groupBy("client_name", "block", "delay")
+        .agg(F.count("*").alias("rows"))
+    )
     rows, through, middle = F.col("rows"), F.col("through"), F.col("middle")
     holds_middle = (through - rows < middle) & (middle <= through)
 
     client = Window.partitionBy("client_name")
     middle_blocks = (
-        delays.groupBy("client_name", "block")
-        .agg(F.count("*").alias("rows"), F.min("delay").alias("low"), F.max("delay").alias("high"))
+        distinct_delays.groupBy("client_name", "block")
+        .agg(F.sum(rows).alias("rows"), F.min("delay").alias("low"), F.max("delay").alias("high"))
         .withColumns(
             {
                 "events": F.sum(rows).over(client),
@@ -144,9 +149,7 @@ def _delay_summary(records: DataFrame) -> DataFrame:
     )
     in_block = Window.partitionBy("client_name", "block").orderBy("delay")
     return (
-        delays.groupBy("client_name", "block", "delay")
-        .agg(F.count("*").alias("rows"))
-        .join(middle_blocks, ["client_name", "block"])
+        distinct_delays.join(middle_blocks, ["client_name", "block"])
         .withColumn("through", F.sum(rows).over(in_block))
         .where(holds_middle)
         .select(

@@ -11,6 +11,8 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -96,7 +98,7 @@ def running(
     measures: Mapping[str, Measure],
     blocks: Sequence[Column | str] = (),
     bounded: bool = False,
-    row_count: int | None = None,
+    group_rows: int | None = None,
 ) -> DataFrame:
     """Add one column per measure, computed per group of ``keys`` in ascending ``order``.
 
@@ -109,7 +111,7 @@ def running(
             as the hour of a time. They are used only if some group is too large for one task, and
             a block that is still too large is cut further.
         bounded: The caller knows that every block fits one task, so no sizes are checked.
-        row_count: An upper bound on the number of rows, if known. A low one saves the check too.
+        group_rows: How large a group can be, if known. A low number saves the check too.
     """
     named = {
         block if isinstance(block, str) else f"_block_{index}": block
@@ -119,7 +121,9 @@ def running(
     rows = rows.withColumns({name: b for name, b in named.items() if isinstance(b, Column)})
     cuts = list(named)
     if not bounded:
-        rows, cuts = split_crowded(rows, keys, order, cuts, row_count)
+        rows, cuts = split_crowded(rows, keys, order, cuts, group_rows)
+    if cuts:
+        rows = known_not_null(rows, *keys, *cuts)
     return _scan(rows, keys, cuts, order, measures).select(*result)
 
 
@@ -147,6 +151,15 @@ def with_neighbours(
     )
 
 
+def known_not_null(rows: DataFrame, *columns: str) -> DataFrame:
+    """State up front that the keys on which ``rows`` will join their own summary are never null.
+
+    Spark would otherwise infer this for just one side of that join. The two sides would then
+    differ, and each would read and shuffle the input for itself.
+    """
+    return rows.where(reduce(and_, (F.col(name).isNotNull() for name in columns)))
+
+
 def _scan(
     rows: DataFrame,
     keys: Sequence[str],

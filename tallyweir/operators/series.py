@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.labels import LABELS, int32_counters, label_sums
 from tallyweir.functions.times import period_start, shifted
-from tallyweir.operators.scan import Previous, Total, running, with_neighbours
+from tallyweir.operators.scan import Previous, Total, known_not_null, running, with_neighbours
 from tallyweir.operators.tally import CELL
 from tallyweir.windows import DAY_MS, DEFAULT_WINDOW, HOUR_MS, MINUTE_MS, WindowSpec
 
@@ -32,7 +32,9 @@ def series_block(window: WindowSpec) -> Column:
 def roll_up(cells: DataFrame) -> DataFrame:
     """Per client and minute, hour and day: the counts, the non-empty windows and the fullest."""
     periods = (
-        F.struct(F.lit(grain).alias("grain"), period_start("window_start", width).alias("period_start"))
+        F.struct(
+            F.lit(grain).alias("grain"), period_start("window_start", width).alias("period_start")
+        )
         for grain, width in GRAINS.items()
     )
     return (
@@ -58,7 +60,8 @@ def leading_clients(cells: DataFrame, places: int) -> DataFrame:
 
     Spark keeps only that many rows per window and label in each task before it shuffles them.
     """
-    ranking = Window.partitionBy("window_start", "item_type").orderBy(F.desc("events"), "client_name")
+    rivals = Window.partitionBy("window_start", "item_type")
+    ranking = rivals.orderBy(F.desc("events"), "client_name")
     return (
         cells.unpivot(list(CELL), list(LABELS), "item_type", "events")
         .where(F.col("events") > 0)
@@ -125,8 +128,9 @@ def rate_baseline(
     memory = math.ceil(40 / digits_per_step)
 
     in_block = Window.partitionBy("client_name", "block").orderBy("window_start")
+    block = period_start("window_start", window.step_ms * block_windows)
     steps = (
-        cells.withColumn("block", period_start("window_start", window.step_ms * block_windows))
+        known_not_null(cells.withColumn("block", block), "client_name", "block")
         .withColumn("step", F.row_number().over(in_block))
         .withColumn("weighted", smoothing * F.col("events") / F.pow(decay, "step"))
     )
@@ -134,7 +138,7 @@ def rate_baseline(
     opening_level = F.aggregate(
         F.collect_list(F.struct("steps", "weighted")).over(in_series.rowsBetween(-memory, -1)),
         F.first("first_events").over(in_series.rowsBetween(-memory, 0)).cast("double"),
-        lambda level, block: (level + block["weighted"]) * F.pow(decay, block["steps"]),
+        lambda level, past: (level + past["weighted"]) * F.pow(decay, past["steps"]),
     )
     openings = (
         steps.groupBy("client_name", "block")

@@ -52,16 +52,17 @@ def split_crowded(
     keys: Sequence[str],
     order: Sequence[str],
     blocks: Sequence[str] = (),
-    row_count: int | None = None,
+    group_rows: int | None = None,
 ) -> tuple[DataFrame, list[str]]:
     """Find the cheapest way to cut ordered groups so that no part is too large for one task.
 
     Returns all rows, and the columns to cut by: none if no group is crowded, else the ``blocks``,
     and also ``PIECE`` if a block is still crowded. Sizes are estimated from a sample, which only
-    chooses among these plans and has no effect on any result.
+    chooses among these plans and has no effect on any result. A caller who knows how large a group
+    can be gives that as ``group_rows``.
     """
     limit = _setting(rows, MAX_GROUP_ROWS_SETTING, DEFAULT_MAX_GROUP_ROWS)
-    if row_count is not None and row_count <= limit:
+    if group_rows is not None and group_rows <= limit:
         return rows, []
 
     block, fraction = [*keys, *blocks], min(1.0, _ESTIMATE_ROWS / limit)

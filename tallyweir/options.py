@@ -49,14 +49,15 @@ OPTIONS = {
     "output": Option("folder below which the job writes its tables"),
     "window_size": Option("length of a window, like '20 seconds', '1h' or '1500' (default 20s)"),
     "window_step": Option("time between the starts of two windows (default 20s)"),
-    "window_grace": Option("how long a window stays open after its end (default 24h less its size)"),
-    "record_format": Option("typed, labelled, wire or json"),
+    "window_grace": Option("time a window stays open after its end (default 24h less its size)"),
+    "record_format": Option("typed, labelled, json, wire, or like wire:1,2,3,4 for other ids"),
     "app_id": Option("the application's name, which also names its state"),
     "start_position": Option("where to begin at the first start: latest or earliest"),
     "source_format": Option("Spark data source that reads the input: a file format, or kafka"),
     "source_options": Option("its options as TOML, like 'maxFilesPerTrigger=100'", flatten_options),
     "output_topic": Option("topic to which the service also sends its updates"),
-    "sink_options": Option("options of the topic's sink, as TOML", flatten_options),
+    "sink_format": Option("Spark data source that takes the feed: a file format, or kafka"),
+    "sink_options": Option("options of the topic's or the feed's sink, as TOML", flatten_options),
     "max_lead_ms": Option("reject records dated further than this after their arrival", _duration),
     "state": Option("folder that holds the state of streaming jobs"),
     "input_partitions": Option("partitions of the input log; lets closed windows expire", int),
@@ -73,7 +74,6 @@ OPTIONS = {
     "interval": Option("time between micro-batches, like '10 seconds'"),
     "limit": Option("count in one window that raises an alert", int),
     "gap_ms": Option("pause that counts as a silence", _duration),
-    "horizon_ms": Option("how long to remember log positions (default for ever)", _duration),
     "resolution": Option("report clients above about one part in this many", int),
     "data": Option("folder that holds the data set's tables"),
 }

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tallyweir.functions.labels import has_client
 from tallyweir.jobs import conversions, load
 from tallyweir.operators.records import labelled
-from tallyweir.plans.inputs import all_records, table_path
+from tallyweir.plans.inputs import all_records, countable_records, table_path
 from tallyweir.schemas import POSITION
 from tallyweir.session import new_workspace
+from tallyweir.sources.formats import COUNTED_COLUMNS
 
 
 def input_classify(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +26,11 @@ def input_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def input_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled records that have a client, match a rule and so reach the count."""
+    return countable_records(spark, data_dir).select(*COUNTED_COLUMNS)
+
+
 def input_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The input rows without a usable event time, after splitting them from the rest."""
     return conversions.split_input(spark, table_path(data_dir), new_workspace(spark, "split"))

@@ -8,6 +8,12 @@ SELECT partition_no, offset_no, client_name, num_value, {millis("event_us")} AS
     coalesce(client_name <> 'None', false) AS has_client
 FROM labelled"""
 
+INPUT_FILTER = f"""
+WITH {INPUT}
+SELECT partition_no, offset_no, make_timestamp(appended_us) AS appended_at, client_name,
+    make_timestamp(event_us) AS event_time, item_type
+FROM countable"""
+
 INPUT_QUARANTINE = f"""
 WITH {INPUT}
 SELECT partition_no, offset_no, make_timestamp(appended_us) AS appended_at, client_name, num_value,
@@ -28,7 +34,8 @@ WITH parsed AS (
     FROM json_log),
 members AS (
     SELECT *,
-        CASE WHEN json_type(k, '$.name') = 'VARCHAR' THEN json_extract_string(k, '$.name') END AS name,
+        CASE WHEN json_type(k, '$.name') = 'VARCHAR'
+            THEN json_extract_string(k, '$.name') END AS name,
         CASE WHEN json_type(v, '$.value') IN ('BIGINT', 'UBIGINT')
             THEN TRY_CAST(json_extract_string(v, '$.value') AS INTEGER) END AS number,
         CASE WHEN json_type(v, '$.timestamp') IN ('BIGINT', 'UBIGINT')

@@ -53,14 +53,14 @@ timed AS (
     FROM countable),
 judged AS (SELECT *, start_us + 86400000000 <= stream_us AS late FROM timed)"""
 
-INPUT = f"""
-records AS (
-    SELECT partition_no, offset_no, client_name, epoch_us(appended_at) AS appended_us,
-        CAST(make_timestamp(epoch_us(appended_at)) AS DATE) AS log_date,
-        payload IS NOT NULL AS has_payload,
-        payload.num_value AS num_value, epoch_us(payload.event_time) AS event_us
-    FROM input_log),
-{STAGES}"""
+RECORDS = """
+SELECT partition_no, offset_no, client_name, epoch_us(appended_at) AS appended_us,
+    CAST(make_timestamp(epoch_us(appended_at)) AS DATE) AS log_date,
+    payload IS NOT NULL AS has_payload,
+    payload.num_value AS num_value, epoch_us(payload.event_time) AS event_us
+FROM input_log"""
+
+INPUT = f"records AS ({RECORDS}), {STAGES}"
 
 UPDATES = """
 updates AS (

@@ -3,26 +3,24 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import partial
-from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweir.folders import Folder
+from tallyweir.folders import scratch_folder
 from tallyweir.functions.labels import LABELS
 from tallyweir.operators.changelog import by_source_position
 from tallyweir.operators.tally import RESULT_KEY
 from tallyweir.plans.inputs import table, table_path
 from tallyweir.session import new_workspace
-from tallyweir.sources.replay import arrival_cuts, slices_by_arrival, slices_by_offset
+from tallyweir.sources.replay import SlicedLog, arrival_cuts, slices_by_arrival, slices_by_offset
 from tallyweir.streaming import counts, monitors
 from tallyweir.streaming.consumer import OutputTotals
-from tallyweir.streaming.job import StreamJob
 from tallyweir.streaming.open_windows import OpenWindows
-from tallyweir.streaming.runs import run_on_feed, run_replay
+from tallyweir.streaming.runs import Job, run_on_feed, run_replay
 from tallyweir.streaming.service import ChangelogService, TallyService
 from tallyweir.streaming.settings import StreamSettings
 from tallyweir.windows import DAY_MS, HOUR_MS, SECOND_MS, WindowSpec
@@ -34,15 +32,25 @@ FIRST_START = datetime(2025, 3, 30, tzinfo=UTC)
 # How long the live feed runs.
 FEED_SECONDS = 3
 
-Job = TypeVar("Job", bound=StreamJob)
-
 
 def tally_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each window's last update from the whole application, and how many updates it got."""
-    service = _replay(spark, TallyService, _in_offset_order(spark, data_dir))
-    # The service keeps each key in one partition, so its greatest offset is its last update.
-    last = (F.max_by(name, "offset_no").alias(name) for name in (*LABELS, "record_time"))
-    return service.result().groupBy(*RESULT_KEY).agg(*last, F.count("*").alias("updates"))
+    return _last_updates(_replay(spark, TallyService, _in_offset_order(spark, data_dir)))
+
+
+def guarded_tally_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``tally_service``, but records dated over an hour after their arrival are quarantined.
+
+    A producer whose clock runs far ahead then no longer closes the windows of its whole partition.
+    """
+    slices = _in_offset_order(spark, data_dir)
+    return _last_updates(_replay(spark, TallyService, slices, max_lead_ms=HOUR_MS))
+
+
+def json_tally_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``tally_service``, with JSON keys and values coming in and going out."""
+    slices = _in_offset_order(spark, data_dir, "json_log")
+    return _last_updates(_replay(spark, TallyService, slices, record_format="json"))
 
 
 def wire_tally_service(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,12 +116,9 @@ def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_redelivery_safe_tally(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counts of a stream in which each log position counts once.
-
-    The replay is in order of arrival, so an hour's memory of positions is exact.
-    """
-    job = partial(counts.RedeliverySafeCounts, horizon_ms=HOUR_MS)
-    return _replay(spark, job, _in_arrival_order(spark, data_dir)).result().drop("record_time")
+    """The counts of a stream in which each log position counts once."""
+    job = _replay(spark, counts.RedeliverySafeCounts, _in_arrival_order(spark, data_dir))
+    return job.result().drop("record_time")
 
 
 def stream_window_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,34 +155,42 @@ def stream_output_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts after a few seconds in which every producer sends live. No two runs are alike."""
-    with Folder.scratch(spark, "feed") as inbox:
-        job = counts.GraceCounts(spark, _settings(inbox))
+    with scratch_folder(spark, "feed") as inbox:
+        job = counts.GraceCounts(spark, _new_application(spark)(input=inbox.path))
         run_on_feed(job, table_path(data_dir, "producer_starts"), FEED_SECONDS)
     return job.result()
 
 
-def _in_arrival_order(spark: SparkSession, data_dir: str, log: str = "input_log") -> list[DataFrame]:
+def _in_arrival_order(spark: SparkSession, data_dir: str, log: str = "input_log") -> SlicedLog:
     archive = table(spark, data_dir, log)
     return slices_by_arrival(archive, arrival_cuts(archive, SLICES))
 
 
-def _in_offset_order(spark: SparkSession, data_dir: str, log: str = "input_log") -> list[DataFrame]:
+def _in_offset_order(spark: SparkSession, data_dir: str, log: str = "input_log") -> SlicedLog:
     return slices_by_offset(table(spark, data_dir, log), SLICES)
 
 
 def _replay(
     spark: SparkSession,
     job_type: Callable[[SparkSession, StreamSettings], Job],
-    slices: Sequence[DataFrame],
+    archive: SlicedLog,
     **settings,
 ) -> Job:
-    """Run a new application over the slices, and return it stopped, with its input removed."""
-    with Folder.scratch(spark, "replay") as inbox:
-        job = job_type(spark, _settings(inbox, **settings))
-        run_replay(job, slices)
-    return job
+    """Run a new application over an archive, and return it stopped."""
+    application = _new_application(spark)
+    return run_replay(archive, lambda path: job_type(spark, application(input=path, **settings)))
+
+
+def _new_application(spark: SparkSession) -> Callable[..., StreamSettings]:
+    return partial(
+        StreamSettings,
+        app_id=f"replay-{uuid.uuid4().hex}",
+        output=new_workspace(spark, "stream"),
+        start_position="earliest",
+    )
 
 
-def _settings(inbox: Folder, start_position: str = "earliest", **others) -> StreamSettings:
-    app_id, output = f"replay-{uuid.uuid4().hex}", new_workspace(inbox.spark, "stream")
-    return StreamSettings(app_id, inbox.path, output, start_position=start_position, **others)
+def _last_updates(service: TallyService) -> DataFrame:
+    """The service keeps each key in one partition, so its greatest offset is its last update."""
+    last = (F.max_by(name, "offset_no").alias(name) for name in (*LABELS, "record_time"))
+    return service.result().groupBy(*RESULT_KEY).agg(*last, F.count("*").alias("updates"))

@@ -1,16 +1,33 @@
 """The final results of ``streams`` in DuckDB SQL, where batch sizes have no effect on them."""
 
 from tallyweir.plans.consumers_sql import CLIENT_TOTALS
-from tallyweir.plans.inputs_sql import INPUT, UPDATES, bounds, changelog, counters, hops
+from tallyweir.plans.inputs_sql import (
+    DELAY_MS,
+    INPUT,
+    RECORDS,
+    STAGES,
+    UPDATES,
+    bounds,
+    changelog,
+    counters,
+    hops,
+)
 from tallyweir.plans.reports_sql import CELLS
-from tallyweir.plans.tallies_sql import TALLY_TUMBLING
+from tallyweir.plans.tallies_sql import JSON_INPUT, TALLY_TUMBLING
 
-TALLY_SERVICE = f"""
-WITH {INPUT}
+_LAST_UPDATES = f"""
 SELECT client_name, {bounds()}, {counters()}, make_timestamp(max(event_us)) AS record_time,
     count(*) AS updates
 FROM judged WHERE NOT late GROUP BY client_name, start_us"""
 
+TALLY_SERVICE = f"WITH {INPUT} {_LAST_UPDATES}"
+
+GUARDED_TALLY_SERVICE = f"""
+WITH records AS (SELECT * FROM ({RECORDS}) WHERE {DELAY_MS} >= -3600000), {STAGES}
+{_LAST_UPDATES}"""
+
+JSON_TALLY_SERVICE = f"WITH {JSON_INPUT} {_LAST_UPDATES}"
+
 LABEL_TALLY_SERVICE = f"""
 WITH accepted AS (
     SELECT partition_no, offset_no, appended_at, msg_key.client_name AS client_name,
@@ -36,7 +53,8 @@ WHERE last_skipped IS NULL OR offset_no > last_skipped GROUP BY client_name, sta
 
 TALLY_STATE_RESTORE = f"""
 WITH {INPUT}, {UPDATES},
-counted AS (SELECT client_name, {bounds()}, {counters()} FROM countable GROUP BY client_name, start_us)
+counted AS (
+    SELECT client_name, {bounds()}, {counters()} FROM countable GROUP BY client_name, start_us)
 SELECT client_name, window_start, window_stop,
     coalesce(live.by3, 0) + coalesce(counted.by3, 0) AS by3,
     coalesce(live.by5, 0) + coalesce(counted.by5, 0) AS by5,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.labels import int32_counter, int32_counters
 from tallyweir.functions.times import utc_date
-from tallyweir.jobs import counting, maintenance
+from tallyweir.jobs import conversions, counting, maintenance
 from tallyweir.operators import lateness
 from tallyweir.operators.changelog import by_source_position
 from tallyweir.operators.duplicates import tally_distinct_events
@@ -18,6 +18,7 @@ from tallyweir.operators.tally import CELL, as_results, tally, tally_by_rules, u
 from tallyweir.operators.updates import flatten_updates
 from tallyweir.pipeline import build_pipeline
 from tallyweir.plans.inputs import all_records, countable_records, table, table_path, usable_records
+from tallyweir.schemas import POSITION
 from tallyweir.session import empty_table, new_workspace
 from tallyweir.sources.settings_tables import in_passes, rule_sets
 from tallyweir.windows import WindowSpec
@@ -53,6 +54,11 @@ def tally_trailing_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_pipeline(all_records(spark, data_dir), window).drop("record_time")
 
 
+def tally_subsecond(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts per half second, which show bursts. Bounds off a whole second have three decimals."""
+    return build_pipeline(all_records(spark, data_dir), WindowSpec.parse("500ms", "500ms"))
+
+
 def tally_keep_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts with the unmatched integers kept, so a window that has only those shows zeros."""
     cells = tally(usable_records(spark, data_dir)).select("*", unmatched_count())
@@ -72,6 +78,13 @@ def tally_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_source_position(flatten_updates(log))
 
 
+def changelog_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table that a consumer builds from the rebuilt output log; it equals the plain counts."""
+    output = new_workspace(spark, "changelog")
+    counting.rebuild_updates(spark, table_path(data_dir), output)
+    return conversions.compact_updates(spark, f"{output}/updates", output).drop(*POSITION)
+
+
 def tally_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of distinct events, with the repeats that were left out."""
     cells = tally_distinct_events(countable_records(spark, data_dir))
@@ -128,6 +141,11 @@ def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return counting.list_late_records(spark, table_path(data_dir), new_workspace(spark, "late"))
 
 
+def late_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clients whose clocks made records late, and how many of those were other clients'."""
+    return lateness.blame_clocks(lateness.dropped_records(countable_records(spark, data_dir)))
+
+
 def late_repair_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes that merging the late records makes to a table of on-time counts."""
     log, output = table_path(data_dir), new_workspace(spark, "repair")

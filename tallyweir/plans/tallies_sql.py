@@ -13,11 +13,14 @@ WITH {INPUT}
 SELECT client_name, {bounds()}, {counters()}, CAST(make_timestamp(start_us) AS DATE) AS window_date
 FROM countable GROUP BY client_name, start_us"""
 
-JSON_TALLY_JOB = f"""
-WITH records AS (
+JSON_INPUT = f"""
+records AS (
     SELECT *, CASE WHEN event_ms BETWEEN 0 AND 253370764799999 THEN event_ms * 1000 END AS event_us
     FROM ({JSON_DECODE})),
-{STAGES}
+{STAGES}"""
+
+JSON_TALLY_JOB = f"""
+WITH {JSON_INPUT}
 SELECT client_name, {bounds()}, {counters()} FROM countable GROUP BY client_name, start_us"""
 
 TALLY_HOPPING = f"""
@@ -30,6 +33,11 @@ WITH {INPUT}
 SELECT client_name, {bounds(3_600_000_000)}, {counters()}
 FROM {hops("countable", 3_600_000_000, 60_000_000)} GROUP BY client_name, start_us"""
 
+TALLY_SUBSECOND = f"""
+WITH {INPUT}
+SELECT client_name, {bounds(500_000)}, {counters()}, make_timestamp(max(event_us)) AS record_time
+FROM {hops("countable", 500_000, 500_000)} GROUP BY client_name, start_us"""
+
 TALLY_KEEP_UNMATCHED = f"""
 WITH {INPUT}
 SELECT client_name, {bounds()}, {counters()},
@@ -47,6 +55,8 @@ WHERE item_type <> 'None' GROUP BY client_name, start_us"""
 
 TALLY_CHANGELOG = f"WITH {INPUT} {changelog('countable', 'partition_no, offset_no')}"
 
+CHANGELOG_COMPACT = TALLY_TUMBLING
+
 TALLY_DEDUPLICATED = f"""
 WITH {INPUT},
 distinct_events AS (
@@ -128,6 +138,13 @@ SELECT partition_no, offset_no, client_name, num_value, make_timestamp(event_us)
     pushed_by_offset, pushed_by_client
 FROM judged JOIN pushers USING (partition_no, stream_us) WHERE late"""
 
+LATE_CAUSES = f"""
+SELECT pushed_by_client, count(*) AS late_rows,
+    count(nullif(client_name, pushed_by_client)) AS foreign_rows,
+    count(DISTINCT nullif(client_name, pushed_by_client)) AS other_clients,
+    max(stream_time) AS stream_time
+FROM ({LATE_RECORDS}) GROUP BY pushed_by_client"""
+
 LATE_REPAIR_MERGE = f"""
 WITH {INPUT}
 SELECT client_name, make_timestamp(start_us) AS window_start, {counters()},

@@ -2,17 +2,16 @@
 
 Each write goes to a new folder, and counts only once a small file in ``_commits`` names it. Readers
 therefore never see half a write, and a micro-batch that runs again after a crash finds its commit
-and leaves it alone. No data is ever moved, changed or removed; superseded folders are left to the
+and leaves it alone. No data is ever moved or changed, and what earlier runs wrote is left to the
 storage's retention rules.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
-from tallyweir.folders import Folder
+from tallyweir.folders import Folder, OwnFolder
 
 
 class Commits:
@@ -23,6 +22,7 @@ class Commits:
         self.kind = kind
         self._markers = root / "_commits"
         self._known: dict[int, dict] = {}
+        self._own: dict[int, OwnFolder] = {}
 
     def __contains__(self, number: int) -> bool:
         return number in self._known or (self._markers / self._name(number)).exists()
@@ -42,10 +42,17 @@ class Commits:
     @contextmanager
     def writing(self, number: int, note: dict | None = None) -> Iterator[str]:
         """Give the path of a new folder, and commit it if the block ends without an error."""
-        marker = {"folder": f"{self._name(number)}-{uuid.uuid4().hex[:12]}", "note": note or {}}
-        yield (self.root / marker["folder"]).path
+        folder = OwnFolder(self.root, self._name(number))
+        yield folder.path
+        marker = {"folder": folder.name, "note": note or {}}
         self._markers.write_json(self._name(number), marker)
-        self._known[number] = marker
+        self._known[number], self._own[number] = marker, folder
+
+    def remove_own_except(self, needed: Collection[int]) -> None:
+        """Free the space of the writes that were made through this object and are not needed."""
+        for number in self._own.keys() - needed:
+            self._own.pop(number).remove()
+            del self._known[number]
 
     def _name(self, number: int) -> str:
         return f"{self.kind}-{number:010d}"

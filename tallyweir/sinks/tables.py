@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,17 +17,32 @@ DELETED = "_deleted"
 _WRITTEN_IN = "_written_in"
 
 
-class StoredTable:
-    """Rows of one schema, stored by numbered writes. Writing a number again does nothing."""
+class StoredTable(ABC):
+    """Rows of one schema, stored by numbered writes. Writing a number again does nothing.
+
+    With ``keep``, a writer removes those of its own writes that none of the last ``keep`` states
+    of the table is made of. Without, every earlier state stays readable.
+    """
 
     kind: str
 
-    def __init__(self, root: Folder, schema: StructType | str, file_format: str = "parquet"):
+    def __init__(
+        self,
+        root: Folder,
+        schema: StructType | str,
+        file_format: str = "parquet",
+        keep: int | None = None,
+    ):
         self.root = root
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.file_format = file_format
+        self.keep = keep
         self.commits = Commits(root, self.kind)
 
+    @abstractmethod
+    def live_writes(self, first: int, before: int) -> list[int]:
+        """The fewest writes that hold all changes of those from ``first`` to below ``before``."""
+
     def next_number(self) -> int:
         return self.commits.next_number()
 
@@ -45,6 +61,9 @@ class StoredTable:
             self.commits.writing(number, note) as path,
         ):
             writer.save(path, partitionBy=list(partition_by) or None)
+        if self.keep is not None:
+            recent = range(max(number + 2 - self.keep, 0), number + 1)
+            self.commits.remove_own_except({*self.live_writes(0, recent.start), *recent})
 
     def _load(self, numbers: Sequence[int], schema: StructType | None = None) -> DataFrame:
         spark, schema = self.root.spark, schema or self.schema
@@ -69,7 +88,10 @@ class Snapshots(StoredTable):
     def read(self, before: int | None = None) -> DataFrame:
         """The newest version, or the one that version ``before`` replaces."""
         before = self.next_number() if before is None else before
-        return self._load([before - 1] if before else []).select(*self.schema.names)
+        return self._load(self.live_writes(0, before)).select(*self.schema.names)
+
+    def live_writes(self, first: int, before: int) -> list[int]:
+        return [before - 1] if first < before else []
 
 
 class AppendLog(StoredTable):
@@ -80,9 +102,15 @@ class AppendLog(StoredTable):
     def append(self, rows: DataFrame, number: int) -> None:
         self._write_once(rows.select(*self.schema.names), number)
 
-    def read(self, first: int = 0) -> DataFrame:
-        """The rows of all batches from number ``first`` on."""
-        return self._load(range(first, self.next_number()))
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return self._load(self.live_writes(0, self.next_number()))
+
+    def read_batch(self, number: int) -> DataFrame:
+        return self._load([number])
+
+    def live_writes(self, first: int, before: int) -> list[int]:
+        return list(range(first, before))
 
 
 class KeyedTable(StoredTable):
@@ -96,8 +124,10 @@ class KeyedTable(StoredTable):
     kind = "changes"
     FAN_IN = 8
 
-    def __init__(self, root: Folder, schema: StructType | str, key: Sequence[str]):
-        super().__init__(root, schema)
+    def __init__(
+        self, root: Folder, schema: StructType | str, key: Sequence[str], keep: int | None = None
+    ):
+        super().__init__(root, schema, keep=keep)
         self.key = list(key)
 
     def upsert(
@@ -139,7 +169,6 @@ class KeyedTable(StoredTable):
         return rows.where(~F.col(DELETED)).select(*self.schema.names)
 
     def live_writes(self, first: int, before: int) -> list[int]:
-        """The fewest writes that hold all changes of those from ``first`` to below ``before``."""
         numbers = []
         while before > first:
             numbers.append(before - 1)

@@ -18,15 +18,14 @@ def send_to_topic(batch: DataFrame, topic: str, codec: Codec, options: Mapping[s
     A topic keeps order only among the records of one producer, so a key's records are all sent by
     the same task. The source's ``maxOffsetsPerTrigger`` bounds how many that can be.
     """
-    (
-        batch.repartition(codec.key_column)
-        .sortWithinPartitions(*POSITION)
-        .select(
-            F.col(codec.key_column).cast("binary").alias("key"),
-            F.col(codec.value_column).cast("binary").alias("value"),
-        )
-        .write.format(KAFKA)
-        .options(**{**options, "topic": topic})
-        .mode("append")
-        .save()
+    in_order = batch.repartition(codec.key_column).sortWithinPartitions(*POSITION)
+    writer = log_as_messages(in_order, codec).write.format(KAFKA).options(**options)
+    writer.option("topic", topic).mode("append").save()
+
+
+def log_as_messages(log: DataFrame, codec: Codec) -> DataFrame:
+    """The rows of an encoded log as Spark's Kafka sink takes them."""
+    return log.select(
+        F.col(codec.key_column).cast("binary").alias("key"),
+        F.col(codec.value_column).cast("binary").alias("value"),
     )

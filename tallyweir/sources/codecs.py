@@ -30,7 +30,7 @@ class Field(NamedTuple):
 
 
 class RecordSchema(NamedTuple):
-    """A record's fields in their order on the wire, and the id that its frames carry."""
+    """A record's fields in their order on the wire, and the id its frames carry by default."""
 
     schema_id: int
     fields: tuple[Field, ...]
@@ -52,6 +52,7 @@ OUTPUT_KEY = RecordSchema(
 OUTPUT_VALUE = RecordSchema(
     14, (Field("by3", "int", "by3"), Field("by5", "int", "by5"), Field("by15", "int", "by15"))
 )
+SCHEMAS = (INPUT_KEY, INPUT_VALUE, OUTPUT_KEY, OUTPUT_VALUE)
 
 
 @dataclass(frozen=True)
@@ -59,9 +60,10 @@ class WireCodec:
     """Frames of byte 0, a four-byte big-endian schema id, then the fields in Avro binary encoding.
 
     Statuses are ``missing``, ``bad_header``, ``wrong_schema``, ``bad_body`` and ``ok``. Bytes after
-    the last field are ignored.
+    the last field are ignored. ``schema_ids`` are those that a registry gave to the ``SCHEMAS``.
     """
 
+    schema_ids: tuple[int, ...] = tuple(schema.schema_id for schema in SCHEMAS)
     key_column: str = "key_bytes"
     value_column: str = "value_bytes"
     column_type: str = "binary"
@@ -113,9 +115,8 @@ class WireCodec:
             .withColumn("_rest", F.substr(rest, length + 1))
         )
 
-    @staticmethod
-    def _header(schema: RecordSchema) -> bytes:
-        return b"\x00" + schema.schema_id.to_bytes(4, "big")
+    def _header(self, schema: RecordSchema) -> bytes:
+        return b"\x00" + self.schema_ids[SCHEMAS.index(schema)].to_bytes(4, "big")
 
     @staticmethod
     def _bits(field: Field) -> int:

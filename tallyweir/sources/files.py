@@ -12,7 +12,7 @@ from tallyweir.operators.records import countable, flatten_input
 from tallyweir.operators.updates import flatten_updates
 from tallyweir.sinks.commits import Commits
 from tallyweir.sinks.tables import AppendLog, Snapshots
-from tallyweir.sources.formats import RECORD_FORMATS
+from tallyweir.sources.formats import format_named
 
 
 def read_files(
@@ -41,7 +41,7 @@ def read_countable(spark: SparkSession, path: str) -> DataFrame:
 
 def read_updates(spark: SparkSession, path: str, record_format: str = "typed") -> DataFrame:
     """All rows of an output log, as flat updates."""
-    log_format = RECORD_FORMATS[record_format]
+    log_format = format_named(record_format)
     log = read_files(spark, path, log_format.output_schema)
     return flatten_updates(log_format.decode_updates(log))
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyweir import schemas
-from tallyweir.functions.labels import LABELS
+from tallyweir.functions.labels import LABELS, classify
 from tallyweir.operators.records import flatten_input, flatten_labelled, is_countable, labelled
 from tallyweir.operators.tally import RESULT_KEY
 from tallyweir.sources import codecs
@@ -17,6 +19,8 @@ COUNTED_COLUMNS = (*schemas.LOG_COLUMNS, "client_name", "event_time", "item_type
 # Encoded event times are accepted from 1970 up to this instant, the start of the year 9999.
 _END_OF_TIME_MS = 253_370_764_800_000
 
+_WIRE_WITH_IDS = re.compile("wire:" + ",".join(["([0-9]{1,9})"] * len(codecs.SCHEMAS)))
+
 
 class TypedRecords:
     """Keys and values as typed columns. The other formats override what differs."""
@@ -24,6 +28,10 @@ class TypedRecords:
     input_schema = schemas.INPUT_LOG
     output_schema = schemas.OUTPUT_LOG
 
+    def encode(self, input_log: DataFrame) -> DataFrame:
+        """A typed input log without null fields, as a producer of this format would send it."""
+        return input_log
+
     def decode(self, log: DataFrame) -> DataFrame:
         """Add ``client_name``, ``event_time``, ``item_type`` and the ``reason`` to quarantine."""
         return labelled(flatten_input(log))
@@ -61,6 +69,14 @@ class LabelledRecords(TypedRecords):
 
     input_schema = schemas.LABEL_LOG
 
+    def encode(self, input_log: DataFrame) -> DataFrame:
+        labelled_columns = {
+            "record_time": F.col("payload.event_time"),
+            "msg_key": F.struct("client_name"),
+            "payload": F.struct(classify(F.col("payload.num_value")).alias("item_type")),
+        }
+        return input_log.withColumns(labelled_columns).drop("client_name")
+
     def decode(self, log: DataFrame) -> DataFrame:
         return flatten_labelled(log)
 
@@ -76,6 +92,14 @@ class EncodedRecords(TypedRecords):
         self.input_schema = schema
         self.output_schema = f"{schema}, record_time timestamp"
 
+    def encode(self, input_log: DataFrame) -> DataFrame:
+        records = flatten_input(input_log).withColumn("event_ms", F.unix_millis("event_time"))
+        return records.select(
+            *input_log.drop("client_name", "payload").columns,
+            self.codec.encode(codecs.INPUT_KEY).alias(self.codec.key_column),
+            self.codec.encode(codecs.INPUT_VALUE).alias(self.codec.value_column),
+        )
+
     def decode(self, log: DataFrame) -> DataFrame:
         key, value, millis = F.col("key_status"), F.col("value_status"), F.col("event_ms")
         dated = (millis >= 0) & (millis < _END_OF_TIME_MS)
@@ -116,9 +140,30 @@ def rejected(sifted: DataFrame) -> DataFrame:
     return sifted.where(F.col("rejected").isNotNull()).select("rejected.*")
 
 
-RECORD_FORMATS: dict[str, TypedRecords] = {
+_FORMATS = {
     "typed": TypedRecords(),
     "labelled": LabelledRecords(),
     "wire": EncodedRecords(codecs.WIRE, schemas.WIRE_LOG),
     "json": EncodedRecords(codecs.JSON, schemas.JSON_LOG),
 }
+
+
+def format_named(name: str) -> TypedRecords:
+    """The format ``typed``, ``labelled``, ``wire`` or ``json``.
+
+    Frames with other schema ids than the default ones are named like ``wire:1,2,3,4``, by the ids
+    of the input key, the input value, the output key and the output value.
+    """
+    if ids := _WIRE_WITH_IDS.fullmatch(name):
+        return EncodedRecords(codecs.WireCodec(tuple(map(int, ids.groups()))), schemas.WIRE_LOG)
+    if name not in _FORMATS:
+        raise ValueError(f"record format must be one of {tuple(_FORMATS)}, or like 'wire:1,2,3,4'")
+    return _FORMATS[name]
+
+
+def topic_codec(format_name: str) -> codecs.Codec:
+    """The codec by which records of the named format travel in a topic."""
+    named = format_named(format_name)
+    if not isinstance(named, EncodedRecords):
+        raise ValueError("a topic holds bytes, so the record format must be wire or json")
+    return named.codec

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,21 +11,29 @@ from pyspark.sql import functions as F
 from tallyweir.operators.skew import broadcast_if_small
 from tallyweir.sources.positions import offset_ranges
 
+SLICE = "slice_no"
 
-def slices_by_offset(archive: DataFrame, slices: int) -> list[DataFrame]:
+
+class SlicedLog(NamedTuple):
+    """All rows of a log, each with its ``SLICE`` from 0 to below ``slices``."""
+
+    rows: DataFrame
+    slices: int
+
+
+def slices_by_offset(archive: DataFrame, slices: int) -> SlicedLog:
     """Slices that keep each partition in offset order; each takes a share of every partition."""
     first, end = F.col("first_offset"), F.col("next_offset")
     progress = (F.col("offset_no").cast("double") - first) / (end.cast("double") - first + 1)
     slice_no = F.least(F.floor(progress * slices), F.lit(slices - 1))
     placed = archive.join(broadcast_if_small(offset_ranges(archive)), "partition_no")
-    return [placed.where(slice_no == number).select(*archive.columns) for number in range(slices)]
+    return SlicedLog(placed.select(*archive.columns, slice_no.alias(SLICE)), slices)
 
 
-def slices_by_arrival(archive: DataFrame, cuts_ms: Sequence[int]) -> list[DataFrame]:
+def slices_by_arrival(archive: DataFrame, cuts_ms: Sequence[int]) -> SlicedLog:
     """Slices in order of ``appended_at``; a new one begins at each of the given epoch times."""
-    passed = [F.col("appended_at") >= F.timestamp_millis(F.lit(cut)) for cut in sorted(cuts_ms)]
-    bounds = pairwise([F.lit(True), *passed, F.lit(False)])
-    return [archive.where(has_begun & ~has_ended) for has_begun, has_ended in bounds]
+    passed = ((F.unix_millis("appended_at") >= cut).cast("int") for cut in cuts_ms)
+    return SlicedLog(archive.withColumn(SLICE, sum(passed, F.lit(0))), len(cuts_ms) + 1)
 
 
 def arrival_cuts(archive: DataFrame, slices: int) -> list[int]:

@@ -24,6 +24,11 @@ def follow_topic(
         .options(**{"subscribe": topic, "startingOffsets": start_position, **options})
         .load()
     )
+    return messages_as_log(messages, codec)
+
+
+def messages_as_log(messages: DataFrame, codec: Codec) -> DataFrame:
+    """The rows of Spark's Kafka source in the columns of a log."""
     return messages.select(
         F.col("partition").cast("long").alias("partition_no"),
         F.col("offset").alias("offset_no"),

@@ -13,6 +13,7 @@ from tallyweir.session import cached
 from tallyweir.sinks.tables import DELETED, KeyedTable
 from tallyweir.streaming.job import BatchwiseJob
 from tallyweir.streaming.settings import StreamSettings
+from tallyweir.streaming.state import STATES_KEPT
 
 _KEY_SCHEMA = f"{RESULT_SCHEMA}, partition_no bigint, offset_no bigint, is_delete boolean"
 _TOTALS_SCHEMA = "client_name string, windows bigint, by3 bigint, by5 bigint, by15 bigint"
@@ -27,11 +28,11 @@ class OutputTotals(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, settings: StreamSettings):
         super().__init__(spark, settings)
-        self.keys = KeyedTable(self.state / "keys", _KEY_SCHEMA, RESULT_KEY)
+        self.keys = KeyedTable(self.state / "keys", _KEY_SCHEMA, RESULT_KEY, STATES_KEPT)
         self.totals = KeyedTable(self.output / "totals", _TOTALS_SCHEMA, ["client_name"])
 
     @property
-    def input_schema(self):
+    def input_schema(self) -> str:
         return self.format.output_schema
 
     def transform(self, log: DataFrame) -> DataFrame:

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyweir.functions.labels import LABELS, int32_counters, label_sums
-from tallyweir.functions.times import epoch, shifted
+from tallyweir.functions.times import epoch
+from tallyweir.operators.duplicates import (
+    SEEN_KEY,
+    SEEN_SCHEMA,
+    delivered_offsets,
+    mark_seen,
+    tally_unseen,
+)
 from tallyweir.operators.tally import (
     CELL,
     RESULT_KEY,
@@ -18,13 +25,13 @@ from tallyweir.operators.tally import (
     with_windows,
 )
 from tallyweir.operators.updates import compact
-from tallyweir.schemas import POSITION
 from tallyweir.session import cached
 from tallyweir.sinks.tables import KeyedTable, Snapshots
 from tallyweir.sources.files import follow_files, read_updates
+from tallyweir.sources.formats import COUNTED_COLUMNS
 from tallyweir.streaming.job import BatchwiseJob, StreamJob, drain
 from tallyweir.streaming.settings import StreamSettings
-from tallyweir.streaming.state import CellTable, PartitionClocks
+from tallyweir.streaming.state import STATES_KEPT, CellTable, PartitionClocks
 from tallyweir.windows import WindowSpec
 
 
@@ -64,36 +71,6 @@ class GraceCounts(CountsTable):
         return watermarked_cells(items, self.window)
 
 
-class RedeliverySafeCounts(CountsTable):
-    """Keep ``counts`` in which each log position counts once, however often it is delivered.
-
-    All positions are remembered by default. With ``horizon_ms`` only those appended that long
-    before the newest record are, and anything older is taken to be a repeat. That bounds their
-    state, and is exact as long as first deliveries are never further out of order.
-    """
-
-    def __init__(
-        self, spark: SparkSession, settings: StreamSettings, horizon_ms: int | None = None
-    ):
-        super().__init__(spark, settings)
-        self.horizon_ms = horizon_ms
-
-    def fixed_settings(self) -> dict:
-        return {**super().fixed_settings(), "has_horizon": self.horizon_ms is not None}
-
-    def cells(self, items: DataFrame) -> DataFrame:
-        if self.horizon_ms is None:
-            return super().cells(items.dropDuplicates(list(POSITION)))
-        # A watermark starts at 1970, and would take anything not after that for a repeat.
-        first_deliveries = (
-            items.withColumn("arrival", F.greatest("appended_at", shifted(epoch(), 1)))
-            .withWatermark("arrival", f"{self.horizon_ms} milliseconds")
-            .dropDuplicates([*POSITION, "arrival"])
-            .drop("arrival")
-        )
-        return super().cells(first_deliveries)
-
-
 class RestoredCounts(CountsTable):
     """Rebuild lost state from the ``published`` output log, and keep ``counts`` on top of it.
 
@@ -131,30 +108,61 @@ class RestoredCounts(CountsTable):
         )
 
 
-class OnTimeCounts(BatchwiseJob):
-    """Keep ``counts`` under the exact lateness rule, applied to each window of a record.
+class FilteredCounts(BatchwiseJob):
+    """Keep ``counts`` of those records that pass a test which depends on earlier batches.
 
     The table is also the job's window state: a batch adds to the rows that it finds there.
     """
 
     def __init__(self, spark: SparkSession, settings: StreamSettings):
         super().__init__(spark, settings)
-        self.clocks = PartitionClocks(self.state / "clocks", self.window)
         self.counts = CellTable(self.output / "counts")
 
     def transform(self, log: DataFrame) -> DataFrame:
-        return self.counted(log).select(*POSITION, "client_name", "event_time", "item_type")
+        return self.counted(log).select(*COUNTED_COLUMNS)
 
-    def write_batch(self, batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            windowed = self.clocks.admit(batch, number, batch.count())
-            with cached(windowed.groupBy(*CELL).agg(*cell_counts())) as added:
-                self.counts.upsert(self.counts.plus(added, number), number)
+    def add(self, cells: DataFrame, number: int) -> None:
+        with cached(cells):
+            self.counts.upsert(self.counts.plus(cells, number), number)
 
     def result(self) -> DataFrame:
         return as_results(self.counts.read(), self.window, ["record_time"])
 
 
+class OnTimeCounts(FilteredCounts):
+    """Keep ``counts`` under the exact lateness rule, applied to each window of a record."""
+
+    def __init__(self, spark: SparkSession, settings: StreamSettings):
+        super().__init__(spark, settings)
+        self.clocks = PartitionClocks(self.state / "clocks", self.window)
+
+    def write_batch(self, batch: DataFrame, number: int) -> None:
+        with cached(batch.drop("appended_at")) as items:
+            windowed = self.clocks.admit(items, number, items.count())
+            self.add(windowed.groupBy(*CELL).agg(*cell_counts()), number)
+
+
+class RedeliverySafeCounts(FilteredCounts):
+    """Keep ``counts`` in which each log position counts once, however often it is delivered.
+
+    Every position is remembered, at one bit each, so no assumption is made about how late or in
+    what order deliveries come. ``dropDuplicates`` would keep a state row per record instead, and
+    send all copies of a record to one task.
+    """
+
+    def __init__(self, spark: SparkSession, settings: StreamSettings):
+        super().__init__(spark, settings)
+        self.seen = KeyedTable(self.state / "seen", SEEN_SCHEMA, SEEN_KEY, STATES_KEPT)
+
+    def write_batch(self, batch: DataFrame, number: int) -> None:
+        hour = F.col("arrival_hour_ms")
+        with cached(delivered_offsets(batch, self.window)) as delivered:
+            first, last = delivered.agg(F.min(hour), F.max(hour)).first()
+            seen = self.seen.read(number).where(hour.between(first, last))
+            self.add(tally_unseen(delivered, seen), number)
+            self.seen.upsert(mark_seen(delivered, seen), number)
+
+
 class ClosedWindows(StreamJob):
     """Append each window to ``closed`` once, when the stream's watermark has passed its grace."""
 

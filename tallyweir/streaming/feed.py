@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,8 +11,11 @@ from tallyweir import schemas
 from tallyweir.folders import Folder
 from tallyweir.session import WRITE_DEFAULTS, session_defaults
 from tallyweir.sinks.tables import Snapshots
+from tallyweir.sinks.topics import log_as_messages
 from tallyweir.sources.files import read_files
+from tallyweir.sources.formats import format_named, topic_codec
 from tallyweir.sources.generator import SLOT_SCHEMA, feed_slots, live_events
+from tallyweir.sources.topics import KAFKA
 
 
 def start_feed(
@@ -21,11 +26,15 @@ def start_feed(
     seed: int = 0,
     partitions: int = 32,
     interval: str = "1 second",
+    record_format: str = "typed",
+    sink_format: str = "parquet",
+    sink_options: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Append records stamped with the current time to the input log at ``output``, until stopped.
 
     Every valid producer is a client with its own value range and pace. The fleet is saved in
-    ``state`` at the first start, so a resumed feed continues the same log.
+    ``state`` at the first start, so a resumed feed continues the same log. With the sink format
+    ``kafka``, the output is the name of a topic.
     """
     fleet = Snapshots(Folder(spark, state) / "fleet", SLOT_SCHEMA)
     if fleet.next_number() == 0:
@@ -33,10 +42,19 @@ def start_feed(
     slots = fleet.read()
     fleet_size = max(slots.count(), 1)
     ticks = spark.readStream.format("rate").option("rowsPerSecond", fleet_size).load()
+    log = format_named(record_format).encode(
+        live_events(ticks, slots, fleet_size, partitions, seed)
+    )
+    if sink_format == KAFKA:
+        messages = log_as_messages(log, topic_codec(record_format))
+        writer = messages.writeStream.option("topic", output)
+    else:
+        writer = log.writeStream.option("path", output)
     with session_defaults(spark, WRITE_DEFAULTS):
         return (
-            live_events(ticks, slots, fleet_size, partitions, seed)
-            .writeStream.trigger(processingTime=interval)
+            writer.format(sink_format)
+            .options(**(sink_options or {}))
             .option("checkpointLocation", f"{state}/progress")
-            .start(output, "parquet")
+            .trigger(processingTime=interval)
+            .start()
         )

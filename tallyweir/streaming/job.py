@@ -16,17 +16,23 @@ from tallyweir.operators.skew import broadcast_if_small
 from tallyweir.session import WRITE_DEFAULTS, is_local, session_defaults, shared_folder
 from tallyweir.sinks.tables import Snapshots
 from tallyweir.sources.files import follow_files, read_present_files
-from tallyweir.sources.formats import RECORD_FORMATS
+from tallyweir.sources.formats import format_named
 from tallyweir.sources.positions import POSITION_SCHEMA, offset_ranges, skip_to
 from tallyweir.sources.topics import KAFKA, follow_topic
 from tallyweir.streaming.settings import StreamSettings
 
-# State lives on the executors' disks rather than their heaps, and a batch saves only its changes.
-_STATE_STORE_DEFAULTS = {
+_STREAM_DEFAULTS = {
+    **WRITE_DEFAULTS,
+    # State lives on the executors' disks rather than their heaps, and a batch saves only changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A query with a class loader of its own would compile all its code again at every start.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # What a micro-batch caches lives for seconds, which does not repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 _MIN_CLUSTER_STATE_PARTITIONS = 200
 _FIRST_START = "first_start.json"
@@ -39,7 +45,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.settings = settings
         self.window = settings.window
-        self.format = RECORD_FORMATS[settings.record_format]
+        self.format = format_named(settings.record_format)
         self.output = Folder(spark, settings.output)
         self.state = Folder(spark, settings.state or shared_folder(spark)) / settings.state_name
 
@@ -62,7 +68,7 @@ class StreamJob(ABC):
         if not is_local(self.spark):
             partitions = max(partitions, _MIN_CLUSTER_STATE_PARTITIONS)
         defaults = {"spark.sql.shuffle.partitions": str(partitions)}
-        with session_defaults(self.spark, defaults | _STATE_STORE_DEFAULTS | WRITE_DEFAULTS):
+        with session_defaults(self.spark, defaults | _STREAM_DEFAULTS):
             writer = (
                 self.writer(self._source())
                 .queryName(self.settings.state_name)
@@ -77,7 +83,7 @@ class StreamJob(ABC):
         return query
 
     def decoded(self, log: DataFrame) -> DataFrame:
-        """All rows of the log as labelled records, each with the ``reason`` to reject it, if any."""
+        """All rows as labelled records, each with the ``reason`` to reject it, if any."""
         records, max_lead_ms = self.format.decode(log), self.settings.max_lead_ms
         return records if max_lead_ms is None else reject_future(records, max_lead_ms)
 

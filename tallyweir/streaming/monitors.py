@@ -18,7 +18,7 @@ from tallyweir.sinks.tables import DELETED, AppendLog, KeyedTable
 from tallyweir.sources.formats import COUNTED_COLUMNS
 from tallyweir.streaming.job import BatchwiseJob, drain
 from tallyweir.streaming.settings import StreamSettings
-from tallyweir.streaming.state import CellTable
+from tallyweir.streaming.state import STATES_KEPT, CellTable
 from tallyweir.windows import HOUR_MS, MINUTE_MS
 
 
@@ -32,7 +32,7 @@ class BurstAlerts(BatchwiseJob):
     def __init__(self, spark: SparkSession, settings: StreamSettings, limit: int = 25):
         super().__init__(spark, settings)
         self.limit = limit
-        self.cells = CellTable(self.state / "windows")
+        self.cells = CellTable(self.state / "windows", STATES_KEPT)
         self.alerts = AppendLog(self.output / "alerts", self.schema)
 
     def transform(self, log: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ class BurstAlerts(BatchwiseJob):
                 batch.join(passing, list(CELL), "semi"),
                 ARRIVAL_ORDER,
                 earlier=passing.where(F.col("earlier").isNotNull()).select(*CELL, "earlier.*"),
-                row_count=batch.count(),
+                cell_rows=passing.agg(F.zeroifnull(F.max("events"))).first()[0],
             )
             alerts = counts.where(F.col("events") == self.limit)
             self.alerts.append(alerts.select(*CELL, *LOG_COLUMNS, *int32_counters()), number)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.functions.labels import LABELS, int32_counters, label_sums
@@ -12,7 +12,7 @@ from tallyweir.session import cached
 from tallyweir.sinks.tables import Snapshots
 from tallyweir.streaming.job import BatchwiseJob
 from tallyweir.streaming.settings import StreamSettings
-from tallyweir.streaming.state import PartitionClocks
+from tallyweir.streaming.state import STATES_KEPT, PartitionClocks
 
 _KEY = ("partition_no", *CELL)
 _SCHEMA = """
@@ -30,7 +30,7 @@ class OpenWindows(BatchwiseJob):
     def __init__(self, spark: SparkSession, settings: StreamSettings):
         super().__init__(spark, settings)
         self.clocks = PartitionClocks(self.state / "clocks", self.window)
-        self.windows = Snapshots(self.state / "windows", _SCHEMA)
+        self.windows = Snapshots(self.state / "windows", _SCHEMA, keep=STATES_KEPT)
 
     def transform(self, log: DataFrame) -> DataFrame:
         return self.counted(log).select("partition_no", "client_name", "event_time", "item_type")

@@ -2,29 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable
+from typing import TypeVar
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyweir.folders import Folder
-from tallyweir.sinks.tables import AppendLog
+from tallyweir.folders import scratch_folder
+from tallyweir.session import WRITE_DEFAULTS, session_defaults
+from tallyweir.sources.replay import SLICE, SlicedLog
 from tallyweir.streaming.feed import start_feed
 from tallyweir.streaming.job import StreamJob, stopping
 
+Job = TypeVar("Job", bound=StreamJob)
+
 _POLL_SECONDS = 0.05
 
 
-def run_replay(job: StreamJob, slices: Iterable[DataFrame]) -> None:
-    """Append the slices of an archive to a job's input folder, and let it catch up after each.
+def run_replay(archive: SlicedLog, job_reading: Callable[[str], Job]) -> Job:
+    """Stream an archive slice by slice through the job that ``job_reading`` makes for an input.
 
-    A slice arrives while the job is stopped, so no micro-batch sees a part of it ahead of the
-    rest, and every slice after the first is read by a job that resumes from its saved state.
+    One pass files the rows by slice. The job then runs once per slice, on a path pattern that
+    matches the slices so far. No micro-batch thus sees part of a slice ahead of the rest, and every
+    run after the first resumes from saved state alone. Returns the stopped job.
     """
-    inbox = AppendLog(Folder(job.spark, job.settings.input), job.input_schema)
-    for number, rows in enumerate(slices):
-        inbox.append(rows, number)
-        job.catch_up()
+    spark = archive.rows.sparkSession
+    # With a file open for every slice, a task need not sort its rows.
+    unsorted = {"spark.sql.maxConcurrentOutputFileWriters": str(archive.slices + 1)}
+    with scratch_folder(spark, "replay") as inbox:
+        with session_defaults(spark, WRITE_DEFAULTS | unsorted):
+            archive.rows.write.parquet(inbox.path, mode="append", partitionBy=SLICE)
+        arrived = []
+        for number in range(archive.slices):
+            arrived.append(f"{SLICE}={number}")
+            (inbox / arrived[-1]).create()
+            job = job_reading(f"{inbox}/{{{','.join(arrived)}}}")
+            job.catch_up()
+    return job
 
 
 def run_on_feed(job: StreamJob, producers: str, seconds: int) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyweir.operators.changelog import LINEAGE_SCHEMA, as_update_log, last_counts, place_updates
-from tallyweir.operators.tally import CELL, with_windows
+from tallyweir.operators.tally import tally, with_windows
 from tallyweir.operators.updates import flatten_updates
 from tallyweir.schemas import ARRIVAL_ORDER, POSITION
 from tallyweir.session import cached
@@ -14,7 +14,7 @@ from tallyweir.sinks.topics import send_to_topic
 from tallyweir.sources.formats import accepted, rejected
 from tallyweir.streaming.job import BatchwiseJob
 from tallyweir.streaming.settings import StreamSettings
-from tallyweir.streaming.state import CellTable, Extent, PartitionClocks
+from tallyweir.streaming.state import STATES_KEPT, CellTable, Extent, PartitionClocks
 
 # Each micro-batch has its own range of offsets in every partition of the output log, which this
 # many tasks may share.
@@ -32,7 +32,7 @@ class ChangelogService(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, settings: StreamSettings):
         super().__init__(spark, settings)
-        self.cells = CellTable(self.state / "windows")
+        self.cells = CellTable(self.state / "windows", STATES_KEPT)
         self.updates = AppendLog(
             self.output / "updates", f"{self.format.output_schema}, {LINEAGE_SCHEMA}"
         )
@@ -46,16 +46,18 @@ class ChangelogService(BatchwiseJob):
     def write_batch(self, batch: DataFrame, number: int) -> None:
         with cached(batch):
             self.quarantine.append(rejected(batch), number)
-            self._count(accepted(batch), number)
+            items = accepted(batch)
+            with cached(tally(items, self.window)) as touched:
+                self._count(items, touched, number)
         if topic := self.settings.output_topic:
-            stored = self.updates.read(first=number)
+            stored = self.updates.read_batch(number)
             send_to_topic(stored, topic, self.format.codec, self.settings.sink_options)
 
     def result(self) -> DataFrame:
         """All published updates, decoded and flat."""
         return flatten_updates(self.format.decode_updates(self.updates.read()))
 
-    def admit(self, items: DataFrame, number: int, row_count: int | None) -> DataFrame:
+    def admit(self, items: DataFrame, number: int, row_count: int) -> DataFrame:
         """One row per record and window that it counts in."""
         return with_windows(items, self.window)
 
@@ -63,17 +65,16 @@ class ChangelogService(BatchwiseJob):
         """Which windows can no longer change."""
         return None
 
-    def _count(self, items: DataFrame, number: int) -> None:
-        touched = with_windows(items, self.window).select(*CELL)
-        extent = Extent.of(touched)
+    def _count(self, items: DataFrame, touched: DataFrame, number: int) -> None:
+        extent, partitions = Extent.of(touched), self.settings.output_partitions
         placed = place_updates(
-            self.admit(items, number, extent.rows),
+            self.admit(items, number, extent.events),
             self.order,
-            earlier=self.cells.look_up(touched.distinct(), extent, number),
-            partitions=self.settings.output_partitions,
+            earlier=self.cells.look_up(touched, extent, number),
+            partitions=partitions,
             lanes=_LANES,
             offsets=range(number * _OFFSETS_PER_BATCH, (number + 1) * _OFFSETS_PER_BATCH),
-            row_count=extent.rows,
+            lane_rows=extent.fullest_cell + extent.events // (partitions * _LANES),
         )
         with cached(placed):
             updates = self.format.encode_updates(as_update_log(placed, self.window))
@@ -94,7 +95,7 @@ class TallyService(ChangelogService):
         super().__init__(spark, settings)
         self.clocks = PartitionClocks(self.state / "clocks", self.window, settings.input_partitions)
 
-    def admit(self, items: DataFrame, number: int, row_count: int | None) -> DataFrame:
+    def admit(self, items: DataFrame, number: int, row_count: int) -> DataFrame:
         return self.clocks.admit(items, number, row_count)
 
     def expired(self, number: int) -> Column | None:

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from tallyweir.operators.changelog import DEFAULT_OUTPUT_PARTITIONS
-from tallyweir.sources.formats import RECORD_FORMATS, EncodedRecords
+from tallyweir.sources.formats import format_named, topic_codec
 from tallyweir.sources.topics import KAFKA
 from tallyweir.windows import DEFAULT_WINDOW, WindowSpec
 
@@ -24,7 +24,7 @@ class StreamSettings:
         window: The windows to count in.
         start_position: ``latest`` skips what is in the log at the first start, and ``earliest``
             reads it.
-        record_format: A key of ``RECORD_FORMATS``.
+        record_format: How keys and values are stored; see ``format_named``.
         source_format: The Spark data source that reads the input: a file format, or ``kafka``.
         source_options: Options of that source, such as ``maxBytesPerTrigger`` for files or
             ``kafka.bootstrap.servers`` for a topic.
@@ -58,11 +58,9 @@ class StreamSettings:
             raise ValueError("an application id must not be empty or hold a slash")
         if self.start_position not in START_POSITIONS:
             raise ValueError(f"start position must be one of {START_POSITIONS}")
-        if self.record_format not in RECORD_FORMATS:
-            raise ValueError(f"record format must be one of {tuple(RECORD_FORMATS)}")
-        uses_topic = self.source_format == KAFKA or self.output_topic is not None
-        if uses_topic and not isinstance(RECORD_FORMATS[self.record_format], EncodedRecords):
-            raise ValueError("a topic holds bytes, so the record format must be wire or json")
+        format_named(self.record_format)
+        if self.source_format == KAFKA or self.output_topic is not None:
+            topic_codec(self.record_format)
 
     @property
     def state_name(self) -> str:

@@ -19,40 +19,55 @@ from tallyweir.operators.tally import CELL, CELL_SCHEMA, COUNTERS
 from tallyweir.sinks.tables import KeyedTable, Snapshots
 from tallyweir.windows import DAY_MS, WindowSpec
 
+# A crash takes a job back by one micro-batch. Older states are kept for whoever is reading them.
+STATES_KEPT = 20
+
 # A batch that touches more days than this reads the whole state rather than a list of ranges.
 _MAX_DAY_RANGES = 64
 
 
 class Extent(NamedTuple):
-    """The size of a micro-batch, if known, and a filter for the windows that it can touch."""
+    """The size of a micro-batch, and a filter for the windows that it can touch."""
 
-    rows: int | None
+    cells: int
+    events: int
+    fullest_cell: int
     on_its_days: Column
 
     @classmethod
-    def of(cls, windowed: DataFrame) -> Extent:
-        day_start = F.expr(f"unix_millis(window_start) div {DAY_MS} * {DAY_MS}")
-        days = dict(windowed.groupBy(day_start).count().take(_MAX_DAY_RANGES + 1))
+    def of(cls, cells: DataFrame) -> Extent:
+        sizes = (
+            F.count("*").alias("cells"),
+            F.sum("events").alias("events"),
+            F.max("events").alias("fullest_cell"),
+        )
+        day_start = F.expr(f"unix_millis(window_start) div {DAY_MS} * {DAY_MS}").alias("start")
+        days = sorted(cells.groupBy(day_start).agg(*sizes).take(_MAX_DAY_RANGES + 1))
         if len(days) > _MAX_DAY_RANGES:
-            return cls(None, F.lit(True))
+            return cls(*cells.agg(*sizes).first(), on_its_days=F.lit(True))
         # Plain ranges let Parquet statistics skip the stored windows of all other days.
         ranges = (
-            f"window_start >= timestamp_millis({start})"
-            f" AND window_start < timestamp_millis({start + DAY_MS})"
-            for start in sorted(days)
+            f"window_start >= timestamp_millis({day.start})"
+            f" AND window_start < timestamp_millis({day.start + DAY_MS})"
+            for day in days
+        )
+        return cls(
+            cells=sum(day.cells for day in days),
+            events=sum(day.events for day in days),
+            fullest_cell=max((day.fullest_cell for day in days), default=0),
+            on_its_days=F.expr(" OR ".join(["false", *ranges])),
         )
-        return cls(sum(days.values()), F.expr(" OR ".join(["false", *ranges])))
 
 
 class CellTable(KeyedTable):
     """The counts so far of every cell."""
 
-    def __init__(self, folder: Folder):
-        super().__init__(folder, CELL_SCHEMA, ["window_start", "client_name"])
+    def __init__(self, folder: Folder, keep: int | None = None):
+        super().__init__(folder, CELL_SCHEMA, ["window_start", "client_name"], keep)
 
     def look_up(self, cells: DataFrame, extent: Extent, number: int) -> DataFrame:
-        """The counts that some distinct ``cells`` had before batch ``number``, if they had any."""
-        keys = broadcast_if_small(cells.select(*CELL), extent.rows)
+        """The counts that some ``cells`` had before batch ``number``, if they had any."""
+        keys = broadcast_if_small(cells.select(*CELL), extent.cells)
         return self.read(number, keys).where(extent.on_its_days)
 
     def plus(self, added: DataFrame, number: int) -> DataFrame:
@@ -71,7 +86,7 @@ class PartitionClocks:
     """Each input partition's stream time."""
 
     def __init__(self, folder: Folder, window: WindowSpec, partitions: int | None = None):
-        self.table = Snapshots(folder, CLOCK_SCHEMA)
+        self.table = Snapshots(folder, CLOCK_SCHEMA, keep=STATES_KEPT)
         self.window = window
         self.partitions = partitions
 
@@ -79,7 +94,7 @@ class PartitionClocks:
         """Save and return the clocks as they are after a batch."""
         return self.table.write(advance_clocks(self.table.read(number), items), number)
 
-    def admit(self, items: DataFrame, number: int, row_count: int | None) -> DataFrame:
+    def admit(self, items: DataFrame, number: int, row_count: int) -> DataFrame:
         """Advance the clocks by a batch, and return its records per window they are in time for."""
         self.advance(items, number)
         return on_time(items, self.window, self.table.read(number), row_count)

@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyweir.plans import formats, streams
 from tallyweir.schemas import POSITION
-from tallyweir.sources.codecs import INPUT_KEY, INPUT_VALUE, JSON, OUTPUT_KEY, OUTPUT_VALUE, WIRE
+from tallyweir.sources.codecs import INPUT_KEY, INPUT_VALUE, JSON, SCHEMAS, WIRE
 from tests.compare import in_order, rows, sql_rows
 from tests.frames import frame, unframe
 from tests.hostile_data import NAMES
 from tests.tables import at, frame_of
 
-SCHEMAS = [INPUT_KEY, INPUT_VALUE, OUTPUT_KEY, OUTPUT_VALUE]
-
 
 def edge_values(field_type):
     if field_type == "string":

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyweir import schemas
+from tallyweir.jobs.counting import backfill
 from tallyweir.jobs.load import generate_load
 from tallyweir.operators.lateness import dropped_records
 from tallyweir.operators.log_health import audit_partitions
@@ -16,6 +17,9 @@ from tallyweir.plans import formats, streams
 from tallyweir.plans.inputs import table_path
 from tallyweir.sources import generator
 from tallyweir.sources.files import read_countable, read_files
+from tallyweir.sources.formats import format_named
+from tallyweir.streaming.feed import start_feed
+from tallyweir.streaming.job import stopping
 from tests.compare import rows, sql_rows
 from tests.tables import at, frame_of
 
@@ -69,6 +73,27 @@ def test_the_generated_log_is_sound_input(spark, hostile_data, tmp_path):
     assert invalid == sql_rows(hostile_data, others)
 
 
+def test_every_record_format_carries_the_same_load(spark, small_data, tmp_path):
+    def counts(record_format):
+        output = str(tmp_path / record_format.partition(":")[0])
+        producers = table_path(small_data, "producer_starts")
+        generate_load(spark, producers, output, events_each=20, record_format=record_format)
+        return rows(backfill(spark, f"{output}/log", output, record_format=record_format))
+
+    typed = counts("typed")
+    assert typed and counts("json") == counts("wire:1,2,3,4") == typed
+    assert [row for row in counts("labelled") if any(row[3:6])] == typed
+
+
+def test_the_live_feed_can_send_frames(spark, small_data, tmp_path):
+    paths = (table_path(small_data, "producer_starts"), f"{tmp_path}/log", f"{tmp_path}/state")
+    with stopping(start_feed(spark, *paths, record_format="wire")) as feed:
+        while not any(progress.numInputRows for progress in feed.recentProgress):
+            assert not feed.awaitTermination(1)
+    records = format_named("wire").decode(read_files(spark, paths[1], schemas.WIRE_LOG))
+    assert set(rows(records, "key_status", "value_status", "reason")) == {("ok", "ok", None)}
+
+
 def test_live_producers_keep_their_own_pace(spark):
     producers = fleet(spark, [5], 10, 201).union(fleet(spark, [9])).union(fleet(spark, [7], 0))
     ticks = spark.range(4000).select(F.col("id").alias("value"), F.timestamp_seconds("id").alias("timestamp"))

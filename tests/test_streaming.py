@@ -175,14 +175,37 @@ def test_state_and_output_must_belong_together(spark, tmp_path):
             Harness(spark, tmp_path, counts.CountsTable, **changed).run()
 
 
-@pytest.mark.parametrize("horizon_ms", [None, 5000])
-def test_a_stretch_delivered_again_after_a_restart_changes_nothing(spark, tmp_path, horizon_ms):
+def test_a_stretch_delivered_again_after_a_restart_changes_nothing(spark, tmp_path):
     log = input_rows([("a", 3, at(0))] * 30, first_offset=1)
-    stream = Harness(spark, tmp_path, counts.RedeliverySafeCounts, horizon_ms)
+    stream = Harness(spark, tmp_path, counts.RedeliverySafeCounts)
     assert stream.add_rows(log[:20] + log[:3]).run("by3") == [(20,)]
     assert stream.add_rows(log[5:]).run("by3") == [(30,)]
 
 
+def test_a_first_delivery_counts_however_late_it_comes(spark, tmp_path, monkeypatch):
+    log = [(0, n, at(n // 50 * DAY), "a", (3, at(25))) for n in range(-70, 130)]
+    window = WindowSpec.parse("40s", "20s")
+    stream = Harness(spark, tmp_path, counts.RedeliverySafeCounts, window=window)
+    assert stream.add_rows(log[1::2]).run("by3") == [(100,), (100,)]
+    stream.add_rows(log)
+    for _ in range(2):
+        stream.crash(monkeypatch, after_writes=1)
+    assert stream.add(("a", 1, at(0))).run("by3") == [(200,), (200,)]
+
+
+def test_a_clock_far_ahead_can_be_kept_from_closing_windows(spark, tmp_path):
+    stream = Harness(spark, tmp_path, TallyService, max_lead_ms=60_000)
+    stream.add(("ahead", 3, at(9 * DAY)), ("a", 3, at(61)))
+    assert stream.run("client_name", "by3") == [("a", 1)]
+    assert rows(stream.job.quarantine.read(), "offset_no", "reason") == [(0, "from_future")]
+
+
+def test_a_batch_may_touch_any_number_of_days(spark, tmp_path):
+    events = [("a", 3, at(day * DAY)) for day in range(80)]
+    stream = Harness(spark, tmp_path, ChangelogService, source_options={"maxFilesPerTrigger": "1"})
+    assert stream.add(*events).add(*events).run("by3") == [(1,)] * 80 + [(2,)] * 80
+
+
 def test_an_alert_is_raised_once_by_the_record_that_reaches_the_limit(spark, tmp_path, monkeypatch):
     stream = Harness(spark, tmp_path, monitors.BurstAlerts, 3)
     assert stream.add(("a", 3, at(0)), ("a", 5, at(1))).run() == []

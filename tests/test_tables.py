@@ -7,9 +7,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallyweir.folders import Folder
+from tallyweir.folders import Folder, scratch_folder
 from tallyweir.session import shared_folder
-from tallyweir.sinks.tables import DELETED, AppendLog, KeyedTable, publish
+from tallyweir.sinks.tables import DELETED, AppendLog, KeyedTable, Snapshots, publish
 from tallyweir.sources.files import read_files
 from tests.compare import rows
 from tests.tables import frame_of
@@ -67,8 +67,25 @@ def test_folding_forgets_expired_keys(spark, tmp_path):
     assert rows(table.read()) == [(2,), (3,), (4,)]
 
 
+def test_a_writer_frees_only_its_own_superseded_versions(spark, tmp_path):
+    Snapshots(Folder(spark, tmp_path), "id bigint", keep=2).write(spark.range(1))
+    table = Snapshots(Folder(spark, tmp_path), "id bigint", keep=2)
+    for size in range(2, 6):
+        table.write(spark.range(size))
+    assert sorted(int(path.name.split("-")[1]) for path in tmp_path.glob("version-*")) == [0, 3, 4]
+    assert [table.read(before).count() for before in (4, 5)] == [4, 5]
+
+
+def test_freeing_folded_changes_keeps_the_last_states_whole(spark, tmp_path):
+    table = QuicklyFolded(Folder(spark, tmp_path), "id bigint", ["id"], keep=2)
+    for number in range(9):
+        table.upsert(spark.range(number, number + 1), number)
+        assert [table.read(number).count(), table.read().count()] == [number, number + 1]
+    assert len(list(tmp_path.glob("changes-*"))) == 2
+
+
 def test_scratch_folders_lie_in_the_shared_folder_and_are_removed(spark):
-    with Folder.scratch(spark, "trial") as scratch:
+    with scratch_folder(spark, "trial") as scratch:
         assert Path(scratch.path).parent == Path(spark.conf.get("spark.checkpoint.dir"))
         assert scratch.exists()
     assert not scratch.exists()
