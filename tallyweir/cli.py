@@ -8,22 +8,25 @@ import logging
 import os
 import signal
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tallyweir.jobs import conversions, counting, load, maintenance, training
 from tallyweir.options import ENVIRONMENT_PREFIX, OPTIONS, resolve, setting_name
 from tallyweir.plans.catalog import named_plans
 from tallyweir.session import build_session
-from tallyweir.sinks.tables import publish
+from tallyweir.sinks.tables import publish, read_table
 from tallyweir.streaming import consumer, counts, feed, monitors, open_windows, service
 from tallyweir.streaming.job import StreamJob, stopping
 from tallyweir.streaming.settings import StreamSettings
 from tallyweir.windows import WindowSpec
 
+logger = logging.getLogger(__name__)
+
 JOBS: dict[str, Callable] = {
     "serve": service.TallyService,
     "stream-changelog": service.ChangelogService,
@@ -63,6 +66,7 @@ JOBS: dict[str, Callable] = {
     "train-forecast": training.train_forecast,
     "train-faults": training.train_fault_model,
     "score-anomalies": training.score_anomalies,
+    "show": read_table,
 }
 
 _WINDOW_OPTIONS = ("window_size", "window_step", "window_grace")
@@ -86,7 +90,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if isinstance(outcome, StreamJob):
         outcome = outcome.result() if flags.show else outcome.start(**_trigger(flags))
     if isinstance(outcome, StreamingQuery):
-        _run_until_stopped(outcome)
+        _run_until_stopped(outcome, flags.explain)
     elif flags.explain:
         outcome.explain("formatted")
     elif flags.show or "output" not in values:
@@ -100,20 +104,25 @@ def build_parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in (JOBS | {"plan": _run_plan}).items():
-        description = inspect.getdoc(job).replace("``", "'")
-        summary = description.splitlines()[0]
-        command = commands.add_parser(name, help=summary, description=description)
+        command = commands.add_parser(
+            name,
+            help=_summary(job),
+            description=_description(job),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         for option in _options_of(job):
             command.add_argument(_flag(option), help=OPTIONS[option].help)
         command.add_argument("--config", help="TOML file with further settings")
         command.add_argument("--show", action="store_true", help="print rows of the stored result")
-        command.add_argument("--explain", action="store_true", help="print the result's query plan")
+        command.add_argument("--explain", action="store_true", help="print the query plan")
         if job is _run_plan:
-            command.add_argument("plan", choices=sorted(named_plans()), metavar="name")
+            plans = named_plans()
+            command.add_argument("plan", choices=sorted(plans), metavar="name")
+            command.epilog = "\n".join(f"{key:30}{_summary(plan)}" for key, plan in plans.items())
         if inspect.isclass(job):
             pace = command.add_mutually_exclusive_group()
             pace.add_argument("--interval", help=OPTIONS["interval"].help)
-            pace.add_argument("--catch-up", action="store_true", help="stop at the end of the input")
+            pace.add_argument("--catch-up", action="store_true", help="stop at the input's end")
     return parser
 
 
@@ -123,6 +132,14 @@ def _run_plan(spark: SparkSession, plan: str, data: str, output: str | None = No
     return publish(result, output) if output else result
 
 
+def _description(job: Callable) -> str:
+    return inspect.getdoc(job).replace("``", "'")
+
+
+def _summary(job: Callable) -> str:
+    return _description(job).splitlines()[0]
+
+
 def _parameters(job: Callable) -> list[inspect.Parameter]:
     return [p for p in inspect.signature(job).parameters.values() if p.name != "spark"]
 
@@ -164,8 +181,8 @@ def _trigger(flags: argparse.Namespace) -> dict[str, Any]:
     return {"processingTime": flags.interval} if flags.interval else {}
 
 
-def _run_until_stopped(query: StreamingQuery) -> None:
-    """Wait for the query to end, and stop it cleanly when the process is asked to."""
+def _run_until_stopped(query: StreamingQuery, explain: bool) -> None:
+    """Report on the query until it ends, and stop it cleanly when the process is asked to."""
     asked_to_stop = threading.Event()
     handlers = {
         number: signal.signal(number, lambda *_: asked_to_stop.set())
@@ -173,8 +190,23 @@ def _run_until_stopped(query: StreamingQuery) -> None:
     }
     try:
         with stopping(query):
-            while not asked_to_stop.is_set() and not query.awaitTermination(1):
-                pass
+            for seen, progress in enumerate(_finished_batches(query, asked_to_stop)):
+                if explain and not seen:
+                    query.explain()
+                sizes = (progress.batchId, progress.numInputRows, progress.batchDuration)
+                logger.info("batch %d read %d rows and took %d ms", *sizes)
     finally:
         for number, handler in handlers.items():
             signal.signal(number, handler)
+
+
+def _finished_batches(
+    query: StreamingQuery, asked_to_stop: threading.Event
+) -> Iterator[StreamingQueryProgress]:
+    """The newest micro-batch with input whenever there is another, looking once a second."""
+    reported, has_ended = None, False
+    while not has_ended and not asked_to_stop.is_set():
+        has_ended, progress = query.awaitTermination(1), query.lastProgress
+        if progress and progress.numInputRows and progress.batchId != reported:
+            reported = progress.batchId
+            yield progress

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.folders import Folder
+from tallyweir.operators.extent import Extent
 from tallyweir.operators.lateness import tally_on_time
-from tallyweir.operators.tally import CELL, CELL_SCHEMA, cell_sums, tally
+from tallyweir.operators.tally import CELL, CELL_BY_TIME, CELL_SCHEMA, cell_sums, tally
 from tallyweir.session import cached
 from tallyweir.sinks.tables import KeyedTable, publish
 from tallyweir.sources.files import read_countable
@@ -22,12 +23,12 @@ logger = logging.getLogger(__name__)
 def loaded_counts(spark: SparkSession, output: str) -> KeyedTable:
     """The table that ``load_day`` maintains."""
     schema = f"{CELL_SCHEMA}, first_load date, last_load date"
-    return KeyedTable(Folder(spark, output) / "counts", schema, CELL)
+    return KeyedTable(Folder(spark, output) / "counts", schema, CELL_BY_TIME)
 
 
 def repairable_counts(spark: SparkSession, output: str) -> KeyedTable:
     """The table that ``publish_on_time`` creates and ``repair_late`` corrects."""
-    return KeyedTable(Folder(spark, output) / "counts", CELL_SCHEMA, CELL)
+    return KeyedTable(Folder(spark, output) / "counts", CELL_SCHEMA, CELL_BY_TIME)
 
 
 def load_day(
@@ -52,8 +53,9 @@ def load_day(
     )
     added = tally(arrivals, window).withColumns({"first_load": F.lit(day), "last_load": F.lit(day)})
     with cached(added):
+        stored = table.read(number, keys=added.select(*CELL)).where(Extent.of(added).on_its_days)
         merged = (
-            added.unionByName(table.read(number, keys=added.select(*CELL)))
+            added.unionByName(stored)
             .groupBy(*CELL)
             .agg(
                 *cell_sums(),

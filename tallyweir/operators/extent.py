@@ -1,0 +1,46 @@
+"""What a batch of new cells says about the stored counts that it has to meet."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyweir.windows import DAY_MS
+
+# A batch that touches more days than this reads the whole table rather than a list of ranges.
+_MAX_DAY_RANGES = 64
+
+
+class Extent(NamedTuple):
+    """The size of a batch, and a filter for the windows that it can touch."""
+
+    cells: int
+    events: int
+    fullest_cell: int
+    on_its_days: Column
+
+    @classmethod
+    def of(cls, cells: DataFrame) -> Extent:
+        sizes = (
+            F.count("*").alias("cells"),
+            F.sum("events").alias("events"),
+            F.max("events").alias("fullest_cell"),
+        )
+        day_start = F.expr(f"unix_millis(window_start) div {DAY_MS} * {DAY_MS}").alias("start")
+        days = sorted(cells.groupBy(day_start).agg(*sizes).take(_MAX_DAY_RANGES + 1))
+        if len(days) > _MAX_DAY_RANGES:
+            return cls(*cells.agg(*sizes).first(), on_its_days=F.lit(True))
+        # Plain ranges let Parquet statistics skip the stored windows of all other days.
+        ranges = (
+            f"window_start >= timestamp_millis({day.start})"
+            f" AND window_start < timestamp_millis({day.start + DAY_MS})"
+            for day in days
+        )
+        return cls(
+            cells=sum(day.cells for day in days),
+            events=sum(day.events for day in days),
+            fullest_cell=max((day.fullest_cell for day in days), default=0),
+            on_its_days=F.expr(" OR ".join(["false", *ranges])),
+        )

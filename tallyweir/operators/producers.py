@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyweir.functions.labels import UNMATCHED, label_counts
 from tallyweir.functions.times import period_start
 from tallyweir.operators.records import delay_ms, labelled, with_client
-from tallyweir.operators.scan import Greatest, Previous, known_not_null, offset_blocks, running
+from tallyweir.operators.scan import Greatest, known_not_null, offset_blocks, running
 from tallyweir.schemas import POSITION
 from tallyweir.windows import HOUR_MS
 
@@ -49,16 +49,18 @@ def assign_runs(records: DataFrame, producer_starts: DataFrame) -> DataFrame:
         .where(F.col("client_name").isNotNull() & F.col("event_time").isNotNull())
         .withColumn("is_record", F.col("run").isNull())
     )
+    last_event = Greatest(F.when(F.col("is_record"), F.col("event_time")), inclusive=False)
     scanned = running(
         merged,
         ["client_name"],
         ["event_time", "is_record"],
-        {"run": Greatest("run"), "before": Previous(F.struct("event_time", "is_record"))},
+        {"run": Greatest("run"), "before": last_event},
         [period_start("event_time", HOUR_MS)],
     )
-    pause_ms = (F.unix_micros("event_time") - F.unix_micros("before.event_time")) / 1000
+    pause_ms = (F.unix_micros("event_time") - F.unix_micros("before")) / 1000
+    in_same_run = F.col("before") >= F.col("run.started_at")
     return scanned.where(F.col("is_record") & F.col("run").isNotNull()).select(
-        *records.columns, "run.*", F.when(F.col("before.is_record"), pause_ms).alias("pause_ms")
+        *records.columns, "run.*", F.when(in_same_run, pause_ms).alias("pause_ms")
     )
 
 

@@ -24,6 +24,8 @@ from tallyweir.functions.times import floor_to, period_start, utc_text, window_s
 from tallyweir.windows import DEFAULT_WINDOW, WindowSpec
 
 CELL = ("client_name", "window_start")
+# Stored cells are sorted in this order, so that a reader can skip other periods.
+CELL_BY_TIME = ("window_start", "client_name")
 COUNTERS = (*LABELS, "events")
 RESULT_KEY = ("client_name", "window_start", "window_stop")
 

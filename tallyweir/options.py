@@ -75,6 +75,7 @@ OPTIONS = {
     "limit": Option("count in one window that raises an alert", int),
     "gap_ms": Option("pause that counts as a silence", _duration),
     "resolution": Option("report clients above about one part in this many", int),
+    "table": Option("folder of a table or log that a job wrote"),
     "data": Option("folder that holds the data set's tables"),
 }
 

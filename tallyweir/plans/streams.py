@@ -16,7 +16,13 @@ from tallyweir.operators.changelog import by_source_position
 from tallyweir.operators.tally import RESULT_KEY
 from tallyweir.plans.inputs import table, table_path
 from tallyweir.session import new_workspace
-from tallyweir.sources.replay import SlicedLog, arrival_cuts, slices_by_arrival, slices_by_offset
+from tallyweir.sources.replay import (
+    SlicedLog,
+    arrival_cuts,
+    slice_count,
+    slices_by_arrival,
+    slices_by_offset,
+)
 from tallyweir.streaming import counts, monitors
 from tallyweir.streaming.consumer import OutputTotals
 from tallyweir.streaming.open_windows import OpenWindows
@@ -25,8 +31,8 @@ from tallyweir.streaming.service import ChangelogService, TallyService
 from tallyweir.streaming.settings import StreamSettings
 from tallyweir.windows import DAY_MS, HOUR_MS, SECOND_MS, WindowSpec
 
-# An archive is replayed in this many micro-batches.
-SLICES = 3
+# An archive is replayed in at least this many micro-batches.
+MIN_SLICES = 3
 # When the application that starts at the log's end is first started.
 FIRST_START = datetime(2025, 3, 30, tzinfo=UTC)
 # How long the live feed runs.
@@ -163,11 +169,12 @@ def load_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _in_arrival_order(spark: SparkSession, data_dir: str, log: str = "input_log") -> SlicedLog:
     archive = table(spark, data_dir, log)
-    return slices_by_arrival(archive, arrival_cuts(archive, SLICES))
+    return slices_by_arrival(archive, arrival_cuts(archive, slice_count(archive, MIN_SLICES)))
 
 
 def _in_offset_order(spark: SparkSession, data_dir: str, log: str = "input_log") -> SlicedLog:
-    return slices_by_offset(table(spark, data_dir, log), SLICES)
+    archive = table(spark, data_dir, log)
+    return slices_by_offset(archive, slice_count(archive, MIN_SLICES))
 
 
 def _replay(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,6 +46,10 @@ class StoredTable(ABC):
     def next_number(self) -> int:
         return self.commits.next_number()
 
+    def definition(self) -> dict:
+        """The arguments with which a reader opens this table. Every write records them."""
+        return {"schema": self.schema.toDDL(), "file_format": self.file_format}
+
     def _write_once(
         self,
         rows: DataFrame,
@@ -58,7 +62,7 @@ class StoredTable(ABC):
         writer = rows.write.format(self.file_format).option("ignoreNullFields", False)
         with (
             session_defaults(rows.sparkSession, WRITE_DEFAULTS),
-            self.commits.writing(number, note) as path,
+            self.commits.writing(number, {"table": self.definition(), **(note or {})}) as path,
         ):
             writer.save(path, partitionBy=list(partition_by) or None)
         if self.keep is not None:
@@ -130,6 +134,9 @@ class KeyedTable(StoredTable):
         super().__init__(root, schema, keep=keep)
         self.key = list(key)
 
+    def definition(self) -> dict:
+        return {"schema": self.schema.toDDL(), "key": self.key}
+
     def upsert(
         self,
         changes: DataFrame,
@@ -198,3 +205,13 @@ def publish(
     """Replace the table at ``path`` with ``rows``, and return it as read back from its files."""
     table = Snapshots(Folder(rows.sparkSession, path), rows.schema, file_format)
     return table.write(rows, partition_by=partition_by)
+
+
+def read_table(spark: SparkSession, table: str) -> DataFrame:
+    """Read the current rows of a table or log that a job has committed to a folder."""
+    root = Folder(spark, table)
+    for table_type in (Snapshots, AppendLog, KeyedTable):
+        commits = Commits(root, table_type.kind)
+        if count := commits.next_number():
+            return table_type(root, **commits.note(count - 1)["table"]).read()
+    raise FileNotFoundError(f"no job has committed a table to {table}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -13,6 +14,9 @@ from tallyweir.sources.positions import offset_ranges
 
 SLICE = "slice_no"
 
+# A micro-batch is cached while it is processed, so its size follows that of the cluster.
+_ROWS_PER_CORE = 5_000_000
+
 
 class SlicedLog(NamedTuple):
     """All rows of a log, each with its ``SLICE`` from 0 to below ``slices``."""
@@ -21,6 +25,12 @@ class SlicedLog(NamedTuple):
     slices: int
 
 
+def slice_count(archive: DataFrame, at_least: int) -> int:
+    """Into how many micro-batches to cut an archive."""
+    cores = archive.sparkSession.sparkContext.defaultParallelism
+    return max(at_least, math.ceil(archive.count() / (cores * _ROWS_PER_CORE)))
+
+
 def slices_by_offset(archive: DataFrame, slices: int) -> SlicedLog:
     """Slices that keep each partition in offset order; each takes a share of every partition."""
     first, end = F.col("first_offset"), F.col("next_offset")

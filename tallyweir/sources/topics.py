@@ -28,11 +28,15 @@ def follow_topic(
 
 
 def messages_as_log(messages: DataFrame, codec: Codec) -> DataFrame:
-    """The rows of Spark's Kafka source in the columns of a log."""
+    """The rows of Spark's Kafka source in the columns of a log.
+
+    A message has a single time, which stands for both its arrival and its ``record_time``.
+    """
     return messages.select(
         F.col("partition").cast("long").alias("partition_no"),
         F.col("offset").alias("offset_no"),
         F.col("timestamp").alias("appended_at"),
+        F.col("timestamp").alias("record_time"),
         F.col("key").cast(codec.column_type).alias(codec.key_column),
         F.col("value").cast(codec.column_type).alias(codec.value_column),
     )

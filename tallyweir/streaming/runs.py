@@ -17,25 +17,26 @@ Job = TypeVar("Job", bound=StreamJob)
 
 _POLL_SECONDS = 0.05
 
+# A task that may keep a file open for each of its slices need not sort its rows.
+_SLICE_WRITE_DEFAULTS = {**WRITE_DEFAULTS, "spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 def run_replay(archive: SlicedLog, job_reading: Callable[[str], Job]) -> Job:
     """Stream an archive slice by slice through the job that ``job_reading`` makes for an input.
 
     One pass files the rows by slice. The job then runs once per slice, on a path pattern that
-    matches the slices so far. No micro-batch thus sees part of a slice ahead of the rest, and every
-    run after the first resumes from saved state alone. Returns the stopped job.
+    matches that slice and the one before. No micro-batch thus sees part of a slice ahead of the
+    rest, and every run after the first resumes from saved state alone. Returns the stopped job.
     """
     spark = archive.rows.sparkSession
-    # With a file open for every slice, a task need not sort its rows.
-    unsorted = {"spark.sql.maxConcurrentOutputFileWriters": str(archive.slices + 1)}
     with scratch_folder(spark, "replay") as inbox:
-        with session_defaults(spark, WRITE_DEFAULTS | unsorted):
+        with session_defaults(spark, _SLICE_WRITE_DEFAULTS):
             archive.rows.write.parquet(inbox.path, mode="append", partitionBy=SLICE)
         arrived = []
         for number in range(archive.slices):
             arrived.append(f"{SLICE}={number}")
             (inbox / arrived[-1]).create()
-            job = job_reading(f"{inbox}/{{{','.join(arrived)}}}")
+            job = job_reading(f"{inbox}/{{{','.join(arrived[-2:])}}}")
             job.catch_up()
     return job
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyweir.operators.changelog import LINEAGE_SCHEMA, as_update_log, last_counts, place_updates
+from tallyweir.operators.extent import Extent
 from tallyweir.operators.tally import tally, with_windows
 from tallyweir.operators.updates import flatten_updates
 from tallyweir.schemas import ARRIVAL_ORDER, POSITION
@@ -14,7 +15,7 @@ from tallyweir.sinks.topics import send_to_topic
 from tallyweir.sources.formats import accepted, rejected
 from tallyweir.streaming.job import BatchwiseJob
 from tallyweir.streaming.settings import StreamSettings
-from tallyweir.streaming.state import STATES_KEPT, CellTable, Extent, PartitionClocks
+from tallyweir.streaming.state import STATES_KEPT, CellTable, PartitionClocks
 
 # Each micro-batch has its own range of offsets in every partition of the output log, which this
 # many tasks may share.

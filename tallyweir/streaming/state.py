@@ -7,63 +7,26 @@ micro-batch with the batch operators, which split hot groups, and go on from sto
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.folders import Folder
+from tallyweir.operators.extent import Extent
 from tallyweir.operators.lateness import CLOCK_SCHEMA, advance_clocks, is_closed, on_time
 from tallyweir.operators.skew import broadcast_if_small
-from tallyweir.operators.tally import CELL, CELL_SCHEMA, COUNTERS
+from tallyweir.operators.tally import CELL, CELL_BY_TIME, CELL_SCHEMA, COUNTERS
 from tallyweir.sinks.tables import KeyedTable, Snapshots
-from tallyweir.windows import DAY_MS, WindowSpec
+from tallyweir.windows import WindowSpec
 
 # A crash takes a job back by one micro-batch. Older states are kept for whoever is reading them.
 STATES_KEPT = 20
 
-# A batch that touches more days than this reads the whole state rather than a list of ranges.
-_MAX_DAY_RANGES = 64
-
-
-class Extent(NamedTuple):
-    """The size of a micro-batch, and a filter for the windows that it can touch."""
-
-    cells: int
-    events: int
-    fullest_cell: int
-    on_its_days: Column
-
-    @classmethod
-    def of(cls, cells: DataFrame) -> Extent:
-        sizes = (
-            F.count("*").alias("cells"),
-            F.sum("events").alias("events"),
-            F.max("events").alias("fullest_cell"),
-        )
-        day_start = F.expr(f"unix_millis(window_start) div {DAY_MS} * {DAY_MS}").alias("start")
-        days = sorted(cells.groupBy(day_start).agg(*sizes).take(_MAX_DAY_RANGES + 1))
-        if len(days) > _MAX_DAY_RANGES:
-            return cls(*cells.agg(*sizes).first(), on_its_days=F.lit(True))
-        # Plain ranges let Parquet statistics skip the stored windows of all other days.
-        ranges = (
-            f"window_start >= timestamp_millis({day.start})"
-            f" AND window_start < timestamp_millis({day.start + DAY_MS})"
-            for day in days
-        )
-        return cls(
-            cells=sum(day.cells for day in days),
-            events=sum(day.events for day in days),
-            fullest_cell=max((day.fullest_cell for day in days), default=0),
-            on_its_days=F.expr(" OR ".join(["false", *ranges])),
-        )
-
 
 class CellTable(KeyedTable):
     """The counts so far of every cell."""
 
     def __init__(self, folder: Folder, keep: int | None = None):
-        super().__init__(folder, CELL_SCHEMA, ["window_start", "client_name"], keep)
+        super().__init__(folder, CELL_SCHEMA, CELL_BY_TIME, keep)
 
     def look_up(self, cells: DataFrame, extent: Extent, number: int) -> DataFrame:
         """The counts that some ``cells`` had before batch ``number``, if they had any."""

@@ -37,7 +37,7 @@ def test_flags_beat_the_environment_which_beats_the_file(tmp_path):
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit, match="0"):
         cli.main([command, "--help"])
-    assert "--output" in capsys.readouterr().out
+    assert ("--table" if command == "show" else "--output") in capsys.readouterr().out
 
 
 @pytest.mark.parametrize(
@@ -60,11 +60,14 @@ def test_a_batch_job(spark, log, tmp_path):
     assert rows(counts, "window_start", "window_stop") == [("1970-01-01T00:00:01.500Z", "1970-01-01T00:00:03Z")]
 
 
-def test_a_stream_catches_up_and_shows_its_result(spark, log, tmp_path, capsys):
+def test_a_stream_catches_up_and_shows_its_result(spark, log, tmp_path, capsys, caplog):
     command = ["stream-counts", "--app-id=Shown", f"--input={log}", f"--output={tmp_path}/out"]
-    cli.main([*command, "--start-position=earliest", "--catch-up"])
-    cli.main([*command, "--show"])
-    assert "1970-01-01T00:00:20Z" in capsys.readouterr().out
+    cli.main([*command, "--start-position=earliest", "--catch-up", "--explain"])
+    assert "StateStoreSave" in capsys.readouterr().out
+    assert "batch 0 read 1 rows" in caplog.text
+    for showing in ([*command, "--show"], ["show", f"--table={tmp_path}/out/counts"]):
+        cli.main(showing)
+        assert "1970-01-01T00:00:20Z" in capsys.readouterr().out
 
 
 def test_a_plan(spark, small_data, capsys):

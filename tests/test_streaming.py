@@ -1,74 +1,24 @@
 """Streaming jobs across stops, crashes, redeliveries and arrival orders."""
 
-import uuid
-
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from tallyweir import WindowSpec, build_pipeline, flatten_input, schemas
-from tallyweir.folders import Folder
 from tallyweir.functions.labels import LABELS
 from tallyweir.operators.tally import RESULT_KEY
 from tallyweir.operators.updates import audit, compact, latest_per_client
 from tallyweir.plans import streams, tallies
-from tallyweir.plans.inputs import table_path
+from tallyweir.plans.inputs import table, table_path
 from tallyweir.plans.inputs_sql import INPUT, bounds, counters
 from tallyweir.sinks.tables import KeyedTable
+from tallyweir.sources import replay
 from tallyweir.sources.files import follow_files
 from tallyweir.streaming import counts, monitors
 from tallyweir.streaming.consumer import OutputTotals
 from tallyweir.streaming.service import ChangelogService, TallyService
-from tallyweir.streaming.settings import StreamSettings
 from tests.compare import rows, sql_rows
 from tests.frames import frame
-from tests.tables import DAY, at, input_rows, write_file
-
-
-class Harness:
-    """An input folder that tests add files to, and a job that catches up with it from a cold start."""
-
-    def __init__(self, spark, folder, job_type, *extra, **settings):
-        self.inbox, self.next_offset = folder / "in", 0
-        self.inbox.mkdir(parents=True, exist_ok=True)
-        defaults = {
-            "app_id": f"App-{uuid.uuid4().hex}",
-            "input": str(self.inbox),
-            "output": str(folder / "out"),
-            "state": str(folder / "state"),
-            "start_position": "earliest",
-        }
-        self.job = job_type(spark, StreamSettings(**defaults | settings), *extra)
-
-    def add_rows(self, log_rows):
-        write_file(self.inbox / f"{uuid.uuid4().hex}.parquet", self.job.input_schema, log_rows)
-        return self
-
-    def add(self, *events, partition=0):
-        self.add_rows(input_rows(events, partition, self.next_offset))
-        self.next_offset += len(events)
-        return self
-
-    def run(self, *columns):
-        self.query = self.job.catch_up()
-        return rows(self.job.result(), *columns)
-
-    def crash(self, monkeypatch, after_writes):
-        """Run, but fail right after the given number of committed writes."""
-        write, done = Folder.write_json, []
-
-        def write_then_fail(folder, *args, **kwargs):
-            if len(done) < after_writes:
-                write(folder, *args, **kwargs)
-                done.append(folder)
-            if len(done) >= after_writes:
-                raise OSError("injected crash")
-
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="injected"):
-            patch.setattr(Folder, "write_json", write_then_fail)
-            self.run()
-
-    def state_rows(self):
-        return [operator.numRowsTotal for operator in self.query.lastProgress.stateOperators]
+from tests.harness import Harness
+from tests.tables import DAY, at, input_rows
 
 
 def test_the_pipeline_streams_to_the_same_counts_as_in_batch(spark, hostile_data, tmp_path):
@@ -86,6 +36,16 @@ def test_the_pipeline_streams_to_the_same_counts_as_in_batch(spark, hostile_data
     assert sorted(latest.values()) == rows(tallies.tally_hopping(spark, hostile_data))
 
 
+def test_a_larger_archive_is_replayed_in_more_slices(spark, hostile_data, monkeypatch):
+    archive = table(spark, hostile_data, "input_log")
+    assert replay.slice_count(archive, at_least=3) == 3
+    rows_per_core = archive.count() / spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(replay, "_ROWS_PER_CORE", rows_per_core / 8.5)
+    assert replay.slice_count(archive, at_least=3) == 9
+    streamed = streams.tally_table_upsert(spark, hostile_data)
+    assert rows(streamed) == rows(tallies.tally_tumbling(spark, hostile_data))
+
+
 def test_the_service_survives_a_crash_after_each_of_its_writes(spark, tmp_path, monkeypatch):
     service = Harness(spark, tmp_path, TallyService, app_id="Edge-Tally")
     service.add(("a", 3, at(2 * DAY + 9)), ("a", 5, None)).run()

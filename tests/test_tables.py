@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.folders import Folder, scratch_folder
 from tallyweir.session import shared_folder
-from tallyweir.sinks.tables import DELETED, AppendLog, KeyedTable, Snapshots, publish
+from tallyweir.sinks.tables import DELETED, AppendLog, KeyedTable, Snapshots, publish, read_table
 from tallyweir.sources.files import read_files
 from tests.compare import rows
 from tests.tables import frame_of
@@ -67,6 +67,20 @@ def test_folding_forgets_expired_keys(spark, tmp_path):
     assert rows(table.read()) == [(2,), (3,), (4,)]
 
 
+def test_any_table_can_be_read_by_its_path_alone(spark, tmp_path):
+    first, second = (frame_of(spark, "key int, value int", [(1, value)]) for value in (7, 8))
+    keyed = KeyedTable(Folder(spark, tmp_path / "keyed"), first.schema, ["key"])
+    log = AppendLog(Folder(spark, tmp_path / "log"), first.schema)
+    for number, written in enumerate((first, second)):
+        keyed.upsert(written, number)
+        log.append(written, number)
+        publish(written, f"{tmp_path}/lines", ["key"], "json")
+    stored = [rows(read_table(spark, f"{tmp_path}/{name}")) for name in ("keyed", "log", "lines")]
+    assert stored == [[(1, 8)], [(1, 7), (1, 8)], [(1, 8)]]
+    with pytest.raises(FileNotFoundError):
+        read_table(spark, str(tmp_path))
+
+
 def test_a_writer_frees_only_its_own_superseded_versions(spark, tmp_path):
     Snapshots(Folder(spark, tmp_path), "id bigint", keep=2).write(spark.range(1))
     table = Snapshots(Folder(spark, tmp_path), "id bigint", keep=2)

@@ -5,13 +5,19 @@ from pyspark.sql import functions as F
 
 from tallyweir.operators.tally import RESULT_SCHEMA
 from tallyweir.schemas import INPUT_LOG
+from tallyweir.session import session_defaults
 from tallyweir.sinks.topics import log_as_messages
 from tallyweir.sources.formats import COUNTED_COLUMNS, format_named
 from tallyweir.sources.topics import messages_as_log
+from tallyweir.streaming.consumer import OutputTotals
+from tallyweir.streaming.service import TallyService
 from tallyweir.streaming.settings import StreamSettings
 from tests.compare import rows
 from tests.frames import frame
-from tests.tables import at, frame_of, input_rows
+from tests.harness import Harness
+from tests.tables import at, frame_of, input_rows, write_file
+
+MESSAGES = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
 
 
 @pytest.mark.parametrize(
@@ -33,6 +39,27 @@ def test_a_produced_message_is_read_as_the_record_it_was(spark, name, key, value
     assert rows(records, *COUNTED_COLUMNS) == [(4, 2**40, at(3), "é", at(2), "by15")]
 
 
+def test_the_service_and_a_consumer_run_from_topic_to_topic(spark, tmp_path, monkeypatch):
+    # Parquet folders with the connector's columns stand in for the topics.
+    monkeypatch.setattr("tallyweir.sources.topics.KAFKA", "parquet")
+    monkeypatch.setattr("tallyweir.sinks.topics.KAFKA", "parquet")
+
+    def run(job_type, pairs, **settings):
+        folder = tmp_path / job_type.__name__
+        messages = [(*pair, 0, offset, at(offset)) for offset, pair in enumerate(pairs)]
+        write_file(folder / "topic" / "0.parquet", MESSAGES, messages)
+        settings |= {"source_format": "kafka", "source_options": {"path": f"{folder}/topic"}}
+        with session_defaults(spark, {"spark.sql.streaming.schemaInference": "true"}):
+            return Harness(spark, folder, job_type, record_format="wire", **settings).run()
+
+    produced = [(frame(11, "a"), frame(12, value, 1000)) for value in (3, 7, 5, 3)]
+    run(TallyService, produced, output_topic="counts", sink_options={"path": f"{tmp_path}/sent"})
+    sent = [tuple(message) for message in spark.read.parquet(f"{tmp_path}/sent").collect()]
+    key = frame(13, "a", "1970-01-01T00:00:00Z", "1970-01-01T00:00:20Z")
+    assert sent == [(key, frame(14, *counts)) for counts in ((1, 0, 0), (1, 1, 0), (2, 1, 0))]
+    assert run(OutputTotals, sent) == [("a", 1, 2, 1, 0)]
+
+
 def test_updates_are_sent_with_the_given_schema_ids(spark):
     log_format = format_named("wire:1,2,3,4")
     updates = log_format.encode_updates(frame_of(spark, RESULT_SCHEMA, [("a", "b", "c", 1, 0, 70)]))
