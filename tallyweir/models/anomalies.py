@@ -26,7 +26,7 @@ _BIN_WIDTH = 0.5
 
 
 def binned_windows(records: DataFrame, window: WindowSpec = DEFAULT_WINDOW) -> DataFrame:
-    """Cells of usable records with their bin in each aspect. The mix is held against the fleet's."""
+    """Cells of usable records with their bin per aspect. The mix is held against the fleet's."""
     cells = materialize(
         with_windows(records, window)
         .groupBy(*CELL)
@@ -43,7 +43,8 @@ def binned_windows(records: DataFrame, window: WindowSpec = DEFAULT_WINDOW) -> D
         f"{aspect}_bin": F.round(signed_log(measure) / _BIN_WIDTH).cast("int")
         for aspect, measure in measures.items()
     }
-    return cells.withColumn("fleet", cells.agg(fleet_shares).scalar()).withColumns(bins).drop("fleet")
+    fleet = cells.agg(fleet_shares).scalar()
+    return cells.withColumn("fleet", fleet).withColumns(bins).drop("fleet")
 
 
 def fit_histograms(binned: DataFrame) -> DataFrame:

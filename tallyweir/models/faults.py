@@ -44,6 +44,7 @@ def run_features(records: DataFrame, producer_starts: DataFrame, test_from: date
     # A pause far beyond the limit is the gap before an unreported start, not a sign of the pace.
     relative_pause = F.try_divide(pause, F.when(F.col("max_delay_ms") > 0, F.col("max_delay_ms")))
     pace = F.when(relative_pause > 0, F.least(relative_pause, F.lit(1.0)))
+    is_match = (classify(value) != UNMATCHED).cast("int")
     evidence = (
         assign_runs(records.select("client_name", "num_value", "event_time"), producer_starts)
         .groupBy("run_id")
@@ -53,7 +54,7 @@ def run_features(records: DataFrame, producer_starts: DataFrame, test_from: date
             F.count(level).alias("levels"),
             F.avg(level).alias("level"),
             F.var_samp(level).alias("level_variance"),
-            F.avg((classify(value) != UNMATCHED).cast("int") - _match_share()).alias("match_excess"),
+            F.avg(is_match - _match_share()).alias("match_excess"),
             F.count_if(pause == 0).alias("ties"),
             F.count(pace).alias("pauses"),
             F.avg(pace).alias("pace"),
@@ -128,7 +129,8 @@ def _match_share() -> Column:
 
 
 def _with_verdict(runs: DataFrame) -> DataFrame:
-    return runs.where(F.col("faulty").isNotNull()).withColumn("label", F.col("faulty").cast("double"))
+    verdict = F.col("faulty")
+    return runs.where(verdict.isNotNull()).withColumn("label", verdict.cast("double"))
 
 
 def _has_both_verdicts(runs: DataFrame) -> bool:

@@ -33,7 +33,7 @@ def forecast_examples(
 ) -> DataFrame:
     """One row per cell with a match: its ``FEATURES``, and ``next_events`` as the target.
 
-    Features use only events before the window's end. Unmatched ones help, as they show the pace too.
+    Features use only events before the window's end. Unmatched ones show the pace too.
     """
     position = millis_between("window_start", "event_time")
     cells = (

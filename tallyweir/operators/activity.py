@@ -36,13 +36,17 @@ def activity_bursts(records: DataFrame, gap_ms: int, *counts: Column) -> DataFra
     """Reduce records, before any shuffle, to stretches too short to hold a pause."""
     return (
         records.groupBy("client_name", period_start("event_time", gap_ms).alias("period"))
-        .agg(F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"), *counts)
+        .agg(
+            F.min("event_time").alias("session_start"),
+            F.max("event_time").alias("session_end"),
+            *counts,
+        )
         .drop("period")
     )
 
 
 def pauses(bursts: DataFrame, gap_ms: int, known: DataFrame | None = None) -> DataFrame:
-    """All pauses above ``gap_ms`` of the clients in ``bursts``, given their pauses ``known`` so far.
+    """All pauses above ``gap_ms`` of the clients in ``bursts``, given those ``known`` so far.
 
     The time before a client's first event is a pause with a null ``last_seen``, and the time after
     its last has a null ``resumed_at``. The pauses thus say all there is to know about its activity.
@@ -53,7 +57,8 @@ def pauses(bursts: DataFrame, gap_ms: int, known: DataFrame | None = None) -> Da
 
     def edges(rows: DataFrame, start: str, end: str) -> DataFrame:
         opens = F.struct(F.unix_micros(start).alias("at"), F.lit(False).alias("closes"))
-        closes = F.struct(F.unix_micros(shifted(end, gap_ms)).alias("at"), F.lit(True).alias("closes"))
+        reach = shifted(end, gap_ms)
+        closes = F.struct(F.unix_micros(reach).alias("at"), F.lit(True).alias("closes"))
         return rows.select("client_name", F.inline(F.array(opens, closes))).dropna()
 
     clients = bursts.select("client_name").distinct()

@@ -56,4 +56,5 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
-    return links.select("node", "root").union(links.select("root", "node")).toDF("centre", "neighbour")
+    pairs = links.select("node", "root").union(links.select("root", "node"))
+    return pairs.toDF("centre", "neighbour")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyweir.windows import DAY_MS
 
-# A batch that touches more days than this reads the whole table rather than a list of ranges.
-_MAX_DAY_RANGES = 64
+# A batch that touches more days than this reads the whole table rather than just those days.
+MAX_DAYS_LISTED = 64
 
 
 class Extent(NamedTuple):
@@ -29,8 +29,8 @@ class Extent(NamedTuple):
             F.max("events").alias("fullest_cell"),
         )
         day_start = F.expr(f"unix_millis(window_start) div {DAY_MS} * {DAY_MS}").alias("start")
-        days = sorted(cells.groupBy(day_start).agg(*sizes).take(_MAX_DAY_RANGES + 1))
-        if len(days) > _MAX_DAY_RANGES:
+        days = sorted(cells.groupBy(day_start).agg(*sizes).take(MAX_DAYS_LISTED + 1))
+        if len(days) > MAX_DAYS_LISTED:
             return cls(*cells.agg(*sizes).first(), on_its_days=F.lit(True))
         # Plain ranges let Parquet statistics skip the stored windows of all other days.
         ranges = (

@@ -51,7 +51,9 @@ def _shared_events(records: DataFrame) -> DataFrame:
     """Each client's distinct events that others have too, with the number of their ``clients``."""
     sightings = records.select("client_name", *_EVENT).where(F.col("num_value").isNotNull())
     repeated = sightings.groupBy(*_EVENT).count().where(F.col("count") > 1).drop("count")
-    candidates = materialize(sightings.join(broadcast_if_small(repeated), _EVENT, "semi").distinct())
+    candidates = materialize(
+        sightings.join(broadcast_if_small(repeated), _EVENT, "semi").distinct()
+    )
     audience = candidates.groupBy(*_EVENT).agg(F.count("*").alias("clients"))
     return candidates.join(broadcast_if_small(audience.where(F.col("clients") > 1)), _EVENT)
 

@@ -80,7 +80,7 @@ def time_problem(time: Column) -> Column:
 
 
 def reject_future(records: DataFrame, max_lead_ms: int) -> DataFrame:
-    """Treat an event time more than ``max_lead_ms`` after the record's arrival as no time at all."""
+    """Treat an event time more than ``max_lead_ms`` after the record's arrival as missing."""
     ahead = -delay_ms() > max_lead_ms
     return records.withColumns(
         {

@@ -30,7 +30,11 @@ def hourly_client_sketches(items: DataFrame) -> DataFrame:
 
 def active_clients(hourly_sketches: DataFrame) -> DataFrame:
     """Distinct clients per hour, per day and overall, from the hourly sketches alone."""
-    starts = {"hour": F.col("hour_start"), "day": period_start("hour_start", DAY_MS), "all": epoch()}
+    starts = {
+        "hour": F.col("hour_start"),
+        "day": period_start("hour_start", DAY_MS),
+        "all": epoch(),
+    }
     periods = (
         F.struct(F.lit(grain).alias("grain"), start.alias("period_start"))
         for grain, start in starts.items()

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweir.functions.labels import LABELS, label_sums
+from tallyweir.functions.labels import LABELS
 from tallyweir.functions.times import period_start, utc_date
 from tallyweir.operators.scan import Previous, Total, running
 from tallyweir.operators.tally import RESULT_KEY
@@ -71,7 +71,8 @@ def history(updates: DataFrame) -> DataFrame:
 def deltas(updates: DataFrame) -> DataFrame:
     """What each update changed. A key's deltas add up to its last state."""
     records = _keyed(updates).select(*POSITION, *RESULT_KEY, *LABELS, "is_delete")
-    paired = running(records, RESULT_KEY, POSITION, {"before": Previous(F.struct(*POSITION, *LABELS))})
+    previous = Previous(F.struct(*POSITION, *LABELS))
+    paired = running(records, RESULT_KEY, POSITION, {"before": previous})
     before = F.col("before")
     # Repeated deliveries follow each other in this order, which saves a shuffle to drop them.
     repeated = before["partition_no"].eqNullSafe(F.col("partition_no")) & before[
@@ -123,11 +124,12 @@ def daily_snapshots(updates: DataFrame) -> DataFrame:
     """
     dated = _keyed(updates).withColumn("date", utc_date("appended_at"))
     key_dates = Window.partitionBy(*RESULT_KEY).orderBy("date")
+    earlier_dates = key_dates.rowsBetween(Window.unboundedPreceding, -1)
     now, before = contribution(F.col("now")), contribution(F.col("before"))
     changes = (
         dated.groupBy(*RESULT_KEY, "date")
         .agg(F.max(F.struct(*POSITION, *LABELS, "is_delete")).alias("last"))
-        .withColumn("before", F.max("last").over(key_dates.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("before", F.max("last").over(earlier_dates))
         .withColumn("now", F.greatest("before", "last"))
         .groupBy("client_name", "date")
         .agg(*(F.sum(now[name] - before[name]).alias(name) for name in CLIENT_TOTALS))
@@ -150,11 +152,6 @@ def daily_snapshots(updates: DataFrame) -> DataFrame:
     )
 
 
-def client_totals(table: DataFrame) -> DataFrame:
-    """Per client, the number of keys in a compacted table and the sums of their counters."""
-    return table.groupBy("client_name").agg(F.count("*").alias("windows"), *label_sums())
-
-
 def _keyed(updates: DataFrame) -> DataFrame:
     client, start, stop = (F.col(name).isNotNull() for name in RESULT_KEY)
     return updates.where(client & start & stop)

@@ -1,6 +1,6 @@
 """Named queries over a data set: each takes a session and the folder that holds the tables.
 
-A plan fixes the settings of a job or an operator, and returns its result. Plans that write use a new
-folder inside the session's shared folder. Beside each module, one ending in ``_sql`` states the same
-results in plain DuckDB SQL, as the independent definition that the tests compare with.
+A plan fixes the settings of a job or an operator, and returns its result. Plans that write use a
+new folder inside the session's shared folder. The modules ending in ``_sql`` state the same results
+in plain DuckDB SQL, as the independent definition that the tests compare with.
 """

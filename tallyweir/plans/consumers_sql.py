@@ -44,7 +44,8 @@ SELECT client_name, count(*) FILTER (kind = 'delete') AS deletes,
     count(*) FILTER (kind = 'rewind') AS rewinds, count(*) FILTER (kind = 'same') AS unchanged,
     count(*) FILTER (kind = 'step') AS single_steps, count(*) FILTER (kind = 'jump') AS jumps,
     count(DISTINCT (window_start, window_stop)) AS windows,
-    count(DISTINCT (window_start, window_stop)) FILTER (kind IN ('rewind', 'jump')) AS broken_windows
+    count(DISTINCT (window_start, window_stop)) FILTER (kind IN ('rewind', 'jump'))
+        AS broken_windows
 FROM kinds GROUP BY client_name"""
 
 OUTPUT_DAILY_SNAPSHOTS = f"""

@@ -90,6 +90,7 @@ def changelog(source: str, order: str) -> str:
     SELECT partition_no, offset_no, client_name, {bounds()}, {counters(over="OVER so_far")},
         update_no, make_timestamp(max(event_us) OVER so_far) AS record_time
     FROM (
-        SELECT *, row_number() OVER (PARTITION BY client_name, start_us ORDER BY {order}) AS update_no
+        SELECT *,
+            row_number() OVER (PARTITION BY client_name, start_us ORDER BY {order}) AS update_no
         FROM {source})
     WINDOW so_far AS (PARTITION BY client_name, start_us ORDER BY update_no)"""

@@ -26,7 +26,8 @@ FROM cells GROUP BY window_start"""
 TALLY_GAP_FILL = f"""
 WITH {CELLS},
 spaced AS (
-    SELECT *, lead(start_us) OVER (PARTITION BY client_name ORDER BY start_us) AS next_us FROM cells)
+    SELECT *, lead(start_us) OVER (PARTITION BY client_name ORDER BY start_us) AS next_us
+    FROM cells)
 SELECT client_name, window_start, CAST(by3 AS INTEGER) AS by3, CAST(by5 AS INTEGER) AS by5,
     CAST(by15 AS INTEGER) AS by15, false AS is_gap
 FROM cells
@@ -144,7 +145,8 @@ mix AS (
         count(*) AS n
     FROM labelled WHERE client_name <> 'None' AND num_value IS NOT NULL GROUP BY client_name),
 tested AS (
-    SELECT *, pow(by3 - n * 80 / 300, 2) / (n * 80 / 300) + pow(by5 - n * 40 / 300, 2) / (n * 40 / 300)
+    SELECT *, pow(by3 - n * 80 / 300, 2) / (n * 80 / 300)
+        + pow(by5 - n * 40 / 300, 2) / (n * 40 / 300)
         + pow(by15 - n * 20 / 300, 2) / (n * 20 / 300)
         + pow(unmatched - n * 160 / 300, 2) / (n * 160 / 300) AS statistic
     FROM mix)
@@ -177,5 +179,6 @@ reachable AS (
     UNION
     SELECT reachable.client_name, partner FROM reachable JOIN linked ON linked.client_name = member)
 SELECT client_name, min(member) AS group_name, count(*) AS group_size, links
-FROM reachable JOIN (SELECT client_name, count(*) AS links FROM linked GROUP BY ALL) USING (client_name)
+FROM reachable
+JOIN (SELECT client_name, count(*) AS links FROM linked GROUP BY ALL) USING (client_name)
 GROUP BY client_name, links"""

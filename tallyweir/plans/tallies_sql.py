@@ -119,7 +119,8 @@ WHERE offset_no >= from_offset GROUP BY app_id, client_name, start_us"""
 
 TALLY_INCREMENTAL_MERGE = f"""
 WITH {INPUT}
-SELECT client_name, {bounds()}, {counters()}, min(log_date) AS first_load, max(log_date) AS last_load
+SELECT client_name, {bounds()}, {counters()},
+    min(log_date) AS first_load, max(log_date) AS last_load
 FROM countable GROUP BY client_name, start_us"""
 
 TALLY_REPLAY_ON_TIME = f"""
@@ -162,14 +163,16 @@ cells AS (
     FROM timed, graces GROUP BY grace_seconds, client_name, start_us)
 SELECT grace_seconds, CAST(coalesce(sum(events - dropped), 0) AS BIGINT) AS kept_rows,
     CAST(coalesce(sum(dropped), 0) AS BIGINT) AS dropped_rows,
-    count(*) FILTER (dropped > 0) AS windows_hit, count(*) FILTER (dropped = events) AS windows_lost,
+    count(*) FILTER (dropped > 0) AS windows_hit,
+    count(*) FILTER (dropped = events) AS windows_lost,
     count(DISTINCT client_name) FILTER (dropped > 0) AS clients_hit
 FROM graces LEFT JOIN cells USING (grace_seconds) GROUP BY grace_seconds"""
 
 RECORD_FUNNEL = f"""
 WITH {INPUT},
 staged AS (
-    SELECT partition_no, log_date, CASE WHEN late THEN 'late' ELSE 'counted' END AS stage FROM judged
+    SELECT partition_no, log_date, CASE WHEN late THEN 'late' ELSE 'counted' END AS stage
+    FROM judged
     UNION ALL
     SELECT partition_no, log_date,
         CASE WHEN event_us IS NULL OR event_us < 0 THEN 'invalid'
@@ -177,7 +180,8 @@ staged AS (
             WHEN item_type = 'None' THEN 'unmatched' END
     FROM labelled)
 SELECT partition_no, log_date, count(stage) AS rows_in,
-    count(*) FILTER (stage = 'invalid') AS invalid, count(*) FILTER (stage = 'no_client') AS no_client,
+    count(*) FILTER (stage = 'invalid') AS invalid,
+    count(*) FILTER (stage = 'no_client') AS no_client,
     count(*) FILTER (stage = 'unmatched') AS unmatched, count(*) FILTER (stage = 'late') AS late,
     count(*) FILTER (stage = 'counted') AS counted
 FROM staged GROUP BY partition_no, log_date"""

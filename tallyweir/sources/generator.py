@@ -128,4 +128,5 @@ def _client_name() -> Column:
 
 def _draw(seed: int, purpose: str, bound: Column | str, *identity: str) -> Column:
     """A uniform integer from 0 to below ``bound``."""
-    return F.pmod(F.xxhash64(F.lit(seed).cast("long"), F.lit(purpose), *identity), bound).cast("int")
+    bits = F.xxhash64(F.lit(seed).cast("long"), F.lit(purpose), *identity)
+    return F.pmod(bits, bound).cast("int")

@@ -40,8 +40,8 @@ def application_ids(deployments: DataFrame) -> list[str]:
 
 def rule_sets(label_rules: DataFrame) -> dict[str, list[Rule]]:
     """Each set's rules in order. Incomplete rules and those with divisor 0 are left out."""
-    complete = label_rules.select("rule_set", "rule_rank", "rule_id", "divisor", "item_type").dropna()
-    rows = _settings_rows(complete.where(F.col("divisor") != 0))
+    ranked = label_rules.select("rule_set", "rule_rank", "rule_id", "divisor", "item_type")
+    rows = _settings_rows(ranked.dropna().where(F.col("divisor") != 0))
     return {
         name: [Rule(row.divisor, row.item_type) for row in rules]
         for name, rules in groupby(sorted(rows), key=lambda row: row.rule_set)

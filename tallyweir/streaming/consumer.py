@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.functions.labels import LABELS
+from tallyweir.operators.extent import MAX_DAYS_LISTED
 from tallyweir.operators.tally import RESULT_KEY, RESULT_SCHEMA
 from tallyweir.operators.updates import CLIENT_TOTALS, contribution, flatten_updates, last_per_key
 from tallyweir.schemas import POSITION
@@ -15,7 +16,10 @@ from tallyweir.streaming.job import BatchwiseJob
 from tallyweir.streaming.settings import StreamSettings
 from tallyweir.streaming.state import STATES_KEPT
 
-_KEY_SCHEMA = f"{RESULT_SCHEMA}, partition_no bigint, offset_no bigint, is_delete boolean"
+# Keys are filed under the date with which their start begins, or under '' if it has none.
+_DAY_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_KEY_SCHEMA = f"""
+    day string, {RESULT_SCHEMA}, partition_no bigint, offset_no bigint, is_delete boolean"""
 _TOTALS_SCHEMA = "client_name string, windows bigint, by3 bigint, by5 bigint, by15 bigint"
 
 
@@ -28,7 +32,7 @@ class OutputTotals(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, settings: StreamSettings):
         super().__init__(spark, settings)
-        self.keys = KeyedTable(self.state / "keys", _KEY_SCHEMA, RESULT_KEY, STATES_KEPT)
+        self.keys = KeyedTable(self.state / "keys", _KEY_SCHEMA, ["day", *RESULT_KEY], STATES_KEPT)
         self.totals = KeyedTable(self.output / "totals", _TOTALS_SCHEMA, ["client_name"])
 
     @property
@@ -37,12 +41,13 @@ class OutputTotals(BatchwiseJob):
 
     def transform(self, log: DataFrame) -> DataFrame:
         updates = flatten_updates(self.format.decode_updates(log))
-        return updates.select(*self.keys.schema.names, "record_time")
+        return updates.select(*RESULT_KEY, *POSITION, *LABELS, "is_delete", "record_time")
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         update = F.struct(*POSITION, *LABELS, "is_delete")
-        with cached(last_per_key(batch)) as arrived:
-            stored = self.keys.read(number, keys=arrived.select(*RESULT_KEY))
+        day = F.regexp_extract("window_start", _DAY_PATTERN, 0)
+        with cached(last_per_key(batch).withColumn("day", day)) as arrived:
+            stored = self._stored_keys(arrived, number)
             newer = arrived.join(
                 stored.select(*RESULT_KEY, update.alias("old")), list(RESULT_KEY), "left"
             ).where(F.col("old").isNull() | (update > F.col("old")))
@@ -57,6 +62,11 @@ class OutputTotals(BatchwiseJob):
     def result(self) -> DataFrame:
         return self.totals.read()
 
+    def _stored_keys(self, arrived: DataFrame, number: int) -> DataFrame:
+        stored = self.keys.read(number, keys=arrived.select(*self.keys.key))
+        days = [day for (day,) in arrived.select("day").distinct().take(MAX_DAYS_LISTED + 1)]
+        return stored if len(days) > MAX_DAYS_LISTED else stored.where(F.col("day").isin(days))
+
     def _add_to_totals(self, changes: DataFrame, number: int) -> None:
         totals = (
             changes.unionByName(self.totals.read(number, keys=changes.select("client_name")))

@@ -1,4 +1,4 @@
-"""One session for all tests, in a time zone with daylight saving so that no result can rely on UTC."""
+"""One session for all tests, in a zone with daylight saving so that nothing can rely on UTC."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""A plain, byte-by-byte implementation of the wire format to hold the column expressions against."""
+"""A byte-by-byte implementation of the wire format to hold the column expressions against."""
 
 from __future__ import annotations
 

@@ -73,7 +73,8 @@ def _time(random: Random) -> datetime | None:
 
 def _events(random: Random) -> list[tuple]:
     events = [
-        (random.choice(NAMES + NO_NAMES), (random.choice(VALUES), _time(random))) for _ in range(600)
+        (random.choice(NAMES + NO_NAMES), (random.choice(VALUES), _time(random)))
+        for _ in range(600)
     ]
     events += [(random.choice(NAMES + NO_NAMES), None) for _ in range(5)]
     events += [("frozen", (random.choice(VALUES), at(95 * 3600 + 7, START))) for _ in range(300)]
@@ -130,7 +131,11 @@ def _update(random: Random) -> tuple:
     stop = random.choice(("2025-03-28T00:00:20Z",) * 4 + ("2025-03-28T00:01:00Z", None))
     key = (random.choice(("a",) * 8 + NAMES + NO_NAMES), start, stop)
     counters = tuple(random.choice((0, 0, 0, 1, 1, 2, None)) for _ in range(3))
-    return _time(random), random.choice((key,) * 30 + (None,)), random.choice((counters,) * 4 + (None,))
+    return (
+        _time(random),
+        random.choice((key,) * 30 + (None,)),
+        random.choice((counters,) * 4 + (None,)),
+    )
 
 
 def _start(random: Random, run_id: int) -> tuple:
@@ -157,6 +162,8 @@ def _commit(random: Random, commit_id: int, records: list[tuple]) -> tuple:
 
 def _other_event(random: Random, event_id: int) -> tuple:
     time = _time(random)
-    odd = (None, float("nan"), float("inf"), -0.5, -2.5, 2.0**31 + 1, 2.0**31 - 1.5, -(2.0**31) - 0.5)
+    near_limits = (2.0**31 + 1, 2.0**31 - 1.5, -(2.0**31) - 0.5)
+    odd = (None, float("nan"), float("inf"), -0.5, -2.5, *near_limits)
     value = random.choice((*odd, *(random.uniform(0, 30) for _ in range(8))))
-    return event_id, time and time.replace(tzinfo=None), random.choice((1, -2, None, 2**40)), "x", value
+    user_id = random.choice((1, -2, None, 2**40))
+    return event_id, time and time.replace(tzinfo=None), user_id, "x", value

@@ -42,8 +42,11 @@ def test_a_second_backfill_replaces_the_first(spark, tmp_path):
     folders = sorted(path.name for path in output.glob("counts/*/window_date=*"))
     assert folders == ["window_date=1970-01-01", "window_date=1970-01-02"]
 
-    second = input_rows([("b", 5, at(0)), (None, 1, at(-1)), ("b", 5, None)]) + [(0, 9, at(0), "b", None)]
-    counting.backfill(spark, write_file(tmp_path / "second", schemas.INPUT_LOG, second), str(output))
+    second = input_rows([("b", 5, at(0)), (None, 1, at(-1)), ("b", 5, None)])
+    second.append((0, 9, at(0), "b", None))
+    counting.backfill(
+        spark, write_file(tmp_path / "second", schemas.INPUT_LOG, second), str(output)
+    )
     assert stored(spark, output / "counts", RESULT_SCHEMA) == [
         ("b", "1970-01-01T00:00:00Z", "1970-01-01T00:00:20Z", 0, 1, 0, date(1970, 1, 1))
     ]
@@ -57,7 +60,8 @@ def test_a_second_backfill_replaces_the_first(spark, tmp_path):
 def test_json_results_and_quarantine(spark, tmp_path):
     # The broken texts are made up for the test.
     key, value = '{"name":"a"}', '{"value":3,"timestamp":0}'
-    pairs = [(key, value), (None, value), ("{", value), (key, "{}"), (key, value.replace("0", "-1"))]
+    misdated = value.replace("0", "-1")
+    pairs = [(key, value), (None, value), ("{", value), (key, "{}"), (key, misdated)]
     log = [(0, offset, at(0), *pair) for offset, pair in enumerate(pairs)]
     counting.count_json(spark, write_file(tmp_path / "log", schemas.JSON_LOG, log), str(tmp_path))
     lines = "".join(path.read_text() for path in tmp_path.glob("counts/*/part-*.json")).splitlines()
@@ -65,7 +69,8 @@ def test_json_results_and_quarantine(spark, tmp_path):
     assert list(map(json.loads, lines)) == [
         {"key": {"name": "a", **bounds}, "value": {"by3": 1, "by5": 0, "by15": 0}}
     ]
-    assert stored(spark, tmp_path / "quarantine", "reason string, key_json string, value_json string") == [
+    with_texts = "reason string, key_json string, value_json string"
+    assert stored(spark, tmp_path / "quarantine", with_texts) == [
         ("bad_time", *pairs[4]),
         ("key_malformed", *pairs[2]),
         ("value_bad_field", *pairs[3]),
@@ -94,7 +99,9 @@ def test_compacting_the_rebuilt_updates_gives_the_counts(spark, hostile_data, tm
         assert rows(table, *RESULT_KEY, *LABELS, "record_time") == expected
 
 
-def test_rejected_deployments_are_reported_and_passes_change_nothing(spark, hostile_data, tmp_path, monkeypatch):
+def test_rejected_deployments_are_reported_and_passes_change_nothing(
+    spark, hostile_data, tmp_path, monkeypatch
+):
     in_one_pass = rows(tallies.tally_by_deployment(spark, hostile_data))
     monkeypatch.setattr(settings_tables, "SETTINGS_PER_PASS", 2)
     paths = (table_path(hostile_data), table_path(hostile_data, "deployments"), str(tmp_path))
@@ -106,14 +113,17 @@ def test_rejected_deployments_are_reported_and_passes_change_nothing(spark, host
 
 
 def test_positions_are_saved_only_after_the_counts(spark, hostile_data, tmp_path, monkeypatch):
-    paths = [table_path(hostile_data, name) for name in ("input_log", "offset_commits", "deployments")]
+    paths = [
+        table_path(hostile_data, name) for name in ("input_log", "offset_commits", "deployments")
+    ]
     with monkeypatch.context() as patch, pytest.raises(OSError, match="injected"):
         fail_commits_to(patch, "counts")
         counting.catch_up(spark, *paths, str(tmp_path))
     assert not (tmp_path / "positions").exists()
 
     assert counting.catch_up(spark, *paths, str(tmp_path)).count() > 0
-    ends = "SELECT app_id, partition_no, max(offset_no) + 1 FROM input_log, deployments GROUP BY ALL"
+    ends = """
+        SELECT app_id, partition_no, max(offset_no) + 1 FROM input_log, deployments GROUP BY ALL"""
     saved = read_files(spark, f"{tmp_path}/positions", schemas.OFFSET_COMMITS)
     assert rows(saved, "app_id", "partition_no", "next_offset") == sql_rows(hostile_data, ends)
     paths[1] = f"{tmp_path}/positions"

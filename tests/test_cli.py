@@ -55,9 +55,12 @@ def test_bad_settings_are_refused(arguments, complaint, capsys):
 
 
 def test_a_batch_job(spark, log, tmp_path):
-    cli.main(["backfill", "--input", log, "--output", str(tmp_path), "--window-size=1500", "--window-step=1500"])
+    window = ["--window-size=1500", "--window-step=1500"]
+    cli.main(["backfill", "--input", log, "--output", str(tmp_path), *window])
     counts = read_files(spark, f"{tmp_path}/counts", RESULT_SCHEMA)
-    assert rows(counts, "window_start", "window_stop") == [("1970-01-01T00:00:01.500Z", "1970-01-01T00:00:03Z")]
+    assert rows(counts, "window_start", "window_stop") == [
+        ("1970-01-01T00:00:01.500Z", "1970-01-01T00:00:03Z")
+    ]
 
 
 def test_a_stream_catches_up_and_shows_its_result(spark, log, tmp_path, capsys, caplog):

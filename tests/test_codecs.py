@@ -18,7 +18,9 @@ def edge_values(field_type):
     if field_type == "string":
         return [*NAMES, "x" * 63, "x" * 64, "é" * 9000]
     bits = 64 if field_type == "bigint" else 32
-    near_powers = (sign * 2**power + step for power in range(bits) for sign in (1, -1) for step in (-1, 0))
+    near_powers = (
+        sign * 2**power + step for power in range(bits) for sign in (1, -1) for step in (-1, 0)
+    )
     return [number for number in near_powers if -(2 ** (bits - 1)) <= number < 2 ** (bits - 1)]
 
 
@@ -66,7 +68,8 @@ def test_random_bytes_decode_as_they_do_byte_by_byte(spark, schema):
         for run in range(12)
         for last in (0, 1, 2, 15, 16, 127)
     ]
-    frames += [None, b"", header[:4], b"\x01" + header[1:], frame(99, 1), header + b"\xfe\xff\xff\xff\x0f"]
+    frames += [None, b"", header[:4], b"\x01" + header[1:], frame(99, 1)]
+    frames.append(header + b"\xfe\xff\xff\xff\x0f")
     types = [field.type for field in schema.fields]
     table = frame_of(spark, "data binary", zip(frames)).repartition(2)
     assert rows(WIRE.decode(table, "data", schema, "status")) == in_order(
@@ -84,14 +87,22 @@ def test_json_must_be_exactly_one_object_with_plain_integers(spark):
         **dict.fromkeys((good + tail for tail in ("x", "]", ",", good, f",{good}]")), "malformed"),
         **dict.fromkeys((good.replace("3", bad) for bad in ("03", "+3", "NaN", "3,")), "malformed"),
         **dict.fromkeys(
-            (good.replace("3", bad) for bad in ('"3"', "3.0", "3e0", "null", "true", "[3]", str(2**31))),
+            (
+                good.replace("3", bad)
+                for bad in ('"3"', "3.0", "3e0", "null", "true", "[3]", str(2**31))
+            ),
             "bad_field",
         ),
-        **dict.fromkeys(("{}", good.replace("value", "Value"), good.replace("7", str(2**63))), "bad_field"),
+        **dict.fromkeys(
+            ("{}", good.replace("value", "Value"), good.replace("7", str(2**63))), "bad_field"
+        ),
     }
-    decoded = JSON.decode(frame_of(spark, "text string", zip(expected)), "text", INPUT_VALUE, "status")
+    decoded = JSON.decode(
+        frame_of(spark, "text string", zip(expected)), "text", INPUT_VALUE, "status"
+    )
     assert rows(decoded) == in_order(
-        (text, *((3, 7) if status == "ok" else (None, None)), status) for text, status in expected.items()
+        (text, *((3, 7) if status == "ok" else (None, None)), status)
+        for text, status in expected.items()
     )
 
 
@@ -116,12 +127,17 @@ def test_the_binary_log_decodes_row_for_row(spark, medium_data):
 def test_the_input_log_encodes_row_for_row(spark, hostile_data):
     records = formats.json_export(spark, hostile_data).withColumn("ms", F.unix_millis("event_time"))
     expected = [
-        (*position, None if name is None else frame(11, name), frame(12, value, ms) if has else None)
+        (
+            *position,
+            None if name is None else frame(11, name),
+            frame(12, value, ms) if has else None,
+        )
         for *position, name, has, value, ms in rows(records.drop("event_time"))
         if not has or None not in (value, ms)
     ]
     encoded = formats.wire_encode(spark, hostile_data)
-    assert rows(encoded.select(*POSITION, F.unhex("key_hex"), F.unhex("value_hex"))) == in_order(expected)
+    frames = encoded.select(*POSITION, F.unhex("key_hex"), F.unhex("value_hex"))
+    assert rows(frames) == in_order(expected)
 
 
 def test_the_service_on_frames_matches_a_record_by_record_count(spark, hostile_data):
@@ -136,7 +152,10 @@ def test_the_service_on_frames_matches_a_record_by_record_count(spark, hostile_d
         if (start + 86_400) * 1000 > clocks[partition]:
             counts.setdefault((name, start), [0, 0, 0])[(value % 5 == 0) + (value % 15 == 0)] += 1
     expected = (
-        (frame(13, name, *(f"{at(start + s):%Y-%m-%dT%H:%M:%SZ}" for s in (0, 20))), frame(14, *triple))
+        (
+            frame(13, name, *(f"{at(start + s):%Y-%m-%dT%H:%M:%SZ}" for s in (0, 20))),
+            frame(14, *triple),
+        )
         for (name, start), triple in counts.items()
     )
     assert rows(streams.wire_tally_service(spark, hostile_data)) == sorted(

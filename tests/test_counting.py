@@ -53,12 +53,15 @@ def test_unmatched_items_are_dropped_whatever_their_key(spark):
 
 def test_one_window_counts_each_label(spark):
     events = [("c", value, at(second, NOON)) for second, value in enumerate([3, 5, 15] * 2)]
-    assert results(spark, events) == [("c", "2024-05-06T12:00:00Z", "2024-05-06T12:00:20Z", 2, 2, 2)]
+    assert results(spark, events) == [
+        ("c", "2024-05-06T12:00:00Z", "2024-05-06T12:00:20Z", 2, 2, 2)
+    ]
 
 
 def test_clients_in_one_window_are_counted_apart(spark):
     events = [(name, value, at(5, NOON)) for name, value in zip("aabbb", [3, 3, 5, 5, 8])]
-    assert [(row[0], *row[3:]) for row in results(spark, events)] == [("a", 2, 0, 0), ("b", 0, 2, 0)]
+    counts = [(row[0], *row[3:]) for row in results(spark, events)]
+    assert counts == [("a", 2, 0, 0), ("b", 0, 2, 0)]
 
 
 def test_windows_of_one_client_are_counted_apart(spark):
@@ -95,7 +98,8 @@ def test_an_unmatched_record_that_reaches_the_count_repeats_it(spark):
 def test_filters_and_rules_can_be_changed(spark):
     events = [(None, 7, NOON), ("c", 1, NOON)]
     options = {"rules": [Rule(7, "by5")], "drop_unmatched": False, "drop_no_client": False}
-    assert [(r[0], *r[3:]) for r in results(spark, events, **options)] == [("c", 0, 0, 0), (None, 0, 1, 0)]
+    counts = [(row[0], *row[3:]) for row in results(spark, events, **options)]
+    assert counts == [("c", 0, 0, 0), (None, 0, 1, 0)]
     with pytest.raises(ValueError, match="by7"):
         results(spark, events, rules=[Rule(7, "by7")])
 
@@ -109,7 +113,9 @@ def test_updates_of_a_key_rise_with_their_offsets_in_one_partition(spark, tight_
     events = [("hot" if n % 3 else f"c{n}", 3, at(n % 50, NOON)) for n in range(300)]
     window = WindowSpec.parse("40s", "20s")
     items = with_windows(countable(records(spark, events)), window)
-    log = rows(update_log(items, POSITION, window, partitions=4), *POSITION, *RESULT_KEY, "update_no")
+    log = rows(
+        update_log(items, POSITION, window, partitions=4), *POSITION, *RESULT_KEY, "update_no"
+    )
     assert len(log) == 600
     next_offset, seen = {}, {}
     for partition, offset, *key, update_no in log:
@@ -150,7 +156,8 @@ def test_bounds_and_dates_are_in_utc(spark, millis, text):
 
 def test_another_table_may_give_its_time_in_epoch_milliseconds(spark):
     table = frame_of(spark, "who int, what double, at bigint", [(7, -2.5, 1500), (8, 3e9, 0)])
-    assert rows(records_from(table, "who", "what", "at")) == [("7", -3, at(1.5)), ("8", None, at(0))]
+    adapted = records_from(table, "who", "what", "at")
+    assert rows(adapted) == [("7", -3, at(1.5)), ("8", None, at(0))]
 
 
 def test_a_counter_fails_rather_than_wraps_even_without_ansi_mode(spark):
@@ -161,7 +168,8 @@ def test_a_counter_fails_rather_than_wraps_even_without_ansi_mode(spark):
 
 
 @pytest.mark.parametrize(
-    ("text", "millis"), [("1500", 1500), (" 20 s ", 20_000), ("1 minute", 60_000), ("2d", 172_800_000)]
+    ("text", "millis"),
+    [("1500", 1500), (" 20 s ", 20_000), ("1 minute", 60_000), ("2d", 172_800_000)],
 )
 def test_durations(text, millis):
     assert parse_duration(text) == millis
@@ -169,7 +177,14 @@ def test_durations(text, millis):
 
 @pytest.mark.parametrize(
     ("size", "step"),
-    [("0s", "0s"), ("20s", "-5s"), ("20s", "1m"), ("5s", None), ("2 MINUTES", "1m"), ("366d", "1d")],
+    [
+        ("0s", "0s"),
+        ("20s", "-5s"),
+        ("20s", "1m"),
+        ("5s", None),
+        ("2 MINUTES", "1m"),
+        ("366d", "1d"),
+    ],
 )
 def test_impossible_windows_are_refused(size, step):
     with pytest.raises(ValueError):

@@ -20,10 +20,13 @@ grains (grain, width) AS (VALUES ('hour', 3600000000), ('day', 86400000000), ('a
 SELECT grain, make_timestamp(event_us // width * width), count(*), count(DISTINCT client_name)
 FROM countable, grains GROUP BY ALL"""
 
-SORTED_DELAYS = f"WITH {INPUT} SELECT log_date, list_sort(list({DELAY_MS})) FROM usable GROUP BY ALL"
+SORTED_DELAYS = f"""
+WITH {INPUT}
+SELECT log_date, list_sort(list({DELAY_MS})) FROM usable GROUP BY ALL"""
 
 DAILY_ROWS = f"""
-WITH {INPUT} SELECT log_date, client_name, count(*) FROM records WHERE client_name <> 'None' GROUP BY ALL"""
+WITH {INPUT}
+SELECT log_date, client_name, count(*) FROM records WHERE client_name <> 'None' GROUP BY ALL"""
 
 
 @pytest.fixture(params=["hostile_data", "large_data"])
@@ -32,17 +35,21 @@ def data(request):
 
 
 def test_active_clients(spark, data):
-    estimates, exact = rows(reports.approx_active_clients(spark, data)), sql_rows(data, EXACT_ACTIVE_CLIENTS)
+    estimates = rows(reports.approx_active_clients(spark, data))
+    exact = sql_rows(data, EXACT_ACTIVE_CLIENTS)
     assert [row[:3] for row in estimates] == [row[:3] for row in exact]
     assert [row[3] for row in estimates] == pytest.approx([row[3] for row in exact], rel=0.05)
 
 
 def test_delay_quantiles(spark, data):
-    estimates, exact = rows(reports.approx_delay_quantiles(spark, data)), sql_rows(data, SORTED_DELAYS)
-    for (day, events, *quantiles, greatest), (exact_day, delays) in zip(estimates, exact, strict=True):
+    estimates = rows(reports.approx_delay_quantiles(spark, data))
+    exact = sql_rows(data, SORTED_DELAYS)
+    for estimate, (exact_day, delays) in zip(estimates, exact, strict=True):
+        day, events, *quantiles, greatest = estimate
         assert (day, events, greatest) == (exact_day, len(delays), delays[-1])
         for share, delay in zip((0.5, 0.95, 0.99), quantiles):
-            first, last, slack = bisect_left(delays, delay) + 1, bisect_right(delays, delay), events / 1000 + 1
+            first, last = bisect_left(delays, delay) + 1, bisect_right(delays, delay)
+            slack = events / 1000 + 1
             assert first <= last
             assert first - slack <= share * events <= last + slack
 

@@ -66,7 +66,8 @@ def test_draws_are_uniform_and_independent(spark):
 def test_the_generated_log_is_sound_input(spark, hostile_data, tmp_path):
     generate_load(spark, table_path(hostile_data, "producer_starts"), str(tmp_path), partitions=3)
     audit = audit_partitions(read_files(spark, f"{tmp_path}/log", schemas.INPUT_LOG))
-    assert rows(audit.select("first_offset", "gaps", F.expr("rows_in - distinct_offsets"))) == [(0, 0, 0)] * 3
+    repeats = F.expr("rows_in - distinct_offsets")
+    assert rows(audit.select("first_offset", "gaps", repeats)) == [(0, 0, 0)] * 3
     assert dropped_records(read_countable(spark, f"{tmp_path}/log")).isEmpty()
     invalid = rows(read_files(spark, f"{tmp_path}/invalid_producers", "run_id bigint"))
     others = f"SELECT run_id FROM producer_starts ANTI JOIN ({VALID_PRODUCERS}) USING (run_id)"
@@ -96,11 +97,16 @@ def test_the_live_feed_can_send_frames(spark, small_data, tmp_path):
 
 def test_live_producers_keep_their_own_pace(spark):
     producers = fleet(spark, [5], 10, 201).union(fleet(spark, [9])).union(fleet(spark, [7], 0))
-    ticks = spark.range(4000).select(F.col("id").alias("value"), F.timestamp_seconds("id").alias("timestamp"))
+    ticks = spark.range(4000).select(
+        F.col("id").alias("value"), F.timestamp_seconds("id").alias("timestamp")
+    )
     log = generator.live_events(ticks, generator.feed_slots(producers), 2, partitions=1, seed=0)
     events = rows(log, "offset_no", "client_name", "payload.num_value")
     assert len({offset for offset, *_ in events}) == len(events)
-    assert Counter(name for _, name, _ in events) == {"client-5": 20_000, "client-9": pytest.approx(1334, abs=80)}
+    assert Counter(name for _, name, _ in events) == {
+        "client-5": 20_000,
+        "client-9": pytest.approx(1334, abs=80),
+    }
     assert {value for _, name, value in events if name == "client-5"} == set(range(10))
 
 

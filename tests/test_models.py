@@ -58,7 +58,11 @@ def test_planted_changes_are_found_and_restarts_are_not_changes(spark):
         *producer_run(random, "changing", 0, 600, 3),
         *producer_run(random, "changing", 600, 600, 0.5),
         *producer_run(random, "changing", 2 * DAY, 600, 0.5, values=[0, 5, 7]),
-        *(e for start in range(7, 4000, 900) for e in producer_run(random, "steady", start, 395, 0.4)),
+        *(
+            e
+            for start in range(7, 4000, 900)
+            for e in producer_run(random, "steady", start, 395, 0.4)
+        ),
     ]
     cells = tally(usable(flatten_input(frame_of(spark, schemas.INPUT_LOG, input_rows(events)))))
     assert rows(segment_series(cells), "client_name", "segment_no", "first_window", "change") == [
@@ -85,9 +89,13 @@ def test_planted_outliers_get_the_highest_scores(spark, tmp_path):
         (0, offset, at(DAY if name == "delay" else 0.1, time), name, (value, time))
         for offset, (name, value, time) in enumerate(events)
     ]
-    scores = training.score_anomalies(spark, write_file(tmp_path / "log", schemas.INPUT_LOG, log), str(tmp_path))
+    scores = training.score_anomalies(
+        spark, write_file(tmp_path / "log", schemas.INPUT_LOG, log), str(tmp_path)
+    )
     top = scores.orderBy(F.desc("anomaly_score")).limit(5)
-    assert {(aspect, aspect) for aspect in ("count", "mix", "delay")} <= set(rows(top, "client_name", "main_aspect"))
+    assert {(aspect, aspect) for aspect in ("count", "mix", "delay")} <= set(
+        rows(top, "client_name", "main_aspect")
+    )
 
 
 def test_every_window_gets_a_finite_score(spark, hostile_data):
@@ -102,7 +110,9 @@ def test_the_forecast_beats_both_baselines_on_held_out_windows(spark, large_data
     guesses = (forecast[is_test], events[is_test], actual[~is_test].mean())
     errors = [np.sqrt(np.mean((guess - actual[is_test]) ** 2)) for guess in guesses]
     assert errors[0] < 0.8 * min(errors[1:])
-    report = read_files(spark, f"{tmp_path}/quality", "model_rmse double, repeat_rmse double, mean_rmse double")
+    report = read_files(
+        spark, f"{tmp_path}/quality", "model_rmse double, repeat_rmse double, mean_rmse double"
+    )
     assert list(report.first()) == pytest.approx(errors)
     assert PipelineModel.load(str(next(tmp_path.glob("model/version-*")))).stages
 
@@ -112,21 +122,29 @@ def test_forecasts_know_nothing_of_later_events(spark, hostile_data, tmp_path):
     assert [row[:5] for row in forecasts] == sql_rows(hostile_data, NEXT_EVENTS)
     assert all(0 <= row[5] < 1e6 for row in forecasts)
 
-    past = table(spark, hostile_data, "input_log").where(F.col("payload.event_time") < F.lit(TEST_FROM))
+    past = table(spark, hostile_data, "input_log").where(
+        F.col("payload.event_time") < F.lit(TEST_FROM)
+    )
     past.write.parquet(table_path(tmp_path))
     blind = rows(learning.next_window_forecast(spark, tmp_path))
-    assert [row[5] for row in blind] == pytest.approx([row[5] for row in forecasts if not row[4]], abs=1e-6)
+    assert [row[5] for row in blind] == pytest.approx(
+        [row[5] for row in forecasts if not row[4]], abs=1e-6
+    )
 
 
 def test_faulty_runs_are_recognised_without_seeing_their_verdicts(spark, large_data, tmp_path):
     log, starts = table_path(large_data), table(spark, large_data, "producer_starts")
-    scores = training.train_fault_model(spark, log, table_path(large_data, "producer_starts"), str(tmp_path), TEST_FROM)
+    scores = training.train_fault_model(
+        spark, log, table_path(large_data, "producer_starts"), str(tmp_path), TEST_FROM
+    )
     faulty, sound = (
-        np.array(rows(scores.where(f"is_test AND faulty = {verdict}"), "fault_score")) for verdict in (True, False)
+        np.array(rows(scores.where(f"is_test AND faulty = {verdict}"), "fault_score"))
+        for verdict in (True, False)
     )
     area = np.mean(np.sign(faulty - sound.T) + 1) / 2
     assert area >= 0.85
-    assert read_files(spark, f"{tmp_path}/quality", "roc_area double").first()[0] == pytest.approx(area, abs=0.01)
+    report = read_files(spark, f"{tmp_path}/quality", "roc_area double")
+    assert report.first()[0] == pytest.approx(area, abs=0.01)
 
     flipped = F.col("faulty") != (F.col("started_at") >= F.lit(TEST_FROM))
     starts.withColumn("faulty", flipped).repartition(3).write.parquet(f"{tmp_path}/flipped")
@@ -137,7 +155,9 @@ def test_faulty_runs_are_recognised_without_seeing_their_verdicts(spark, large_d
 
 def test_every_run_is_scored_whatever_its_settings(spark, hostile_data):
     scores = rows(learning.producer_fault_model(spark, hostile_data), "run_id", "fault_score")
-    assert [row[:1] for row in scores] == sql_rows(hostile_data, "SELECT run_id FROM producer_starts")
+    assert [row[:1] for row in scores] == sql_rows(
+        hostile_data, "SELECT run_id FROM producer_starts"
+    )
     assert all(0 <= score <= 1 for _, score in scores)
 
 

@@ -27,7 +27,9 @@ def lopsided():
 
 @pytest.mark.parametrize("block_bits", [(), (4,), (6, 3)])
 @pytest.mark.parametrize("bounded", [False, True])
-def test_running_values_do_not_depend_on_how_a_group_is_cut(spark, tight_limits, lopsided, block_bits, bounded):
+def test_running_values_do_not_depend_on_how_a_group_is_cut(
+    spark, tight_limits, lopsided, block_bits, bounded
+):
     expected = []
     for _, group in groupby(in_order(lopsided), key=lambda row: row[0]):
         seen = []
@@ -65,7 +67,11 @@ def test_neighbours_are_seen_across_block_bounds(spark):
     positions = [p for p in range(-4010, 8010) if p % 7 and abs((p + 2000) % 4000 - 2000) < 12]
     table = frame_of(spark, "key int, position bigint", [(0, p) for p in positions])
     summed = with_neighbours(
-        table, ["key"], F.col("position"), 3, lambda line: {"near": F.sum("position").over(line.rangeBetween(-3, 3))}
+        table,
+        ["key"],
+        F.col("position"),
+        3,
+        lambda line: {"near": F.sum("position").over(line.rangeBetween(-3, 3))},
     )
     assert rows(summed) == [(0, p, sum(q for q in positions if abs(q - p) <= 3)) for p in positions]
 

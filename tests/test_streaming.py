@@ -49,7 +49,9 @@ def test_a_larger_archive_is_replayed_in_more_slices(spark, hostile_data, monkey
 def test_the_service_survives_a_crash_after_each_of_its_writes(spark, tmp_path, monkeypatch):
     service = Harness(spark, tmp_path, TallyService, app_id="Edge-Tally")
     service.add(("a", 3, at(2 * DAY + 9)), ("a", 5, None)).run()
-    service.add(("a", 5, at(2 * DAY + 1)), ("a", 3, at(0)), ("a", 15, at(4 * DAY)), ("a", 3, at(-1)))
+    service.add(
+        ("a", 5, at(2 * DAY + 1)), ("a", 3, at(0)), ("a", 15, at(4 * DAY)), ("a", 3, at(-1))
+    )
     for _ in range(4):
         service.crash(monkeypatch, after_writes=1)
     assert service.run("source_offset_no", *LABELS, "record_time") == [
@@ -69,23 +71,33 @@ def test_consumers_can_follow_what_the_service_publishes(spark, tmp_path):
     service = Harness(spark, tmp_path / "service", TallyService, record_format="wire")
     for first in (0, 10):
         values = [frame(12, value, 1000 + first) for value in (3, 5, 15)] + [cut]
-        service.add_rows([(0, n, at(n), frame(11, "a"), v) for n, v in enumerate(values, first)]).run()
+        service.add_rows(
+            [(0, n, at(n), frame(11, "a"), v) for n, v in enumerate(values, first)]
+        ).run()
     assert rows(latest_per_client(service.job.result()), "client_name", *LABELS) == [("a", 2, 2, 2)]
     assert rows(audit(service.job.result()), "single_steps", "broken_windows") == [(6, 0)]
-    assert rows(service.job.quarantine.read(), "value_bytes", "reason") == [(cut, "value_bad_body")] * 2
+    assert rows(service.job.quarantine.read(), "value_bytes", "reason") == [
+        (cut, "value_bad_body")
+    ] * 2
 
     published = service.job.updates.root.path
-    totals = Harness(spark, tmp_path / "totals", OutputTotals, input=published, record_format="wire")
+    totals = Harness(
+        spark, tmp_path / "totals", OutputTotals, input=published, record_format="wire"
+    )
     assert totals.run() == [("a", 1, 2, 2, 2)]
 
-    restored = Harness(spark, tmp_path / "restored", counts.RestoredCounts, published, record_format="wire")
+    restored = Harness(
+        spark, tmp_path / "restored", counts.RestoredCounts, published, record_format="wire"
+    )
     assert restored.run(*LABELS, "origin") == [(2, 2, 2, "restored")]
     restored.add_rows([(0, 20, at(20), frame(11, "a"), frame(12, 3, 0))])
     assert restored.run(*LABELS, "origin") == [(3, 2, 2, "both")]
 
 
 @pytest.mark.parametrize(("partitions", "windows_kept"), [(2, 1), (3, 2)])
-def test_a_window_is_forgotten_once_closed_in_every_partition(spark, tmp_path, monkeypatch, partitions, windows_kept):
+def test_a_window_is_forgotten_once_closed_in_every_partition(
+    spark, tmp_path, monkeypatch, partitions, windows_kept
+):
     monkeypatch.setattr(KeyedTable, "FAN_IN", 2)
     stream = Harness(spark, tmp_path, TallyService, input_partitions=partitions)
     stream.add(("a", 3, at(0)), ("a", 3, at(2 * DAY))).run()
@@ -97,7 +109,9 @@ def test_a_window_is_forgotten_once_closed_in_every_partition(spark, tmp_path, m
 def test_unknown_labels_and_bad_times_are_quarantined(spark, tmp_path):
     items = [(at(0), "None"), (at(0), "BY3"), (None, "by3"), (at(1), "by5")]
     stage = Harness(spark, tmp_path, ChangelogService, record_format="labelled")
-    stage.add_rows([(0, n, at(n), time, ("None",), (label,)) for n, (time, label) in enumerate(items)])
+    stage.add_rows(
+        [(0, n, at(n), time, ("None",), (label,)) for n, (time, label) in enumerate(items)]
+    )
     assert stage.run("update_no", *LABELS) == [(1, 0, 0, 0), (2, 0, 1, 0)]
     assert rows(stage.job.quarantine.read(), "reason") == [("no_event_time",), ("unknown_label",)]
 
@@ -186,7 +200,9 @@ def test_totals_follow_log_order_rather_than_arrival(spark, tmp_path):
         return 0, offset, at(0), at(0), (client, "start", "stop"), counters
 
     stream = Harness(spark, tmp_path, OutputTotals)
-    stream.add_rows([update(5, "a", (4, 0, 0)), update(6, "b", (1, 0, 0)), update(7, "c", None)]).run()
+    stream.add_rows(
+        [update(5, "a", (4, 0, 0)), update(6, "b", (1, 0, 0)), update(7, "c", None)]
+    ).run()
     stream.add_rows([update(8, "a", (2, None, 0)), update(9, "b", None), update(1, "c", (9, 9, 9))])
     assert stream.run() == [("a", 1, 2, 0, 0)]
 
@@ -204,7 +220,8 @@ FROM arrivals GROUP BY client_name, start_us, closed"""
 
 
 @pytest.mark.parametrize(
-    ("plan", "closed_only"), [(streams.stream_grace_tally, False), (streams.stream_closed_windows, True)]
+    ("plan", "closed_only"),
+    [(streams.stream_grace_tally, False), (streams.stream_closed_windows, True)],
 )
 def test_a_watermark_drops_only_overdue_records(spark, hostile_data, plan, closed_only):
     published = rows(plan(spark, hostile_data), *RESULT_KEY, *LABELS)

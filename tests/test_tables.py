@@ -48,7 +48,10 @@ def test_a_keyed_table_acts_like_a_dictionary_through_its_folds(spark, tmp_path)
     table = QuicklyFolded(Folder(spark, tmp_path), "key int, value int", ["key"])
     random, states = Random(6), [{}]
     for number in range(9):
-        changes = [(key, random.choice((None, number)), random.random() < 0.3) for key in random.sample(range(8), 4)]
+        changes = [
+            (key, random.choice((None, number)), random.random() < 0.3)
+            for key in random.sample(range(8), 4)
+        ]
         table.upsert(frame_of(spark, f"key int, value int, {DELETED} boolean", changes), number)
         changed = states[-1] | {key: value for key, value, _ in changes}
         deleted = {key for key, _, is_deleted in changes if is_deleted}
@@ -57,7 +60,9 @@ def test_a_keyed_table_acts_like_a_dictionary_through_its_folds(spark, tmp_path)
         assert rows(table.read(before)) == sorted(state.items())
         assert len(table.live_writes(0, before)) == before.bit_count()
     wanted = frame_of(spark, "key int", zip(range(4)))
-    assert rows(table.read(keys=wanted)) == sorted(item for item in states[-1].items() if item[0] < 4)
+    assert rows(table.read(keys=wanted)) == sorted(
+        item for item in states[-1].items() if item[0] < 4
+    )
 
 
 def test_folding_forgets_expired_keys(spark, tmp_path):
