@@ -1,7 +1,7 @@
-"""Sets of a partition's offsets as bitmaps, with one word for every 64 consecutive offsets.
+"""Sets of integers, such as a partition's offsets, as bitmaps with one word for every 64 of them.
 
-Repeated deliveries set the same bit. Aggregating rows into words therefore removes them before any
-shuffle, and leaves one row for every 64 records.
+Repeats set the same bit. Aggregating rows into words therefore removes them before any shuffle, and
+leaves one row for every 64 consecutive numbers.
 """
 
 from __future__ import annotations
@@ -10,16 +10,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def offset_word() -> Column:
-    """The number of the ``word`` that holds a row's offset."""
-    return F.shiftright("offset_no", 6).alias("word")
+def word_of(number: str) -> Column:
+    """The ``word`` that holds a number."""
+    return F.shiftright(number, 6).alias("word")
 
 
-def offset_bit() -> Column:
-    """The place of a row's offset within its word."""
-    return F.col("offset_no").bitwiseAND(63).cast("int")
+def bit_of(number: str) -> Column:
+    """The place of a number within its word."""
+    return F.col(number).bitwiseAND(63).cast("int")
 
 
-def offset_bitmap(where: Column | bool = True) -> Column:
-    """Aggregate over the rows of one word: the offsets of those that meet a condition."""
-    return F.bit_or(F.call_function("shiftleft", F.lit(where).cast("long"), offset_bit()))
+def bitmap(number: str, where: Column | bool = True) -> Column:
+    """Aggregate over the rows of one word: the numbers of those that meet a condition."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(where).cast("long"), bit_of(number)))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tallyweir.functions.labels import LABELS
 from tallyweir.operators.logs import key_partition
 from tallyweir.operators.scan import Greatest, Total, running
-from tallyweir.operators.skew import split_crowded
+from tallyweir.operators.skew import max_group_rows, split_crowded
 from tallyweir.operators.tally import CELL, COUNTERS, RESULT_KEY, as_results
 from tallyweir.schemas import POSITION
+from tallyweir.session import materialize
 from tallyweir.windows import WindowSpec
 
 DEFAULT_OUTPUT_PARTITIONS = 256
@@ -62,6 +63,9 @@ def place_updates(
     """
     in_lane = [*CELL, *order]
     rows = _increments(items, earlier).withColumn("lane", key_partition(CELL, partitions * lanes))
+    if lane_rows is not None and lane_rows > max_group_rows(rows):
+        # Cutting a crowded lane takes several passes, which should not each redo the work so far.
+        rows = materialize(rows)
     rows, cuts = split_crowded(rows, ["lane"], in_lane, group_rows=lane_rows)
     # Both scans need the same order, so they share one shuffle and one sort.
     place = {"place": Total(F.col("is_record").cast("int"))}

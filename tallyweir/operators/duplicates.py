@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.functions.bitmaps import offset_bitmap, offset_word
+from tallyweir.functions.bitmaps import bitmap, word_of
 from tallyweir.functions.labels import LABELS, label_counts
 from tallyweir.functions.times import floor_to
 from tallyweir.operators.records import labelled
@@ -43,10 +43,10 @@ def delivered_offsets(items: DataFrame, window: WindowSpec = DEFAULT_WINDOW) ->
     hour = floor_to(F.unix_millis("appended_at"), HOUR_MS).alias("arrival_hour_ms")
     return (
         with_windows(items, window)
-        .groupBy(hour, "partition_no", offset_word(), *CELL)
+        .groupBy(hour, "partition_no", word_of("offset_no"), *CELL)
         .agg(
-            *(offset_bitmap(F.col("item_type") == label).alias(label) for label in LABELS),
-            offset_bitmap().alias("delivered"),
+            *(bitmap("offset_no", F.col("item_type") == label).alias(label) for label in LABELS),
+            bitmap("offset_no").alias("delivered"),
             F.max("event_time").alias("record_time"),
         )
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweir.functions.bitmaps import offset_bit, offset_bitmap, offset_word
+from tallyweir.functions.bitmaps import bit_of, bitmap, word_of
 from tallyweir.functions.times import period_start
 from tallyweir.operators.records import with_client
 from tallyweir.operators.scan import Greatest, Previous, Total, running, with_neighbours
@@ -17,8 +17,8 @@ _WORD_BLOCK_BITS = 14
 
 def audit_partitions(input_log: DataFrame) -> DataFrame:
     """Per partition: repeats, missing offsets, share of the rows, and clients also elsewhere."""
-    words = input_log.groupBy("partition_no", offset_word()).agg(
-        offset_bitmap().alias("bits"),
+    words = input_log.groupBy("partition_no", word_of("offset_no")).agg(
+        bitmap("offset_no").alias("bits"),
         F.count("*").alias("rows_in"),
         F.min("offset_no").alias("first_offset"),
         F.max("offset_no").alias("last_offset"),
@@ -108,9 +108,9 @@ def _with_end_offset(commits: DataFrame, log: DataFrame) -> DataFrame:
 
 def _with_records_below(probes: DataFrame, log: DataFrame) -> DataFrame:
     """Add the number of distinct offsets in each probe's partition that lie below its own."""
-    words = log.groupBy("partition_no", offset_word()).agg(offset_bitmap().alias("bits"))
+    words = log.groupBy("partition_no", word_of("offset_no")).agg(bitmap("offset_no").alias("bits"))
     merged = materialize(words).unionByName(
-        probes.select("*", offset_word()), allowMissingColumns=True
+        probes.select("*", word_of("offset_no")), allowMissingColumns=True
     )
     scanned = running(
         merged.withColumn("is_probe", F.col("bits").isNull()),
@@ -123,7 +123,7 @@ def _with_records_below(probes: DataFrame, log: DataFrame) -> DataFrame:
         [F.shiftright("word", _WORD_BLOCK_BITS)],
     )
     own_bits = F.when(F.col("nearest.word") == F.col("word"), F.col("nearest.bits")).otherwise(0)
-    not_below = F.bit_count(F.call_function("shiftrightunsigned", own_bits, offset_bit()))
+    not_below = F.bit_count(F.call_function("shiftrightunsigned", own_bits, bit_of("offset_no")))
     return scanned.where("is_probe").select(
         *probes.columns, (F.col("through_word") - not_below).alias("records_below")
     )

@@ -6,7 +6,7 @@ other would be quadratic in a widely shared event, so events are split by how ma
 * A *rare* event has at most ``max_rare`` clients, which are paired directly.
 * A client's set of *popular* events is its *profile*. Clients with equal profiles are handled as
   one, so a relay to any number of names is one row. Different profiles are compared only where a
-  prefix filter shows that they could be linked.
+  prefix filter shows that they could be linked, and then as bitmaps, 64 events at a time.
 
 Both parts are exact, and a pair's two overlaps are added up.
 """
@@ -16,13 +16,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyweir.functions.bitmaps import bitmap, word_of
 from tallyweir.operators.components import connected_components
+from tallyweir.operators.logs import with_offsets
 from tallyweir.operators.skew import broadcast_if_small
-from tallyweir.session import materialize
+from tallyweir.session import materialize, shuffle_tasks
 
 _EVENT = ["num_value", "event_time"]
 _PAIR = ["client_name", "partner"]
 _PROFILE_PAIR = ["profile", "partner_profile"]
+_WORD = ["anchor", "word"]
 _JOIN_TILES = 16
 
 
@@ -82,16 +85,13 @@ def _ties_with_profiles(pairs: DataFrame, popular: DataFrame, min_shared: int) -
     profile_events = materialize(
         popular.join(leaders, "client_name").select("profile", *_EVENT, "clients")
     )
+    words = materialize(_profile_words(profile_events, min_shared))
     own = members.select("client_name", "profile")
     pairs = pairs.join(own, "client_name", "left").join(
         own.toDF("partner", "partner_profile"), "partner", "left"
     )
-    to_compare = (
-        _linkable_profiles(profile_events, min_shared)
-        .union(pairs.select(*_PROFILE_PAIR).dropna())
-        .distinct()
-    )
-    overlaps = materialize(_popular_overlaps(to_compare, profile_events))
+    to_compare = _linkable_profiles(words).union(pairs.select(*_PROFILE_PAIR).dropna()).distinct()
+    overlaps = materialize(_popular_overlaps(to_compare, words))
 
     in_common = F.coalesce("popular_overlap", F.lit(0))
     single_links = (
@@ -128,29 +128,60 @@ def _profile_members(popular: DataFrame) -> DataFrame:
     return materialize(marked.join(materialize(profiles), "fingerprint").drop("fingerprint"))
 
 
-def _linkable_profiles(profile_events: DataFrame, min_shared: int) -> DataFrame:
-    """Pairs of profiles that may share ``min_shared`` events, each profile with itself included.
+def _profile_words(profile_events: DataFrame, min_shared: int) -> DataFrame:
+    """Each profile's ``events`` as bitmaps, and among them those that are ``telling``.
 
-    The least popular of that many common events cannot be among the ``min_shared - 1`` most popular
-    events of either profile, so those never produce a pair.
+    The least popular of ``min_shared`` common events cannot be among the ``min_shared - 1`` most
+    popular events of either profile. Linked profiles thus have one of the other events in common.
     """
     by_popularity = Window.partitionBy("profile").orderBy(F.desc("clients"), *_EVENT)
-    most_popular = profile_events.withColumn("place", F.row_number().over(by_popularity)).where(
-        F.col("place") < min_shared
+    most_popular = profile_events.select(
+        "profile", *_EVENT, F.row_number().over(by_popularity).alias("place")
+    ).where(F.col("place") < min_shared)
+    # Events are numbered within their least profile, which packs a relayed run into few words.
+    anchored = profile_events.groupBy(*_EVENT).agg(F.min("profile").alias("anchor"))
+    return (
+        profile_events.join(with_offsets(anchored, "anchor", "number", _EVENT), _EVENT)
+        .join(most_popular, ["profile", *_EVENT], "left")
+        .groupBy("profile", "anchor", word_of("number"))
+        .agg(
+            bitmap("number").alias("events"),
+            bitmap("number", F.col("place").isNull()).alias("telling"),
+        )
     )
-    telling = profile_events.join(most_popular, ["profile", *_EVENT], "anti").drop("clients")
+
+
+def _linkable_profiles(words: DataFrame) -> DataFrame:
+    """Pairs of profiles with a telling event in common, each profile with itself included."""
+    telling = words.where(F.col("telling") != 0)
     left = telling.withColumn("tile", F.pmod(F.hash("profile"), F.lit(_JOIN_TILES)))
-    right = telling.withColumnRenamed("profile", "partner_profile").withColumn(
+    right = _as_partner(telling).withColumn(
         "tile", F.explode(F.sequence(F.lit(0), F.lit(_JOIN_TILES - 1)))
     )
-    return left.join(right, [*_EVENT, "tile"]).select(*_PROFILE_PAIR)
+    return (
+        _spread(left, [*_WORD, "tile"])
+        .join(right.hint("merge"), [*_WORD, "tile"])
+        .where(F.col("telling").bitwiseAND(F.col("partner_telling")) != 0)
+        .select(*_PROFILE_PAIR)
+    )
 
 
-def _popular_overlaps(profile_pairs: DataFrame, profile_events: DataFrame) -> DataFrame:
-    events = profile_events.drop("clients")
+def _popular_overlaps(profile_pairs: DataFrame, words: DataFrame) -> DataFrame:
+    in_common = F.bit_count(F.col("events").bitwiseAND(F.col("partner_events")))
     return (
-        profile_pairs.join(events, "profile")
-        .join(events.withColumnRenamed("profile", "partner_profile"), ["partner_profile", *_EVENT])
+        _spread(profile_pairs, ["profile"])
+        .join(words, "profile")
+        .join(_as_partner(words), ["partner_profile", *_WORD])
         .groupBy(*_PROFILE_PAIR)
-        .agg(F.count("*").alias("popular_overlap"))
+        .agg(F.sum(in_common).alias("popular_overlap"))
     )
+
+
+def _as_partner(words: DataFrame) -> DataFrame:
+    own = (name for name in words.columns if name not in _WORD)
+    return words.withColumnsRenamed({name: f"partner_{name}" for name in own})
+
+
+def _spread(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Keep a join that multiplies its rows on all tasks, however small its input is."""
+    return rows.repartition(shuffle_tasks(rows.sparkSession), *key)

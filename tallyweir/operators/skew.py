@@ -47,6 +47,11 @@ def with_group_minimum(rows: DataFrame, key: str, value: str, name: str) -> Data
     return salted.join(minima, [key, "_salt"]).drop("_salt")
 
 
+def max_group_rows(rows: DataFrame) -> int:
+    """How many rows of one ordered group a single task may be given."""
+    return _setting(rows, MAX_GROUP_ROWS_SETTING, DEFAULT_MAX_GROUP_ROWS)
+
+
 def split_crowded(
     rows: DataFrame,
     keys: Sequence[str],
@@ -61,7 +66,7 @@ def split_crowded(
     chooses among these plans and has no effect on any result. A caller who knows how large a group
     can be gives that as ``group_rows``.
     """
-    limit = _setting(rows, MAX_GROUP_ROWS_SETTING, DEFAULT_MAX_GROUP_ROWS)
+    limit = max_group_rows(rows)
     if group_rows is not None and group_rows <= limit:
         return rows, []
 

@@ -55,3 +55,8 @@ WITH {INPUT}
 SELECT partition_no, offset_no, client_name, has_payload, num_value,
     make_timestamp({millis("event_us")} * 1000) AS event_time
 FROM records"""
+
+# The producers for which load is generated, with their effective settings.
+VALID_PRODUCERS = """
+SELECT run_id, started_at, coalesce(max_value, 300) AS top, coalesce(max_delay_ms, 3000) AS pause
+FROM producer_starts WHERE top > 0 AND pause > 0"""

@@ -182,3 +182,15 @@ SELECT client_name, min(member) AS group_name, count(*) AS group_size, links
 FROM reachable
 JOIN (SELECT client_name, count(*) AS links FROM linked GROUP BY ALL) USING (client_name)
 GROUP BY client_name, links"""
+
+# The numbers that ``approx_active_clients`` estimates.
+EXACT_ACTIVE_CLIENTS = f"""
+WITH {INPUT},
+grains (grain, width) AS (VALUES ('hour', 3600000000), ('day', 86400000000), ('all', 1e18::BIGINT))
+SELECT grain, make_timestamp(event_us // width * width), count(*), count(DISTINCT client_name)
+FROM countable, grains GROUP BY ALL"""
+
+# The delays among which ``approx_delay_quantiles`` picks.
+SORTED_DELAYS = f"""
+WITH {INPUT}
+SELECT log_date, list_sort(list({DELAY_MS})) FROM usable GROUP BY ALL"""

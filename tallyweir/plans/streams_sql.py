@@ -112,3 +112,19 @@ FROM cells GROUP BY hour_start"""
 STREAM_OUTPUT_TOTALS = f"""
 WITH {UPDATES}
 SELECT client_name, {CLIENT_TOTALS} FROM live GROUP BY client_name"""
+
+# The numbers that ``stream_heavy_clients`` estimates.
+DAILY_ROWS = f"""
+WITH {INPUT}
+SELECT log_date, client_name, count(*) FROM records WHERE client_name <> 'None' GROUP BY ALL"""
+
+# Per window: whether it has closed, its counts without the overdue records, and with them.
+WATERMARK_BOUNDS = f"""
+WITH {INPUT},
+arrivals AS (
+    SELECT *, start_us + 86400000000 <= max(event_us) OVER () AS closed,
+        start_us + 86400000000 <= max(event_us) OVER (ORDER BY appended_us, partition_no, offset_no)
+            AS overdue
+    FROM countable)
+SELECT client_name, {bounds()}, closed, {counters(where="NOT overdue")}, {counters()}
+FROM arrivals GROUP BY client_name, start_us, closed"""

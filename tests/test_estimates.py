@@ -9,25 +9,12 @@ import pytest
 
 from tallyweir.operators.sketches import HEAVY_SUMMARY_SCHEMA, heavy_clients, merge_heavy_clients
 from tallyweir.plans import reports, streams
-from tallyweir.plans.inputs_sql import DELAY_MS, INPUT
+from tallyweir.plans.reports_sql import EXACT_ACTIVE_CLIENTS, SORTED_DELAYS
+from tallyweir.plans.streams_sql import DAILY_ROWS
 from tallyweir.session import empty_table, materialize
 from tests.compare import rows, sql_rows
 from tests.tables import frame_of
 
-EXACT_ACTIVE_CLIENTS = f"""
-WITH {INPUT},
-grains (grain, width) AS (VALUES ('hour', 3600000000), ('day', 86400000000), ('all', 1e18::BIGINT))
-SELECT grain, make_timestamp(event_us // width * width), count(*), count(DISTINCT client_name)
-FROM countable, grains GROUP BY ALL"""
-
-SORTED_DELAYS = f"""
-WITH {INPUT}
-SELECT log_date, list_sort(list({DELAY_MS})) FROM usable GROUP BY ALL"""
-
-DAILY_ROWS = f"""
-WITH {INPUT}
-SELECT log_date, client_name, count(*) FROM records WHERE client_name <> 'None' GROUP BY ALL"""
-
 
 @pytest.fixture(params=["hostile_data", "large_data"])
 def data(request):

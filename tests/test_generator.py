@@ -14,6 +14,7 @@ from tallyweir.jobs.load import generate_load
 from tallyweir.operators.lateness import dropped_records
 from tallyweir.operators.log_health import audit_partitions
 from tallyweir.plans import formats, streams
+from tallyweir.plans.formats_sql import VALID_PRODUCERS
 from tallyweir.plans.inputs import table_path
 from tallyweir.sources import generator
 from tallyweir.sources.files import read_countable, read_files
@@ -23,10 +24,6 @@ from tallyweir.streaming.job import stopping
 from tests.compare import rows, sql_rows
 from tests.tables import at, frame_of
 
-VALID_PRODUCERS = """
-SELECT run_id, started_at, coalesce(max_value, 300) AS top, coalesce(max_delay_ms, 3000) AS pause
-FROM producer_starts WHERE top > 0 AND pause > 0"""
-
 
 def fleet(spark, run_ids, max_value=None, max_delay_ms=None):
     starts = [(run_id, None, at(0), max_value, max_delay_ms, None) for run_id in run_ids]

@@ -18,18 +18,11 @@ from tallyweir.operators.tally import CELL, tally
 from tallyweir.plans import learning
 from tallyweir.plans.inputs import all_records, table, table_path, usable_records
 from tallyweir.plans.learning import TEST_FROM
-from tallyweir.plans.reports_sql import CELLS
+from tallyweir.plans.learning_sql import NEXT_EVENTS
 from tallyweir.sources.files import read_files
 from tests.compare import rows, sql_rows
 from tests.tables import DAY, at, frame_of, input_rows, write_file
 
-NEXT_EVENTS = f"""
-WITH {CELLS}
-SELECT cell.client_name, cell.window_start, cell.events, coalesce(later.events, 0),
-    cell.window_start >= TIMESTAMP '2025-03-31'
-FROM cells cell LEFT JOIN cells later
-    ON later.client_name = cell.client_name AND later.start_us = cell.start_us + 20000000"""
-
 
 def producer_run(random, name, start, seconds, max_pause, values=range(300)):
     clock = start

@@ -105,6 +105,20 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     assert rows(found) == sorted((node, min(group)) for node, group in components_of(edges).items())
 
 
+def assert_mirrored_groups(spark, seen, min_shared, max_rare):
+    """Compare with all pairs of clients, given the set of events that each has ``seen``."""
+    links = [(a, b) for a, b in combinations(seen, 2) if len(seen[a] & seen[b]) >= min_shared]
+    expected = sorted(
+        (name, min(group), len(group), sum(name in pair for pair in links))
+        for name, group in components_of(links).items()
+    )
+    sightings = [(name, event, at(event % 2)) for name, events in seen.items() for event in events]
+    sightings += sightings[::3] + [(name, None, at(0)) for name in seen]
+    table = frame_of(spark, "client_name string, num_value int, event_time timestamp", sightings)
+    assert len({row[-1] for row in expected}) > 1
+    assert rows(mirrored_groups(table, min_shared, max_rare)) == expected
+
+
 @pytest.mark.parametrize("max_rare", [1, 3, 100])
 def test_mirrored_groups_are_exact_wherever_popular_begins(spark, max_rare):
     random = Random(4)
@@ -113,12 +127,10 @@ def test_mirrored_groups_are_exact_wherever_popular_begins(spark, max_rare):
     seen |= {f"other-{n}": set(random.sample(range(20, 45), 6)) | {98, 99} for n in range(14)}
     seen["copy-3"] |= {50, 51}
     seen["bridge"] = {0, 50, 51, 99}
-    links = [pair for pair in combinations(seen, 2) if len(seen[pair[0]] & seen[pair[1]]) >= 4]
-    expected = sorted(
-        (name, min(group), len(group), sum(name in pair for pair in links))
-        for name, group in components_of(links).items()
-    )
-    sightings = [(name, event, at(event % 2)) for name, events in seen.items() for event in events]
-    sightings += sightings[::3] + [(name, None, at(0)) for name in seen]
-    table = frame_of(spark, "client_name string, num_value int, event_time timestamp", sightings)
-    assert rows(mirrored_groups(table, min_shared=4, max_rare=max_rare)) == expected
+    assert_mirrored_groups(spark, seen, min_shared=4, max_rare=max_rare)
+
+
+def test_long_lossy_relays_are_compared_across_bitmap_words(spark):
+    random = Random(10)
+    seen = {f"relay-{n}": set(random.sample(range(400), 200)) for n in range(25)}
+    assert_mirrored_groups(spark, seen, min_shared=107, max_rare=9)

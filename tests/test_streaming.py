@@ -8,7 +8,7 @@ from tallyweir.operators.tally import RESULT_KEY
 from tallyweir.operators.updates import audit, compact, latest_per_client
 from tallyweir.plans import streams, tallies
 from tallyweir.plans.inputs import table, table_path
-from tallyweir.plans.inputs_sql import INPUT, bounds, counters
+from tallyweir.plans.streams_sql import WATERMARK_BOUNDS
 from tallyweir.sinks.tables import KeyedTable
 from tallyweir.sources import replay
 from tallyweir.sources.files import follow_files
@@ -207,18 +207,6 @@ def test_totals_follow_log_order_rather_than_arrival(spark, tmp_path):
     assert stream.run() == [("a", 1, 2, 0, 0)]
 
 
-# Per window: whether it has closed, its counts without the overdue records, and with them.
-WATERMARK_BOUNDS = f"""
-WITH {INPUT},
-arrivals AS (
-    SELECT *, start_us + 86400000000 <= max(event_us) OVER () AS closed,
-        start_us + 86400000000 <= max(event_us) OVER (ORDER BY appended_us, partition_no, offset_no)
-            AS overdue
-    FROM countable)
-SELECT client_name, {bounds()}, closed, {counters(where="NOT overdue")}, {counters()}
-FROM arrivals GROUP BY client_name, start_us, closed"""
-
-
 @pytest.mark.parametrize(
     ("plan", "closed_only"),
     [(streams.stream_grace_tally, False), (streams.stream_closed_windows, True)],
