@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -36,6 +37,7 @@ _STREAM_DEFAULTS = {
 }
 _MIN_CLUSTER_STATE_PARTITIONS = 200
 _FIRST_START = "first_start.json"
+_POLL_SECONDS = 0.01
 
 
 class StreamJob(ABC):
@@ -153,9 +155,10 @@ class BatchwiseJob(StreamJob):
 
 @contextmanager
 def stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
-    """Stop a query at the end of a block."""
+    """Stop a query at the end of a block. Unless that fails, a running micro-batch may finish."""
     try:
         yield query
+        _await_running_batch(query)
     finally:
         query.stop()
 
@@ -163,3 +166,17 @@ def stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
 def drain(batch: DataFrame) -> None:
     """Run a stateful micro-batch whose output is already stored, so that its state is committed."""
     batch.write.format("noop").mode("append").save()
+
+
+def _await_running_batch(query: StreamingQuery) -> None:
+    def is_busy() -> bool:
+        status = query.status
+        return query.isActive and status["isTriggerActive"] and status["isDataAvailable"]
+
+    def last_report() -> str | None:
+        progress = query.lastProgress
+        return progress and progress.timestamp
+
+    before = last_report()
+    while is_busy() and last_report() == before:
+        time.sleep(_POLL_SECONDS)

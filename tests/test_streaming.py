@@ -14,6 +14,7 @@ from tallyweir.sources import replay
 from tallyweir.sources.files import follow_files
 from tallyweir.streaming import counts, monitors
 from tallyweir.streaming.consumer import OutputTotals
+from tallyweir.streaming.job import stopping
 from tallyweir.streaming.service import ChangelogService, TallyService
 from tests.compare import rows, sql_rows
 from tests.frames import frame
@@ -65,6 +66,15 @@ def test_the_service_survives_a_crash_after_each_of_its_writes(spark, tmp_path,
     assert (tmp_path / "state" / "edge-tally-aggregation" / "windows").is_dir()
 
 
+def test_a_stop_lets_the_running_batch_finish(spark, tmp_path):
+    service = Harness(spark, tmp_path, TallyService).add(("a", 3, at(0)), ("a", 5, at(1))).job
+    with stopping(service.start()) as query:
+        while not query.status["isDataAvailable"] and not query.lastProgress:
+            assert not query.awaitTermination(0.01)
+    assert not query.isActive and query.exception() is None
+    assert rows(service.result(), *LABELS) == [(1, 0, 0), (1, 1, 0)]
+
+
 def test_consumers_can_follow_what_the_service_publishes(spark, tmp_path):
     # The cut frame is made up for the test.
     cut = frame(12, 3, 500)[:-1]
