@@ -112,6 +112,10 @@ class EncodedRecords(TypedRecords):
             {"event_time": F.timestamp_millis(F.when(dated, millis)), "reason": reason}
         )
 
+    def encode_updates(self, updates: DataFrame) -> DataFrame:
+        # Behind a generator the encoding gets a method of its own, small enough to be compiled.
+        return super().encode_updates(updates.select(F.inline(F.array(F.struct("*")))))
+
     def decode_updates(self, log: DataFrame) -> DataFrame:
         decoded = codecs.decode_pairs(log, self.codec, codecs.OUTPUT_KEY, codecs.OUTPUT_VALUE)
         key, value = F.col("key_status"), F.col("value_status")
