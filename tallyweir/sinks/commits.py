@@ -2,8 +2,7 @@
 
 Each write goes to a new folder, and counts only once a small file in ``_commits`` names it. Readers
 therefore never see half a write, and a micro-batch that runs again after a crash finds its commit
-and leaves it alone. No data is ever moved or changed, and what earlier runs wrote is left to the
-storage's retention rules.
+and leaves it alone. No data is ever moved or changed, and what earlier runs wrote stays.
 """
 
 from __future__ import annotations
