@@ -4,16 +4,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyweir.operators.tally import RESULT_SCHEMA
-from tallyweir.schemas import INPUT_LOG
+from tallyweir.schemas import INPUT_LOG, PRODUCER_STARTS
 from tallyweir.session import session_defaults
 from tallyweir.sinks.topics import log_as_messages
 from tallyweir.sources.formats import COUNTED_COLUMNS, format_named
 from tallyweir.sources.topics import messages_as_log
 from tallyweir.streaming.consumer import OutputTotals
+from tallyweir.streaming.feed import start_feed
+from tallyweir.streaming.job import stopping
 from tallyweir.streaming.service import TallyService
 from tallyweir.streaming.settings import StreamSettings
 from tests.compare import rows
-from tests.frames import frame
+from tests.frames import frame, unframe
 from tests.harness import Harness
 from tests.tables import at, frame_of, input_rows, write_file
 
@@ -60,6 +62,19 @@ def test_the_service_and_a_consumer_run_from_topic_to_topic(spark, tmp_path, mon
     assert run(OutputTotals, sent) == [("a", 1, 2, 1, 0)]
 
 
+def test_the_live_feed_sends_frames_to_a_topic(spark, tmp_path, monkeypatch):
+    # A Parquet folder stands in for the topic.
+    monkeypatch.setattr("tallyweir.streaming.feed.KAFKA", "parquet")
+    producers = write_file(tmp_path / "fleet", PRODUCER_STARTS, [(7, None, at(0), 1, 201, None)])
+    settings = {"record_format": "wire", "sink_options": {"path": f"{tmp_path}/sent"}}
+    with stopping(start_feed(spark, producers, "numbers", f"{tmp_path}/state", **settings)) as feed:
+        while not any(progress.numInputRows for progress in feed.recentProgress):
+            assert not feed.awaitTermination(1)
+    sent = rows(spark.read.parquet(f"{tmp_path}/sent"))
+    numbers = {(key, unframe(value, 12, "int", "bigint")[0]) for key, value in sent}
+    assert numbers == {(frame(11, "client-7"), 0)}
+
+
 def test_updates_are_sent_with_the_given_schema_ids(spark):
     log_format = format_named("wire:1,2,3,4")
     updates = log_format.encode_updates(frame_of(spark, RESULT_SCHEMA, [("a", "b", "c", 1, 0, 70)]))
