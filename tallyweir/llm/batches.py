@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tallyweir.llm.arrays import bounded_slices, offsets_of
 
@@ -32,15 +32,20 @@ def with_computed(
     """
     added = StructType.fromDDL(fields)
     replaced = {name.lower() for name in added.names}
-    kept = [index for index, name in enumerate(rows.columns) if name.lower() not in replaced]
-    schema = StructType([*(rows.schema[index] for index in kept), *added])
-    names = schema.names
+    given = [name.lower() for name in rows.columns]
+    kept = [index for index, name in enumerate(given) if name not in replaced]
+    result = [*(rows.schema[index] for index in kept), *added]
+
+    # Columns travel under their numbers, since mapInArrow cannot take every name.
+    source, numbers = str(given.index(source.lower())), _numbers(result)
+    schema = StructType([StructField(n, field.dataType) for n, field in zip(numbers, result)])
 
     def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, source, chunk_size):
-            yield pa.record_batch([*chunk.select(kept).columns, *compute(chunk[source])], names)
+            yield pa.record_batch([*chunk.select(kept).columns, *compute(chunk[source])], numbers)
 
-    return rows.mapInArrow(extend, schema)
+    extended = rows.toDF(*_numbers(given)).mapInArrow(extend, schema)
+    return extended.toDF(*(field.name for field in result))
 
 
 def chunks(
@@ -100,3 +105,7 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     """The inverse of ``flat_lists``."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def _numbers(columns: Sequence) -> list[str]:
+    return list(map(str, range(len(columns))))

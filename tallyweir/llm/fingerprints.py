@@ -53,7 +53,8 @@ def simhash(
         docs.select(*keys, F.xxhash64(text), terms)
         .toDF(*inner, "version", "terms")
         .select(*inner, "version", F.explode_outer("terms").alias("term"))
-        .withColumns({"hash": F.xxhash64("term"), "weight": weight(F.col("term"))})
+        .withColumn("hash", F.xxhash64("term"))
+        .withColumn("weight", F.when(F.col("term") != "", weight(F.col("term"))).otherwise(0))
     )
     return majority_bits(votes, [*inner, "version"]).drop("version").toDF(*keys, "fingerprint")
 

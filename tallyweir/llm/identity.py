@@ -31,3 +31,8 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     same_id = F.col("docs.doc_id").eqNullSafe(F.col("listed.doc_id"))
     same_text = version(F.col("docs.text")) == F.col("listed.version")
     return docs.alias("docs").join(listed, same_id & same_text, "left_anti")
+
+
+def quoted(name: str) -> str:
+    """A column's name in a form that dots and backticks cannot break."""
+    return "`" + name.replace("`", "``") + "`"

@@ -17,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.llm.arrays import offsets_of
-from tallyweir.llm.batches import chunks
+from tallyweir.llm.arrays import row_numbers
+from tallyweir.llm.batches import chunks, flat_lists
 from tallyweir.llm.hamming import BUCKET, block_masks, each_tile, majority_bits, tiled_buckets
 from tallyweir.llm.identity import IDENTITY, identified, without_documents
 from tallyweir.llm.trie import TrieForest, least_reachable
 from tallyweir.operators.components import connected_components
+from tallyweir.operators.skew import with_group_minimum
 from tallyweir.session import materialize
 
 TILE_ROWS = 100_000
@@ -39,9 +40,9 @@ def near_duplicate_groups(
     text votes, repeats included, and a tied bit stays clear. A text with too few words is a single
     shingle. A null or blank text has fingerprint zero and links like any other.
 
-    Rows equal in id and text give one row. Different texts under one id each give a row, and join
-    their groups. A row without an id links nothing and has no component. Other columns are
-    ignored, and an empty table gives no rows.
+    Rows equal in id and text give one row. Different texts under one id are different
+    documents. A row without an id links nothing and has no component. Other columns are ignored,
+    and an empty table gives no rows.
     """
     return _groups(docs, shingle_words, max_distance).drop("version")
 
@@ -68,19 +69,23 @@ def link_fingerprints(
     distinct = materialize(
         fingerprints.dropna(subset=["doc_id", "fingerprint"])
         .groupBy("fingerprint")
-        .agg(F.min("doc_id").alias("node"))
+        .agg(F.min("doc_id").alias("first_id"))
     )
+    masks = block_masks(max_distance + 1, max_distance)
     tries = (
-        tiled_buckets(distinct, block_masks(max_distance + 1, max_distance), tile_rows)
+        tiled_buckets(distinct.select("fingerprint"), masks, tile_rows)
         .withColumn("partner", each_tile())
         .where((F.col("tile") != F.col("partner")) | (F.col("tiles") == 1))
         .groupBy(*BUCKET, F.least("tile", "partner"), F.greatest("tile", "partner"))
-        .agg(F.collect_list(F.struct("fingerprint", "node")).alias("members"))
+        .agg(F.collect_list("fingerprint").alias("members"))
         .select("members")
     )
     forests = tries.mapInArrow(partial(_spanning_links, max_distance), "node long, root long")
-    components = distinct.join(connected_components(forests), "node", "left").select(
-        "fingerprint", F.coalesce("root", "node").alias("component_id")
+    linked = connected_components(forests).toDF("fingerprint", "root").join(distinct, "fingerprint")
+    led = with_group_minimum(linked, "root", "first_id", "leader").select("fingerprint", "leader")
+    # Stored apart from its aggregation, so that adaptive execution can split a crowd of copies.
+    components = materialize(
+        distinct.union(led).groupBy("fingerprint").agg(F.min("first_id").alias("component_id"))
     )
     component = F.when(F.col("doc_id").isNotNull(), F.col("component_id"))
     return fingerprints.join(components, "fingerprint", "left").select(
@@ -115,12 +120,10 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 def _spanning_links(radius: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Search each list of members as a trie, and give at most one link per member."""
     for chunk in chunks(batches, "members"):
-        members = chunk["members"]
-        keys, ids = (field.to_numpy() for field in members.flatten().flatten())
-        keys = keys.view(np.uint64)
-        order = np.lexsort((keys, members.value_parent_indices().to_numpy()))
-        forest = TrieForest(keys[order], offsets_of(members.value_lengths().to_numpy()))
-        nodes, number = np.unique(ids[order], return_inverse=True)
+        members, offsets = flat_lists(chunk["members"])
+        members = members[np.lexsort((members.view(np.uint64), row_numbers(offsets)))]
+        forest = TrieForest(members.view(np.uint64), offsets)
+        nodes, number = np.unique(members, return_inverse=True)
         links = ((number[one], number[other]) for one, other in forest.close_pairs(radius))
         roots = nodes[least_reachable(len(nodes), links)]
         yield pa.record_batch([nodes[nodes != roots], roots[nodes != roots]], ["node", "root"])

@@ -37,7 +37,7 @@ from tallyweir.llm.batches import (
     with_computed,
 )
 from tallyweir.llm.fragments import ROUTING_BYTES, Fragments
-from tallyweir.llm.identity import IDENTITY, version
+from tallyweir.llm.identity import IDENTITY, quoted, version
 from tallyweir.session import materialize, session_defaults, shuffle_tasks
 
 SHARD_BYTES = 32 << 20
@@ -88,7 +88,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, shard_bytes: int = SHARD_B
             .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
         )
     same = (F.col("docs.doc_id") == F.col("found.doc_id")) & (told_apart == F.col("found.version"))
-    passing = [docs[index] for index, name in enumerate(docs.columns) if name.lower() != "kept"]
+    passing = [f"docs.{quoted(name)}" for name in docs.columns if name.lower() != "kept"]
     marked = docs.join(found.alias("found"), same, "left").select(
         *passing, F.struct("docs.text", "found.spans").alias("kept")
     )
@@ -106,14 +106,14 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     def as_text(kept: pa.Array) -> list[pa.Array]:
         return [pa.array([raw.decode(errors="ignore") for raw in kept.to_pylist()], pa.string())]
 
-    others = [docs[index] for index, name in enumerate(docs.columns) if name.lower() != "text"]
+    others = [quoted(name) for name in docs.columns if name.lower() != "text"]
     cut = remove_repeats(docs.select("doc_id", "text", F.struct(*others).alias("others")), length)
     cut = cut.select("others", "kept", "removed", F.isnotnull("text").alias("had_text"))
     return (
         with_computed(cut, "kept", "kept string", as_text)
         .where((F.size("removed") == 0) | F.col("kept").rlike(r"\S"))
         .select("others.*", F.when(F.col("had_text"), F.col("kept")).alias("text"))
-        .select(*(f"`{name.replace('`', '``')}`" for name in docs.columns))
+        .select(*map(quoted, docs.columns))
     )
 
 

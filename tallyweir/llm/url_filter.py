@@ -12,6 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyweir.llm.identity import quoted
 from tallyweir.operators.skew import broadcast_if_small
 
 ALLOW, BLOCK = "allow", "block"
@@ -66,7 +67,7 @@ def judge_urls(
         .alias("winners")
     )
     return pages.join(winners, page == F.col("winners.page"), "left").select(
-        *(pages[index] for index, name in enumerate(pages.columns) if name.lower() not in _ADDED),
+        *(f"pages.{quoted(name)}" for name in pages.columns if name.lower() not in _ADDED),
         host.alias("host"),
         path.alias("path"),
         "winners.best.rule",
