@@ -10,8 +10,6 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from tallyweir.schemas import TABLES
-
 
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, with times as UTC datetimes whatever the machine's zone."""
@@ -44,11 +42,9 @@ def in_order(tuples) -> list[tuple]:
 
 def _run_sql(data_dir: Path | str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.sql(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return database.sql(sql).to_arrow_table()
 
 
