@@ -1,7 +1,8 @@
 """Byte-level BPE: texts to token ids by a file of ranks, and ids back to bytes.
 
 Both directions are narrow transformations. Within a chunk of texts each distinct piece is merged
-once, in the length-bucketed matrices of ``merges``.
+once, in the length-bucketed matrices of ``merges``. What counts as a letter or a digit follows the
+Unicode version of the installed ``regex`` package.
 """
 
 from __future__ import annotations
@@ -110,3 +111,19 @@ def decode_tokens(rows: DataFrame, vocabulary: ByteBpe, ids: str = "token_ids")
     list, a null id or an id outside the vocabulary gives null.
     """
     return with_computed(rows, ids, "decoded binary", lambda lists: [vocabulary.decode(lists)])
+
+
+def encode_verified(docs: DataFrame, vocabulary: ByteBpe, text: str = "text") -> DataFrame:
+    """As ``encode_texts``, and add ``round_trip``: whether the ids decode to the text's bytes.
+
+    They do not if the text is not valid UTF-8. A null text counts as empty.
+    """
+
+    def encode(texts: pa.Array) -> list:
+        ids, offsets = vocabulary.encode(texts)
+        lists = list_array(ids, offsets)
+        intact = pc.equal(vocabulary.decode(lists), binary_array(*flat_bytes(texts)))
+        return [lists, np.diff(offsets), intact]
+
+    fields = "token_ids array<int>, n_tokens long, round_trip boolean"
+    return with_computed(docs, text, fields, encode, CHUNK_BYTES)

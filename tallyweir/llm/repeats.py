@@ -71,6 +71,35 @@ def remove_repeats(docs: DataFrame, length: int = 50, shard_bytes: int = SHARD_B
     not remove from each other, and a row without an id neither loses nor removes anything. Every
     input row gives one output row.
     """
+    fields = "kept binary, removed array<struct<start: int, end: int>>"
+    return with_computed(_marked(docs, length, shard_bytes), "kept", fields, _cut_out)
+
+
+def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
+    """The documents, in their own columns, with the repeats cut out of ``text``.
+
+    What is left of a character that a cut goes through is dropped too. A document goes if a cut
+    leaves only white space of it. Untouched texts stay as they are, null and empty ones too.
+    """
+
+    def as_text(marked: pa.Array) -> list[pa.Array]:
+        texts, runs = marked.flatten()
+        pairs = zip(texts.cast(pa.binary()).to_pylist(), runs.to_pylist())
+        return [pa.array([raw and _text_outside(raw, own) for raw, own in pairs], pa.string())]
+
+    others = [quoted(name) for name in docs.columns if name.lower() != "text"]
+    marked = _marked(docs.select("doc_id", "text", F.struct(*others).alias("others")), length)
+    marked = marked.select("others", "kept", F.isnull("kept.spans").alias("untouched"))
+    return (
+        with_computed(marked, "kept", "kept string", as_text)
+        .where(F.col("untouched") | F.col("kept").rlike(r"\S"))
+        .select("others.*", F.col("kept").alias("text"))
+        .select(*map(quoted, docs.columns))
+    )
+
+
+def _marked(docs: DataFrame, length: int, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """Add as ``kept`` each text with its repeated spans, which overlap and are null if none."""
     if length < ROUTING_BYTES:
         raise ValueError(f"repeats must be at least {ROUTING_BYTES} bytes long")
     text_bytes, ids, distinct_ids = docs.agg(
@@ -89,32 +118,9 @@ def remove_repeats(docs: DataFrame, length: int = 50, shard_bytes: int = SHARD_B
         )
     same = (F.col("docs.doc_id") == F.col("found.doc_id")) & (told_apart == F.col("found.version"))
     passing = [f"docs.{quoted(name)}" for name in docs.columns if name.lower() != "kept"]
-    marked = docs.join(found.alias("found"), same, "left").select(
+    return docs.join(found.alias("found"), same, "left").select(
         *passing, F.struct("docs.text", "found.spans").alias("kept")
     )
-    fields = "kept binary, removed array<struct<start: int, end: int>>"
-    return with_computed(marked, "kept", fields, _cut_out)
-
-
-def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
-    """The documents, in their own columns, with the repeats cut out of ``text``.
-
-    What is left of a character that a cut goes through is dropped too. A document goes if a cut
-    leaves only white space of it. Untouched texts stay as they are, null and empty ones too.
-    """
-
-    def as_text(kept: pa.Array) -> list[pa.Array]:
-        return [pa.array([raw.decode(errors="ignore") for raw in kept.to_pylist()], pa.string())]
-
-    others = [quoted(name) for name in docs.columns if name.lower() != "text"]
-    cut = remove_repeats(docs.select("doc_id", "text", F.struct(*others).alias("others")), length)
-    cut = cut.select("others", "kept", "removed", F.isnotnull("text").alias("had_text"))
-    return (
-        with_computed(cut, "kept", "kept string", as_text)
-        .where((F.size("removed") == 0) | F.col("kept").rlike(r"\S"))
-        .select("others.*", F.when(F.col("had_text"), F.col("kept")).alias("text"))
-        .select(*map(quoted, docs.columns))
-    )
 
 
 @dataclass(frozen=True)
@@ -255,3 +261,12 @@ def _cut_out(marked: pa.Array) -> list[pa.Array]:
         binary_array(data[stays], offsets - offsets_of(ends - starts)[runs]),
         list_array(pa.StructArray.from_arrays(bounds, ["start", "end"]), runs),
     ]
+
+
+def _text_outside(raw: bytes, spans: list[dict] | None) -> str:
+    """Pieces are decoded apart, or the halves of two cut characters could make a third."""
+    pieces, reached = [], 0
+    for start, end in sorted((span["start"], span["end"]) for span in spans or ()):
+        pieces.append(raw[reached:start])
+        reached = max(reached, end)
+    return "".join(piece.decode(errors="ignore") for piece in (*pieces, raw[reached:]))

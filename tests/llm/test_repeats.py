@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyweir.llm import queries, queries_sql, repeats
-from tallyweir.llm.fragments import Fragments
+from tallyweir.llm.fragments import ROUTING_BYTES, Fragments
 from tallyweir.llm.repeats import remove_repeats, without_repeats
 from tallyweir.llm.suffix_buckets import shared_suffixes
 from tests.compare import assert_matches_sql, in_order, rows
@@ -106,7 +106,8 @@ def test_a_passage_in_most_documents_is_reduced_and_spread(spark):
     dealer = repeats._Dealer(50, 64, repeats._crowded_slots(corpus, 50, crowded_from=1000))
     messages = pa.Table.from_batches(dealer.messages(corpus.toArrow().to_batches())).to_pylist()
     sizes = [Fragments.unpack(m["header"], m["body"]).sizes.sum() for m in messages if m["body"]]
-    assert max(sizes) < 1.5 * sum(sizes) / len(sizes)
+    longest_fragment = 2 * 50 - ROUTING_BYTES
+    assert max(sizes) < sum(sizes) / len(sizes) + 1000 * longest_fragment
 
 
 def test_cut_documents_keep_their_columns_and_stay_valid_text(spark):
