@@ -14,7 +14,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweir.llm.byte_bpe import ByteBpe, decode_tokens, encode_texts
+from tallyweir.llm.byte_bpe import ByteBpe, encode_verified
 from tallyweir.llm.decontamination import drop_contaminated
 from tallyweir.llm.language import fit_profiles, keep_known_languages
 from tallyweir.llm.near_duplicates import drop_near_duplicates
@@ -59,9 +59,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The last says whether the ids decode to the text's bytes. A null text counts as empty.
     """
     vocabulary = ByteBpe.from_file(tokenizer_file(BYTE_BPE_FILE))
-    decoded = decode_tokens(encode_texts(docs, vocabulary), vocabulary)
-    intact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return decoded.withColumn("round_trip", intact).drop("text", "decoded")
+    return encode_verified(docs, vocabulary).drop("text")
 
 
 STAGES = [
