@@ -23,6 +23,8 @@ ASPECTS = ("count", "mix", "delay")
 _CLASSES = (*LABELS, "unmatched")
 # With this width, on a natural-log scale, 64-bit inputs reach fewer than 200 bins per aspect.
 _BIN_WIDTH = 0.5
+# How many windows an empty bin is taken to hold.
+_UNSEEN_WINDOWS = 0.5
 
 
 def binned_windows(records: DataFrame, window: WindowSpec = DEFAULT_WINDOW) -> DataFrame:
@@ -61,13 +63,22 @@ def fit_histograms(binned: DataFrame) -> DataFrame:
 
 
 def score_windows(binned: DataFrame, histograms: DataFrame) -> DataFrame:
-    """Each window's surprise per aspect, their sum, and the aspect that adds the most."""
+    """Each window's surprise per aspect, their sum, and the aspect that adds the most.
+
+    A bin that the model has never seen is more surprising than any that it has.
+    """
+    fitted_windows = F.zeroifnull(F.sum("windows")) / len(ASPECTS)
+    never_seen = histograms.agg(F.log10((fitted_windows + 1) / _UNSEEN_WINDOWS)).scalar()
     scored = binned
     for aspect in ASPECTS:
         lookup = histograms.where(F.col("aspect") == aspect).select(
             F.col("bin").alias(f"{aspect}_bin"), F.col("surprise").alias(f"{aspect}_score")
         )
-        scored = scored.join(F.broadcast(lookup), f"{aspect}_bin").drop(f"{aspect}_bin")
+        scored = (
+            scored.join(F.broadcast(lookup), f"{aspect}_bin", "left")
+            .withColumn(f"{aspect}_score", F.coalesce(f"{aspect}_score", never_seen))
+            .drop(f"{aspect}_bin")
+        )
     ranked = (
         F.struct(F.col(f"{aspect}_score").alias("score"), F.lit(aspect).alias("aspect"))
         for aspect in ASPECTS

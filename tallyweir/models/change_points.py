@@ -1,6 +1,6 @@
 """Segments of a client's series between changes of pace or label mix.
 
-Each window is tested as a change point by comparing the windows before it with as many from it on,
+Each window is tested as a change point by comparing the windows before it with those from it on,
 with likelihood-ratio tests. Local maxima above a threshold are the changes. This moving-sum method
 (Eichinger and Kirch, "A MOSUM procedure for the estimation of multiple random change points", 2018)
 looks only at a fixed neighbourhood, so a series of any length can be cut up among tasks.
@@ -33,6 +33,7 @@ def segment_series(
     """One row per client and segment, from cells that include the unmatched records.
 
     ``change`` says what set a segment apart from the one before: ``pace``, ``mix`` or ``both``.
+    Every window but a client's first is tested, with up to ``reach`` windows on either side.
     Empty windows are skipped, since settings mostly change while a producer is stopped. Without a
     change a score is about chi-square with four degrees of freedom, so the default threshold is
     passed by chance once in 20,000 windows.
@@ -47,12 +48,12 @@ def segment_series(
 
     counts = cells.select(*CELL, *LABELS, unmatched_count(), "events")
     sums = neighbours(along_series(counts, step=Total(F.lit(1))), lambda s: _side_sums(s, reach))
-    testable = (F.col("windows_before") == reach) & (F.col("windows_after") == reach)
+    testable = F.col("step") > 1
     pace, mix, score = F.col("pace"), F.col("mix"), F.col("pace") + F.col("mix")
     scored = sums.select(
         *counts.columns,
         "step",
-        F.when(testable, _pace_score(reach)).otherwise(0.0).alias("pace"),
+        F.when(testable, _pace_score()).otherwise(0.0).alias("pace"),
         F.when(testable, _mix_score()).otherwise(0.0).alias("mix"),
     )
 
@@ -94,17 +95,20 @@ def _side_sums(series: Frame, reach: int) -> dict[str, Column]:
     }
 
 
-def _pace_score(reach: int) -> Column:
+def _pace_score() -> Column:
     """Test of equal rates, scaled down where windows vary more than chance would make them.
 
-    That keeps the half-filled windows at the ends of a run from passing for a change.
+    That keeps the half-filled windows at the ends of a run from passing for a change. A side of a
+    single window has no variation to tell by, so it can show a faster pace but not a slower one.
     """
-    totals = [F.col(f"events_{side}") for side in _SIDES]
-    scatter = sum(
-        F.col(f"squares_{side}") * reach / total - total for side, total in zip(_SIDES, totals)
+    events, windows, squares = (
+        [F.col(f"{name}_{side}") for side in _SIDES] for name in ("events", "windows", "squares")
     )
-    dispersion = F.greatest(scatter / max(2 * reach - 2, 1), F.lit(1.0))
-    return deviance((total, sum(totals) / 2) for total in totals) / dispersion
+    expected = [sum(events) * count / sum(windows) for count in windows]
+    scatter = sum(s * count / seen - seen for s, count, seen in zip(squares, windows, events))
+    dispersion = F.greatest(scatter / F.greatest(sum(windows) - 2, F.lit(1)), F.lit(1.0))
+    before, after = ((n == 1) & (seen < due) for n, seen, due in zip(windows, events, expected))
+    return F.when(before | after, 0.0).otherwise(deviance(zip(events, expected)) / dispersion)
 
 
 def _mix_score() -> Column:

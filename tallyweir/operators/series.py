@@ -122,10 +122,8 @@ def rate_baseline(
     if not 0 < smoothing < 1:
         raise ValueError("smoothing must lie strictly between 0 and 1")
     decay, digits_per_step = F.lit(1 - smoothing), -math.log10(1 - smoothing)
-    # Within a block the weights stay below 1e200. Beyond the memory they are below 1e-40, which is
-    # lost in a double's rounding whatever the counts.
+    # Within a block the weights stay below 1e200.
     block_windows = min(_BLOCK_WINDOWS, int(200 / digits_per_step))
-    memory = math.ceil(40 / digits_per_step)
 
     in_block = Window.partitionBy("client_name", "block").orderBy("window_start")
     block = period_start("window_start", window.step_ms * block_windows)
@@ -135,9 +133,10 @@ def rate_baseline(
         .withColumn("weighted", smoothing * F.col("events") / F.pow(decay, "step"))
     )
     in_series = Window.partitionBy("client_name").orderBy("block")
+    history = in_series.rowsBetween(Window.unboundedPreceding, -1)
     opening_level = F.aggregate(
-        F.collect_list(F.struct("steps", "weighted")).over(in_series.rowsBetween(-memory, -1)),
-        F.first("first_events").over(in_series.rowsBetween(-memory, 0)).cast("double"),
+        F.collect_list(F.struct("steps", "weighted")).over(history),
+        F.first("first_events").over(in_series).cast("double"),
         lambda level, past: (level + past["weighted"]) * F.pow(decay, past["steps"]),
     )
     openings = (

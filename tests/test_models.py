@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyweir import schemas
 from tallyweir.jobs import training
+from tallyweir.models.anomalies import binned_windows, fit_histograms, score_windows
 from tallyweir.models.change_points import segment_series
 from tallyweir.models.clusters import START_CENTRES, cluster_clients
 from tallyweir.operators.producers import label_mix
@@ -66,6 +67,32 @@ def test_planted_changes_are_found_and_restarts_are_not_changes(spark):
     ]
 
 
+def test_changes_are_found_in_short_series_and_near_their_ends(spark):
+    random = Random(3)
+    paces = {"short": (100, 120), "late": (600, 40), "last": (600, 20), "early": (40, 600)}
+    events = [
+        event
+        for name, (slow, fast) in paces.items()
+        for start, seconds, max_pause in ((0, slow, 10), (slow, fast, 0.1))
+        for event in producer_run(random, name, start, seconds, max_pause)
+    ]
+    cells = tally(usable(flatten_input(frame_of(spark, schemas.INPUT_LOG, input_rows(events)))))
+    changes = segment_series(cells).where("segment_no > 1")
+    expected = sorted((name, at(slow), "pace") for name, (slow, _) in paces.items())
+    assert rows(changes, "client_name", "first_window", "change") == expected
+
+
+def test_a_window_in_a_bin_that_the_model_never_saw_scores_highest(spark):
+    def binned(events):
+        log = [(0, n, time, name, (value, time)) for n, (name, value, time) in enumerate(events)]
+        return binned_windows(usable(flatten_input(frame_of(spark, schemas.INPUT_LOG, log))))
+
+    usual = [("a", 3, at(20 * window)) for window in range(20) for _ in range(5 + 5 * (window < 1))]
+    scored = score_windows(binned(usual + [("b", 3, at(0))] * 500), fit_histograms(binned(usual)))
+    ranked = rows(scored, "anomaly_score", "client_name")
+    assert len(ranked) == 21 and ranked[-1][1] == "b" and ranked[-1][0] > ranked[-2][0]
+
+
 def test_segments_hold_every_usable_record(spark, hostile_data):
     segments = learning.client_change_points(spark, hostile_data)
     per_client = usable_records(spark, hostile_data).groupBy("client_name").count()
