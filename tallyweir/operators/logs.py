@@ -34,6 +34,18 @@ def with_offsets(
     return counted.withColumn(offset, F.col(offset) - 1)
 
 
+def with_cuts_passed(
+    rows: DataFrame, name: str, position: Column, cuts: Column, most_cuts: int
+) -> DataFrame:
+    """Add how many of the ascending ``cuts`` lie at or below a row's position, by bisection."""
+    rows = rows.withColumn(name, F.lit(0))
+    for bit in reversed(range(most_cuts.bit_length())):
+        further = F.col(name) + (1 << bit)
+        passed = F.get(cuts, further - 1) <= position
+        rows = rows.withColumn(name, F.when(passed, further).otherwise(F.col(name)))
+    return rows
+
+
 def repartition_log(log: DataFrame, partitions: int) -> DataFrame:
     """Give each distinct record a ``new_partition``, by its client, and a ``new_offset``.
 

@@ -73,6 +73,19 @@ class Greatest(Measure):
         return F.greatest(carried, within_block)
 
 
+class Least(Measure):
+    """Least non-null value."""
+
+    def over(self, rows: WindowSpec) -> Column:
+        return F.min(self.value).over(self._so_far(rows))
+
+    def summary(self, order: Sequence[str]) -> Column:
+        return F.min(self.value)
+
+    def combined(self, carried: str, within_block: str) -> Column:
+        return F.least(carried, within_block)
+
+
 class Previous(Measure):
     """A non-null value as it was in the row before; null for a group's first row."""
 

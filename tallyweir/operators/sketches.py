@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.times import epoch, period_start, utc_date
 from tallyweir.operators.records import delay_ms
+from tallyweir.session import shuffle_tasks
 from tallyweir.windows import DAY_MS, HOUR_MS
 
 HEAVY_SUMMARY_SCHEMA = """
@@ -76,11 +77,17 @@ def merge_heavy_clients(summaries: DataFrame, counts: DataFrame, resolution: int
         .groupBy("log_date")
         .agg(F.sum("day_rows").alias("day_rows"))
     )
-    ranking = Window.partitionBy("log_date").orderBy(F.desc("rows"), "client_name")
+    # Clients are ranked in heats first, so that no task sorts all the clients of a date.
+    order = (F.desc("rows"), "client_name")
+    heat = F.pmod(F.xxhash64("client_name"), F.lit(shuffle_tasks(counts.sparkSession)))
+    heats = Window.partitionBy("log_date", heat).orderBy(*order)
+    ranking = Window.partitionBy("log_date").orderBy(*order)
     leaders = (
         counts.unionByName(summaries.select("log_date", F.inline("counters")))
         .groupBy("log_date", "client_name")
         .agg(F.sum("rows").alias("rows"))
+        .withColumn("place", F.row_number().over(heats))
+        .where(F.col("place") <= resolution)
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= resolution)
         .groupBy("log_date")

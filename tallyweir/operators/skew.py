@@ -14,6 +14,7 @@ DEFAULT_MAX_GROUP_ROWS = 500_000
 
 MAX_BROADCAST_ROWS_SETTING = "spark.tallyweir.maxBroadcastRows"
 DEFAULT_MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 PIECE = "_piece"
 
@@ -21,19 +22,21 @@ PIECE = "_piece"
 _ESTIMATE_ROWS = 200
 _PIECES_PER_TASK = 4
 _SALTS = 1024
+# What Spark spends on a field besides its content.
+_FIELD_BYTES = 8
 
 
-def broadcast_if_small(rows: DataFrame, row_count: int | None = None) -> DataFrame:
-    """Broadcast a narrow lookup table only if its number of rows allows.
+def broadcast_if_small(rows: DataFrame, stored: bool = False) -> DataFrame:
+    """Broadcast a lookup table only if both its rows and its bytes allow.
 
-    Without ``row_count``, an upper bound on that number, the table is computed once and counted.
-    A larger one is left to a shuffle join, whose hot keys adaptive execution splits.
+    Unless it is ``stored`` already, the table is computed once before it is measured. A larger one
+    is left to a shuffle join, whose hot keys adaptive execution splits.
     """
-    if row_count is None:
-        rows = materialize(rows)
-        row_count = rows.count()
+    rows = rows if stored else materialize(rows)
     limit = _setting(rows, MAX_BROADCAST_ROWS_SETTING, DEFAULT_MAX_BROADCAST_ROWS)
-    return F.broadcast(rows) if row_count <= limit else rows
+    size = F.octet_length(F.struct("*").cast("string")) + _FIELD_BYTES * len(rows.columns)
+    count, total = rows.agg(F.count("*"), F.zeroifnull(F.sum(size))).first()
+    return F.broadcast(rows) if count <= limit and total <= MAX_BROADCAST_BYTES else rows
 
 
 def with_group_minimum(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
