@@ -5,28 +5,33 @@ other would be quadratic in a widely shared event, so events are split by how ma
 
 * A *rare* event has at most ``max_rare`` clients, which are paired directly.
 * A client's set of *popular* events is its *profile*. Clients with equal profiles are handled as
-  one, so a relay to any number of names is one row. Different profiles are compared only where a
-  prefix filter shows that they could be linked, and then as bitmaps, 64 events at a time.
-
-Both parts are exact, and a pair's two overlaps are added up.
+  one, so a relay to any number of names is one row.
+* Two profiles that each hold well over half of a run of events must share enough of them. Profiles
+  that so *dominate* the same runs are a *class*, and classes with a run in common are linked as
+  wholes, so a relay that loses events is one row too.
+* Profiles of other classes are compared, once per pair, only where a prefix filter shows that they
+  could be linked, and then as bitmaps, 64 events at a time.
+
+All parts are exact, and a pair's two overlaps are added up.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweir.functions.bitmaps import bitmap, word_of
 from tallyweir.operators.components import connected_components
 from tallyweir.operators.logs import with_offsets
-from tallyweir.operators.skew import broadcast_if_small
+from tallyweir.operators.skew import broadcast_if_small, with_group_minimum
 from tallyweir.session import materialize, shuffle_tasks
 
 _EVENT = ["num_value", "event_time"]
 _PAIR = ["client_name", "partner"]
 _PROFILE_PAIR = ["profile", "partner_profile"]
 _WORD = ["anchor", "word"]
-_JOIN_TILES = 16
+_CLASS_PAIR = ["class", "partner_class"]
+_TILE_ROWS = 256
 
 
 def mirrored_groups(records: DataFrame, min_shared: int = 10, max_rare: int = 16) -> DataFrame:
@@ -90,27 +95,83 @@ def _ties_with_profiles(pairs: DataFrame, popular: DataFrame, min_shared: int) -
     pairs = pairs.join(own, "client_name", "left").join(
         own.toDF("partner", "partner_profile"), "partner", "left"
     )
-    to_compare = _linkable_profiles(words).union(pairs.select(*_PROFILE_PAIR).dropna()).distinct()
-    overlaps = materialize(_popular_overlaps(to_compare, words))
-
+    overlaps = _popular_overlaps(pairs.select(*_PROFILE_PAIR).dropna().distinct(), words)
     in_common = F.coalesce("popular_overlap", F.lit(0))
     single_links = (
         pairs.join(overlaps, _PROFILE_PAIR, "left")
         .where((in_common < min_shared) & (F.col("overlap") + in_common >= min_shared))
         .select(*_PAIR, F.lit(1).alias("links"))
     )
-    profile_links = overlaps.where(F.col("popular_overlap") >= min_shared)
-    itself = (F.col("profile") == F.col("partner_profile")).cast("int")
-    reach = (
-        profile_links.join(
-            leaders.select(F.col("profile").alias("partner_profile"), "size"), "partner_profile"
-        )
+    ties = materialize(_profile_ties(words, leaders.select("profile", "size"), min_shared))
+    # A profile with any tie has enough events to be linked with itself, and counts its own clients.
+    reach = ties.groupBy("profile").agg((F.sum("clients") - 1).alias("links")).where("links > 0")
+    to_leaders = own.join(materialize(reach), "profile").select("client_name", "profile", "links")
+    return single_links.union(to_leaders).union(ties.select(*_PROFILE_PAIR, F.lit(0)))
+
+
+def _profile_ties(words: DataFrame, sizes: DataFrame, min_shared: int) -> DataFrame:
+    """Edges from each profile to the linked profiles and classes, with their ``clients``."""
+    classes = materialize(_classes(words, min_shared).join(sizes, "profile"))
+    telling = materialize(
+        words.where(F.col("telling") != 0)
+        .join(classes, "profile")
+        .select(*_WORD, "class", "runs", "profile", "telling")
+    )
+    meetings = _meeting_classes(telling)
+    certain = (F.col("class") == F.col("partner_class")) | F.arrays_overlap("runs", "partner_runs")
+
+    members = telling.drop("runs")
+    doubtful = (
+        meetings.where(~certain & (F.col("class") < F.col("partner_class")))
+        .select(*_WORD, *_CLASS_PAIR)
+        .join(members, [*_WORD, "class"])
+        .join(_as_partner(members), [*_WORD, "partner_class"])
+        .where(_share_telling_event())
+        .select(*_PROFILE_PAIR)
+        .distinct()
+    )
+    both_ways = F.stack(F.lit(2), *_PROFILE_PAIR, *reversed(_PROFILE_PAIR)).alias(*_PROFILE_PAIR)
+    compared = (
+        _popular_overlaps(doubtful, words)
+        .where(F.col("popular_overlap") >= min_shared)
+        .select(both_ways)
+        .join(sizes.toDF("partner_profile", "clients"), "partner_profile")
+    )
+    class_sizes = classes.groupBy("class").agg(F.sum("size")).toDF("partner_class", "clients")
+    wholes = materialize(
+        meetings.where(certain).select(*_CLASS_PAIR).distinct().join(class_sizes, "partner_class")
+    )
+    reached = wholes.groupBy("class").agg(F.sum("clients").alias("clients"))
+    return (
+        compared.select(*_PROFILE_PAIR, "clients")
+        .union(classes.join(reached, "class").select("profile", "class", "clients"))
+        .union(wholes.select(*_CLASS_PAIR, F.lit(0)))
+    )
+
+
+def _classes(words: DataFrame, min_shared: int) -> DataFrame:
+    """The ``runs`` that each profile dominates, and its ``class``, named after its least profile.
+
+    A run is the events of one anchor. Two profiles with (n + ``min_shared``) / 2 of its n events
+    each have at least ``min_shared`` in common. A profile that dominates no run is a class alone.
+    """
+    run_sizes = (
+        words.groupBy(*_WORD)
+        .agg(F.bit_count(F.bit_or("events")).alias("events"))
+        .groupBy("anchor")
+        .agg(F.sum("events").alias("run_events"))
+    )
+    dominates = 2 * F.col("held") >= F.col("run_events") + min_shared
+    marked = (
+        words.groupBy("profile", "anchor")
+        .agg(F.sum(F.bit_count("events")).alias("held"))
+        .join(broadcast_if_small(run_sizes), "anchor")
         .groupBy("profile")
-        .agg(F.sum(F.col("size") - itself).alias("links"))
-        .where(F.col("links") > 0)
+        .agg(F.sort_array(F.collect_list(F.when(dominates, F.col("anchor")))).alias("runs"))
     )
-    to_leaders = own.join(materialize(reach), "profile").select("client_name", "profile", "links")
-    return single_links.union(to_leaders).union(profile_links.select(*_PROFILE_PAIR, F.lit(0)))
+    alone = F.when(F.size("runs") == 0, F.col("profile"))
+    marked = marked.withColumn("kind", F.struct("runs", alone.alias("alone")))
+    return with_group_minimum(marked, "kind", "profile", "class").drop("kind")
 
 
 def _profile_members(popular: DataFrame) -> DataFrame:
@@ -151,19 +212,23 @@ def _profile_words(profile_events: DataFrame, min_shared: int) -> DataFrame:
     )
 
 
-def _linkable_profiles(words: DataFrame) -> DataFrame:
-    """Pairs of profiles with a telling event in common, each profile with itself included."""
-    telling = words.where(F.col("telling") != 0)
-    left = telling.withColumn("tile", F.pmod(F.hash("profile"), F.lit(_JOIN_TILES)))
-    right = _as_partner(telling).withColumn(
-        "tile", F.explode(F.sequence(F.lit(0), F.lit(_JOIN_TILES - 1)))
-    )
-    return (
-        _spread(left, [*_WORD, "tile"])
-        .join(right.hint("merge"), [*_WORD, "tile"])
-        .where(F.col("telling").bitwiseAND(F.col("partner_telling")) != 0)
-        .select(*_PROFILE_PAIR)
-    )
+def _meeting_classes(telling: DataFrame) -> DataFrame:
+    """Per word, the pairs of classes with a telling event in common, each with itself included.
+
+    A word's classes are cut into as many tiles as it needs, so no word is left to a few tasks.
+    """
+    present = telling.groupBy(*_WORD, "class", "runs").agg(F.bit_or("telling").alias("telling"))
+    tiles = present.groupBy(*_WORD).agg(F.ceil(F.count("*") / _TILE_ROWS).alias("tiles"))
+    present = materialize(present.join(tiles, _WORD))
+    left = present.withColumn("tile", F.pmod(F.hash("class"), F.col("tiles")))
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("partner_tiles") - 1))
+    right = _as_partner(present).withColumn("tile", every_tile)
+    key = [*_WORD, "tile"]
+    return _spread(left, key).join(right.hint("merge"), key).where(_share_telling_event())
+
+
+def _share_telling_event() -> Column:
+    return F.col("telling").bitwiseAND(F.col("partner_telling")) != 0
 
 
 def _popular_overlaps(profile_pairs: DataFrame, words: DataFrame) -> DataFrame:

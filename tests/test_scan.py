@@ -12,6 +12,7 @@ from tallyweir.operators.mirrors import mirrored_groups
 from tallyweir.operators.scan import Greatest, Previous, Total, running, with_neighbours
 from tallyweir.operators.series import rate_baseline
 from tallyweir.operators.skew import split_crowded
+from tallyweir.session import materialize
 from tests.compare import in_order, rows
 from tests.tables import DAY, at, frame_of
 
@@ -134,3 +135,35 @@ def test_long_lossy_relays_are_compared_across_bitmap_words(spark):
     random = Random(10)
     seen = {f"relay-{n}": set(random.sample(range(400), 200)) for n in range(25)}
     assert_mirrored_groups(spark, seen, min_shared=107, max_rare=9)
+
+
+def test_overlapping_lossy_relays_are_linked_by_classes_and_by_comparison(spark):
+    random = Random(11)
+    runs = [range(60), range(50, 90), range(200, 240)]
+    seen = {
+        f"name-{n}": {e for run in own for e in run if random.random() < share}
+        for n in range(60)
+        for own in [random.choice((runs[:1], runs[:2], runs[1:2], runs[2:]))]
+        for share in [random.choice((1, 0.95, 0.9, 0.6, 0.3))]
+    }
+    assert_mirrored_groups(spark, seen, min_shared=10, max_rare=4)
+
+
+def test_what_is_stored_for_a_lossy_relay_grows_with_its_names_not_their_pairs(spark, monkeypatch):
+    sizes = []
+
+    def measured(table):
+        stored = materialize(table)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr("tallyweir.operators.mirrors.materialize", measured)
+    names, events = 3000, 60
+    sightings = spark.range(names * events).where("pmod(xxhash64(id), 20) != 0").selectExpr(
+        f"string(id div {events}) AS client_name",
+        f"int(id % {events}) AS num_value",
+        "timestamp_seconds(0) AS event_time",
+    )
+    groups = mirrored_groups(sightings)
+    assert rows(groups.groupBy("group_size", "links").count()) == [(names, names - 1, names)]
+    assert max(sizes) <= names * events
