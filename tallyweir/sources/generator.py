@@ -9,18 +9,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.functions.times import period_start, shifted
+from tallyweir.functions.times import floor_to, period_start, shifted
 from tallyweir.operators.logs import key_partition, with_offsets
 from tallyweir.operators.producers import with_default_settings
 from tallyweir.operators.scan import Total, running
 from tallyweir.session import shuffle_tasks
-from tallyweir.windows import HOUR_MS, SECOND_MS
+from tallyweir.windows import HOUR_MS
 
 SLOT_SCHEMA = "slot bigint, run_id bigint, max_value int, max_delay_ms int"
 
 _EVENTS_PER_BLOCK = 1 << 16
-# A live producer sends at most one event per millisecond.
-_MAX_EVENTS_PER_TICK = SECOND_MS
+
+# Two events of a live producer that never pauses take this long, which bounds its offsets per tick.
+_FASTEST_PAIR_MICROS = 100
+_TICK_MICROS = 1_000_000
+_OFFSETS_PER_TICK = 2 * (_TICK_MICROS // _FASTEST_PAIR_MICROS + 1)
 
 
 def checked_producers(producers: DataFrame) -> DataFrame:
@@ -91,27 +94,39 @@ def live_events(
 ) -> DataFrame:
     """An input log from the rows of Spark's rate source, running at ``fleet_size`` rows a second.
 
-    Each tick is one producer's turn, in which it sends a second's worth of events at its mean pace,
-    stamped with the tick's time.
+    Each tick is one producer's turn, in which it sends the events of the past second, each stamped
+    with its own time. Pauses are uniform below ``max_delay_ms``. Every second one mirrors the one
+    before, so two always take equally long, and a tick finds its events without any state.
     """
-    mean_pause_ms = F.greatest((F.col("max_delay_ms") - 1) / 2, F.lit(1))
-    dither = _draw(seed, "pace", F.lit(1 << 20), "tick") / (1 << 20)
-    due = F.floor(SECOND_MS / mean_pause_ms + dither).cast("int")
+    longest_pause = (F.col("max_delay_ms") - 1).cast("long") * 1000
     turns = ticks.select(
-        F.col("value").alias("tick"), "timestamp", (F.col("value") % fleet_size).alias("slot")
-    )
+        F.col("value").alias("tick"),
+        "timestamp",
+        (F.col("value") % fleet_size).alias("slot"),
+        (F.expr(f"value div {fleet_size}") * _TICK_MICROS).alias("elapsed"),
+    ).join(slots.withColumn("pair", F.greatest(longest_pause, F.lit(_FASTEST_PAIR_MICROS))), "slot")
+
+    # Times are microseconds on the producer's own line, which starts at a random phase.
+    start, pair = F.col("start"), F.col("pair")
+    phase = _draw(seed, "phase", "max_delay_ms", "run_id").cast("long") * 1000
+    pause = _draw(seed, "delay", "max_delay_ms", "run_id", "pair_start").cast("long") * 1000
+    pair_starts = F.sequence(floor_to(start, pair), floor_to(start + _TICK_MICROS, pair), pair)
+    first = F.col("pair_start")
     events = (
-        turns.join(slots, "slot")
-        .where(due > 0)
-        .select("*", _client_name(), F.explode(F.sequence(F.lit(0), due - 1)).alias("seq_no"))
+        turns.withColumn("start", F.col("elapsed") + phase)
+        .select("*", F.posexplode(pair_starts).alias("pair_no", "pair_start"))
+        .select("*", F.posexplode(F.array(first, first + pause)).alias("in_pair", "at"))
+        .where((F.col("at") > start) & (F.col("at") <= start + _TICK_MICROS))
+        .select("*", _client_name(), (2 * F.col("pair_no") + F.col("in_pair")).alias("seq_no"))
     )
+    made_at = F.timestamp_micros(F.unix_micros("timestamp") - _TICK_MICROS + F.col("at") - start)
     payload = F.struct(
         _draw(seed, "value", "max_value", "tick", "seq_no").alias("num_value"),
-        F.col("timestamp").alias("event_time"),
+        made_at.alias("event_time"),
     )
     return events.select(
         key_partition(["client_name"], partitions).alias("partition_no"),
-        (F.col("tick") * _MAX_EVENTS_PER_TICK + F.col("seq_no")).alias("offset_no"),
+        (F.col("tick") * _OFFSETS_PER_TICK + F.col("seq_no")).alias("offset_no"),
         F.col("timestamp").alias("appended_at"),
         "client_name",
         payload.alias("payload"),
