@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.schemas import POSITION
 from tallyweir.sources.codecs import Codec
-from tallyweir.sources.topics import KAFKA
+from tallyweir.sources.topics import KAFKA, RECORD_TIME_HEADER
 
 
 def send_to_topic(batch: DataFrame, topic: str, codec: Codec, options: Mapping[str, str]) -> None:
@@ -24,8 +24,13 @@ def send_to_topic(batch: DataFrame, topic: str, codec: Codec, options: Mapping[s
 
 
 def log_as_messages(log: DataFrame, codec: Codec) -> DataFrame:
-    """The rows of an encoded log as Spark's Kafka sink takes them."""
-    return log.select(
+    """The rows of an encoded log as Spark's Kafka sink takes them, any record time as a header."""
+    messages = [
         F.col(codec.key_column).cast("binary").alias("key"),
         F.col(codec.value_column).cast("binary").alias("value"),
-    )
+    ]
+    if "record_time" in log.columns:
+        millis = F.unix_millis("record_time").cast("string").cast("binary")
+        header = F.struct(F.lit(RECORD_TIME_HEADER).alias("key"), millis.alias("value"))
+        messages.append(F.array(header).alias("headers"))
+    return log.select(*messages)

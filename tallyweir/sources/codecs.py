@@ -6,7 +6,7 @@ is ``ok``.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -15,11 +15,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyweir.functions.json_outline import SHORTEST_REFUSED, outline
 from tallyweir.functions.varints import encode_varint, varint_length, varint_value, varint_words
 
 OK = "ok"
 MISSING = "missing"
 
+# Everything up to the next escape of half a surrogate pair, and that escape.
+_SURROGATE = r"u[dD][89a-fA-F][0-9a-fA-F]{2}"
+_PAIR = r"\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}"
+_LONE_SURROGATE = rf"\G((?:[^\\]++|{_PAIR}|\\(?!{_SURROGATE}).)*+)\\{_SURROGATE}"
+
 
 class Field(NamedTuple):
     """A record field: its name in JSON, its type, and the column that holds it."""
@@ -54,23 +60,27 @@ OUTPUT_VALUE = RecordSchema(
 )
 SCHEMAS = (INPUT_KEY, INPUT_VALUE, OUTPUT_KEY, OUTPUT_VALUE)
 
+# A counting stage that runs apart gets this as its input value: the number of a label.
+LABEL_VALUE = RecordSchema(15, (Field("type", "int", "label_no"),))
+
 
 @dataclass(frozen=True)
 class WireCodec:
     """Frames of byte 0, a four-byte big-endian schema id, then the fields in Avro binary encoding.
 
     Statuses are ``missing``, ``bad_header``, ``wrong_schema``, ``bad_body`` and ``ok``. Bytes after
-    the last field are ignored. ``schema_ids`` are those that a registry gave to the ``SCHEMAS``.
+    the last field are ignored. ``schema_ids`` lists the ids of a schema's compatible versions, of
+    which the first is written. A schema that it does not list has only its default id.
     """
 
-    schema_ids: tuple[int, ...] = tuple(schema.schema_id for schema in SCHEMAS)
+    schema_ids: Mapping[RecordSchema, Sequence[int]]
     key_column: str = "key_bytes"
     value_column: str = "value_bytes"
     column_type: str = "binary"
 
     def encode(self, schema: RecordSchema) -> Column:
         """The shortest frame for the schema's columns; null if any of them is null."""
-        parts = [F.lit(self._header(schema))]
+        parts = [F.lit(self._headers(schema)[0])]
         for field in schema.fields:
             if field.type == "string":
                 parts.append(encode_varint(f"octet_length({field.column})", 32))
@@ -81,7 +91,8 @@ class WireCodec:
 
     def decode(self, rows: DataFrame, source: str, schema: RecordSchema, status: str) -> DataFrame:
         """Add the schema's columns and ``status`` from the frames in ``source``."""
-        frame, header = F.col(source), self._header(schema)
+        frame, headers = F.col(source), self._headers(schema)
+        header = headers[0]
         parsed = rows.withColumn("_rest", F.substr(frame, F.lit(len(header) + 1)))
         for field in schema.fields:
             parsed = self._take_field(parsed, field)
@@ -90,7 +101,7 @@ class WireCodec:
         problem = (
             F.when(frame.isNull(), MISSING)
             .when(unframed, "bad_header")
-            .when(F.substring(frame, 1, len(header)) != F.lit(header), "wrong_schema")
+            .when(~F.substring(frame, 1, len(header)).isin(*map(F.lit, headers)), "wrong_schema")
             .when(~_all_present(fields), "bad_body")
         )
         return _with_outcome(parsed, rows.columns, fields, status, problem)
@@ -115,8 +126,9 @@ class WireCodec:
             .withColumn("_rest", F.substr(rest, length + 1))
         )
 
-    def _header(self, schema: RecordSchema) -> bytes:
-        return b"\x00" + self.schema_ids[SCHEMAS.index(schema)].to_bytes(4, "big")
+    def _headers(self, schema: RecordSchema) -> list[bytes]:
+        ids = self.schema_ids.get(schema) or [schema.schema_id]
+        return [b"\x00" + schema_id.to_bytes(4, "big") for schema_id in ids]
 
     @staticmethod
     def _bits(field: Field) -> int:
@@ -129,7 +141,7 @@ class JsonCodec:
 
     Statuses are ``missing``, ``malformed`` (not exactly one object), ``bad_field`` (a member is
     absent, null, of another type or out of range) and ``ok``. Nothing is coerced: ``"3"`` and
-    ``3.0`` are not integers.
+    ``3.0`` are not integers. A string with half a surrogate pair is no text, and a bad field too.
     """
 
     key_column: str = "key_json"
@@ -147,8 +159,12 @@ class JsonCodec:
         several times faster than the JSON parser, which gets only the rest.
         """
         text, is_compact, pattern = F.col(source), F.col("_is_compact"), self._compact_form(schema)
-        parsed = rows.withColumn("_is_compact", text.rlike(pattern))
-        parsed = self._with_object(parsed, F.when(~is_compact, text), schema).withColumns(
+        parsed = (
+            rows.withColumn("_is_compact", text.rlike(pattern))
+            .withColumn("_text", F.when(~is_compact, text))
+            .withColumn("_seal", F.xxhash64("_text").cast("string"))
+        )
+        parsed = parsed.withColumn("_object", self._object(schema)).withColumns(
             {
                 field.column: F.when(
                     is_compact, F.regexp_extract(text, pattern, group).try_cast(field.type)
@@ -175,32 +191,44 @@ class JsonCodec:
         return r"\A\{" + ",".join(members) + r"\}\z"
 
     @staticmethod
-    def _with_object(rows: DataFrame, text: Column, schema: RecordSchema) -> DataFrame:
-        """Add the schema's members as ``_object``; null unless ``text`` is exactly one object."""
-        # Spark's parser stops after the first value. To notice anything behind it, the text is
-        # parsed as the first element of an array whose second element is a seal: the text's hash.
-        seal = F.xxhash64(text).cast("string")
-        sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    def _object(schema: RecordSchema) -> Column:
+        """The schema's members in ``_text``; null unless that is exactly one object."""
         members = ", ".join(f"`{field.member}`: variant" for field in schema.fields)
         strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-        elements = F.from_json(sealed, f"array<struct<{members}, _seal: string>>", strict)
-        is_sealed = F.get("_elements", 1)["_seal"] == seal
-        return rows.withColumn("_elements", elements).withColumn(
-            "_object", F.when(is_sealed, F.get("_elements", 0))
-        )
+        seal = F.col("_seal")
+
+        def parsed(text: Column) -> Column:
+            # Spark would turn a lone surrogate into '?'. The seal, the text's hash, marks it.
+            marked = F.regexp_replace(text, _LONE_SURROGATE, F.concat(F.lit(r"$1\\t"), seal))
+            # Its parser stops after the first value. To notice anything behind that, the text is
+            # parsed as the first element of an array whose second element holds the seal.
+            sealed = F.concat(F.lit("["), marked, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+            elements = F.from_json(sealed, f"array<struct<{members}, _seal: string>>", strict)
+            return F.transform(
+                F.array(elements), lambda both: F.when(F.get(both, 1)["_seal"] == seal, both[0])
+            )[0]
+
+        shortened = F.when(F.length("_text") >= SHORTEST_REFUSED, outline("_text"))
+        return F.when(F.isnotnull("_text"), F.coalesce(parsed(F.col("_text")), parsed(shortened)))
 
     @staticmethod
     def _typed(member: Column, field: Field) -> Column:
         json_type = "STRING" if field.type == "string" else "BIGINT"
         value = F.try_variant_get(member, "$", field.type)
-        return F.when(F.schema_of_variant(member) == json_type, value)
+        is_whole = ~value.contains(F.col("_seal")) if field.type == "string" else F.lit(True)
+        return F.when((F.schema_of_variant(member) == json_type) & is_whole, value)
 
 
 Codec = WireCodec | JsonCodec
-WIRE = WireCodec()
+WIRE = WireCodec({})
 JSON = JsonCodec()
 
 
+def frame_schema_id(frame: str) -> Column:
+    """The schema id in the header of a readable frame."""
+    return F.conv(F.hex(F.substring(frame, 2, 4)), 16, 10).try_cast("int")
+
+
 def as_members(schema: RecordSchema) -> Column:
     """The schema's columns as a struct under their member names."""
     return F.struct(*(F.col(field.column).alias(field.member) for field in schema.fields))

@@ -3,14 +3,22 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyweir import schemas
-from tallyweir.functions.labels import LABELS, classify
-from tallyweir.operators.records import flatten_input, flatten_labelled, is_countable, labelled
+from tallyweir.functions.labels import LABELS, UNMATCHED, classify
+from tallyweir.functions.times import period_start
+from tallyweir.operators.records import (
+    flatten_input,
+    flatten_labelled,
+    is_countable,
+    labelled,
+    time_problem,
+)
 from tallyweir.operators.tally import RESULT_KEY
 from tallyweir.sources import codecs
 
@@ -19,7 +27,11 @@ COUNTED_COLUMNS = (*schemas.LOG_COLUMNS, "client_name", "event_time", "item_type
 # Encoded event times are accepted from 1970 up to this instant, the start of the year 9999.
 _END_OF_TIME_MS = 253_370_764_800_000
 
-_WIRE_WITH_IDS = re.compile("wire:" + ",".join(["([0-9]{1,9})"] * len(codecs.SCHEMAS)))
+# The labels in the order of their numbers on the wire.
+_NUMBERED_LABELS = [*LABELS, UNMATCHED]
+
+_IDS = r"([0-9]{1,9}(?:\+[0-9]{1,9})*)"
+_WIRE_WITH_IDS = re.compile("(labelled-)?wire:" + ",".join([_IDS] * len(codecs.SCHEMAS)))
 
 
 class TypedRecords:
@@ -101,13 +113,9 @@ class EncodedRecords(TypedRecords):
         )
 
     def decode(self, log: DataFrame) -> DataFrame:
-        key, value, millis = F.col("key_status"), F.col("value_status"), F.col("event_ms")
+        millis = F.col("event_ms")
         dated = (millis >= 0) & (millis < _END_OF_TIME_MS)
-        reason = (
-            F.when(~key.isin(codecs.OK, codecs.MISSING), F.concat(F.lit("key_"), key))
-            .when(value != codecs.OK, F.concat(F.lit("value_"), value))
-            .when(~dated, "bad_time")
-        )
+        reason = _unreadable().when(~dated, "bad_time")
         return labelled(codecs.decode_pairs(log, self.codec)).withColumns(
             {"event_time": F.timestamp_millis(F.when(dated, millis)), "reason": reason}
         )
@@ -134,6 +142,45 @@ class EncodedRecords(TypedRecords):
         }
 
 
+class LabelledFrames(EncodedRecords):
+    """Records labelled upstream as binary frames, with their ``record_time`` beside them."""
+
+    is_counted = LabelledRecords.is_counted
+
+    def __init__(self, codec: codecs.WireCodec):
+        super().__init__(codec, schemas.WIRE_LOG)
+        self.input_schema = self.output_schema
+
+    def encode(self, input_log: DataFrame) -> DataFrame:
+        others = input_log.drop("client_name", "payload").columns
+        return self.encode_labelled(labelled(flatten_input(input_log)), others)
+
+    def encode_labelled(
+        self, items: DataFrame, others: Sequence[str] = schemas.LOG_COLUMNS
+    ) -> DataFrame:
+        """Labelled records as messages. Their time is rounded down to milliseconds."""
+        label_no = F.array_position(F.lit(_NUMBERED_LABELS), F.col("item_type")) - 1
+        return items.withColumn("label_no", label_no).select(
+            *others,
+            self.codec.encode(codecs.INPUT_KEY).alias(self.codec.key_column),
+            self.codec.encode(codecs.LABEL_VALUE).alias(self.codec.value_column),
+            period_start("event_time", 1).alias("record_time"),
+        )
+
+    def decode(self, log: DataFrame) -> DataFrame:
+        label, time = F.get(F.lit(_NUMBERED_LABELS), "label_no"), F.col("record_time")
+        reason = _unreadable().when(label.isNull(), "unknown_label").otherwise(time_problem(time))
+        decoded = codecs.decode_pairs(log, self.codec, value=codecs.LABEL_VALUE)
+        return decoded.withColumns({"item_type": label, "event_time": time, "reason": reason})
+
+
+def _unreadable() -> Column:
+    """Why a decoded key or value cannot be used. A missing key only means no client."""
+    key, value = F.col("key_status"), F.col("value_status")
+    bad_key = F.when(~key.isin(codecs.OK, codecs.MISSING), F.concat(F.lit("key_"), key))
+    return bad_key.when(value != codecs.OK, F.concat(F.lit("value_"), value))
+
+
 def accepted(sifted: DataFrame) -> DataFrame:
     """The records that reach the count."""
     return sifted.where(F.col("rejected").isNull()).drop("rejected")
@@ -144,22 +191,31 @@ def rejected(sifted: DataFrame) -> DataFrame:
     return sifted.where(F.col("rejected").isNotNull()).select("rejected.*")
 
 
+LABELLED_FRAMES = LabelledFrames(codecs.WIRE)
+
 _FORMATS = {
     "typed": TypedRecords(),
     "labelled": LabelledRecords(),
+    "labelled-wire": LABELLED_FRAMES,
     "wire": EncodedRecords(codecs.WIRE, schemas.WIRE_LOG),
     "json": EncodedRecords(codecs.JSON, schemas.JSON_LOG),
 }
 
 
 def format_named(name: str) -> TypedRecords:
-    """The format ``typed``, ``labelled``, ``wire`` or ``json``.
+    """The format ``typed``, ``labelled``, ``wire``, ``labelled-wire`` or ``json``.
 
     Frames with other schema ids than the default ones are named like ``wire:1,2,3,4``, by the ids
-    of the input key, the input value, the output key and the output value.
+    of the input key, the input value, the output key and the output value. A list like ``2+7``
+    accepts compatible versions too, and writes the first.
     """
-    if ids := _WIRE_WITH_IDS.fullmatch(name):
-        return EncodedRecords(codecs.WireCodec(tuple(map(int, ids.groups()))), schemas.WIRE_LOG)
+    if with_ids := _WIRE_WITH_IDS.fullmatch(name):
+        is_labelled, *lists = with_ids.groups()
+        value = codecs.LABEL_VALUE if is_labelled else codecs.INPUT_VALUE
+        records = (codecs.INPUT_KEY, value, codecs.OUTPUT_KEY, codecs.OUTPUT_VALUE)
+        ids = ([int(number) for number in listed.split("+")] for listed in lists)
+        codec = codecs.WireCodec(dict(zip(records, ids)))
+        return LabelledFrames(codec) if is_labelled else EncodedRecords(codec, schemas.WIRE_LOG)
     if name not in _FORMATS:
         raise ValueError(f"record format must be one of {tuple(_FORMATS)}, or like 'wire:1,2,3,4'")
     return _FORMATS[name]
@@ -169,5 +225,5 @@ def topic_codec(format_name: str) -> codecs.Codec:
     """The codec by which records of the named format travel in a topic."""
     named = format_named(format_name)
     if not isinstance(named, EncodedRecords):
-        raise ValueError("a topic holds bytes, so the record format must be wire or json")
+        raise ValueError("for a topic, the record format must be wire, labelled-wire or json")
     return named.codec

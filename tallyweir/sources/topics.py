@@ -11,6 +11,10 @@ from tallyweir.sources.codecs import Codec
 
 KAFKA = "kafka"
 
+# The header in which a message carries its record time, as decimal epoch milliseconds. Spark's sink
+# cannot set a message's own time.
+RECORD_TIME_HEADER = "record_time"
+
 
 def follow_topic(
     spark: SparkSession, topic: str, codec: Codec, start_position: str, options: Mapping[str, str]
@@ -21,6 +25,7 @@ def follow_topic(
     """
     messages = (
         spark.readStream.format(KAFKA)
+        .option("includeHeaders", True)
         .options(**{"subscribe": topic, "startingOffsets": start_position, **options})
         .load()
     )
@@ -30,13 +35,21 @@ def follow_topic(
 def messages_as_log(messages: DataFrame, codec: Codec) -> DataFrame:
     """The rows of Spark's Kafka source in the columns of a log.
 
-    A message has a single time, which stands for both its arrival and its ``record_time``.
+    ``record_time`` comes from its header, and is null if that is null or unreadable. A message
+    without the header is from a producer that gives its record time as the message's own.
     """
+    header = F.try_element_at(
+        F.filter("headers", lambda header: header["key"] == RECORD_TIME_HEADER), F.lit(-1)
+    )
+    millis = F.regexp_extract(header["value"].cast("string"), r"\A-?[0-9]{1,15}\z", 0)
+    record_time = F.when(header.isNull(), F.col("timestamp")).otherwise(
+        F.timestamp_millis(millis.try_cast("long"))
+    )
     return messages.select(
         F.col("partition").cast("long").alias("partition_no"),
         F.col("offset").alias("offset_no"),
         F.col("timestamp").alias("appended_at"),
-        F.col("timestamp").alias("record_time"),
+        record_time.alias("record_time"),
         F.col("key").cast(codec.column_type).alias(codec.key_column),
         F.col("value").cast(codec.column_type).alias(codec.value_column),
     )

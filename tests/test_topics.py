@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyweir.operators.tally import RESULT_SCHEMA
-from tallyweir.schemas import INPUT_LOG, PRODUCER_STARTS
+from tallyweir.schemas import INPUT_LOG, PRODUCER_STARTS, WIRE_LOG
 from tallyweir.session import session_defaults
 from tallyweir.sinks.topics import log_as_messages
 from tallyweir.sources.formats import COUNTED_COLUMNS, format_named
@@ -19,7 +19,18 @@ from tests.frames import frame, unframe
 from tests.harness import Harness
 from tests.tables import at, frame_of, input_rows, write_file
 
-MESSAGES = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
+HEADERS = "array<struct<key: string, value: binary>>"
+MESSAGES = f"""
+    key binary, value binary, headers {HEADERS},
+    partition int, offset bigint, timestamp timestamp"""
+
+
+def delivered(messages):
+    """Sent messages with what a broker adds to them."""
+    placed = {"partition": F.lit(4), "offset": F.lit(2**40), "timestamp": F.lit(at(3))}
+    if "headers" not in messages.columns:
+        placed["headers"] = F.lit(None).cast(HEADERS)
+    return messages.withColumns(placed)
 
 
 @pytest.mark.parametrize(
@@ -27,6 +38,8 @@ MESSAGES = "key binary, value binary, partition int, offset bigint, timestamp ti
     [
         ("wire", frame(11, "é"), frame(12, 15, 2000)),
         ("wire:1,100002,3,4", frame(1, "é"), frame(100_002, 15, 2000)),
+        ("labelled-wire", frame(11, "é"), frame(15, 2)),
+        ("labelled-wire:1,2+9,3,4", frame(1, "é"), frame(2, 2)),
         ("json", '{"name":"é"}'.encode(), b'{"value":15,"timestamp":2000}'),
     ],
 )
@@ -34,13 +47,28 @@ def test_a_produced_message_is_read_as_the_record_it_was(spark, name, key, value
     log_format = format_named(name)
     produced = log_format.encode(frame_of(spark, INPUT_LOG, input_rows([("é", 15, at(2))])))
     messages = log_as_messages(produced, log_format.codec)
-    assert rows(messages) == [(key, value)]
+    assert rows(messages, "key", "value") == [(key, value)]
 
-    placed = {"partition": F.lit(4), "offset": F.lit(2**40), "timestamp": F.lit(at(3))}
-    records = log_format.decode(messages_as_log(messages.withColumns(placed), log_format.codec))
+    records = log_format.decode(messages_as_log(delivered(messages), log_format.codec))
     assert rows(records, *COUNTED_COLUMNS) == [(4, 2**40, at(3), "é", at(2), "by15")]
 
 
+def test_record_time_survives_a_topic(spark):
+    log_format, times = format_named("wire"), [at(-1.5), at(1_743_120_001.234), None]
+    log = frame_of(spark, log_format.output_schema, [(0, 0, at(9), b"", b"", t) for t in times])
+    received = messages_as_log(delivered(log_as_messages(log, log_format.codec)), log_format.codec)
+    assert rows(received, "record_time", "appended_at") == [(time, at(3)) for time in times]
+
+
+def test_compatible_versions_are_read_from_one_log(spark):
+    log = [(0, n, at(0), frame(11, "a"), frame(n, 3, 0)) for n in (12, 13, 268)]
+    wrong = "value_wrong_schema"
+    expected = {"wire": [None, wrong, wrong], "wire:11,12+268,3,4": [None, wrong, None]}
+    for name, reasons in expected.items():
+        records = format_named(name).decode(frame_of(spark, WIRE_LOG, log))
+        assert [reason for _, reason in rows(records, "offset_no", "reason")] == reasons
+
+
 def test_the_service_and_a_consumer_run_from_topic_to_topic(spark, tmp_path, monkeypatch):
     # Parquet folders with the connector's columns stand in for the topics.
     monkeypatch.setattr("tallyweir.sources.topics.KAFKA", "parquet")
@@ -54,11 +82,13 @@ def test_the_service_and_a_consumer_run_from_topic_to_topic(spark, tmp_path, mon
         with session_defaults(spark, {"spark.sql.streaming.schemaInference": "true"}):
             return Harness(spark, folder, job_type, record_format="wire", **settings).run()
 
-    produced = [(frame(11, "a"), frame(12, value, 1000)) for value in (3, 7, 5, 3)]
+    produced = [(frame(11, "a"), frame(12, value, 1000), None) for value in (3, 7, 5, 3)]
     run(TallyService, produced, output_topic="counts", sink_options={"path": f"{tmp_path}/sent"})
-    sent = [tuple(message) for message in spark.read.parquet(f"{tmp_path}/sent").collect()]
+    messages = spark.read.parquet(f"{tmp_path}/sent").collect()
+    sent = [(key, value, list(map(tuple, headers))) for key, value, headers in messages]
     key = frame(13, "a", "1970-01-01T00:00:00Z", "1970-01-01T00:00:20Z")
-    assert sent == [(key, frame(14, *counts)) for counts in ((1, 0, 0), (1, 1, 0), (2, 1, 0))]
+    values = (frame(14, *counts) for counts in ((1, 0, 0), (1, 1, 0), (2, 1, 0)))
+    assert sent == [(key, value, [("record_time", b"1000")]) for value in values]
     assert run(OutputTotals, sent) == [("a", 1, 2, 1, 0)]
 
 
