@@ -47,6 +47,7 @@ TABLES = {
     "json_log": JSON_LOG,
     "label_log": LABEL_LOG,
     "output_log": OUTPUT_LOG,
+    "published_log": OUTPUT_LOG,
     "producer_starts": PRODUCER_STARTS,
     "offset_commits": OFFSET_COMMITS,
     "deployments": DEPLOYMENTS,

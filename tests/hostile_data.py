@@ -56,6 +56,7 @@ def write_hostile_data(folder: Path, seed: int = 0) -> Path:
         ],
         "events": [_other_event(random, event_id // 2) for event_id in range(200)],
     }
+    tables["published_log"] = _published(Random(seed), records)
     for name, rows in tables.items():
         random.shuffle(rows)
         for part in range(3):
@@ -138,6 +139,25 @@ def _update(random: Random) -> tuple:
     )
 
 
+def _published(random: Random, records: list[tuple]) -> list[tuple]:
+    """What an application that ignores lateness might publish, with losses, delays and faults."""
+    counts, rows = {}, []
+    for _, _, appended_at, name, payload in sorted(records, key=lambda row: row[2]):
+        value, time = payload or (None, None)
+        if value is None or time is None or (value % 3 and value % 5):
+            continue
+        start = at(_millis(time) // 20_000 * 20)
+        key = (name, *(f"{at(seconds, start):%Y-%m-%dT%H:%M:%SZ}" for seconds in (0, 20)))
+        label = (value % 5 == 0) + (value % 15 == 0) if random.random() < 0.9 else 0
+        counts.setdefault(key, [0, 0, 0])[label] += 1
+        counters = tuple(count or random.choice((0, None)) for count in counts[key])
+        faults = ((key, None), (None, counters), ((name, "0", "20000"), counters))
+        update = random.choice(((key, counters),) * 20 + faults)
+        delay = random.choice((0, 1, 1, 30, 30.000001, 1200, -5))
+        rows.append((random.randrange(3), len(rows), at(delay, appended_at), time, *update))
+    return rows + rows[::40]
+
+
 def _start(random: Random, run_id: int) -> tuple:
     return (
         run_id,
