@@ -41,11 +41,10 @@ class Folder:
         file_system, location = self._resolve()
         file_system.mkdirs(location)
 
-    def last_name(self, pattern: str) -> str | None:
-        """The name that sorts last among the children that match a glob pattern."""
+    def names(self, pattern: str) -> list[str]:
+        """The names of the children that match a glob pattern."""
         file_system, location = (self / pattern)._resolve()
-        matches = file_system.globStatus(location)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+        return [match.getPath().getName() for match in file_system.globStatus(location) or ()]
 
     def write_json(self, name: str, content: dict) -> None:
         """Create a small file that appears whole or not at all. It must not exist yet."""
@@ -73,8 +72,9 @@ class OwnFolder(Folder):
     def __init__(self, parent: Folder, purpose: str):
         super().__init__(parent.spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
 
-    def remove(self) -> None:
-        file_system, location = self._resolve()
+    def remove(self, child: str | None = None) -> None:
+        """Remove the folder, or just one of the children that were written into it."""
+        file_system, location = (self if child is None else self / child)._resolve()
         file_system.delete(location, True)
 
 

@@ -9,21 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.folders import Folder
-from tallyweir.operators.extent import Extent
 from tallyweir.operators.lateness import tally_on_time
 from tallyweir.operators.tally import CELL, CELL_BY_TIME, CELL_SCHEMA, cell_sums, tally
 from tallyweir.session import cached
-from tallyweir.sinks.tables import KeyedTable, publish
+from tallyweir.sinks.tables import MAX_PARTS, KeyedTable, PartitionedTable, publish
 from tallyweir.sources.files import read_countable
-from tallyweir.windows import DEFAULT_WINDOW, WindowSpec
+from tallyweir.windows import DAY_MS, DEFAULT_WINDOW, WindowSpec
 
 logger = logging.getLogger(__name__)
 
+WINDOW_DAY = f"pmod(unix_millis(window_start) div {DAY_MS}, {MAX_PARTS})"
 
-def loaded_counts(spark: SparkSession, output: str) -> KeyedTable:
+
+def loaded_counts(spark: SparkSession, output: str) -> PartitionedTable:
     """The table that ``load_day`` maintains."""
     schema = f"{CELL_SCHEMA}, first_load date, last_load date"
-    return KeyedTable(Folder(spark, output) / "counts", schema, CELL_BY_TIME)
+    return PartitionedTable(Folder(spark, output) / "counts", schema, WINDOW_DAY)
 
 
 def repairable_counts(spark: SparkSession, output: str) -> KeyedTable:
@@ -53,9 +54,9 @@ def load_day(
     )
     added = tally(arrivals, window).withColumns({"first_load": F.lit(day), "last_load": F.lit(day)})
     with cached(added):
-        stored = table.read(number, keys=added.select(*CELL)).where(Extent.of(added).on_its_days)
+        parts = table.parts_of(added)
         merged = (
-            added.unionByName(stored)
+            added.unionByName(table.read(number, parts))
             .groupBy(*CELL)
             .agg(
                 *cell_sums(),
@@ -63,7 +64,7 @@ def load_day(
                 F.max("last_load").alias("last_load"),
             )
         )
-        table.upsert(merged, number, note={"loaded_dates": sorted([*loaded, day.isoformat()])})
+        table.replace(merged, number, parts, {"loaded_dates": sorted([*loaded, day.isoformat()])})
     return table.read()
 
 

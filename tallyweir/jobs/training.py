@@ -65,8 +65,8 @@ def _save(spark: SparkSession, model: PipelineModel | None, output: str) -> None
         logger.warning("there is too little training data to fit a model")
         return
     versions = Commits(Folder(spark, output) / "model", Snapshots.kind)
-    with versions.writing(versions.next_number()) as path:
-        model.save(path)
+    with versions.writing(versions.next_number(), note={}) as folder:
+        model.save(folder.path)
 
 
 def _report(quality: DataFrame, output: str) -> None:

@@ -66,10 +66,6 @@ def tally_unseen(delivered: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def mark_seen(delivered: DataFrame, seen: DataFrame) -> DataFrame:
-    """The rows of ``SEEN_SCHEMA`` that the ``delivered_offsets`` change or add."""
-    return (
-        delivered.groupBy(*SEEN_KEY)
-        .agg(F.bit_or("delivered").alias("delivered"))
-        .join(seen, list(SEEN_KEY), "left")
-        .select(*SEEN_KEY, F.zeroifnull("seen").bitwiseOR(F.col("delivered")).alias("seen"))
-    )
+    """The bitmaps that were ``seen``, with the ``delivered_offsets`` added."""
+    added = delivered.select(*SEEN_KEY, F.col("delivered").alias("seen"))
+    return added.unionByName(seen).groupBy(*SEEN_KEY).agg(F.bit_or("seen").alias("seen"))

@@ -25,18 +25,18 @@ from tallyweir.sources.replay import (
 )
 from tallyweir.streaming import counts, monitors
 from tallyweir.streaming.consumer import OutputTotals
-from tallyweir.streaming.open_windows import OpenWindows
-from tallyweir.streaming.runs import Job, run_on_feed, run_replay
+from tallyweir.streaming.deadlines import PublishDeadlines
+from tallyweir.streaming.open_windows import ExpiringWindows, OpenWindows
+from tallyweir.streaming.runs import Job, delivered, run_on_feed, run_replay
 from tallyweir.streaming.service import ChangelogService, TallyService
 from tallyweir.streaming.settings import StreamSettings
-from tallyweir.windows import DAY_MS, HOUR_MS, SECOND_MS, WindowSpec
+from tallyweir.streaming.stages import CountingStage, LabellingStage
+from tallyweir.windows import HOUR_MS, SECOND_MS, WindowSpec
 
 # An archive is replayed in at least this many micro-batches.
 MIN_SLICES = 3
 # When the application that starts at the log's end is first started.
 FIRST_START = datetime(2025, 3, 30, tzinfo=UTC)
-# How long the live feed runs.
-FEED_SECONDS = 3
 
 
 def tally_service(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +97,10 @@ def tally_state_restore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tally_start_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of an application that first starts, at the log's end, on ``FIRST_START``."""
-    start_ms = int(FIRST_START.timestamp()) * SECOND_MS
-    slices = slices_by_arrival(table(spark, data_dir, "input_log"), [start_ms, start_ms + DAY_MS])
+    archive = table(spark, data_dir, "input_log")
+    later = archive.where(F.col("appended_at") >= F.lit(FIRST_START))
+    cuts = arrival_cuts(later, slice_count(later, MIN_SLICES - 1))
+    slices = slices_by_arrival(archive, [int(FIRST_START.timestamp()) * SECOND_MS, *cuts])
     job = _replay(spark, counts.CountsTable, slices, start_position="latest")
     return job.result().drop("record_time")
 
@@ -132,6 +134,38 @@ def stream_window_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(spark, OpenWindows, _in_offset_order(spark, data_dir)).result()
 
 
+def stream_window_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each window that left a partition's state, with the record that expired it."""
+    return _replay(spark, ExpiringWindows, _in_offset_order(spark, data_dir)).result()
+
+
+def stream_publish_deadline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counted records whose result was not published within 30 seconds."""
+    application, logs = _new_application(spark), ("input_log", "published_log")
+    archives = [table(spark, data_dir, log) for log in logs]
+    slices = max(slice_count(archive, MIN_SLICES) for archive in archives)
+    records, updates = (delivered(slices_by_offset(archive, slices)) for archive in archives)
+    with records as inputs, updates as outputs:
+        for path, published in zip(inputs, outputs):
+            job = PublishDeadlines(spark, application(input=path), published, 30 * SECOND_MS)
+            job.catch_up()
+    return job.result()
+
+
+def label_wire_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts of a stage that gets nothing but the frames of a separate labelling stage."""
+    first, second = _new_application(spark), _new_application(spark)
+    with delivered(_in_arrival_order(spark, data_dir)) as inputs:
+        for path in inputs:
+            labelling = LabellingStage(spark, first(input=path))
+            labelling.catch_up()
+            settings = second(input=labelling.labelled, record_format="labelled-wire")
+            counting = CountingStage(spark, settings)
+            counting.catch_up()
+    frames = (F.hex(f"{name}_bytes").alias(f"{name}_hex") for name in ("key", "value"))
+    return counting.result().select(*frames, "*").drop("key_bytes", "value_bytes")
+
+
 def stream_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each record that was the 25th of its client and window."""
     job = partial(monitors.BurstAlerts, limit=25)
@@ -159,12 +193,15 @@ def stream_output_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(spark, OutputTotals, _in_arrival_order(spark, data_dir, "output_log")).result()
 
 
-def load_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counts after a few seconds in which every producer sends live. No two runs are alike."""
+def load_live_feed(spark: SparkSession, data_dir: str, seconds: int = 3) -> DataFrame:
+    """The application's last updates after every producer has sent live for some ``seconds``.
+
+    No two runs are alike.
+    """
     with scratch_folder(spark, "feed") as inbox:
-        job = counts.GraceCounts(spark, _new_application(spark)(input=inbox.path))
-        run_on_feed(job, table_path(data_dir, "producer_starts"), FEED_SECONDS)
-    return job.result()
+        service = TallyService(spark, _new_application(spark)(input=inbox.path))
+        run_on_feed(service, table_path(data_dir, "producer_starts"), seconds)
+    return _last_updates(service)
 
 
 def _in_arrival_order(spark: SparkSession, data_dir: str, log: str = "input_log") -> SlicedLog:

@@ -81,6 +81,35 @@ SELECT partition_no, client_name, make_timestamp(start_us) AS window_start, {cou
 FROM (SELECT *, max(event_us) OVER (PARTITION BY partition_no) AS clock_us FROM countable)
 WHERE start_us + 86400000000 > clock_us GROUP BY partition_no, client_name, start_us, clock_us"""
 
+STREAM_WINDOW_EXPIRY = f"""
+WITH {INPUT},
+counted AS (
+    SELECT partition_no, client_name, start_us, start_us + 86400000000 AS stream_us, {counters()}
+    FROM judged WHERE NOT late GROUP BY partition_no, client_name, start_us),
+advances AS (
+    SELECT partition_no, stream_us, min(offset_no) AS expired_by_offset,
+        make_timestamp(arg_min(appended_us, offset_no)) AS expired_at
+    FROM timed GROUP BY ALL)
+SELECT c.partition_no, client_name, make_timestamp(start_us) AS window_start, by3, by5, by15,
+    expired_by_offset, expired_at
+FROM counted c ASOF JOIN advances a
+    ON c.partition_no = a.partition_no AND c.stream_us <= a.stream_us"""
+
+STREAM_PUBLISH_DEADLINE = f"""
+WITH {INPUT},
+numbered AS (
+    SELECT client_name, {bounds()}, appended_us AS arrived_us,
+        row_number() OVER (PARTITION BY client_name, start_us ORDER BY appended_us) AS update_no
+    FROM judged WHERE NOT late)
+SELECT client_name, window_start, window_stop, update_no, make_timestamp(arrived_us) AS arrived_at,
+    make_timestamp(min(epoch_us(appended_at))) AS published_at
+FROM numbered LEFT JOIN published_log
+    ON msg_key.client_name = client_name
+    AND msg_key.window_start = window_start AND msg_key.window_stop = window_stop
+    AND list_sum([payload.by3, payload.by5, payload.by15]) >= update_no
+GROUP BY client_name, window_start, window_stop, update_no, arrived_us
+HAVING (min(epoch_us(appended_at)) <= arrived_us + 30000000) IS NOT TRUE"""
+
 STREAM_BURST_ALERTS = f"""
 WITH {INPUT},
 numbered AS (

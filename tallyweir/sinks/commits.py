@@ -1,57 +1,81 @@
-"""All-or-nothing writes on plain files, also on object stores.
+"""All-or-nothing writes on plain files, for one writer at a time.
 
 Each write goes to a new folder, and counts only once a small file in ``_commits`` names it. Readers
 therefore never see half a write, and a micro-batch that runs again after a crash finds its commit
 and leaves it alone. No data is ever moved or changed, and what earlier runs wrote stays.
+
+A second writer of the same table is refused where renaming is atomic and never replaces a file, as
+on HDFS. Object stores promise neither, so whatever starts the jobs must keep them to one there.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
 from tallyweir.folders import Folder, OwnFolder
 
+# Per table, the folders that this process wrote and may yet free. A stream that it stops and starts
+# again therefore goes on freeing them.
+_own_writes: dict[str, dict[int, OwnFolder]] = {}
+
 
 class Commits:
     """The completed writes of one ``kind`` below a folder, numbered from 0 without gaps."""
 
-    def __init__(self, root: Folder, kind: str):
+    def __init__(self, root: Folder, kind: str, frees: bool = False):
         self.root = root
         self.kind = kind
         self._markers = root / "_commits"
         self._known: dict[int, dict] = {}
-        self._own: dict[int, OwnFolder] = {}
+        self._own = _own_writes.setdefault(root.path, {}) if frees else None
 
     def __contains__(self, number: int) -> bool:
         return number in self._known or (self._markers / self._name(number)).exists()
 
     def next_number(self) -> int:
-        last = self._markers.last_name(f"{self.kind}-*")
-        return 0 if last is None else int(last.removeprefix(f"{self.kind}-")) + 1
+        """Found by doubling and bisection, so that no list of all markers is needed."""
+        beyond = 1
+        while beyond - 1 in self:
+            beyond *= 2
+        return bisect_left(range(beyond - 1), True, beyond // 2, key=lambda n: n not in self)
+
+    def folder_name(self, number: int) -> str:
+        """The name of the folder that a write filled."""
+        return self._marker(number)["folder"]
 
     def path(self, number: int) -> str:
-        """The folder that a write filled."""
-        return (self.root / self._marker(number)["folder"]).path
+        return (self.root / self.folder_name(number)).path
 
     def note(self, number: int) -> dict:
         """What was committed together with a write."""
         return self._marker(number)["note"]
 
     @contextmanager
-    def writing(self, number: int, note: dict | None = None) -> Iterator[str]:
-        """Give the path of a new folder, and commit it if the block ends without an error."""
+    def writing(self, number: int, note: dict) -> Iterator[Folder]:
+        """Give a new folder, and commit it with the note if the block ends without an error."""
         folder = OwnFolder(self.root, self._name(number))
-        yield folder.path
-        marker = {"folder": folder.name, "note": note or {}}
+        yield folder
+        if self._own is not None:
+            self._own[number] = folder
+        marker = {"folder": folder.name, "note": note}
         self._markers.write_json(self._name(number), marker)
-        self._known[number], self._own[number] = marker, folder
+        self._known = {number: marker}
 
     def remove_own_except(self, needed: Collection[int]) -> None:
-        """Free the space of the writes that were made through this object and are not needed."""
+        """Free the space of the writes that this process made and that are not needed."""
         for number in self._own.keys() - needed:
             self._own.pop(number).remove()
-            del self._known[number]
+
+    def remove_from_own(self, number: int, child: str) -> None:
+        """Free one subfolder of a write, if this process made that write."""
+        if number in self._own:
+            self._own[number].remove(child)
+
+    def number_of(self, folder_name: str) -> int:
+        """The number of the write that a folder was made for."""
+        return int(folder_name.split("-")[1])
 
     def _name(self, number: int) -> str:
         return f"{self.kind}-{number:010d}"

@@ -3,24 +3,29 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyweir.folders import Folder
-from tallyweir.session import WRITE_DEFAULTS, empty_table, session_defaults
+from tallyweir.session import WRITE_DEFAULTS, empty_table, session_defaults, shuffle_tasks
 from tallyweir.sinks.commits import Commits
+from tallyweir.windows import HOUR_MS
 
 DELETED = "_deleted"
 _WRITTEN_IN = "_written_in"
 
+# A partitioned table has at most this many parts, so hours that are 683 days apart share one.
+MAX_PARTS = 1 << 14
+_PART = "part"
+
 
 class StoredTable(ABC):
     """Rows of one schema, stored by numbered writes. Writing a number again does nothing.
 
-    With ``keep``, a writer removes those of its own writes that none of the last ``keep`` states
+    With ``keep``, a process removes those of its own writes that none of the last ``keep`` states
     of the table is made of. Without, every earlier state stays readable.
     """
 
@@ -37,7 +42,7 @@ class StoredTable(ABC):
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.file_format = file_format
         self.keep = keep
-        self.commits = Commits(root, self.kind)
+        self.commits = Commits(root, self.kind, frees=keep is not None)
 
     @abstractmethod
     def live_writes(self, first: int, before: int) -> list[int]:
@@ -50,6 +55,21 @@ class StoredTable(ABC):
         """The arguments with which a reader opens this table. Every write records them."""
         return {"schema": self.schema.toDDL(), "file_format": self.file_format}
 
+    def superseded(self) -> list[str]:
+        """The folders of past writes that the table no longer consists of."""
+        count = self.next_number()
+        live = set(self._folder_names(count))
+        written = self.root.names(f"{self.kind}-*")
+        past = (name for name in written if self.commits.number_of(name) < count)
+        return [f"{self.root}/{name}" for name in past if name not in live]
+
+    def _folder_names(self, before: int, first: int = 0) -> list[str]:
+        return list(map(self.commits.folder_name, self.live_writes(first, before)))
+
+    def _layout(self, written: Folder, note: dict) -> dict:
+        """What to add to a write's note once its files exist."""
+        return {}
+
     def _write_once(
         self,
         rows: DataFrame,
@@ -60,20 +80,22 @@ class StoredTable(ABC):
         if number in self.commits:
             return
         writer = rows.write.format(self.file_format).option("ignoreNullFields", False)
+        note = {"table": self.definition(), **(note or {})}
         with (
             session_defaults(rows.sparkSession, WRITE_DEFAULTS),
-            self.commits.writing(number, {"table": self.definition(), **(note or {})}) as path,
+            self.commits.writing(number, note) as folder,
         ):
-            writer.save(path, partitionBy=list(partition_by) or None)
+            writer.save(folder.path, partitionBy=list(partition_by) or None)
+            note.update(self._layout(folder, note))
         if self.keep is not None:
             recent = range(max(number + 2 - self.keep, 0), number + 1)
             self.commits.remove_own_except({*self.live_writes(0, recent.start), *recent})
 
-    def _load(self, numbers: Sequence[int], schema: StructType | None = None) -> DataFrame:
+    def _load(self, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
         spark, schema = self.root.spark, schema or self.schema
-        if not numbers:
+        if not folders:
             return empty_table(spark, schema)
-        return spark.read.load(list(map(self.commits.path, numbers)), self.file_format, schema)
+        return spark.read.load([f"{self.root}/{f}" for f in folders], self.file_format, schema)
 
 
 class Snapshots(StoredTable):
@@ -92,33 +114,110 @@ class Snapshots(StoredTable):
     def read(self, before: int | None = None) -> DataFrame:
         """The newest version, or the one that version ``before`` replaces."""
         before = self.next_number() if before is None else before
-        return self._load(self.live_writes(0, before)).select(*self.schema.names)
+        return self._load(self._folder_names(before)).select(*self.schema.names)
 
     def live_writes(self, first: int, before: int) -> list[int]:
         return [before - 1] if first < before else []
 
 
 class AppendLog(StoredTable):
-    """A table that each micro-batch adds rows to."""
+    """A table that each micro-batch adds rows to.
+
+    Every second marker also names the folder before its own, every fourth the three before, and so
+    on. A reader thus opens few markers however long a stream has run.
+    """
 
     kind = "batch"
 
     def append(self, rows: DataFrame, number: int) -> None:
-        self._write_once(rows.select(*self.schema.names), number)
+        earlier = self._folder_names(number, first=number & (number + 1))
+        self._write_once(rows.select(*self.schema.names), number, note={"earlier": earlier})
 
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self._load(self.live_writes(0, self.next_number()))
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those before one."""
+        return self._load(self._folder_names(self.next_number() if before is None else before))
 
     def read_batch(self, number: int) -> DataFrame:
-        return self._load([number])
+        return self._load([self.commits.folder_name(number)])
 
     def live_writes(self, first: int, before: int) -> list[int]:
         return list(range(first, before))
 
+    def _folder_names(self, before: int, first: int = 0) -> list[str]:
+        names: list[str] = []
+        while (last := before - len(names) - 1) >= first:
+            names[:0] = [*self.commits.note(last).get("earlier", ()), self.commits.folder_name(last)]
+        return names
+
+
+class PartitionedTable(StoredTable):
+    """Plain Parquet with one folder per part, of which each write replaces some.
+
+    This is a partition overwrite made atomic: a write's marker says where every part now lies.
+    ``part`` is SQL that gives a row's part, such as ``by_hour`` or ``by_bucket`` make.
+    """
+
+    kind = "parts"
+
+    def __init__(self, root: Folder, schema: StructType | str, part: str, keep: int | None = None):
+        super().__init__(root, schema, keep=keep)
+        self.part = part
+
+    def definition(self) -> dict:
+        return {"schema": self.schema.toDDL(), "part": self.part}
+
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts, at most ``MAX_PARTS``, that some rows belong to."""
+        return set(rows.agg(F.collect_set(F.expr(self.part))).first()[0])
+
+    def read(self, before: int | None = None, parts: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or those that write ``before`` started from; all, or some ``parts``."""
+        folders = self._locations(self.next_number() if before is None else before)
+        wanted = folders if parts is None else folders.keys() & parts
+        return self._load([f"{folders[part]}/{_PART}={part}" for part in sorted(wanted)])
+
+    def replace(
+        self, rows: DataFrame, number: int, parts: Collection[int], note: dict | None = None
+    ) -> None:
+        """Make ``rows`` the whole content of ``parts``, and commit a ``note`` with them."""
+        untouched = {p: folder for p, folder in self._locations(number).items() if p not in parts}
+        # Ranges give a large part many tasks, and a small one a single file.
+        filed = rows.select(F.expr(self.part).alias(_PART), *self.schema.names)
+        filed = filed.repartitionByRange(shuffle_tasks(rows.sparkSession), *filed.columns)
+        self._write_once(filed, number, [_PART], {**(note or {}), "parts": untouched})
+        if self.keep is not None and number >= self.keep:
+            oldest_kept = self._locations(number + 2 - self.keep)
+            for part, folder in self._locations(number + 1 - self.keep).items() - oldest_kept.items():
+                self.commits.remove_from_own(self.commits.number_of(folder), f"{_PART}={part}")
+
+    def live_writes(self, first: int, before: int) -> list[int]:
+        numbers = set(map(self.commits.number_of, self._locations(before).values()))
+        return sorted(number for number in numbers if number >= first)
+
+    def superseded(self) -> list[str]:
+        folders = self._locations(self.next_number())
+        replaced = (
+            f"{self.root}/{folder}/{_PART}={part}"
+            for folder in set(folders.values())
+            for part in self._parts_in(self.root / folder)
+            if folders.get(part) != folder
+        )
+        return sorted([*super().superseded(), *replaced])
+
+    def _layout(self, written: Folder, note: dict) -> dict:
+        return {"parts": note["parts"] | dict.fromkeys(self._parts_in(written), written.name)}
+
+    def _locations(self, before: int) -> dict[int, str]:
+        noted = self.commits.note(before - 1)["parts"] if before else {}
+        return {int(part): folder for part, folder in noted.items()}
+
+    @staticmethod
+    def _parts_in(folder: Folder) -> list[int]:
+        return [int(name.partition("=")[2]) for name in folder.names(f"{_PART}=*")]
+
 
 class KeyedTable(StoredTable):
-    """A table with one row per key, in which each write replaces or deletes some rows.
+    """An output table with one row per key, in which each write replaces or deletes some rows.
 
     A write stores only its changes, and reading keeps each key's newest row. Every ``FAN_IN``-th
     write also folds in the writes since the last such one, every ``FAN_IN``-th of those folds in
@@ -137,18 +236,8 @@ class KeyedTable(StoredTable):
     def definition(self) -> dict:
         return {"schema": self.schema.toDDL(), "key": self.key}
 
-    def upsert(
-        self,
-        changes: DataFrame,
-        number: int,
-        expired: Column | None = None,
-        note: dict | None = None,
-    ) -> None:
-        """Store at most one change per key; a true ``DELETED`` column removes the key.
-
-        ``expired`` marks keys that will never be asked for again, which folding may forget. A
-        ``note`` is committed together with the changes.
-        """
+    def upsert(self, changes: DataFrame, number: int) -> None:
+        """Store at most one change per key; a true ``DELETED`` column removes the key."""
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
         stamp = F.lit(number).cast("long")
         rows = changes.select(*self.schema.names, deleted.alias(DELETED), stamp.alias(_WRITTEN_IN))
@@ -157,10 +246,8 @@ class KeyedTable(StoredTable):
             rows = self._newest(self._changes(first, number).unionByName(rows))
             if first == 0:
                 rows = rows.where(~F.col(DELETED))
-            if expired is not None:
-                rows = rows.where(~expired)
             rows = rows.sortWithinPartitions(*self.key)
-        self._write_once(rows, number, note=note)
+        self._write_once(rows, number)
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that write ``before`` started from.
@@ -190,7 +277,7 @@ class KeyedTable(StoredTable):
 
     def _changes(self, first: int, before: int) -> DataFrame:
         stored = StructType(list(self.schema)).add(DELETED, "boolean").add(_WRITTEN_IN, "long")
-        return self._load(self.live_writes(first, before), stored)
+        return self._load(self._folder_names(before, first), stored)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         values = (name for name in changes.columns if name not in self.key)
@@ -209,9 +296,45 @@ def publish(
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """Read the current rows of a table or log that a job has committed to a folder."""
-    root = Folder(spark, table)
-    for table_type in (Snapshots, AppendLog, KeyedTable):
+    return _open_table(spark, table).read()
+
+
+def superseded_folders(spark: SparkSession, table: str) -> list[str]:
+    """List the folders that a table no longer consists of. Nothing is removed.
+
+    A job frees only what its own process wrote. What earlier runs left may be removed once the
+    job has stopped cleanly and nobody is reading an old state.
+    """
+    return _open_table(spark, table).superseded()
+
+
+def by_hour(millis: str) -> str:
+    """SQL for the part of an epoch time, which is given as SQL too."""
+    return f"pmod(floor({millis} / {HOUR_MS}), {MAX_PARTS})"
+
+
+def by_hour_text(column: str) -> str:
+    """SQL for the part of a time in UTC text. Texts of any other form share one."""
+    return by_bucket(f"regexp_extract({column}, '^[0-9-]{{10}}T[0-9]{{2}}', 0)", MAX_PARTS)
+
+
+def by_bucket(key: str, buckets: int) -> str:
+    """SQL that spreads keys evenly over some parts."""
+    if not 0 < buckets <= MAX_PARTS:
+        raise ValueError(f"a table has from 1 to {MAX_PARTS} buckets")
+    return f"pmod(xxhash64({key}), {buckets})"
+
+
+def hours_between(first_ms: int, last_ms: int) -> set[int]:
+    """The parts that ``by_hour`` gives to the hours from one epoch time to another."""
+    hours = range(first_ms // HOUR_MS, last_ms // HOUR_MS + 1)
+    return {hour % MAX_PARTS for hour in hours[:MAX_PARTS]}
+
+
+def _open_table(spark: SparkSession, path: str) -> StoredTable:
+    root = Folder(spark, path)
+    for table_type in (Snapshots, AppendLog, KeyedTable, PartitionedTable):
         commits = Commits(root, table_type.kind)
         if count := commits.next_number():
-            return table_type(root, **commits.note(count - 1)["table"]).read()
-    raise FileNotFoundError(f"no job has committed a table to {table}")
+            return table_type(root, **commits.note(count - 1)["table"])
+    raise FileNotFoundError(f"no job has committed a table to {path}")

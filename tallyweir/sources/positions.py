@@ -5,14 +5,19 @@ A position is a ``next_offset``, the first offset not yet processed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyweir.operators.logs import with_cuts_passed
 from tallyweir.operators.skew import broadcast_if_small
 from tallyweir.sources.settings_tables import application_ids
 
 POSITION_SCHEMA = "partition_no bigint, next_offset bigint"
 
+# The filter that a scan is given has at most this many terms, about this many partitions.
+_FILTER_TERMS = 32
+_FILTERED_PARTITIONS = 10_000
+
 
 def offset_ranges(log: DataFrame) -> DataFrame:
     """Each partition's ``first_offset``, and the ``next_offset`` that follows its last record."""
@@ -22,9 +27,14 @@ def offset_ranges(log: DataFrame) -> DataFrame:
 
 
 def skip_to(log: DataFrame, positions: DataFrame) -> DataFrame:
-    """The rows from their partition's position on. A partition without one is read whole."""
+    """The rows from their partition's stored position on. A partition without one is read whole."""
     unread = F.col("next_offset").isNull() | (F.col("offset_no") >= F.col("next_offset"))
-    return log.join(positions, "partition_no", "left").where(unread).select(*log.columns)
+    return (
+        log.where(_possibly_unread(positions))
+        .join(broadcast_if_small(positions, stored=True), "partition_no", "left")
+        .where(unread)
+        .select(*log.columns)
+    )
 
 
 def resume_positions(log: DataFrame, commits: DataFrame, deployments: DataFrame) -> DataFrame:
@@ -52,11 +62,34 @@ def resume_positions(log: DataFrame, commits: DataFrame, deployments: DataFrame)
     )
 
 
-def unread_by_application(records: DataFrame, positions: DataFrame) -> DataFrame:
-    """One row, with its ``app_id``, per record and application that has yet to read it."""
-    behind = positions.where(F.col("resume_offset") < F.col("next_offset")).drop("next_offset")
+def in_stretches(records: DataFrame, starts: DataFrame) -> DataFrame:
+    """Cut each partition at some positions, and drop what lies before its first.
+
+    Adds ``stretch``, the greatest of the ``starts`` at or below a record's offset. A reader from any
+    of those positions then takes whole stretches, which need to be counted only once for all.
+    """
+    ascending = F.sort_array(F.collect_set("next_offset")).alias("cuts")
+    cuts = broadcast_if_small(starts.groupBy("partition_no").agg(ascending))
+    firsts = cuts.select("partition_no", F.col("cuts")[0].alias("next_offset"))
+    most = cuts.agg(F.zeroifnull(F.max(F.size("cuts")))).first()[0]
+    joined = records.where(_possibly_unread(firsts)).join(cuts, "partition_no")
     return (
-        records.join(broadcast_if_small(behind), "partition_no")
-        .where(F.col("offset_no") >= F.col("resume_offset"))
-        .drop("resume_offset")
+        with_cuts_passed(joined, "passed", F.col("offset_no"), F.col("cuts"), most)
+        .where(F.col("offset_no") >= F.col("cuts")[0])
+        .select(*records.columns, F.get("cuts", F.col("passed") - 1).alias("stretch"))
+    )
+
+
+def _possibly_unread(positions: DataFrame) -> Column:
+    """A filter of literals, by which a scan can skip files and row groups that were all read.
+
+    Partitions at similar positions share a term. It passes every unread row, and maybe some more.
+    """
+    furthest = positions.orderBy(F.desc("next_offset")).take(_FILTERED_PARTITIONS)
+    width = len(furthest) // _FILTER_TERMS + 1
+    terms = (
+        f"(partition_no NOT IN ({', '.join(f'{row.partition_no}L' for row in group)})"
+        f" OR offset_no >= {group[-1].next_offset}L)"
+        for group in (furthest[start : start + width] for start in range(0, len(furthest), width))
     )
+    return F.expr(" AND ".join(["true", *terms]))

@@ -1,4 +1,7 @@
-"""Cutting an archived log into the consecutive slices in which a replay delivers it."""
+"""Cutting an archived log into the consecutive slices in which a replay delivers it.
+
+Cuts lie at approximate quantiles, so a stray date or a gap in the offsets leaves the slices even.
+"""
 
 from __future__ import annotations
 
@@ -6,16 +9,20 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyweir.operators.logs import with_cuts_passed
 from tallyweir.operators.skew import broadcast_if_small
-from tallyweir.sources.positions import offset_ranges
 
 SLICE = "slice_no"
 
-# A micro-batch is cached while it is processed, so its size follows that of the cluster.
-_ROWS_PER_CORE = 5_000_000
+# A micro-batch is cached while it is processed, so this should suit the cluster's memory.
+SLICE_ROWS_SETTING = "spark.tallyweir.replaySliceRows"
+DEFAULT_SLICE_ROWS = 100_000_000
+
+# A cut is off by at most this fraction of a slice.
+_CUT_PRECISION = 100
 
 
 class SlicedLog(NamedTuple):
@@ -27,29 +34,30 @@ class SlicedLog(NamedTuple):
 
 def slice_count(archive: DataFrame, at_least: int) -> int:
     """Into how many micro-batches to cut an archive."""
-    cores = archive.sparkSession.sparkContext.defaultParallelism
-    return max(at_least, math.ceil(archive.count() / (cores * _ROWS_PER_CORE)))
+    slice_rows = int(archive.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    return max(at_least, math.ceil(archive.count() / slice_rows))
 
 
 def slices_by_offset(archive: DataFrame, slices: int) -> SlicedLog:
     """Slices that keep each partition in offset order; each takes a share of every partition."""
-    first, end = F.col("first_offset"), F.col("next_offset")
-    progress = (F.col("offset_no").cast("double") - first) / (end.cast("double") - first + 1)
-    slice_no = F.least(F.floor(progress * slices), F.lit(slices - 1))
-    placed = archive.join(broadcast_if_small(offset_ranges(archive)), "partition_no")
-    return SlicedLog(placed.select(*archive.columns, slice_no.alias(SLICE)), slices)
+    cuts = archive.groupBy("partition_no").agg(_even_cuts(F.col("offset_no"), slices).alias("cuts"))
+    joined = archive.join(broadcast_if_small(cuts), "partition_no")
+    placed = with_cuts_passed(joined, SLICE, F.col("offset_no"), F.col("cuts"), slices - 1)
+    return SlicedLog(placed.select(*archive.columns, SLICE), slices)
 
 
 def slices_by_arrival(archive: DataFrame, cuts_ms: Sequence[int]) -> SlicedLog:
     """Slices in order of ``appended_at``; a new one begins at each of the given epoch times."""
-    passed = ((F.unix_millis("appended_at") >= cut).cast("int") for cut in cuts_ms)
-    return SlicedLog(archive.withColumn(SLICE, sum(passed, F.lit(0))), len(cuts_ms) + 1)
+    cuts = F.from_json(F.lit(str(sorted(cuts_ms))), "array<long>")
+    placed = with_cuts_passed(archive, SLICE, F.unix_millis("appended_at"), cuts, len(cuts_ms))
+    return SlicedLog(placed, len(cuts_ms) + 1)
 
 
 def arrival_cuts(archive: DataFrame, slices: int) -> list[int]:
-    """Epoch times that cut the period in which an archive was appended into equal slices."""
-    appended = F.unix_millis("appended_at")
-    first, last = archive.agg(F.min(appended), F.max(appended)).first()
-    if first is None:
-        return []
-    return [first + (last + 1 - first) * cut // slices for cut in range(1, slices)]
+    """Epoch times that cut an archive into slices of about equally many rows."""
+    return archive.agg(_even_cuts(F.unix_millis("appended_at"), slices)).first()[0] or []
+
+
+def _even_cuts(position: Column, slices: int) -> Column:
+    shares = [cut / slices for cut in range(1, slices + 1)]
+    return F.slice(F.percentile_approx(position, shares, _CUT_PRECISION * slices), 1, slices - 1)

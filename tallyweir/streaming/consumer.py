@@ -6,20 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.functions.labels import LABELS
-from tallyweir.operators.extent import MAX_DAYS_LISTED
 from tallyweir.operators.tally import RESULT_KEY, RESULT_SCHEMA
 from tallyweir.operators.updates import CLIENT_TOTALS, contribution, flatten_updates, last_per_key
 from tallyweir.schemas import POSITION
 from tallyweir.session import cached
-from tallyweir.sinks.tables import DELETED, KeyedTable
+from tallyweir.sinks.tables import PartitionedTable, by_bucket, by_hour_text
 from tallyweir.streaming.job import BatchwiseJob
 from tallyweir.streaming.settings import StreamSettings
-from tallyweir.streaming.state import STATES_KEPT
+from tallyweir.streaming.state import CLIENT_BUCKETS, STATES_KEPT
 
-# Keys are filed under the date with which their start begins, or under '' if it has none.
-_DAY_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_KEY_SCHEMA = f"""
-    day string, {RESULT_SCHEMA}, partition_no bigint, offset_no bigint, is_delete boolean"""
+_KEY_SCHEMA = f"{RESULT_SCHEMA}, partition_no bigint, offset_no bigint, is_delete boolean"
 _TOTALS_SCHEMA = "client_name string, windows bigint, by3 bigint, by5 bigint, by15 bigint"
 
 
@@ -30,10 +26,16 @@ class OutputTotals(BatchwiseJob):
     keys stay in the state with their position, which keeps out an older update that arrives later.
     """
 
-    def __init__(self, spark: SparkSession, settings: StreamSettings):
+    def __init__(
+        self, spark: SparkSession, settings: StreamSettings, buckets: int = CLIENT_BUCKETS
+    ):
         super().__init__(spark, settings)
-        self.keys = KeyedTable(self.state / "keys", _KEY_SCHEMA, ["day", *RESULT_KEY], STATES_KEPT)
-        self.totals = KeyedTable(self.output / "totals", _TOTALS_SCHEMA, ["client_name"])
+        hour, bucket = by_hour_text("window_start"), by_bucket("client_name", buckets)
+        self.keys = PartitionedTable(self.state / "keys", _KEY_SCHEMA, hour, STATES_KEPT)
+        self.totals = PartitionedTable(self.output / "totals", _TOTALS_SCHEMA, bucket, STATES_KEPT)
+
+    def fixed_settings(self) -> dict:
+        return {**super().fixed_settings(), "part": self.totals.part}
 
     @property
     def input_schema(self) -> str:
@@ -45,32 +47,24 @@ class OutputTotals(BatchwiseJob):
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         update = F.struct(*POSITION, *LABELS, "is_delete")
-        day = F.regexp_extract("window_start", _DAY_PATTERN, 0)
-        with cached(last_per_key(batch).withColumn("day", day)) as arrived:
-            stored = self._stored_keys(arrived, number)
-            newer = arrived.join(
-                stored.select(*RESULT_KEY, update.alias("old")), list(RESULT_KEY), "left"
-            ).where(F.col("old").isNull() | (update > F.col("old")))
-            with cached(newer):
-                self.keys.upsert(newer, number)
-                new, old = contribution(update), contribution(F.col("old"))
-                changes = newer.groupBy("client_name").agg(
-                    *(F.sum(new[name] - old[name]).alias(name) for name in CLIENT_TOTALS)
-                )
-                self._add_to_totals(changes, number)
+        with cached(last_per_key(batch).select(*RESULT_KEY, update.alias("arrived"))) as arrived:
+            parts = self.keys.parts_of(arrived)
+            stored = self.keys.read(number, parts).select(*RESULT_KEY, update.alias("old"))
+            both = arrived.join(stored, list(RESULT_KEY), "full")
+            with cached(both.withColumn("new", F.greatest("arrived", "old"))) as merged:
+                self.keys.replace(merged.select(*RESULT_KEY, "new.*"), number, parts)
+                self._add_to_totals(merged.where(~F.col("new").eqNullSafe(F.col("old"))), number)
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
-    def _stored_keys(self, arrived: DataFrame, number: int) -> DataFrame:
-        stored = self.keys.read(number, keys=arrived.select(*self.keys.key))
-        days = [day for (day,) in arrived.select("day").distinct().take(MAX_DAYS_LISTED + 1)]
-        return stored if len(days) > MAX_DAYS_LISTED else stored.where(F.col("day").isin(days))
-
-    def _add_to_totals(self, changes: DataFrame, number: int) -> None:
+    def _add_to_totals(self, changed: DataFrame, number: int) -> None:
+        new, old = contribution(F.col("new")), contribution(F.col("old"))
+        parts = self.totals.parts_of(changed)
         totals = (
-            changes.unionByName(self.totals.read(number, keys=changes.select("client_name")))
+            changed.select("client_name", *((new[n] - old[n]).alias(n) for n in CLIENT_TOTALS))
+            .unionByName(self.totals.read(number, parts))
             .groupBy("client_name")
             .agg(*(F.sum(name).alias(name) for name in CLIENT_TOTALS))
         )
-        self.totals.upsert(totals.withColumn(DELETED, F.col("windows") == 0), number)
+        self.totals.replace(totals.where(F.col("windows") > 0), number, parts)

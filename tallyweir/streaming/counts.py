@@ -9,7 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallyweir.functions.labels import LABELS, int32_counters, label_sums
 from tallyweir.functions.times import epoch
 from tallyweir.operators.duplicates import (
-    SEEN_KEY,
     SEEN_SCHEMA,
     delivered_offsets,
     mark_seen,
@@ -26,7 +25,7 @@ from tallyweir.operators.tally import (
 )
 from tallyweir.operators.updates import compact
 from tallyweir.session import cached
-from tallyweir.sinks.tables import KeyedTable, Snapshots
+from tallyweir.sinks.tables import KeyedTable, PartitionedTable, Snapshots, by_hour
 from tallyweir.sources.files import follow_files, read_updates
 from tallyweir.sources.formats import COUNTED_COLUMNS
 from tallyweir.streaming.job import BatchwiseJob, StreamJob, drain
@@ -111,7 +110,7 @@ class RestoredCounts(CountsTable):
 class FilteredCounts(BatchwiseJob):
     """Keep ``counts`` of those records that pass a test which depends on earlier batches.
 
-    The table is also the job's window state: a batch adds to the rows that it finds there.
+    The table is also the job's window state: a batch adds to the hours that it touches.
     """
 
     def __init__(self, spark: SparkSession, settings: StreamSettings):
@@ -123,7 +122,7 @@ class FilteredCounts(BatchwiseJob):
 
     def add(self, cells: DataFrame, number: int) -> None:
         with cached(cells):
-            self.counts.upsert(self.counts.plus(cells, number), number)
+            self.counts.add(cells, number, self.counts.parts_of(cells))
 
     def result(self) -> DataFrame:
         return as_results(self.counts.read(), self.window, ["record_time"])
@@ -138,7 +137,7 @@ class OnTimeCounts(FilteredCounts):
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         with cached(batch.drop("appended_at")) as items:
-            windowed = self.clocks.admit(items, number, items.count())
+            windowed = self.clocks.admit(items, number)
             self.add(windowed.groupBy(*CELL).agg(*cell_counts()), number)
 
 
@@ -152,15 +151,15 @@ class RedeliverySafeCounts(FilteredCounts):
 
     def __init__(self, spark: SparkSession, settings: StreamSettings):
         super().__init__(spark, settings)
-        self.seen = KeyedTable(self.state / "seen", SEEN_SCHEMA, SEEN_KEY, STATES_KEPT)
+        hour = by_hour("arrival_hour_ms")
+        self.seen = PartitionedTable(self.state / "seen", SEEN_SCHEMA, hour, STATES_KEPT)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        hour = F.col("arrival_hour_ms")
         with cached(delivered_offsets(batch, self.window)) as delivered:
-            first, last = delivered.agg(F.min(hour), F.max(hour)).first()
-            seen = self.seen.read(number).where(hour.between(first, last))
+            parts = self.seen.parts_of(delivered)
+            seen = self.seen.read(number, parts)
             self.add(tally_unseen(delivered, seen), number)
-            self.seen.upsert(mark_seen(delivered, seen), number)
+            self.seen.replace(mark_seen(delivered, seen), number, parts)
 
 
 class ClosedWindows(StreamJob):

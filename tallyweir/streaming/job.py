@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyweir.folders import Folder
 from tallyweir.operators.records import reject_future
-from tallyweir.operators.skew import broadcast_if_small
 from tallyweir.session import WRITE_DEFAULTS, is_local, session_defaults, shared_folder
-from tallyweir.sinks.tables import Snapshots
+from tallyweir.sinks.tables import AppendLog, Snapshots
 from tallyweir.sources.files import follow_files, read_present_files
 from tallyweir.sources.formats import format_named
 from tallyweir.sources.positions import POSITION_SCHEMA, offset_ranges, skip_to
@@ -50,6 +49,9 @@ class StreamJob(ABC):
         self.format = format_named(settings.record_format)
         self.output = Folder(spark, settings.output)
         self.state = Folder(spark, settings.state or shared_folder(spark)) / settings.state_name
+        self.quarantine = AppendLog(
+            self.output / "quarantine", f"{self.format.input_schema}, reason string"
+        )
 
     @property
     def input_schema(self) -> str:
@@ -63,6 +65,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main output as it is stored now. The job need not be running."""
 
+    def side_jobs(self) -> list[StreamJob]:
+        """Further queries that belong to the job, and are ``running`` whenever it is."""
+        return []
+
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume. Arguments are those of Spark's ``trigger``, such as ``availableNow``."""
         # The number of state partitions is fixed for good by the first start.
@@ -78,11 +84,23 @@ class StreamJob(ABC):
             )
             return (writer.trigger(**trigger) if trigger else writer).start()
 
+    def running(self, **trigger) -> AbstractContextManager[list[StreamingQuery]]:
+        """Run the job's query, followed by those of its side jobs, for the length of a block."""
+        return stopping_all(job.start(**trigger) for job in (self, *self.side_jobs()))
+
     def catch_up(self) -> StreamingQuery:
         """Start or resume, process all input that is there now, and stop."""
-        with stopping(self.start(availableNow=True)) as query:
-            query.awaitTermination()
-        return query
+        with self.running(availableNow=True) as queries:
+            for query in queries:
+                query.awaitTermination()
+        return queries[0]
+
+    def follow(self, log: str, schema: str, start_position: str) -> DataFrame:
+        """Stream a topic from a start position, or all files of a folder."""
+        source, options = self.settings.source_format, self.settings.source_options
+        if source == KAFKA:
+            return follow_topic(self.spark, log, self.format.codec, start_position, options)
+        return follow_files(self.spark, log, schema, source, options)
 
     def decoded(self, log: DataFrame) -> DataFrame:
         """All rows as labelled records, each with the ``reason`` to reject it, if any."""
@@ -106,19 +124,14 @@ class StreamJob(ABC):
     def _source(self) -> DataFrame:
         settings = self.settings
         start_position = self._claim_state()
-        if settings.source_format == KAFKA:
-            codec, options = self.format.codec, settings.source_options
-            return follow_topic(self.spark, settings.input, codec, start_position, options)
-
-        location = (self.spark, settings.input, self.input_schema, settings.source_format)
-        log = follow_files(*location, settings.source_options)
-        if start_position == "earliest":
+        log = self.follow(settings.input, self.input_schema, start_position)
+        if start_position == "earliest" or settings.source_format == KAFKA:
             return log
         saved = Snapshots(self.state / "start_offsets", POSITION_SCHEMA)
         if saved.next_number() == 0:
-            saved.write(offset_ranges(read_present_files(*location)))
-        positions = saved.read()
-        return skip_to(log, broadcast_if_small(positions, positions.count()))
+            location = (settings.input, self.input_schema, settings.source_format)
+            saved.write(offset_ranges(read_present_files(self.spark, *location)))
+        return skip_to(log, saved.read())
 
     def _claim_state(self) -> str:
         """Check that state and output are this application's; return its first start position."""
@@ -163,6 +176,13 @@ def stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
         query.stop()
 
 
+@contextmanager
+def stopping_all(queries: Iterable[StreamingQuery]) -> Iterator[list[StreamingQuery]]:
+    """As ``stopping``, for several. If one fails to start, those before it are stopped."""
+    with ExitStack() as stack:
+        yield [stack.enter_context(stopping(query)) for query in queries]
+
+
 def drain(batch: DataFrame) -> None:
     """Run a stateful micro-batch whose output is already stored, so that its state is committed."""
     batch.write.format("noop").mode("append").save()

@@ -11,14 +11,14 @@ from tallyweir.operators.activity import PAUSE_SCHEMA, activity_bursts, pauses
 from tallyweir.operators.changelog import running_counts
 from tallyweir.operators.records import is_usable, with_client
 from tallyweir.operators.sketches import HEAVY_SUMMARY_SCHEMA, heavy_clients, merge_heavy_clients
-from tallyweir.operators.tally import CELL, cell_counts, with_windows
+from tallyweir.operators.tally import CELL, COUNTERS, cell_counts, with_windows
 from tallyweir.schemas import ARRIVAL_ORDER, LOG_COLUMNS
 from tallyweir.session import cached
-from tallyweir.sinks.tables import DELETED, AppendLog, KeyedTable
+from tallyweir.sinks.tables import AppendLog, KeyedTable, PartitionedTable, by_bucket
 from tallyweir.sources.formats import COUNTED_COLUMNS
 from tallyweir.streaming.job import BatchwiseJob, drain
 from tallyweir.streaming.settings import StreamSettings
-from tallyweir.streaming.state import STATES_KEPT, CellTable
+from tallyweir.streaming.state import CLIENT_BUCKETS, STATES_KEPT
 from tallyweir.windows import HOUR_MS, MINUTE_MS
 
 
@@ -32,28 +32,30 @@ class BurstAlerts(BatchwiseJob):
     def __init__(self, spark: SparkSession, settings: StreamSettings, limit: int = 25):
         super().__init__(spark, settings)
         self.limit = limit
-        self.cells = CellTable(self.state / "windows", STATES_KEPT)
         self.alerts = AppendLog(self.output / "alerts", self.schema)
 
     def transform(self, log: DataFrame) -> DataFrame:
-        return with_windows(self.counted(log).select(*COUNTED_COLUMNS), self.window)
+        arrivals = with_windows(self.counted(log).select(*COUNTED_COLUMNS), self.window)
+        totals = arrivals.groupBy(*CELL).agg(F.struct(*cell_counts()).alias("total"))
+        # The arrivals travel beside the new totals, to tell what each cell held before them.
+        return arrivals.unionByName(totals, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        with (
-            cached(batch),
-            cached(batch.groupBy(*CELL).agg(*cell_counts())) as added,
-            cached(self.cells.plus(added, number)) as changed,
-        ):
-            self.cells.upsert(changed, number)
+        earlier = ((F.col("total")[name] - F.col(name)).alias(name) for name in COUNTERS)
+        with cached(batch):
+            arrivals = batch.where(F.isnull("total")).drop("total")
+            full = batch.where(F.col("total.events") >= self.limit).select(*CELL, "total")
+            fullest = full.agg(F.zeroifnull(F.max("total.events"))).first()[0]
             # Only the cells that pass the limit in this batch need their records put in order.
-            was_below = F.zeroifnull("earlier.events") < self.limit
-            passing = changed.where(was_below & (F.col("events") >= self.limit))
-            counts = running_counts(
-                batch.join(passing, list(CELL), "semi"),
-                ARRIVAL_ORDER,
-                earlier=passing.where(F.col("earlier").isNotNull()).select(*CELL, "earlier.*"),
-                cell_rows=passing.agg(F.zeroifnull(F.max("events"))).first()[0],
+            passing = (
+                arrivals.groupBy(*CELL)
+                .agg(*cell_counts())
+                .join(full, list(CELL))
+                .select(*CELL, *earlier)
+                .where(F.col("events") < self.limit)
             )
+            records = arrivals.join(passing, list(CELL), "semi")
+            counts = running_counts(records, ARRIVAL_ORDER, earlier=passing, cell_rows=fullest)
             alerts = counts.where(F.col("events") == self.limit)
             self.alerts.append(alerts.select(*CELL, *LOG_COLUMNS, *int32_counters()), number)
 
@@ -65,17 +67,23 @@ class ClientSilences(BatchwiseJob):
     """Keep in ``silences`` the pauses above ``gap_ms`` in each client's event times.
 
     Late records shorten, split or remove a silence. The table is also the job's state, since a
-    client's pauses say when it was active.
+    client's pauses say when it was active. A batch touches only the ``buckets`` of its clients.
     """
 
-    def __init__(self, spark: SparkSession, settings: StreamSettings, gap_ms: int = 10 * MINUTE_MS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        settings: StreamSettings,
+        gap_ms: int = 10 * MINUTE_MS,
+        buckets: int = CLIENT_BUCKETS,
+    ):
         super().__init__(spark, settings)
         self.gap_ms = gap_ms
-        key = ["client_name", "last_seen"]
-        self.pauses = KeyedTable(self.output / "silences", PAUSE_SCHEMA, key)
+        bucket = by_bucket("client_name", buckets)
+        self.pauses = PartitionedTable(self.output / "silences", PAUSE_SCHEMA, bucket, STATES_KEPT)
 
     def fixed_settings(self) -> dict:
-        return {**super().fixed_settings(), "gap_ms": self.gap_ms}
+        return {**super().fixed_settings(), "gap_ms": self.gap_ms, "part": self.pauses.part}
 
     def transform(self, log: DataFrame) -> DataFrame:
         return self.decoded(log).select("client_name", "event_time", "appended_at")
@@ -84,10 +92,11 @@ class ClientSilences(BatchwiseJob):
         newest = F.greatest(F.max(F.unix_micros("appended_at")), F.lit(self._log_time(number)))
         (log_time,) = batch.agg(newest).first()
         with cached(activity_bursts(batch.where(is_usable()), self.gap_ms)) as bursts:
-            clients = bursts.select("client_name").distinct()
-            with cached(self.pauses.read(number, keys=clients)) as known:
-                changes = _differences(known, pauses(bursts, self.gap_ms, known))
-                self.pauses.upsert(changes, number, note={"log_time_micros": log_time})
+            clients, parts = bursts.select("client_name").distinct(), self.pauses.parts_of(bursts)
+            stored = self.pauses.read(number, parts)
+            known, others = (stored.join(clients, "client_name", how) for how in ("semi", "anti"))
+            updated = pauses(bursts, self.gap_ms, known).unionByName(others)
+            self.pauses.replace(updated, number, parts, note={"log_time_micros": log_time})
 
     def result(self) -> DataFrame:
         """The silences; one that is still going on has a null ``resumed_at``."""
@@ -180,20 +189,3 @@ class HeavyClients(BatchwiseJob):
 
     def result(self) -> DataFrame:
         return heavy_clients(self.summaries.read(), self.resolution)
-
-
-def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The upserts and deletions that turn one table of pauses into another."""
-    is_new = F.col("is_new")
-    before, after = F.min_by("resumed_at", is_new), F.max_by("resumed_at", is_new)
-    return (
-        old.withColumn("is_new", F.lit(False))
-        .unionByName(new.withColumn("is_new", F.lit(True)))
-        .groupBy("client_name", "last_seen")
-        .agg(
-            after.alias("resumed_at"),
-            (~F.bool_or(is_new)).alias(DELETED),
-            ((F.count("*") == 1) | ~before.eqNullSafe(after)).alias("differs"),
-        )
-        .where("differs")
-    )

@@ -1,23 +1,24 @@
-"""Window state per partition that can be inspected while the application is stopped."""
+"""Window state per partition, which holds only what can still change."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweir.functions.labels import LABELS, int32_counters, label_sums
+from tallyweir.functions.labels import LABELS, int32_counters, label_counts, label_sums
+from tallyweir.operators.expiry import PARTITION_CELL, with_expiring_record
 from tallyweir.operators.lateness import is_closed
-from tallyweir.operators.tally import CELL, tally
+from tallyweir.operators.tally import tally
 from tallyweir.session import cached
-from tallyweir.sinks.tables import Snapshots
+from tallyweir.sinks.tables import AppendLog, PartitionedTable
+from tallyweir.sources.formats import COUNTED_COLUMNS
 from tallyweir.streaming.job import BatchwiseJob
 from tallyweir.streaming.settings import StreamSettings
-from tallyweir.streaming.state import STATES_KEPT, PartitionClocks
+from tallyweir.streaming.state import STATES_KEPT, WINDOW_HOUR, PartitionClocks
+from tallyweir.windows import HOUR_MS
 
-_KEY = ("partition_no", *CELL)
 _SCHEMA = """
-    partition_no bigint, client_name string, window_start timestamp,
-    by3 int, by5 int, by15 int, stream_time timestamp"""
+    partition_no bigint, client_name string, window_start timestamp, by3 int, by5 int, by15 int"""
 
 
 class OpenWindows(BatchwiseJob):
@@ -30,25 +31,69 @@ class OpenWindows(BatchwiseJob):
     def __init__(self, spark: SparkSession, settings: StreamSettings):
         super().__init__(spark, settings)
         self.clocks = PartitionClocks(self.state / "clocks", self.window)
-        self.windows = Snapshots(self.state / "windows", _SCHEMA, keep=STATES_KEPT)
+        self.windows = PartitionedTable(self.state / "windows", _SCHEMA, WINDOW_HOUR, STATES_KEPT)
 
     def transform(self, log: DataFrame) -> DataFrame:
-        return self.counted(log).select("partition_no", "client_name", "event_time", "item_type")
+        return self.counted(log).select(*COUNTED_COLUMNS)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         with cached(tally(batch, self.window, by=["partition_no", "client_name"])) as added:
-            newest_events = added.withColumnRenamed("record_time", "event_time")
-            clocks = self.clocks.advance(newest_events, number)
-            still_open = (
-                added.select(*_KEY, *LABELS)
-                .unionByName(self.windows.read(number).drop("stream_time"))
-                .join(clocks, "partition_no")
-                .where(~is_closed(self.window))
-                .groupBy(*_KEY)
-                .agg(*label_sums(), F.max("stream_time").alias("stream_time"))
-            )
-            self.windows.write(still_open.select(*_KEY, *int32_counters(), "stream_time"), number)
+            self.clocks.advance(added.withColumnRenamed("record_time", "event_time"), number)
+            windows, parts = self.changing_windows(added, number)
+            self.windows.replace(windows.where(~is_closed(self.window)), number, parts)
 
     def result(self) -> DataFrame:
         """The saved state itself; the input is not read."""
-        return self.windows.read()
+        number = self.windows.next_number()
+        return self.windows.read(number).join(self.clocks.table.read(number), "partition_no")
+
+    def changing_windows(self, added: DataFrame, number: int) -> tuple[DataFrame, set[int]]:
+        """The hours that a batch adds to or closes, and their windows with the new stream time."""
+        starts = added.select("window_start").union(self._closing_hours(number))
+        parts = self.windows.parts_of(starts)
+        windows = (
+            added.select(*PARTITION_CELL, *LABELS)
+            .unionByName(self.windows.read(number, parts))
+            .groupBy(*PARTITION_CELL)
+            .agg(*label_sums())
+            .select(*PARTITION_CELL, *int32_counters())
+        )
+        return windows.join(self.clocks.table.read(number + 1), "partition_no"), parts
+
+    def _closing_hours(self, number: int) -> DataFrame:
+        """The start of each hour with windows that a partition had open and now has closed."""
+        before = self.clocks.table.read(number).withColumnRenamed("stream_time", "before")
+        was, now = F.unix_millis("before"), F.unix_millis("stream_time")
+        first, last = was - self.window.retention_ms, F.least(was, now - self.window.retention_ms)
+        hours = F.explode(F.sequence(F.floor(first / HOUR_MS), F.floor(last / HOUR_MS)))
+        return (
+            before.join(self.clocks.table.read(number + 1), "partition_no")
+            .where(now > was)
+            .select(hours.alias("hour"))
+            .select(F.timestamp_millis(F.col("hour") * HOUR_MS))
+        )
+
+
+class ExpiringWindows(OpenWindows):
+    """Append each window to ``expired`` as it leaves a partition's state, with the record at fault.
+
+    No list of partitions is needed: each expires its own windows, by its own stream time.
+    """
+
+    def __init__(self, spark: SparkSession, settings: StreamSettings):
+        super().__init__(spark, settings)
+        schema = f"{_SCHEMA}, expired_by_offset bigint, expired_at timestamp"
+        self.expired = AppendLog(self.output / "expired", schema)
+
+    def write_batch(self, batch: DataFrame, number: int) -> None:
+        with cached(batch):
+            in_time = self.clocks.admit(batch.drop("appended_at"), number)
+            with cached(in_time.groupBy(*PARTITION_CELL).agg(*label_counts())) as added:
+                windows, parts = self.changing_windows(added, number)
+                with cached(windows):
+                    ended = windows.where(is_closed(self.window))
+                    self.expired.append(with_expiring_record(ended, batch, self.window), number)
+                    self.windows.replace(windows.where(~is_closed(self.window)), number, parts)
+
+    def result(self) -> DataFrame:
+        return self.expired.read()

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark.sql.streaming import StreamingQuery
@@ -24,21 +25,30 @@ _SLICE_WRITE_DEFAULTS = {**WRITE_DEFAULTS, "spark.sql.maxConcurrentOutputFileWri
 def run_replay(archive: SlicedLog, job_reading: Callable[[str], Job]) -> Job:
     """Stream an archive slice by slice through the job that ``job_reading`` makes for an input.
 
-    One pass files the rows by slice. The job then runs once per slice, on a path pattern that
-    matches that slice and the one before. No micro-batch thus sees part of a slice ahead of the
-    rest, and every run after the first resumes from saved state alone. Returns the stopped job.
+    Every run after the first resumes from saved state alone. Returns the stopped job.
     """
-    spark = archive.rows.sparkSession
+    with delivered(archive) as deliveries:
+        for path in deliveries:
+            job = job_reading(path)
+            job.catch_up()
+    return job
+
+
+@contextmanager
+def delivered(archive: SlicedLog) -> Iterator[list[str]]:
+    """File an archive's rows by slice, in one pass, and give the input path for each run.
+
+    A path matches one slice and the one before, so no micro-batch sees part of a slice ahead of
+    the rest. The files are removed at the end of the block.
+    """
+    spark, names = archive.rows.sparkSession, [f"{SLICE}={n}" for n in range(archive.slices)]
     with scratch_folder(spark, "replay") as inbox:
         with session_defaults(spark, _SLICE_WRITE_DEFAULTS):
             archive.rows.write.parquet(inbox.path, mode="append", partitionBy=SLICE)
-        arrived = []
-        for number in range(archive.slices):
-            arrived.append(f"{SLICE}={number}")
-            (inbox / arrived[-1]).create()
-            job = job_reading(f"{inbox}/{{{','.join(arrived[-2:])}}}")
-            job.catch_up()
-    return job
+        for name in names:
+            (inbox / name).create()
+        pairs = (names[max(0, n - 1) : n + 1] for n in range(archive.slices))
+        yield [f"{inbox}/{{{','.join(pair)}}}" for pair in pairs]
 
 
 def run_on_feed(job: StreamJob, producers: str, seconds: int) -> None:

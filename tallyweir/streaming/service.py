@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyweir.functions.labels import LABELS
 from tallyweir.operators.changelog import LINEAGE_SCHEMA, as_update_log, last_counts, place_updates
-from tallyweir.operators.extent import Extent
-from tallyweir.operators.tally import tally, with_windows
+from tallyweir.operators.tally import CELL, RESULT_KEY, cell_counts, window_bounds, with_windows
 from tallyweir.operators.updates import flatten_updates
 from tallyweir.schemas import ARRIVAL_ORDER, POSITION
 from tallyweir.session import cached
-from tallyweir.sinks.tables import AppendLog
+from tallyweir.sinks.tables import AppendLog, hours_between
 from tallyweir.sinks.topics import send_to_topic
 from tallyweir.sources.formats import accepted, rejected
 from tallyweir.streaming.job import BatchwiseJob
 from tallyweir.streaming.settings import StreamSettings
-from tallyweir.streaming.state import STATES_KEPT, CellTable, PartitionClocks
+from tallyweir.streaming.state import CellTable, Extent, PartitionClocks, summed
+from tallyweir.windows import HOUR_MS
 
 # Each micro-batch has its own range of offsets in every partition of the output log, which this
 # many tasks may share.
 _OFFSETS_PER_BATCH = 1 << 36
 _LANES = 16
 
+# No window starts before 1970.
+_BEFORE_ALL_WINDOWS = -1
+
 
 class ChangelogService(BatchwiseJob):
     """Publish a window's new counts after every record, however late, in order of arrival.
@@ -33,13 +38,10 @@ class ChangelogService(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, settings: StreamSettings):
         super().__init__(spark, settings)
-        self.cells = CellTable(self.state / "windows", STATES_KEPT)
+        self.cells = CellTable(self.state / "windows")
         self.updates = AppendLog(
             self.output / "updates", f"{self.format.output_schema}, {LINEAGE_SCHEMA}"
         )
-        self.quarantine = AppendLog(
-            self.output / "quarantine", f"{self.format.input_schema}, reason string"
-        )
 
     def transform(self, log: DataFrame) -> DataFrame:
         return self.format.sift(self.decoded(log))
@@ -47,40 +49,46 @@ class ChangelogService(BatchwiseJob):
     def write_batch(self, batch: DataFrame, number: int) -> None:
         with cached(batch):
             self.quarantine.append(rejected(batch), number)
-            items = accepted(batch)
-            with cached(tally(items, self.window)) as touched:
-                self._count(items, touched, number)
+            with (
+                cached(self.admit(accepted(batch), number)) as items,
+                cached(items.groupBy(*CELL).agg(*cell_counts())) as added,
+            ):
+                extent = Extent.of(added)
+                stored = self.stored_counts(added, extent, number)
+                self._publish(items, stored, extent, number)
+                self.save_counts(summed(stored, added), extent, number)
         if topic := self.settings.output_topic:
-            stored = self.updates.read_batch(number)
-            send_to_topic(stored, topic, self.format.codec, self.settings.sink_options)
+            published = self.updates.read_batch(number)
+            send_to_topic(published, topic, self.format.codec, self.settings.sink_options)
 
     def result(self) -> DataFrame:
         """All published updates, decoded and flat."""
         return flatten_updates(self.format.decode_updates(self.updates.read()))
 
-    def admit(self, items: DataFrame, number: int, row_count: int) -> DataFrame:
+    def admit(self, items: DataFrame, number: int) -> DataFrame:
         """One row per record and window that it counts in."""
         return with_windows(items, self.window)
 
-    def expired(self, number: int) -> Column | None:
-        """Which windows can no longer change."""
-        return None
+    def stored_counts(self, added: DataFrame, extent: Extent, number: int) -> DataFrame:
+        """The cells, as they were before a batch, of the hours that it adds to."""
+        return self.cells.read(number, extent.parts)
 
-    def _count(self, items: DataFrame, touched: DataFrame, number: int) -> None:
-        extent, partitions = Extent.of(touched), self.settings.output_partitions
+    def save_counts(self, cells: DataFrame, extent: Extent, number: int) -> None:
+        """Store those hours as they are after the batch."""
+        self.cells.replace(cells, number, extent.parts)
+
+    def _publish(self, items: DataFrame, stored: DataFrame, extent: Extent, number: int) -> None:
+        partitions = self.settings.output_partitions
         placed = place_updates(
-            self.admit(items, number, extent.events),
+            items,
             self.order,
-            earlier=self.cells.look_up(touched, extent, number),
+            earlier=stored,
             partitions=partitions,
             lanes=_LANES,
             offsets=range(number * _OFFSETS_PER_BATCH, (number + 1) * _OFFSETS_PER_BATCH),
             lane_rows=extent.fullest_cell + extent.events // (partitions * _LANES),
         )
-        with cached(placed):
-            updates = self.format.encode_updates(as_update_log(placed, self.window))
-            self.updates.append(updates, number)
-            self.cells.upsert(last_counts(placed), number, self.expired(number))
+        self.updates.append(self.format.encode_updates(as_update_log(placed, self.window)), number)
 
 
 class TallyService(ChangelogService):
@@ -88,16 +96,54 @@ class TallyService(ChangelogService):
 
     Each partition is read in offset order, and lateness is judged record by record against its
     stream time. Batch sizes and restarts therefore change no count.
+
+    A window leaves the state once every partition seen so far has closed it. Should a new partition
+    then bring records for it, its counts are taken back from the published updates.
     """
 
     order = POSITION
 
     def __init__(self, spark: SparkSession, settings: StreamSettings):
         super().__init__(spark, settings)
-        self.clocks = PartitionClocks(self.state / "clocks", self.window, settings.input_partitions)
-
-    def admit(self, items: DataFrame, number: int, row_count: int) -> DataFrame:
-        return self.clocks.admit(items, number, row_count)
+        self.clocks = PartitionClocks(self.state / "clocks", self.window)
+
+    def admit(self, items: DataFrame, number: int) -> DataFrame:
+        return self.clocks.admit(items, number)
+
+    def stored_counts(self, added: DataFrame, extent: Extent, number: int) -> DataFrame:
+        stored = super().stored_counts(added, extent, number)
+        _, forgotten = self._horizons(number)
+        if extent.earliest_ms is None or extent.earliest_ms > forgotten:
+            return stored
+        period = (extent.earliest_ms, forgotten + self.window.size_ms)
+        return last_counts(stored.unionByName(self._published_counts(added, period, number)))
+
+    def save_counts(self, cells: DataFrame, extent: Extent, number: int) -> None:
+        was_closed, forgotten = self._horizons(number)
+        closed = self.clocks.closed_until(number, self.settings.input_partitions)
+        closed = _BEFORE_ALL_WINDOWS if closed is None else closed
+        ended = hours_between(was_closed, closed - HOUR_MS) - extent.parts
+        cells = cells.unionByName(self.cells.read(number, ended))
+        self.cells.replace(
+            cells.where(F.unix_millis("window_start") > closed),
+            number,
+            extent.parts | ended,
+            note={"horizons": [closed, max(closed, forgotten)]},
+        )
 
-    def expired(self, number: int) -> Column | None:
-        return self.clocks.closed_everywhere(number)
+    def _horizons(self, before: int) -> list[int]:
+        """Up to what start windows are closed everywhere, and up to what start they once were."""
+        if before == 0:
+            return [_BEFORE_ALL_WINDOWS, _BEFORE_ALL_WINDOWS]
+        return self.cells.commits.note(before - 1)["horizons"]
+
+    def _published_counts(self, cells: DataFrame, period: tuple[int, int], before: int) -> DataFrame:
+        """All states that earlier batches published for ``cells``, at record times in a period."""
+        bounds = (F.timestamp_millis(F.lit(millis)) for millis in period)
+        log = self.updates.read(before).where(F.col("record_time").between(*bounds))
+        start, events = F.col("window_start").alias("start"), F.col("update_no").alias("events")
+        keys = cells.select("client_name", start, *window_bounds(self.window.size_ms))
+        published = flatten_updates(self.format.decode_updates(log)).join(keys, list(RESULT_KEY))
+        return published.select(
+            "client_name", F.col("start").alias("window_start"), *LABELS, events, "record_time"
+        )

@@ -29,8 +29,8 @@ class StreamSettings:
         source_options: Options of that source, such as ``maxBytesPerTrigger`` for files or
             ``kafka.bootstrap.servers`` for a topic.
         state: Folder that holds the state of applications; by default ``spark.checkpoint.dir``.
-        input_partitions: How many partitions the input log has. Windows that are closed in all of
-            them can only be forgotten if this is known.
+        input_partitions: How many partitions the input log has, if known. No window then expires
+            before all have brought a record, which saves restoring it for one that starts late.
         output_partitions: How many partitions an output log gets.
         output_topic: A topic to which an output log is sent as well.
         sink_options: Options of the sink that writes to that topic.

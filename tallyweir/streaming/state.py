@@ -1,74 +1,91 @@
-"""State kept in tables, for the jobs whose results depend on the order of single records.
+"""State in plain tables, for the jobs whose results depend on the order of single records.
 
-Spark's own aggregations see a micro-batch as a whole, and a custom stateful processor would pass
-all records of a hot client or partition through one Python task. These jobs instead scan each
-micro-batch with the batch operators, which split hot groups, and go on from stored values.
+Spark's own aggregations see a micro-batch as a whole. They can tell neither a partition's clock at
+one record nor the greatest time that a window held before the batch, and a stateful processor
+would pass a hot partition or client through one Python task. These jobs instead scan each
+micro-batch with the batch operators, which split hot groups, and merge the result into tables that
+are partitioned by hour. A batch reads and writes only the hours that it touches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Collection
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.folders import Folder
-from tallyweir.operators.extent import Extent
-from tallyweir.operators.lateness import CLOCK_SCHEMA, advance_clocks, is_closed, on_time
-from tallyweir.operators.skew import broadcast_if_small
-from tallyweir.operators.tally import CELL, CELL_BY_TIME, CELL_SCHEMA, COUNTERS
-from tallyweir.sinks.tables import KeyedTable, Snapshots
+from tallyweir.operators.lateness import CLOCK_SCHEMA, advance_clocks, on_time
+from tallyweir.operators.tally import CELL, CELL_SCHEMA, cell_sums
+from tallyweir.sinks.tables import PartitionedTable, Snapshots, by_hour
 from tallyweir.windows import WindowSpec
 
 # A crash takes a job back by one micro-batch. Older states are kept for whoever is reading them.
-STATES_KEPT = 20
+STATES_KEPT = 5
 
+# Tables without a time in their key are partitioned by a hash of the client instead.
+CLIENT_BUCKETS = 32
 
-class CellTable(KeyedTable):
-    """The counts so far of every cell."""
+WINDOW_HOUR = by_hour("unix_millis(window_start)")
+
+
+class Extent(NamedTuple):
+    """The size of a batch of new cells, and the stored ones that it has to meet."""
+
+    events: int
+    fullest_cell: int
+    earliest_ms: int | None
+    parts: set[int]
 
-    def __init__(self, folder: Folder, keep: int | None = None):
-        super().__init__(folder, CELL_SCHEMA, CELL_BY_TIME, keep)
+    @classmethod
+    def of(cls, cells: DataFrame) -> Extent:
+        events, fullest_cell, earliest_ms, parts = cells.agg(
+            F.sum("events"),
+            F.max("events"),
+            F.min(F.unix_millis("window_start")),
+            F.collect_set(F.expr(WINDOW_HOUR)),
+        ).first()
+        return cls(events or 0, fullest_cell or 0, earliest_ms, set(parts))
 
-    def look_up(self, cells: DataFrame, extent: Extent, number: int) -> DataFrame:
-        """The counts that some ``cells`` had before batch ``number``, if they had any."""
-        keys = broadcast_if_small(cells.select(*CELL), extent.cells)
-        return self.read(number, keys).where(extent.on_its_days)
 
-    def plus(self, added: DataFrame, number: int) -> DataFrame:
-        """A batch's cached cells on top of the stored ones, which stay at hand as ``earlier``."""
-        stored = self.look_up(added, Extent.of(added), number)
-        earlier = stored.select(*CELL, F.struct(*COUNTERS, "record_time").alias("earlier"))
-        return added.join(earlier, list(CELL), "left").withColumns(
-            {
-                **{name: F.col(name) + F.zeroifnull(f"earlier.{name}") for name in COUNTERS},
-                "record_time": F.greatest("record_time", "earlier.record_time"),
-            }
-        )
+class CellTable(PartitionedTable):
+    """The counts so far of every cell."""
+
+    def __init__(self, folder: Folder):
+        super().__init__(folder, CELL_SCHEMA, WINDOW_HOUR, STATES_KEPT)
+
+    def add(self, cells: DataFrame, number: int, parts: Collection[int]) -> None:
+        """Add the cells of a batch, which lie in ``parts``, to the stored ones."""
+        self.replace(summed(self.read(number, parts), cells), number, parts)
 
 
 class PartitionClocks:
     """Each input partition's stream time."""
 
-    def __init__(self, folder: Folder, window: WindowSpec, partitions: int | None = None):
+    def __init__(self, folder: Folder, window: WindowSpec):
         self.table = Snapshots(folder, CLOCK_SCHEMA, keep=STATES_KEPT)
         self.window = window
-        self.partitions = partitions
 
     def advance(self, items: DataFrame, number: int) -> DataFrame:
         """Save and return the clocks as they are after a batch."""
         return self.table.write(advance_clocks(self.table.read(number), items), number)
 
-    def admit(self, items: DataFrame, number: int, row_count: int) -> DataFrame:
-        """Advance the clocks by a batch, and return its records per window they are in time for."""
+    def admit(self, items: DataFrame, number: int) -> DataFrame:
+        """Advance the clocks by a cached batch, and give its records per window still open."""
         self.advance(items, number)
-        return on_time(items, self.window, self.table.read(number), row_count)
+        return on_time(items, self.window, self.table.read(number), items.count())
 
-    def closed_everywhere(self, number: int) -> Column | None:
-        """Whether no partition can add to a window after batch ``number``; None if unknowable.
+    def closed_until(self, number: int, partitions: int | None = None) -> int | None:
+        """Up to what start, in epoch milliseconds, windows are closed everywhere after a batch.
 
-        A partition that has brought nothing yet has closed no window.
+        None while no partition, or fewer than the expected ``partitions``, has brought a record.
         """
-        if self.partitions is None:
-            return None
-        slowest = F.when(F.count("*") >= self.partitions, F.min("stream_time"))
-        closed = is_closed(self.window, self.table.read(number + 1).agg(slowest).scalar())
-        return F.coalesce(closed, F.lit(False))
+        clocks = self.table.read(number + 1)
+        seen, slowest = clocks.agg(F.count("*"), F.min(F.unix_millis("stream_time"))).first()
+        return slowest - self.window.retention_ms if seen >= (partitions or 1) else None
+
+
+def summed(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """Two tables of cells as one."""
+    return added.unionByName(stored).groupBy(*CELL).agg(*cell_sums())

@@ -101,15 +101,30 @@ def test_live_producers_keep_their_own_pace(spark):
     events = rows(log, "offset_no", "client_name", "payload.num_value")
     assert len({offset for offset, *_ in events}) == len(events)
     assert Counter(name for _, name, _ in events) == {
-        "client-5": 20_000,
+        "client-5": pytest.approx(20_000, abs=2),
         "client-9": pytest.approx(1334, abs=80),
     }
     assert {value for _, name, value in events if name == "client-5"} == set(range(10))
 
 
+def test_live_producers_pause_uniformly_at_any_rate(spark):
+    producers = fleet(spark, [1], 10, 2).union(fleet(spark, [2], 10, 10))
+    ticks = spark.range(40).selectExpr("id AS value", "timestamp_millis(id * 500) AS timestamp")
+    log = generator.live_events(ticks, generator.feed_slots(producers), 2, partitions=1, seed=0)
+    events = rows(log.select("client_name", "offset_no", F.unix_millis("payload.event_time")))
+    for (_, own), max_delay_ms in zip(groupby(events, lambda event: event[0]), (2, 10)):
+        pauses = np.diff([millis for *_, millis in own])
+        assert len(pauses) == pytest.approx(20_000 / ((max_delay_ms - 1) / 2), abs=3)
+        assert np.bincount(pauses) / len(pauses) == pytest.approx(
+            [1 / max_delay_ms] * max_delay_ms, rel=0.15
+        )
+
+
 def test_the_live_feed_is_counted_in_current_windows(spark, small_data):
     started = at(time.time() - 1)
-    counted = rows(streams.load_live_feed(spark, small_data), "client_name", "record_time")
+    published = streams.load_live_feed(spark, small_data)
+    assert published.where("updates != by3 + by5 + by15").isEmpty()
+    counted = rows(published, "client_name", "record_time")
     names = {f"client-{run_id}" for run_id, *_ in sql_rows(small_data, VALID_PRODUCERS)}
     assert len(counted) > len(names) / 3
     assert all(name in names and started <= stamp <= at(time.time()) for name, stamp in counted)

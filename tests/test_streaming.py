@@ -9,7 +9,7 @@ from tallyweir.operators.updates import audit, compact, latest_per_client
 from tallyweir.plans import streams, tallies
 from tallyweir.plans.inputs import table, table_path
 from tallyweir.plans.streams_sql import WATERMARK_BOUNDS
-from tallyweir.sinks.tables import KeyedTable
+from tallyweir.session import session_defaults
 from tallyweir.sources import replay
 from tallyweir.sources.files import follow_files
 from tallyweir.streaming import counts, monitors
@@ -19,7 +19,7 @@ from tallyweir.streaming.service import ChangelogService, TallyService
 from tests.compare import rows, sql_rows
 from tests.frames import frame
 from tests.harness import Harness
-from tests.tables import DAY, at, input_rows
+from tests.tables import DAY, at, frame_of, input_rows
 
 
 def test_the_pipeline_streams_to_the_same_counts_as_in_batch(spark, hostile_data, tmp_path):
@@ -37,16 +37,25 @@ def test_the_pipeline_streams_to_the_same_counts_as_in_batch(spark, hostile_data
     assert sorted(latest.values()) == rows(tallies.tally_hopping(spark, hostile_data))
 
 
-def test_a_larger_archive_is_replayed_in_more_slices(spark, hostile_data, monkeypatch):
+def test_a_larger_archive_is_replayed_in_more_slices(spark, hostile_data):
     archive = table(spark, hostile_data, "input_log")
     assert replay.slice_count(archive, at_least=3) == 3
-    rows_per_core = archive.count() / spark.sparkContext.defaultParallelism
-    monkeypatch.setattr(replay, "_ROWS_PER_CORE", rows_per_core / 8.5)
-    assert replay.slice_count(archive, at_least=3) == 9
-    streamed = streams.tally_table_upsert(spark, hostile_data)
+    with session_defaults(spark, {replay.SLICE_ROWS_SETTING: str(int(archive.count() / 8.5))}):
+        assert replay.slice_count(archive, at_least=3) == 9
+        streamed = streams.tally_table_upsert(spark, hostile_data)
     assert rows(streamed) == rows(tallies.tally_tumbling(spark, hostile_data))
 
 
+def test_a_stray_date_and_a_gap_in_the_offsets_leave_the_slices_even(spark):
+    log = [(n % 2, n, at(20_000 * DAY + n), "a", None) for n in range(3000)]
+    log += [(0, -1, at(0), "a", None), (1, 2**40, at(20_001 * DAY), "a", None)]
+    archive = frame_of(spark, schemas.INPUT_LOG, log)
+    by_arrival = replay.slices_by_arrival(archive, replay.arrival_cuts(archive, 5))
+    for sliced in (by_arrival, replay.slices_by_offset(archive, 5)):
+        sizes = rows(sliced.rows.groupBy(replay.SLICE).count())
+        assert sizes == [(number, pytest.approx(600, abs=20)) for number in range(5)]
+
+
 def test_the_service_survives_a_crash_after_each_of_its_writes(spark, tmp_path, monkeypatch):
     service = Harness(spark, tmp_path, TallyService, app_id="Edge-Tally")
     service.add(("a", 3, at(2 * DAY + 9)), ("a", 5, None)).run()
@@ -104,11 +113,10 @@ def test_consumers_can_follow_what_the_service_publishes(spark, tmp_path):
     assert restored.run(*LABELS, "origin") == [(3, 2, 2, "both")]
 
 
-@pytest.mark.parametrize(("partitions", "windows_kept"), [(2, 1), (3, 2)])
+@pytest.mark.parametrize(("partitions", "windows_kept"), [(None, 1), (2, 1), (3, 2)])
 def test_a_window_is_forgotten_once_closed_in_every_partition(
-    spark, tmp_path, monkeypatch, partitions, windows_kept
+    spark, tmp_path, partitions, windows_kept
 ):
-    monkeypatch.setattr(KeyedTable, "FAN_IN", 2)
     stream = Harness(spark, tmp_path, TallyService, input_partitions=partitions)
     stream.add(("a", 3, at(0)), ("a", 3, at(2 * DAY))).run()
     stream.add(("a", 5, at(1)), ("a", 5, at(2 * DAY)), partition=1).run()
@@ -193,7 +201,7 @@ def test_a_batch_may_touch_any_number_of_days(spark, tmp_path):
 def test_an_alert_is_raised_once_by_the_record_that_reaches_the_limit(spark, tmp_path, monkeypatch):
     stream = Harness(spark, tmp_path, monitors.BurstAlerts, 3)
     assert stream.add(("a", 3, at(0)), ("a", 5, at(1))).run() == []
-    stream.add(("a", 15, at(2)), ("a", 3, at(3))).crash(monkeypatch, after_writes=2)
+    stream.add(("a", 15, at(2)), ("a", 3, at(3))).crash(monkeypatch, after_writes=1)
     assert stream.add(("a", 3, at(4))).run("offset_no", *LABELS) == [(2, 1, 1, 1)]
 
 

@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 
 from tallyweir.folders import Folder, scratch_folder
 from tallyweir.session import shared_folder
-from tallyweir.sinks.tables import DELETED, AppendLog, KeyedTable, Snapshots, publish, read_table
+from tallyweir.sinks.tables import (
+    DELETED,
+    AppendLog,
+    KeyedTable,
+    PartitionedTable,
+    Snapshots,
+    publish,
+    read_table,
+    superseded_folders,
+)
 from tallyweir.sources.files import read_files
 from tests.compare import rows
 from tests.tables import frame_of
@@ -65,11 +74,30 @@ def test_a_keyed_table_acts_like_a_dictionary_through_its_folds(spark, tmp_path)
     )
 
 
-def test_folding_forgets_expired_keys(spark, tmp_path):
-    table = QuicklyFolded(Folder(spark, tmp_path), "id bigint", ["id"])
-    table.upsert(spark.range(3), 0)
-    table.upsert(spark.range(3, 5), 1, expired=F.col("id") < 2)
-    assert rows(table.read()) == [(2,), (3,), (4,)]
+def test_a_long_log_is_read_through_few_markers(spark, tmp_path, monkeypatch):
+    for number in range(13):
+        log = AppendLog(Folder(spark, tmp_path), "id bigint")
+        assert log.next_number() == number
+        log.append(spark.range(number, number + 1), number)
+    read_json, opened = Folder.read_json, []
+    monkeypatch.setattr(Folder, "read_json", lambda *args: opened.append(args) or read_json(*args))
+    assert rows(AppendLog(Folder(spark, tmp_path), "id bigint").read()) == list(zip(range(13)))
+    assert len(opened) == 3
+
+
+def test_a_partitioned_table_replaces_reads_and_frees_single_parts(spark, tmp_path):
+    table = PartitionedTable(Folder(spark, tmp_path), "id bigint", "id % 3", keep=2)
+    table.replace(spark.range(6), 0, {0, 1, 2})
+    table.replace(spark.range(7, 8), 1, {1, 2})
+    table.replace(spark.range(100), 1, {0, 1, 2})
+    assert rows(table.read(1)) == list(zip(range(6)))
+    assert rows(read_table(spark, str(tmp_path))) == [(0,), (3,), (7,)]
+    assert all("part=1" in path for path in table.read(parts={1, 2}).inputFiles())
+    assert [path[-6:] for path in superseded_folders(spark, str(tmp_path))] == ["part=1", "part=2"]
+
+    table.replace(spark.range(0), 2, set())
+    assert rows(table.read(2)) == rows(table.read()) == [(0,), (3,), (7,)]
+    assert sorted(path.name for path in tmp_path.glob("parts-*/part=*")) == ["part=0", "part=1"]
 
 
 def test_any_table_can_be_read_by_its_path_alone(spark, tmp_path):
@@ -86,10 +114,12 @@ def test_any_table_can_be_read_by_its_path_alone(spark, tmp_path):
         read_table(spark, str(tmp_path))
 
 
-def test_a_writer_frees_only_its_own_superseded_versions(spark, tmp_path):
-    Snapshots(Folder(spark, tmp_path), "id bigint", keep=2).write(spark.range(1))
-    table = Snapshots(Folder(spark, tmp_path), "id bigint", keep=2)
+def test_a_process_frees_only_its_own_superseded_versions(spark, tmp_path, monkeypatch):
+    with monkeypatch.context() as earlier_process:
+        earlier_process.setattr("tallyweir.sinks.commits._own_writes", {})
+        Snapshots(Folder(spark, tmp_path), "id bigint", keep=2).write(spark.range(1))
     for size in range(2, 6):
+        table = Snapshots(Folder(spark, tmp_path), "id bigint", keep=2)
         table.write(spark.range(size))
     assert sorted(int(path.name.split("-")[1]) for path in tmp_path.glob("version-*")) == [0, 3, 4]
     assert [table.read(before).count() for before in (4, 5)] == [4, 5]
