@@ -9,19 +9,29 @@ import os
 import signal
 import threading
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from tallyweir.jobs import conversions, counting, load, maintenance, training
+from tallyweir.jobs import catching_up, conversions, counting, load, maintenance, training
 from tallyweir.options import ENVIRONMENT_PREFIX, OPTIONS, resolve, setting_name
 from tallyweir.plans.catalog import named_plans
 from tallyweir.session import build_session
-from tallyweir.sinks.tables import publish, read_table
-from tallyweir.streaming import consumer, counts, feed, monitors, open_windows, service
-from tallyweir.streaming.job import StreamJob, stopping
+from tallyweir.sinks.tables import publish, read_table, superseded_folders
+from tallyweir.streaming import (
+    consumer,
+    counts,
+    deadlines,
+    feed,
+    monitors,
+    open_windows,
+    service,
+    stages,
+)
+from tallyweir.streaming.job import StreamJob, stopping_all
 from tallyweir.streaming.settings import StreamSettings
 from tallyweir.windows import WindowSpec
 
@@ -37,6 +47,10 @@ JOBS: dict[str, Callable] = {
     "stream-redelivery-safe": counts.RedeliverySafeCounts,
     "stream-restored": counts.RestoredCounts,
     "stream-open-windows": open_windows.OpenWindows,
+    "stream-expiry": open_windows.ExpiringWindows,
+    "stream-label": stages.LabellingStage,
+    "stream-count-labels": stages.CountingStage,
+    "stream-deadlines": deadlines.PublishDeadlines,
     "stream-alerts": monitors.BurstAlerts,
     "stream-silences": monitors.ClientSilences,
     "stream-peaks": monitors.HourlyPeaks,
@@ -47,9 +61,10 @@ JOBS: dict[str, Callable] = {
     "backfill": counting.backfill,
     "count-json": counting.count_json,
     "count-deployments": counting.count_deployments,
-    "catch-up": counting.catch_up,
+    "catch-up": catching_up.catch_up,
     "rebuild-updates": counting.rebuild_updates,
     "list-late": counting.list_late_records,
+    "reconcile": counting.reconcile_output,
     "roll-up": counting.roll_up_counts,
     "active-clients": counting.estimate_active_clients,
     "load-day": maintenance.load_day,
@@ -61,12 +76,15 @@ JOBS: dict[str, Callable] = {
     "decode-json": conversions.decode_json,
     "encode-wire": conversions.encode_wire,
     "export-json": conversions.export_json,
+    "migrate-schemas": conversions.migrate_schemas,
+    "relay-updates": conversions.relay_updates,
     "repartition": conversions.repartition,
     "compact-updates": conversions.compact_updates,
     "train-forecast": training.train_forecast,
     "train-faults": training.train_fault_model,
     "score-anomalies": training.score_anomalies,
     "show": read_table,
+    "superseded": superseded_folders,
 }
 
 _WINDOW_OPTIONS = ("window_size", "window_step", "window_grace")
@@ -87,10 +105,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"tallyweir {flags.command}")
     outcome = job(spark, **arguments)
+    if isinstance(outcome, StreamJob) and flags.show:
+        outcome = outcome.result()
     if isinstance(outcome, StreamJob):
-        outcome = outcome.result() if flags.show else outcome.start(**_trigger(flags))
-    if isinstance(outcome, StreamingQuery):
-        _run_until_stopped(outcome, flags.explain)
+        _run_until_stopped(outcome.running(**_trigger(flags)), flags.explain)
+    elif isinstance(outcome, StreamingQuery):
+        _run_until_stopped(stopping_all([outcome]), flags.explain)
+    elif isinstance(outcome, list):
+        print(*outcome, sep="\n")
     elif flags.explain:
         outcome.explain("formatted")
     elif flags.show or "output" not in values:
@@ -181,18 +203,18 @@ def _trigger(flags: argparse.Namespace) -> dict[str, Any]:
     return {"processingTime": flags.interval} if flags.interval else {}
 
 
-def _run_until_stopped(query: StreamingQuery, explain: bool) -> None:
-    """Report on the query until it ends, and stop it cleanly when the process is asked to."""
+def _run_until_stopped(job: AbstractContextManager[list[StreamingQuery]], explain: bool) -> None:
+    """Report on a job's first query until all end, and stop them cleanly when asked to."""
     asked_to_stop = threading.Event()
     handlers = {
         number: signal.signal(number, lambda *_: asked_to_stop.set())
         for number in (signal.SIGINT, signal.SIGTERM)
     }
     try:
-        with stopping(query):
-            for seen, progress in enumerate(_finished_batches(query, asked_to_stop)):
+        with job as queries:
+            for seen, progress in enumerate(_finished_batches(queries, asked_to_stop)):
                 if explain and not seen:
-                    query.explain()
+                    queries[0].explain()
                 sizes = (progress.batchId, progress.numInputRows, progress.batchDuration)
                 logger.info("batch %d read %d rows and took %d ms", *sizes)
     finally:
@@ -201,12 +223,13 @@ def _run_until_stopped(query: StreamingQuery, explain: bool) -> None:
 
 
 def _finished_batches(
-    query: StreamingQuery, asked_to_stop: threading.Event
+    queries: Sequence[StreamingQuery], asked_to_stop: threading.Event
 ) -> Iterator[StreamingQueryProgress]:
     """The newest micro-batch with input whenever there is another, looking once a second."""
     reported, has_ended = None, False
     while not has_ended and not asked_to_stop.is_set():
-        has_ended, progress = query.awaitTermination(1), query.lastProgress
+        has_ended = all([query.awaitTermination(1) for query in queries])
+        progress = queries[0].lastProgress
         if progress and progress.numInputRows and progress.batchId != reported:
             reported = progress.batchId
             yield progress

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir import schemas
 from tallyweir.functions.labels import LABELS
+from tallyweir.functions.times import period_start
 from tallyweir.operators.logs import repartition_log
 from tallyweir.operators.records import flatten_input, flatten_labelled
-from tallyweir.operators.updates import compact
+from tallyweir.operators.tally import RESULT_KEY
+from tallyweir.operators.updates import compact, flatten_updates
 from tallyweir.schemas import LOG_COLUMNS, POSITION
 from tallyweir.sinks.tables import publish
 from tallyweir.sources import codecs
@@ -86,11 +90,75 @@ def export_json(spark: SparkSession, input: str, output: str) -> DataFrame:
 
 
 def repartition(spark: SparkSession, input: str, output: str, partitions: int = 32) -> DataFrame:
-    """Copy an input log to ``log``, with one folder per new partition and each client in one."""
-    moved = repartition_log(read_files(spark, input, schemas.INPUT_LOG), partitions)
+    """Copy an input log to ``log``, with one folder per new partition and each client in one.
+
+    The copy is an input log itself. It keeps each record's old position as ``source_partition_no``
+    and ``source_offset_no``.
+    """
+    moved = (
+        repartition_log(read_files(spark, input, schemas.INPUT_LOG), partitions)
+        .withColumnsRenamed({name: f"source_{name}" for name in POSITION})
+        .withColumnRenamed("new_offset", "offset_no")
+        .withColumn("partition_no", F.col("new_partition").cast("long"))
+    )
     return publish(moved, f"{output}/log", ["new_partition"])
 
 
+def migrate_schemas(
+    spark: SparkSession,
+    input: str,
+    output: str,
+    key_ids: Sequence[int] = (codecs.INPUT_KEY.schema_id,),
+    value_ids: Sequence[int] = (codecs.INPUT_VALUE.schema_id,),
+) -> DataFrame:
+    """Rewrite a binary log to ``frames`` under the first of each list of compatible schema ids.
+
+    Rows with an unreadable frame go to ``quarantine`` with their bytes. Both tables say which ids a
+    row's readable frames had, and its ``status``; they are returned as one.
+    """
+    codec = codecs.WireCodec({codecs.INPUT_KEY: key_ids, codecs.INPUT_VALUE: value_ids})
+    log = read_files(spark, input, schemas.WIRE_LOG)
+    key, value = F.col("key_status"), F.col("value_status")
+    readable = key.isin(codecs.OK, codecs.MISSING) & value.isin(codecs.OK, codecs.MISSING)
+    outdated = (F.col("key_schema") != key_ids[0]) | (F.col("value_schema") != value_ids[0])
+    status = F.when(~readable, "quarantined").when(outdated, "migrated").otherwise("current")
+    found_ids = {
+        "key_schema": F.when(key == codecs.OK, codecs.frame_schema_id("key_bytes")),
+        "value_schema": F.when(value == codecs.OK, codecs.frame_schema_id("value_bytes")),
+    }
+    judged = codecs.decode_pairs(log, codec).withColumns(found_ids).withColumn("status", status)
+    current = {
+        "key_bytes": codec.encode(codecs.INPUT_KEY),
+        "value_bytes": codec.encode(codecs.INPUT_VALUE),
+    }
+    columns = (*log.columns, "key_schema", "value_schema", "status")
+    unreadable = judged.where(~readable).select(*columns, "key_status", "value_status")
+    quarantine = publish(unreadable, f"{output}/quarantine")
+    frames = judged.where(readable).withColumns(current).select(*columns)
+    return publish(frames, f"{output}/frames").unionByName(quarantine.select(*columns))
+
+
+def relay_updates(spark: SparkSession, input: str, output: str) -> DataFrame:
+    """Write each record of a typed output log to ``messages`` as binary frames with a record time.
+
+    A frame cannot hold a null field, so keys that have one go to ``quarantine``. Returns the
+    messages as a consumer decodes them.
+    """
+    log, wire = read_files(spark, input, schemas.OUTPUT_LOG), format_named("wire")
+    key_fields = (F.col("msg_key")[name] for name in RESULT_KEY)
+    incomplete = F.isnotnull("msg_key") & F.concat(*key_fields).isNull()
+    refused = log.where(incomplete).distinct().withColumn("reason", F.lit("null_field"))
+    publish(refused, f"{output}/quarantine")
+    messages = wire.encode_updates(flatten_updates(log.where(~incomplete)).distinct()).select(
+        *LOG_COLUMNS,
+        "key_bytes",
+        F.when(~F.col("is_delete"), F.col("value_bytes")).alias("value_bytes"),
+        period_start("record_time", 1).alias("record_time"),
+    )
+    written = publish(messages, f"{output}/messages")
+    return codecs.decode_pairs(written, wire.codec, codecs.OUTPUT_KEY, codecs.OUTPUT_VALUE)
+
+
 def compact_updates(
     spark: SparkSession, input: str, output: str, record_format: str = "typed"
 ) -> DataFrame:

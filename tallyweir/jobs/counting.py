@@ -13,7 +13,8 @@ from tallyweir import schemas
 from tallyweir.functions.labels import int32_counters
 from tallyweir.functions.times import utc_date
 from tallyweir.operators.changelog import update_log
-from tallyweir.operators.lateness import dropped_records
+from tallyweir.operators.lateness import dropped_records, tally_on_time
+from tallyweir.operators.reconciliation import reconcile
 from tallyweir.operators.series import GRAINS, roll_up
 from tallyweir.operators.sketches import active_clients, hourly_client_sketches
 from tallyweir.operators.tally import (
@@ -24,12 +25,11 @@ from tallyweir.operators.tally import (
     window_bounds,
     with_windows,
 )
-from tallyweir.session import cached, empty_table, materialize
+from tallyweir.session import cached, empty_table
 from tallyweir.sinks.tables import publish
 from tallyweir.sources import codecs
-from tallyweir.sources.files import read_countable, read_files
+from tallyweir.sources.files import read_countable, read_files, read_updates
 from tallyweir.sources.formats import COUNTED_COLUMNS, accepted, format_named, rejected
-from tallyweir.sources.positions import resume_positions, unread_by_application
 from tallyweir.sources.settings_tables import deployment_windows, in_passes
 from tallyweir.windows import DEFAULT_WINDOW, WindowSpec
 
@@ -113,35 +113,11 @@ def count_deployments(spark: SparkSession, input: str, deployments: str, output:
         for windows in in_passes(accepted_windows)
     )
     nothing = empty_table(spark, f"app_id string, {RESULT_SCHEMA}")
-    return _publish_per_application(reduce(DataFrame.unionByName, passes, nothing), output)
-
-
-def catch_up(
-    spark: SparkSession,
-    input: str,
-    commits: str,
-    deployments: str,
-    output: str,
-    window: WindowSpec = DEFAULT_WINDOW,
-) -> DataFrame:
-    """Count what every stopped application has yet to read.
-
-    Writes ``counts``, with one folder per application, and only then the new ``positions``. A run
-    that fails in between therefore loses no record.
-    """
-    positions = materialize(
-        resume_positions(
-            read_files(spark, input, schemas.INPUT_LOG),
-            read_files(spark, commits, schemas.OFFSET_COMMITS),
-            read_files(spark, deployments, schemas.DEPLOYMENTS),
-        )
-    )
-    unread = unread_by_application(read_countable(spark, input), positions)
-    results = as_results(tally(unread, window, ["app_id", "client_name"]), window, ["app_id"])
-    counts = _publish_per_application(results, output)
-    reached = positions.drop("resume_offset").withColumn("committed_at", F.current_timestamp())
-    publish(reached, f"{output}/positions")
-    return counts
+    # A folder name cannot hold every id, so it gets a readable start and a digest of the whole.
+    readable = F.regexp_replace(F.left("app_id", F.lit(32)), "[^A-Za-z0-9_]", "_")
+    folder = F.concat_ws("-", readable, F.left(F.sha2("app_id", 256), F.lit(16)))
+    filed = reduce(DataFrame.unionByName, passes, nothing).withColumn("app", folder)
+    return publish(filed, f"{output}/counts", ["app"]).drop("app")
 
 
 def list_late_records(
@@ -151,6 +127,18 @@ def list_late_records(
     return publish(dropped_records(read_countable(spark, input), window), f"{output}/late")
 
 
+def reconcile_output(
+    spark: SparkSession,
+    input: str,
+    published: str,
+    output: str,
+    window: WindowSpec = DEFAULT_WINDOW,
+) -> DataFrame:
+    """Recount an application's input, and write where its published table differs to ``faults``."""
+    recount = as_results(tally_on_time(read_countable(spark, input), window), window)
+    return publish(reconcile(recount, read_updates(spark, published)), f"{output}/faults")
+
+
 def roll_up_counts(
     spark: SparkSession, input: str, output: str, window: WindowSpec = DEFAULT_WINDOW
 ) -> DataFrame:

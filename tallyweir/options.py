@@ -35,6 +35,10 @@ def _duration(value: str | int) -> int:
     return parse_duration(str(value))
 
 
+def _integers(value: str | list[int]) -> list[int]:
+    return list(map(int, value.split(",") if isinstance(value, str) else value))
+
+
 def _date(value: str | date) -> date:
     return date.fromisoformat(str(value))
 
@@ -50,7 +54,7 @@ OPTIONS = {
     "window_size": Option("length of a window, like '20 seconds', '1h' or '1500' (default 20s)"),
     "window_step": Option("time between the starts of two windows (default 20s)"),
     "window_grace": Option("time a window stays open after its end (default 24h less its size)"),
-    "record_format": Option("typed, labelled, json, wire, or like wire:1,2,3,4 for other ids"),
+    "record_format": Option("typed, labelled, json, wire, labelled-wire, or like wire:1,2+7,3,4"),
     "app_id": Option("the application's name, which also names its state"),
     "start_position": Option("where to begin at the first start: latest or earliest"),
     "source_format": Option("Spark data source that reads the input: a file format, or kafka"),
@@ -60,10 +64,10 @@ OPTIONS = {
     "sink_options": Option("options of the topic's or the feed's sink, as TOML", flatten_options),
     "max_lead_ms": Option("reject records dated further than this after their arrival", _duration),
     "state": Option("folder that holds the state of streaming jobs"),
-    "input_partitions": Option("partitions of the input log; lets closed windows expire", int),
+    "input_partitions": Option("no window expires until this many partitions are seen", int),
     "output_partitions": Option("partitions of the output log", int),
     "partitions": Option("partitions of the log to write", int),
-    "published": Option("output log from which to restore the counts"),
+    "published": Option("output log that an application has published"),
     "commits": Option("table of saved read positions"),
     "deployments": Option("table of the applications' settings"),
     "producers": Option("table of producer starts"),
@@ -73,6 +77,10 @@ OPTIONS = {
     "events_each": Option("events per producer", int),
     "interval": Option("time between micro-batches, like '10 seconds'"),
     "limit": Option("count in one window that raises an alert", int),
+    "deadline_ms": Option("time within which a record's result must be published", _duration),
+    "buckets": Option("parts into which a table of clients is hashed", int),
+    "key_ids": Option("accepted schema ids of keys, like 11,267; the first is written", _integers),
+    "value_ids": Option("accepted schema ids of values, likewise", _integers),
     "gap_ms": Option("pause that counts as a silence", _duration),
     "resolution": Option("report clients above about one part in this many", int),
     "table": Option("folder of a table or log that a job wrote"),

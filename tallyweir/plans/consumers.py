@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweir.jobs.conversions import compact_updates
+from tallyweir.jobs.counting import reconcile_output
 from tallyweir.operators import updates
 from tallyweir.plans.inputs import published_updates, table_path
 from tallyweir.session import new_workspace
@@ -39,3 +40,9 @@ def output_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def output_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's totals as a consumer saw them at the end of each day."""
     return updates.daily_snapshots(published_updates(spark, data_dir))
+
+
+def output_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The windows in which a published table differs from a recount of the same input."""
+    logs = table_path(data_dir), table_path(data_dir, "published_log")
+    return reconcile_output(spark, *logs, new_workspace(spark, "reconciled"))

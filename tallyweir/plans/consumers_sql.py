@@ -1,6 +1,6 @@
 """The results of ``consumers`` in DuckDB SQL."""
 
-from tallyweir.plans.inputs_sql import UPDATES
+from tallyweir.plans.inputs_sql import INPUT, PUBLISHED, UPDATES, bounds, counters
 
 _RESULT = "client_name, window_start, window_stop, by3, by5, by15, record_time"
 _TIMED = "client_name IS NOT NULL AND record_time IS NOT NULL AND NOT is_delete"
@@ -57,3 +57,17 @@ states AS (
         PARTITION BY snapshot_date, client_name, window_start, window_stop
         ORDER BY partition_no DESC, offset_no DESC) = 1)
 SELECT snapshot_date, client_name, {CLIENT_TOTALS} FROM states WHERE NOT is_delete GROUP BY ALL"""
+
+OUTPUT_RECONCILE = f"""
+WITH {INPUT}, {PUBLISHED},
+recount AS (
+    SELECT client_name, {bounds()}, {counters()}
+    FROM judged WHERE NOT late GROUP BY client_name, start_us)
+SELECT client_name, window_start, window_stop, r.by3, r.by5, r.by15,
+    p.by3 AS pub_by3, p.by5 AS pub_by5, p.by15 AS pub_by15,
+    CASE WHEN p.by3 IS NULL THEN 'missing' WHEN r.by3 IS NULL THEN 'extra'
+        WHEN p.by3 <= r.by3 AND p.by5 <= r.by5 AND p.by15 <= r.by15 THEN 'short'
+        WHEN p.by3 >= r.by3 AND p.by5 >= r.by5 AND p.by15 >= r.by15 THEN 'over'
+        ELSE 'mixed' END AS status
+FROM recount r FULL JOIN live p USING (client_name, window_start, window_stop)
+WHERE (r.by3 = p.by3 AND r.by5 = p.by5 AND r.by15 = p.by15) IS NOT TRUE"""

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweir.functions.labels import has_client
+from tallyweir.functions.labels import LABELS, has_client
 from tallyweir.jobs import conversions, load
 from tallyweir.operators.records import labelled
+from tallyweir.operators.tally import RESULT_KEY
 from tallyweir.plans.inputs import all_records, countable_records, table_path
 from tallyweir.schemas import POSITION
 from tallyweir.session import new_workspace
@@ -70,7 +71,26 @@ def json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_repartition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's old and new position after rewriting the input log into 32 partitions."""
     log = conversions.repartition(spark, table_path(data_dir), new_workspace(spark, "copy"), 32)
-    return log.select(*POSITION, "client_name", "new_partition", "new_offset")
+    old_position = (F.col(f"source_{name}").alias(name) for name in POSITION)
+    new_offset = F.col("offset_no").alias("new_offset")
+    return log.select(*old_position, "client_name", "new_partition", new_offset)
+
+
+def wire_schema_migrate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The binary log rewritten under the current schema ids, with what became of each row."""
+    log, output = table_path(data_dir, "wire_log"), new_workspace(spark, "migrated")
+    rows = conversions.migrate_schemas(spark, log, output, key_ids=[11, 267], value_ids=[12, 268])
+    rewritten = F.col("status") != "quarantined"
+    frames = (F.when(rewritten, F.hex(f"{n}_bytes")).alias(f"{n}_hex") for n in ("key", "value"))
+    return rows.select(*POSITION, "key_schema", "value_schema", "status", *frames)
+
+
+def output_wire_relay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published updates sent as binary messages, and read back with their record times."""
+    log = table_path(data_dir, "output_log")
+    messages = conversions.relay_updates(spark, log, new_workspace(spark, "relay"))
+    frames = (F.hex(f"{name}_bytes").alias(f"{name}_hex") for name in ("key", "value"))
+    return messages.select(*POSITION, *frames, *RESULT_KEY, *LABELS, "record_time")
 
 
 def load_generate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,6 +81,9 @@ live AS (
         PARTITION BY client_name, window_start, window_stop
         ORDER BY partition_no DESC, offset_no DESC) = 1)"""
 
+# The same relations for the updates that resulted from ``input_log``.
+PUBLISHED = UPDATES.replace("output_log", "published_log")
+
 DELAY_MS = f"{millis('appended_us')} - {millis('event_us')}"
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyweir.jobs import counting
-from tallyweir.operators import activity, log_health, mirrors, producers, series, sketches
+from tallyweir.operators import activity, expiry, log_health, mirrors, producers, series, sketches
 from tallyweir.operators.tally import tally
 from tallyweir.plans.inputs import all_records, countable_records, table, table_path, usable_records
 from tallyweir.session import new_workspace
@@ -90,3 +90,8 @@ def approx_active_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of each day's delays from event to log."""
     return sketches.delay_quantiles(usable_records(spark, data_dir))
+
+
+def open_window_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many windows each partition holds open per hour, under three grace periods."""
+    return expiry.open_window_timeline(countable_records(spark, data_dir), (60, 3600, 86380))

@@ -194,3 +194,35 @@ FROM countable, grains GROUP BY ALL"""
 SORTED_DELAYS = f"""
 WITH {INPUT}
 SELECT log_date, list_sort(list({DELAY_MS})) FROM usable GROUP BY ALL"""
+
+OPEN_WINDOW_TIMELINE = f"""
+WITH {INPUT},
+kept AS (
+    SELECT DISTINCT unnest([60, 3600, 86380]) AS grace_seconds, partition_no, offset_no,
+        client_name, start_us, stream_us,
+        max(appended_us) OVER (PARTITION BY partition_no ORDER BY offset_no) AS log_us
+    FROM timed),
+openings AS (
+    SELECT grace_seconds, partition_no, min(offset_no) AS offset_no,
+        start_us + (20 + CAST(grace_seconds AS BIGINT)) * 1000000 AS closes_us
+    FROM kept GROUP BY grace_seconds, partition_no, client_name, start_us
+    HAVING min(stream_us) < closes_us),
+advances AS (SELECT partition_no, stream_us, min(offset_no) AS offset_no FROM timed GROUP BY ALL),
+changes AS (
+    SELECT grace_seconds, partition_no, offset_no, 1 AS opened, 0 AS closed FROM openings
+    UNION ALL
+    SELECT grace_seconds, o.partition_no, a.offset_no, 0, 1
+    FROM openings o ASOF JOIN advances a
+        ON o.partition_no = a.partition_no AND closes_us <= stream_us),
+steps AS (
+    SELECT grace_seconds, partition_no, offset_no, log_us,
+        coalesce(sum(opened), 0) AS opened, coalesce(sum(closed), 0) AS closed
+    FROM kept LEFT JOIN changes USING (grace_seconds, partition_no, offset_no) GROUP BY ALL),
+levels AS (
+    SELECT *, CAST(sum(opened - closed) OVER (
+        PARTITION BY grace_seconds, partition_no ORDER BY offset_no) AS BIGINT) AS level
+    FROM steps)
+SELECT grace_seconds, partition_no, date_trunc('hour', make_timestamp(log_us)) AS hour_start,
+    CAST(sum(opened) AS BIGINT) AS opened, CAST(sum(closed) AS BIGINT) AS closed,
+    arg_max(level, offset_no) AS open_windows, max(level) AS peak_open
+FROM levels GROUP BY ALL"""

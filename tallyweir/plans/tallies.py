@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.labels import int32_counter, int32_counters
 from tallyweir.functions.times import utc_date
-from tallyweir.jobs import conversions, counting, maintenance
+from tallyweir.jobs import catching_up, conversions, counting, maintenance
 from tallyweir.operators import lateness
 from tallyweir.operators.changelog import by_source_position
 from tallyweir.operators.duplicates import tally_distinct_events
@@ -111,7 +111,7 @@ def tally_by_deployment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tally_resume_committed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of what each deployed application has not read yet, by its saved positions."""
-    return counting.catch_up(
+    return catching_up.catch_up(
         spark,
         table_path(data_dir),
         table_path(data_dir, "offset_commits"),

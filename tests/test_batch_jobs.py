@@ -6,10 +6,12 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tallyweir import schemas
+from tallyweir import read_table, schemas
 from tallyweir.folders import Folder
 from tallyweir.functions.labels import LABELS
-from tallyweir.jobs import conversions, counting, maintenance
+from tallyweir.jobs import catching_up, conversions, counting, maintenance
+from tallyweir.operators.log_health import audit_partitions
+from tallyweir.operators.sketches import active_clients
 from tallyweir.operators.tally import CELL, RESULT_KEY, RESULT_SCHEMA, tally
 from tallyweir.plans import formats, tallies
 from tallyweir.plans.inputs import countable_records, table_path
@@ -118,16 +120,16 @@ def test_positions_are_saved_only_after_the_counts(spark, hostile_data, tmp_path
     ]
     with monkeypatch.context() as patch, pytest.raises(OSError, match="injected"):
         fail_commits_to(patch, "counts")
-        counting.catch_up(spark, *paths, str(tmp_path))
+        catching_up.catch_up(spark, *paths, str(tmp_path))
     assert not (tmp_path / "positions").exists()
 
-    assert counting.catch_up(spark, *paths, str(tmp_path)).count() > 0
+    assert catching_up.catch_up(spark, *paths, str(tmp_path)).count() > 0
     ends = """
         SELECT app_id, partition_no, max(offset_no) + 1 FROM input_log, deployments GROUP BY ALL"""
     saved = read_files(spark, f"{tmp_path}/positions", schemas.OFFSET_COMMITS)
     assert rows(saved, "app_id", "partition_no", "next_offset") == sql_rows(hostile_data, ends)
     paths[1] = f"{tmp_path}/positions"
-    assert counting.catch_up(spark, *paths, str(tmp_path)).count() == 0
+    assert catching_up.catch_up(spark, *paths, str(tmp_path)).count() == 0
 
 
 def test_a_load_that_stopped_halfway_can_be_run_again(spark, tmp_path, monkeypatch):
@@ -170,4 +172,62 @@ def test_repartitioning_spreads_names_and_keeps_payloads(spark, medium_data, tmp
     assert len(names) == len(list(tmp_path.glob("log/*/new_partition=*"))) == 4
     assert max(names) < 1.6 * min(names)
     original = read_files(spark, table_path(medium_data), schemas.INPUT_LOG)
-    assert original.subtract(log.select(*original.columns)).isEmpty()
+    as_before = log.select("source_partition_no", "source_offset_no", *original.columns[2:])
+    assert original.subtract(as_before).isEmpty()
+
+
+def test_a_repartitioned_log_is_an_input_log_without_gaps_or_split_clients(
+    spark, hostile_data, tmp_path
+):
+    conversions.repartition(spark, table_path(hostile_data), str(tmp_path), partitions=3)
+    audit = audit_partitions(read_files(spark, f"{tmp_path}/log", schemas.INPUT_LOG))
+    assert rows(audit, "partition_no", "first_offset", "gaps", "split_clients") == [
+        (partition, 0, 0, 0) for partition in range(3)
+    ]
+
+
+def test_catch_ups_over_a_growing_log_store_what_one_would(spark, tmp_path, monkeypatch):
+    events = [("a", value, at(value % 2 * DAY)) for value in range(60)]
+    log, output, app_id = tmp_path / "log", str(tmp_path / "out"), "x" * 300
+    commits = write_file(tmp_path / "commits", schemas.OFFSET_COMMITS, [])
+    deployment = (app_id, None, None, "earliest")
+    deployments = write_file(tmp_path / "apps", schemas.DEPLOYMENTS, [deployment])
+
+    def grow_and_catch_up(first, commits):
+        added = input_rows(events[first : first + 20], first_offset=first)
+        write_file(log / f"{first}.parquet", schemas.INPUT_LOG, added)
+        return catching_up.catch_up(spark, str(log), commits, deployments, output)
+
+    grow_and_catch_up(0, commits)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="injected"):
+        fail_commits_to(patch, "positions")
+        grow_and_catch_up(20, f"{output}/positions")
+    assert rows(grow_and_catch_up(40, f"{output}/positions"), "by15") == [(1,), (1,)]
+
+    at_once = counting.count_deployments(spark, str(log), deployments, str(tmp_path / "once"))
+    stored_counts = read_table(spark, f"{output}/counts")
+    assert rows(stored_counts, "app_id", *LABELS) == rows(at_once, "app_id", *LABELS)
+    assert rows(stored_counts, "app_id", "by15") == [(app_id, 2)] * 2
+    assert rows(read_table(spark, f"{output}/positions"), "commit_id", "next_offset") == [(1, 60)]
+
+
+def test_payloads_that_no_frame_can_hold_are_quarantined(spark, hostile_data, tmp_path):
+    conversions.encode_wire(spark, table_path(hostile_data), str(tmp_path))
+    expected = """
+        SELECT partition_no, offset_no, 'null_field' FROM input_log
+        WHERE payload IS NOT NULL AND (payload.num_value IS NULL OR payload.event_time IS NULL)"""
+    found = rows(read_table(spark, f"{tmp_path}/quarantine"), *schemas.POSITION, "reason")
+    assert found and found == sql_rows(hostile_data, expected)
+
+
+def test_each_grain_of_a_rollup_has_its_own_folder(spark, hostile_data, tmp_path):
+    result = counting.roll_up_counts(spark, table_path(hostile_data), str(tmp_path))
+    for grain in ("minute", "hour", "day"):
+        (folder,) = tmp_path.glob(f"rollup/*/grain={grain}")
+        own = result.where(F.col("grain") == grain).drop("grain")
+        assert rows(spark.read.parquet(str(folder))) == rows(own)
+
+
+def test_the_stored_sketches_alone_give_the_estimates(spark, hostile_data, tmp_path):
+    estimates = counting.estimate_active_clients(spark, table_path(hostile_data), str(tmp_path))
+    assert rows(active_clients(read_table(spark, f"{tmp_path}/sketches"))) == rows(estimates) != []

@@ -37,7 +37,8 @@ def test_flags_beat_the_environment_which_beats_the_file(tmp_path):
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit, match="0"):
         cli.main([command, "--help"])
-    assert ("--table" if command == "show" else "--output") in capsys.readouterr().out
+    flag = "--table" if command in ("show", "superseded") else "--output"
+    assert flag in capsys.readouterr().out
 
 
 @pytest.mark.parametrize(

@@ -5,13 +5,15 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from tallyweir.jobs.conversions import migrate_schemas
+from tallyweir.jobs.counting import backfill
 from tallyweir.plans import formats, streams
-from tallyweir.schemas import POSITION
+from tallyweir.schemas import POSITION, WIRE_LOG
 from tallyweir.sources.codecs import INPUT_KEY, INPUT_VALUE, JSON, SCHEMAS, WIRE
 from tests.compare import in_order, rows, sql_rows
 from tests.frames import frame, unframe
 from tests.hostile_data import NAMES
-from tests.tables import at, frame_of
+from tests.tables import at, frame_of, write_file
 
 
 def edge_values(field_type):
@@ -112,6 +114,82 @@ def test_a_json_name_must_be_a_string(spark):
     assert rows(decoded, "client_name", "status") == [("é\n", "ok"), *[(None, "bad_field")] * 2]
 
 
+def test_extra_members_of_any_depth_or_length_are_checked_and_ignored(spark):
+    deep, digits = "[" * 1100 + '1,{"k" : [ ],"]":"\\""}' + "]" * 1100, "9" * 1200
+    objects = '{"a":' * 1100 + "null" + "}" * 1100
+    broken = (deep[:-1], deep + "]", deep.replace("1,", "01,"), deep.replace("1,", '"k":1,'))
+    broken += (deep.replace('"}', '"]'), objects.replace("null", "1,2"), digits + ".", f"{deep} 1")
+    extras = dict.fromkeys((deep, objects, digits, f"-1.{digits}e5", f'1,"{"n" * 60_000}":2'), "ok")
+    expected = {
+        f'{{"value":3, "x":{extra}, "timestamp":7}}': status
+        for extra, status in (extras | dict.fromkeys(broken, "malformed")).items()
+    }
+    for value in (digits, f" {digits}", deep):
+        expected[f'{{"value":{value},"timestamp":7}}'] = "bad_field"
+    expected |= dict.fromkeys((deep, digits, f'{{"x":{deep}}},"value":3}}'), "malformed")
+    texts = frame_of(spark, "text string", zip(expected))
+    assert rows(JSON.decode(texts, "text", INPUT_VALUE, "status")) == in_order(
+        (text, *((3, 7) if status == "ok" else (None, None)), status)
+        for text, status in expected.items()
+    )
+
+
+def test_a_name_with_half_a_surrogate_pair_is_a_bad_field(spark):
+    names = {
+        r"\ud800": None,
+        r"a\uDC00\ud83d\ude00": None,
+        r"\ud83d\ude00": "\U0001f600",
+        r"\\ud800": r"\ud800",
+        r'?","extra":"\ud801': "?",
+    }
+    texts = frame_of(spark, "name string", zip(names))
+    texts = texts.withColumn("text", F.format_string('{"name":"%s"}', "name"))
+    assert rows(JSON.decode(texts, "text", INPUT_KEY, "status").drop("text")) == in_order(
+        (text, name, "ok" if name else "bad_field") for text, name in names.items()
+    )
+
+
+def test_frames_of_compatible_versions_are_migrated(spark, tmp_path):
+    key, value = frame(11, "é"), frame(12, -3, 2**40)
+    cases = [
+        ((key, value), (11, 12, "current", key, value)),
+        ((frame(267, "é") + b"extra", None), (267, None, "migrated", key, None)),
+        ((None, frame(268, -3, 2**40)), (None, 268, "migrated", None, value)),
+        ((None, None), (None, None, "current", None, None)),
+        ((frame(267, "a"), value[:-1]), (267, None, "quarantined", frame(267, "a"), value[:-1])),
+        ((frame(12, "a"), value), (None, 12, "quarantined", frame(12, "a"), value)),
+    ]
+    log = [(0, n, at(0), *frames) for n, (frames, _) in enumerate(cases)]
+    paths = (write_file(tmp_path / "wire_log.parquet", WIRE_LOG, log), str(tmp_path / "out"))
+    result = migrate_schemas(spark, *paths, key_ids=[11, 267], value_ids=[12, 268])
+    columns = ("offset_no", "key_schema", "value_schema", "status", "key_bytes", "value_bytes")
+    assert rows(result, *columns) == [(n, *outcome) for n, (_, outcome) in enumerate(cases)]
+    counted = backfill(spark, f"{paths[1]}/frames", str(tmp_path / "counts"), record_format="wire")
+    assert rows(counted, "client_name", "by3") == [("é", 1)]
+    assert rows(migrate_schemas(spark, *paths).where("status != 'quarantined'"), "offset_no") == [
+        (0,),
+        (3,),
+    ]
+    shown = rows(formats.wire_schema_migrate(spark, tmp_path), "offset_no", "key_hex")
+    assert shown == list(enumerate([key.hex().upper()] * 2 + [None] * 4))
+
+
+def test_relayed_updates_are_read_back_with_their_record_time(spark, hostile_data):
+    log = """
+        SELECT DISTINCT partition_no, offset_no, msg_key, payload, epoch_us(record_time)
+        FROM output_log"""
+    expected = []
+    for *position, key, payload, micros in sql_rows(hostile_data, log):
+        fields = list(key.values()) if key else [None] * 3
+        counters = [count or 0 for count in payload.values()] if payload else [None] * 3
+        if not key or None not in fields:
+            frames = key and frame(13, *fields), payload and frame(14, *counters)
+            in_hex = (data and data.hex().upper() for data in frames)
+            time = None if micros is None else at(micros // 1000 / 1000)
+            expected.append((*position, *in_hex, *fields, *counters, time))
+    assert rows(formats.output_wire_relay(spark, hostile_data)) == expected
+
+
 def decoded_by_hand(data_dir):
     log = sql_rows(data_dir, "SELECT partition_no, offset_no, key_bytes, value_bytes FROM wire_log")
     for *position, key, value in log:
