@@ -13,14 +13,27 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from tallyweir.llm.arrays import GOLDEN, mixed, offsets_of, ranges, run_offsets, true_runs
-from tallyweir.llm.batches import binary_array, flat_bytes
+from tallyweir.llm.arrays import (
+    GOLDEN,
+    bounded_slices,
+    mixed,
+    offsets_of,
+    ranges,
+    run_offsets,
+    true_runs,
+)
+from tallyweir.llm.batches import CHUNK_SIZE, binary_array, flat_bytes
 from tallyweir.llm.suffix_buckets import eight_grams, repeated_starts, sliding_minimum
 
 ROUTING_BYTES = 16
 
-# Where a fragment comes from, and the cell of its shard in which it is searched.
-ORIGIN = np.dtype([("doc_id", "<i8"), ("version", "<i8"), ("start", "<i4"), ("cell", "<u2")])
+# Where a fragment comes from, and where in it the 16-gram lies that routes it.
+ORIGIN = np.dtype([("doc_id", "<i8"), ("version", "<i8"), ("start", "<i4"), ("anchor", "<u2")])
+
+# The anchor of a fragment that is routed by all of its bytes, and a bound on all other anchors.
+NO_ANCHOR = np.iinfo(np.uint16).max
+
+SPANS = pa.schema({"doc_id": "int64", "version": "int64", "start": "int32", "end": "int32"})
 
 _NO_STRING = 0
 
@@ -68,7 +81,9 @@ class Fragments:
     def cut(self, starts: np.ndarray, sizes: np.ndarray) -> Fragments:
         """The stretches at these positions of the flat bytes; none may leave its fragment."""
         data, _ = flat_bytes(self.texts)
-        texts = binary_array(data[ranges(starts, sizes)], offsets_of(sizes))
+        groups = bounded_slices(sizes, CHUNK_SIZE)
+        parts = [data[:0], *(data[ranges(starts[rows], sizes[rows])] for rows in groups)]
+        texts = binary_array(np.concatenate(parts), offsets_of(sizes))
         return Fragments(self._origins_at(starts), texts)
 
     def split_long(self, most: int, length: int) -> Fragments:
@@ -84,36 +99,51 @@ class Fragments:
         texts = pa.array([data[start:end].tobytes() for start, end in pieces])
         return Fragments(self._origins_at(np.array(pieces)[:, 0]), texts)
 
-    def by_least_gram(self, length: int) -> tuple[Fragments, np.ndarray]:
-        """Runs of strings that share their least 16-gram, each with its route."""
-        data, _ = flat_bytes(self.texts)
-        grams = eight_grams(data)
-        hashes = mixed(grams[:-8] * GOLDEN + (grams[:-8] >> 32) + grams[8:]) | 1
+    def by_least_gram(self, length: int) -> Fragments:
+        """The runs of strings that share their least 16-gram."""
+        grams = eight_grams(flat_bytes(self.texts)[0]).copy()
+        hashes = _gram_hashes(grams[:-8], grams[8:])
+        # The low bits of a hash give way to its position, so the minimum says where it was found.
+        hashes.view("<u2")[::4] = np.arange(len(hashes))
         least = sliding_minimum(hashes, length - ROUTING_BYTES + 1)
-        least[~self._string_starts(length)[: len(least)]] = _NO_STRING
-        bounds = run_offsets(least)
-        real = least[bounds[:-1]] != _NO_STRING
+        runs = np.where(self._string_starts(length)[: len(least)], least | NO_ANCHOR, _NO_STRING)
+        bounds = run_offsets(runs)
+        real = runs[bounds[:-1]] != _NO_STRING
         starts = bounds[:-1][real]
-        return self.cut(starts, np.diff(bounds)[real] + length - 1), mixed(least[starts])
+        fragments = self.cut(starts, np.diff(bounds)[real] + length - 1)
+        fragments.origins["anchor"] = least[starts].astype(np.uint16) - starts.astype(np.uint16)
+        return fragments
 
-    def by_whole_string(self, length: int, skipped: np.ndarray) -> tuple[Fragments, np.ndarray]:
-        """Each string that is not ``skipped`` on its own, routed by all of its bytes."""
+    def by_whole_string(self, length: int, skipped: np.ndarray) -> Fragments:
+        """Each string that is not ``skipped`` on its own."""
         starts = np.flatnonzero(self._string_starts(length) & ~skipped)
-        grams, routes = eight_grams(flat_bytes(self.texts)[0]), np.zeros(len(starts), np.uint64)
-        for offset in (*range(0, length - 8, 8), length - 8):
-            routes = mixed(routes + grams[starts + offset])
-        return self.cut(starts, np.full(len(starts), length)), routes
+        fragments = self.cut(starts, np.full(len(starts), length))
+        fragments.origins["anchor"] = NO_ANCHOR
+        return fragments
+
+    def routes(self, length: int) -> np.ndarray:
+        """A hash that is equal for any two fragments of one kind which share a string."""
+        data, offsets = flat_bytes(self.texts)
+        grams, whole = eight_grams(data), self.origins["anchor"] == NO_ANCHOR
+        anchors = offsets[:-1] + np.where(whole, 0, self.origins["anchor"])
+        routes = _gram_hashes(grams[anchors], grams[anchors + 8]) | NO_ANCHOR
+        whole = np.flatnonzero(whole)
+        for offset in (*range(ROUTING_BYTES, length - 8, 8), length - 8):
+            routes[whole] = _gram_hashes(routes[whole], grams[anchors[whole] + offset])
+        return mixed(routes)
 
     def repeated(self, length: int) -> np.ndarray:
         """Flag the strings that occur here in a document with a lesser id, too."""
         return repeated_starts(*flat_bytes(self.texts), self.origins["doc_id"], length)
 
-    def spans(self, flagged: np.ndarray, length: int) -> dict[str, np.ndarray]:
-        """The byte ranges of the documents that the flagged strings cover, as columns."""
+    def spans(self) -> pa.RecordBatch:
+        """The byte ranges of the documents that the fragments cover."""
+        return _as_spans(self.origins, self.sizes)
+
+    def flagged_spans(self, flagged: np.ndarray, length: int) -> pa.RecordBatch:
+        """The byte ranges of the documents that the flagged strings cover."""
         starts, ends = true_runs(flagged)
-        origins = self._origins_at(starts)
-        columns = {name: origins[name].copy() for name in ("doc_id", "version", "start")}
-        return columns | {"end": (origins["start"] + ends - starts + length - 1).astype(np.int32)}
+        return _as_spans(self._origins_at(starts), ends - starts + length - 1)
 
     def _origins_at(self, positions: np.ndarray) -> np.ndarray:
         _, offsets = flat_bytes(self.texts)
@@ -128,3 +158,43 @@ class Fragments:
         starts = np.ones(len(data), bool)
         starts[ranges(offsets[1:] - tails, tails)] = False
         return starts
+
+
+class Pile:
+    """Fragments that a task holds for a while."""
+
+    def __init__(self) -> None:
+        self._parts: list[Fragments] = []
+        self.size = 0
+
+    def add(self, fragments: Fragments) -> None:
+        if len(fragments.texts):
+            self._parts.append(fragments)
+            self.size += fragments.texts.nbytes
+
+    def take_all(self) -> Fragments:
+        parts, self._parts, self.size = self._parts, [], 0
+        return Fragments.concat(parts)
+
+    def settle_strings(self) -> Fragments:
+        """Take out the single strings that a lesser document has here too.
+
+        Each is one suffix, and all of its bytes make its bucket, so there is nothing to refine.
+        """
+        strings = self.take_all()
+        buckets, doc_ids = strings.texts.dictionary_encode().indices, strings.origins["doc_id"]
+        least = np.full(len(buckets), doc_ids.max())
+        np.minimum.at(least, buckets, doc_ids.copy())
+        repeated = doc_ids > least[buckets]
+        self.add(strings.take(np.flatnonzero(~repeated)))
+        return strings.take(np.flatnonzero(repeated))
+
+
+def _gram_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    spread = first * GOLDEN
+    return ((spread ^ spread >> 29) + second) * GOLDEN
+
+
+def _as_spans(origins: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+    columns = [origins[name].copy() for name in ("doc_id", "version", "start")]
+    return pa.record_batch([*columns, (origins["start"] + sizes).astype(np.int32)], SPANS)

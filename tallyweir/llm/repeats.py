@@ -1,12 +1,12 @@
 """Exact removal of passages that an earlier document already holds, by a sharded suffix array.
 
 Every suffix of the corpus goes, with as many bytes as decide a match, to the one shard that gets
-all suffixes which begin alike (``fragments``). The shard is sorted cell by cell with bucket-pointer
-refinement (``suffix_buckets``), and in each final bucket the least document id keeps the string.
+all suffixes which begin alike (``fragments``). There they are sorted by bucket-pointer refinement
+(``suffix_buckets``), and in each final bucket the least document id keeps the string.
 
 The number of shards follows the corpus, so a task's memory does not. Passages in very many
 documents would still crowd one shard. Their strings are first reduced within each task that reads
-them, and what remains is spread by the hash of the whole string.
+them, what remains is spread by the hash of the whole string, and a shard reduces it as it arrives.
 """
 
 from __future__ import annotations
@@ -36,19 +36,18 @@ from tallyweir.llm.batches import (
     list_array,
     with_computed,
 )
-from tallyweir.llm.fragments import ROUTING_BYTES, Fragments
+from tallyweir.llm.fragments import NO_ANCHOR, ROUTING_BYTES, SPANS, Fragments, Pile
 from tallyweir.llm.identity import IDENTITY, quoted, version
 from tallyweir.session import materialize, session_defaults, shuffle_tasks
 
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 16 << 20
 
-_SPANS = pa.schema({"doc_id": "int64", "version": "int64", "start": "int32", "end": "int32"})
-_BLOCKS = pa.schema({"shard": "int32", "header": "binary", "body": "binary"})
-_MESSAGES = pa.unify_schemas([_BLOCKS, _SPANS])
+_MESSAGES = pa.schema(
+    {"shard": "int32", "header": "binary", "body": "binary", "decided": pa.list_(pa.struct(SPANS))}
+)
 
-_CELLS = 512
 _SORT_BYTES = 1 << 17
-_BUFFER_BYTES = 32 << 20
+_BUFFER_BYTES = 16 << 20
 
 # A route is crowded from a sixteenth of a shard, and then shows up this often in the sample.
 _CROWDED_SHARE = 16
@@ -100,8 +99,8 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
 def _marked(docs: DataFrame, length: int, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Add as ``kept`` each text with its repeated spans, which overlap and are null if none."""
-    if length < ROUTING_BYTES:
-        raise ValueError(f"repeats must be at least {ROUTING_BYTES} bytes long")
+    if not ROUTING_BYTES <= length <= NO_ANCHOR:
+        raise ValueError(f"the length must be from {ROUTING_BYTES} to {NO_ANCHOR} bytes")
     text_bytes, ids, distinct_ids = docs.agg(
         F.sum(F.octet_length("text")), F.count("doc_id"), F.count_distinct("doc_id")
     ).first()
@@ -132,34 +131,37 @@ class _Dealer:
     crowded_slots: np.ndarray
 
     def messages(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        runs, strings = Pile(), Pile()
         for texts in _text_chunks(batches, self.length):
-            fragments, routes = texts.by_least_gram(self.length)
-            slots = routes % _ROUTE_SLOTS
+            fragments = texts.by_least_gram(self.length)
+            slots = fragments.routes(self.length) % _ROUTE_SLOTS
             crowded = (self.crowded_slots[slots >> 3] >> (slots & 7) & 1).astype(bool)
             if crowded.any():
                 common = fragments.take(np.flatnonzero(crowded))
-                decided = common.repeated(self.length)
-                spans = common.spans(decided, self.length)
-                yield _message(shard=spans["doc_id"] % self.shards, **spans)
-                held.append(common.by_whole_string(self.length, skipped=decided))
-                size += held[-1][0].texts.nbytes
-                fragments, routes = fragments.take(np.flatnonzero(~crowded)), routes[~crowded]
-            held.append((fragments, routes))
-            size += fragments.texts.nbytes
-            if size >= _BUFFER_BYTES:
-                yield self._blocks(held)
-                size = 0
-        if held:
-            yield self._blocks(held)
-
-    def _blocks(self, held: list[tuple[Fragments, np.ndarray]]) -> pa.RecordBatch:
-        """Empty the buffer into one block per shard."""
-        fragments = Fragments.concat([part for part, _ in held])
-        routes = np.concatenate([part for _, part in held])
-        held.clear()
-        fragments.origins["cell"] = routes % _CELLS
-        shards = (routes // _CELLS % self.shards).astype(np.min_scalar_type(self.shards))
+                repeated = common.repeated(self.length)
+                yield from self._decided(common.flagged_spans(repeated, self.length))
+                strings.add(common.by_whole_string(self.length, skipped=repeated))
+                fragments = fragments.take(np.flatnonzero(~crowded))
+            runs.add(fragments)
+            yield from self._emptied(runs, strings, from_size=_BUFFER_BYTES)
+        yield from self._emptied(runs, strings, from_size=1)
+
+    def _emptied(self, runs: Pile, strings: Pile, from_size: int) -> Iterator[pa.RecordBatch]:
+        if runs.size >= from_size:
+            yield self._blocks(runs.take_all())
+        if strings.size >= from_size:
+            yield from self._decided(strings.settle_strings().spans())
+            if strings.size >= from_size / 2:
+                yield self._blocks(strings.take_all())
+
+    def _decided(self, spans: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        if len(spans):
+            listed = list_array(spans.to_struct_array(), np.array([0, len(spans)]))
+            yield _message(shard=[spans["doc_id"][0].as_py() % self.shards], decided=listed)
+
+    def _blocks(self, fragments: Fragments) -> pa.RecordBatch:
+        routes = fragments.routes(self.length)
+        shards = (routes % self.shards).astype(np.min_scalar_type(self.shards))
         order = np.argsort(shards, kind="stable")
         bounds = run_offsets(shards[order])
         packed = [fragments.take(order[start:end]).pack() for start, end in zip(bounds, bounds[1:])]
@@ -180,7 +182,7 @@ def _repeated_spans(corpus: DataFrame, length: int, text_bytes: int, shard_bytes
     return (
         corpus.mapInArrow(dealer.messages, from_arrow_schema(_MESSAGES))
         .repartitionById(shards, "shard")
-        .mapInArrow(partial(_search_shard, length), from_arrow_schema(_SPANS))
+        .mapInArrow(partial(_search_shard, length), from_arrow_schema(SPANS))
     )
 
 
@@ -192,7 +194,8 @@ def _crowded_slots(corpus: DataFrame, length: int, crowded_from: float) -> np.nd
 
     def routes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in _text_chunks(batches, length):
-            yield pa.record_batch([texts.by_least_gram(length)[1].view(np.int64)], ["route"])
+            found = texts.by_least_gram(length).routes(length)
+            yield pa.record_batch({"route": found.view(np.int64)})
 
     slots = (
         corpus.sample(min(1.0, _SAMPLE_HITS / crowded_from), seed=0)
@@ -224,20 +227,35 @@ def _message(**columns) -> pa.RecordBatch:
 
 
 def _search_shard(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = []
+    runs, strings, unsettled = Pile(), Pile(), _BUFFER_BYTES
     for batch in batches:
-        yield batch.select(_SPANS.names).drop_null()
+        yield pa.RecordBatch.from_struct_array(batch["decided"].flatten())
         blocks = batch.select(["header", "body"]).drop_null().to_pydict()
-        parts += map(Fragments.unpack, blocks["header"], blocks["body"])
-    if not parts:
-        return
-    shard = Fragments.concat(parts)
-    parts.clear()
-    order = np.argsort(shard.origins["cell"], kind="stable")
-    cells = run_offsets(shard.origins["cell"][order])
-    for group in bounded_slices(row_sums(shard.sizes[order], cells), _SORT_BYTES):
-        fragments = shard.take(order[cells[group.start] : cells[group.stop]])
-        yield pa.record_batch(fragments.spans(fragments.repeated(length), length), _SPANS)
+        for block in map(Fragments.unpack, blocks["header"], blocks["body"]):
+            (strings if block.origins["anchor"][0] == NO_ANCHOR else runs).add(block)
+            if strings.size >= unsettled:
+                yield strings.settle_strings().spans()
+                unsettled = strings.size + _BUFFER_BYTES
+    if strings.size:
+        yield strings.settle_strings().spans()
+    if runs.size:
+        yield from _search_runs(runs.take_all(), length)
+
+
+def _search_runs(shard: Fragments, length: int) -> Iterator[pa.RecordBatch]:
+    order, buckets = _contested_buckets(shard.routes(length), shard.origins["doc_id"])
+    for group in bounded_slices(row_sums(shard.sizes[order], buckets), _SORT_BYTES):
+        fragments = shard.take(order[buckets[group.start] : buckets[group.stop]])
+        yield fragments.flagged_spans(fragments.repeated(length), length)
+
+
+def _contested_buckets(routes: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fragments by route, with offsets. A route that one document has to itself is settled."""
+    order = np.argsort(routes)
+    bounds, doc_ids = run_offsets(routes[order]), doc_ids[order]
+    first, last = (extreme.reduceat(doc_ids, bounds[:-1]) for extreme in (np.minimum, np.maximum))
+    sizes = np.diff(bounds)
+    return order[np.repeat(first < last, sizes)], offsets_of(sizes[first < last])
 
 
 def _cut_out(marked: pa.Array) -> list[pa.Array]:

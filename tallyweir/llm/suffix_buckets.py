@@ -16,9 +16,9 @@ _SETTLED = 0
 
 
 def eight_grams(data: np.ndarray, byte_order: str = "<") -> np.ndarray:
-    """The eight bytes from each position as an integer, with zeros after the end."""
+    """An overlapping view of the eight bytes from each position, with zeros after the end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    return np.ndarray(len(data), f"{byte_order}u8", padded, strides=1).astype(np.uint64)
+    return np.ndarray(len(data), f"{byte_order}u8", padded, strides=1)
 
 
 def shared_suffixes(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -29,7 +29,7 @@ def shared_suffixes(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
     position_bits = len(data).bit_length()
     q = min(depth, (64 - position_bits) // 8)
     # A q-gram and its position fit one integer, and plain integers sort fastest.
-    entries = eight_grams(data, ">")[: max(0, len(data) - q + 1)]
+    entries = eight_grams(data, ">")[: max(0, len(data) - q + 1)].astype(np.uint64)
     entries >>= 64 - 8 * q
     entries <<= position_bits
     entries |= np.arange(len(entries), dtype=np.uint64)

@@ -64,8 +64,8 @@ def test_patchwork_of_shared_passages(spark, length, shard_bytes):
     draw, source = random.Random(length), prose(0, 1500, "abcé漢")
 
     def patch():
-        start = draw.randrange(len(source))
-        return source[start : start + draw.randint(1, 90)] + prose(draw.random(), draw.randint(0, 9))
+        shared = source[draw.randrange(len(source)) :][: draw.randint(1, 90)]
+        return shared + prose(draw.random(), draw.randint(0, 9))
 
     texts = ["".join(patch() for _ in range(draw.randint(0, 12))) for _ in range(150)]
     ids = draw.sample(range(-(1 << 61), 1 << 61), len(texts))
@@ -93,7 +93,8 @@ def test_odd_rows(spark):
 
 def test_long_texts_are_searched_across_their_pieces(spark):
     long = prose(3, 110_000)
-    texts = [long, "start " + long[200_000:600_000], "a" * 600_000, "b" + "a" * 300_000, "ab" * 9000]
+    texts = [long, "start " + long[200_000:600_000]]
+    texts += ["a" * 600_000, "b" + "a" * 300_000, "ab" * 9000]
     assert_exact(spark, list(enumerate(texts)))
 
 
@@ -110,6 +111,11 @@ def test_a_passage_in_most_documents_is_reduced_and_spread(spark):
     assert max(sizes) < sum(sizes) / len(sizes) + 1000 * longest_fragment
 
 
+def test_a_short_phrase_repeated_within_many_documents(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_BUFFER_BYTES", 2000)
+    assert_exact(spark, [(n, f"{prose(n, 3)} {'to be ' * (n % 40)}") for n in range(3000)])
+
+
 def test_cut_documents_keep_their_columns_and_stay_valid_text(spark):
     passage = prose(1, 30)
     texts = [f"é{passage}é", f"aĩ{passage}èb", f" {passage}\n", None, "", " "]
