@@ -11,7 +11,7 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.session import materialize
+from tallyweir.llm.storage import materialize_narrow
 
 BITS = 64
 BUCKET = ("mask", "masked")
@@ -77,7 +77,7 @@ def tiled_buckets(distinct: DataFrame, masks: Sequence[int], tile_rows: int) ->
         .select(*BUCKET, F.ceil(F.col("count") / tile_rows).alias("tiles"))
     )
     # Stored apart from its aggregation, so that adaptive execution can split a crowded bucket.
-    filed = entries.join(materialize(shared), list(BUCKET))
+    filed = entries.join(materialize_narrow(shared), list(BUCKET))
     return filed.withColumn("tile", F.pmod(F.xxhash64("fingerprint"), F.col("tiles")))
 
 

@@ -17,17 +17,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.llm.arrays import row_numbers
-from tallyweir.llm.batches import chunks, flat_lists
+from tallyweir.llm.arrays import mixed, offsets_of, row_numbers
+from tallyweir.llm.batches import chunks
 from tallyweir.llm.hamming import BUCKET, block_masks, each_tile, majority_bits, tiled_buckets
 from tallyweir.llm.identity import IDENTITY, identified, without_documents
-from tallyweir.llm.trie import TrieForest, least_reachable
-from tallyweir.operators.components import connected_components
-from tallyweir.operators.skew import with_group_minimum
-from tallyweir.session import materialize
+from tallyweir.llm.linkage import least_labels, least_reachable, spread_parents
+from tallyweir.llm.storage import materialize_narrow
+from tallyweir.llm.trie import TrieForest
 
 TILE_ROWS = 100_000
 
+# The root of a spanning tree has at most this many branches, so that it is no hot key.
+_BRANCHES = 256
+
+_LINKS = "one struct<key: long, label: long>, other struct<key: long, label: long>"
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -66,27 +69,24 @@ def link_fingerprints(
     No trie is built of more than about twice ``tile_rows`` fingerprints: a larger bucket is cut
     into tiles, and every two of them are searched together.
     """
-    distinct = materialize(
+    distinct = materialize_narrow(
         fingerprints.dropna(subset=["doc_id", "fingerprint"])
         .groupBy("fingerprint")
-        .agg(F.min("doc_id").alias("first_id"))
+        .agg(F.min("doc_id").alias("label"))
     )
-    masks = block_masks(max_distance + 1, max_distance)
+    node = F.struct(F.col("fingerprint").alias("key"), "label")
     tries = (
-        tiled_buckets(distinct.select("fingerprint"), masks, tile_rows)
+        tiled_buckets(distinct, block_masks(max_distance + 1, max_distance), tile_rows)
         .withColumn("partner", each_tile())
         .where((F.col("tile") != F.col("partner")) | (F.col("tiles") == 1))
         .groupBy(*BUCKET, F.least("tile", "partner"), F.greatest("tile", "partner"))
-        .agg(F.collect_list("fingerprint").alias("members"))
+        .agg(F.collect_list(node).alias("members"))
         .select("members")
     )
-    forests = tries.mapInArrow(partial(_spanning_links, max_distance), "node long, root long")
-    linked = connected_components(forests).toDF("fingerprint", "root").join(distinct, "fingerprint")
-    led = with_group_minimum(linked, "root", "first_id", "leader").select("fingerprint", "leader")
+    forests = tries.mapInArrow(partial(_spanning_links, max_distance), _LINKS)
+    components = least_labels(distinct.toDF("key", "label"), forests)
     # Stored apart from its aggregation, so that adaptive execution can split a crowd of copies.
-    components = materialize(
-        distinct.union(led).groupBy("fingerprint").agg(F.min("first_id").alias("component_id"))
-    )
+    components = materialize_narrow(components.toDF("fingerprint", "component_id"))
     component = F.when(F.col("doc_id").isNotNull(), F.col("component_id"))
     return fingerprints.join(components, "fingerprint", "left").select(
         *fingerprints.columns, component.alias("component_id")
@@ -94,7 +94,7 @@ def link_fingerprints(
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    return link_fingerprints(materialize(_fingerprints(docs, shingle_words)), max_distance)
+    return link_fingerprints(materialize_narrow(_fingerprints(docs, shingle_words)), max_distance)
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -120,10 +120,13 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 def _spanning_links(radius: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Search each list of members as a trie, and give at most one link per member."""
     for chunk in chunks(batches, "members"):
-        members, offsets = flat_lists(chunk["members"])
-        members = members[np.lexsort((members.view(np.uint64), row_numbers(offsets)))]
-        forest = TrieForest(members.view(np.uint64), offsets)
-        nodes, number = np.unique(members, return_inverse=True)
-        links = ((number[one], number[other]) for one, other in forest.close_pairs(radius))
-        roots = nodes[least_reachable(len(nodes), links)]
-        yield pa.record_batch([nodes[nodes != roots], roots[nodes != roots]], ["node", "root"])
+        members = chunk["members"].flatten()
+        offsets = offsets_of(chunk["members"].value_lengths().to_numpy())
+        keys = members.field("key").to_numpy().view(np.uint64)
+        order = np.lexsort((keys, row_numbers(offsets)))
+        pairs = TrieForest(keys[order], offsets).close_pairs(radius)
+        branches = (mixed(keys[order]) % _BRANCHES).view(np.int64)
+        parents = order[spread_parents(least_reachable(len(keys), pairs), branches)]
+        linked = parents != order
+        ends = members.take(order[linked]), members.take(parents[linked])
+        yield pa.record_batch(list(ends), ["one", "other"])

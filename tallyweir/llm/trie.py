@@ -1,16 +1,16 @@
-"""Self-join of binary tries under a Hamming distance, and the groups that its links form."""
+"""Self-join of binary tries under a Hamming distance."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 
+from tallyweir.llm.linkage import Pairs
+
 # Pairs of nodes are taken this many at a time, depth first, which bounds the memory of a join.
 _FRONTIER = 1 << 16
 
-Pairs = tuple[np.ndarray, np.ndarray]
-
 
 class TrieForest:
     """One path-compressed binary trie per row of distinct, ascending, unsigned 64-bit keys.
@@ -62,18 +62,6 @@ class TrieForest:
         )
 
 
-def least_reachable(nodes: int, links: Iterable[Pairs]) -> np.ndarray:
-    """For nodes numbered from zero, the least that each is joined to. Links are not kept."""
-    roots = np.arange(nodes)
-    for one, other in links:
-        while (apart := roots[one] != roots[other]).any():
-            one, other = roots[one[apart]], roots[other[apart]]
-            np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
-            while not np.array_equal(higher := roots[roots], roots):
-                roots = higher
-    return roots
-
-
 def _smeared(values: np.ndarray) -> np.ndarray:
     """Set all bits below the highest one."""
     for shift in (1, 2, 4, 8, 16, 32):

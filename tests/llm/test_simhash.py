@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -12,6 +12,7 @@ import xxhash
 from tallyweir.llm import queries
 from tallyweir.llm.fingerprints import likeness, neighbours_within, simhash
 from tallyweir.llm.hamming import as_hex, block_masks
+from tallyweir.llm.linkage import least_labels
 from tallyweir.llm.near_duplicates import (
     drop_near_duplicates,
     link_fingerprints,
@@ -74,7 +75,7 @@ def test_likeness_falls_with_the_share_of_changed_words(spark):
     words, others = prose(1, 600).split(), prose(2, 600).split()
     edits = [(n, " ".join(others[:n] + words[n:])) for n in (0, 10, 200, 600)]
     found = [fingerprint for _, fingerprint in rows(simhash(documents(spark, edits)))]
-    pairs = table(spark, [(n, found[0], one) for n, one in enumerate(found)], "n int, a long, b long")
+    pairs = table(spark, [(n, found[0], b) for n, b in enumerate(found)], "n int, a long, b long")
     near = [value for _, value in rows(pairs.select("n", likeness("a", "b")))]
     assert 1 == near[0] >= near[1] > 0.88 > near[2] > near[3]
 
@@ -117,6 +118,16 @@ def test_links_form_components_however_buckets_are_tiled(spark, tile_rows):
     assert dict(rows(linked, "doc_id", "component_id")) == components(values)
 
 
+def test_labels_travel_along_a_long_chain_and_through_a_hub(spark):
+    chain = random.Random(1).sample(range(500), 500)
+    pairs = [*pairwise(chain), *((999, leaf) for leaf in range(600, 999))]
+    nodes = table(spark, [(key, -key // 2) for key in range(1000)], "key long, label long")
+    ends = (f"struct({e} AS key, floor(-{e} / 2) AS label) AS {e}" for e in ("one", "other"))
+    links = table(spark, pairs, "one long, other long").selectExpr(*ends)
+    expected = [-250] * 500 + [-key // 2 for key in range(500, 600)] + [-500] * 400
+    assert rows(least_labels(nodes, links)) == list(enumerate(expected))
+
+
 def test_odd_and_long_texts_are_grouped(spark):
     long = prose(3, 150_000)
     texts = [*ODD_TEXTS, long, long.upper() + " more", "TWO\nWords", "a b c d", "x y " * 50]
