@@ -26,10 +26,10 @@ from tallyweir.llm.hamming import as_hex
 from tallyweir.llm.language import fit_profiles, identify_languages
 from tallyweir.llm.near_duplicates import near_duplicate_groups
 from tallyweir.llm.repeats import remove_repeats
+from tallyweir.llm.storage import materialize_narrow
 from tallyweir.llm.token_counts import count_tokens, read_piece_model
 from tallyweir.llm.toxicity import fit_toxicity, score_toxicity
 from tallyweir.llm.url_filter import ALLOW, BLOCK, judge_urls
-from tallyweir.session import materialize
 
 BYTE_BPE_FILE = "byte_bpe_50k.tiktoken"
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
@@ -149,7 +149,7 @@ def compare_revisions(docs: DataFrame, revisions: DataFrame) -> DataFrame:
     to compare with. ``n_near`` counts the other fingerprints of the corpus within three bits.
     """
     originals = docs.select("doc_id", "text", F.zeroifnull(F.length("text")).alias("n_chars"))
-    originals = materialize(simhash(originals, ["doc_id", "n_chars"]))
+    originals = materialize_narrow(simhash(originals, ["doc_id", "n_chars"]))
     edited = simhash(
         revisions.withColumn("edited_sha256", F.sha2("text", 256)),
         ["doc_id", "next_id", "edited_sha256"],
@@ -158,7 +158,7 @@ def compare_revisions(docs: DataFrame, revisions: DataFrame) -> DataFrame:
     return (
         edited.withColumnRenamed("fingerprint", "edited")
         .join(originals.drop("n_chars").toDF("next_id", "next"), "next_id")
-        .join(originals.join(materialize(near), "fingerprint", "left"), "doc_id")
+        .join(originals.join(materialize_narrow(near), "fingerprint", "left"), "doc_id")
         .select(
             "doc_id",
             F.col("n_chars").cast("long"),
