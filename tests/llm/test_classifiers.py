@@ -130,7 +130,8 @@ def test_odd_rows_are_learned_from_and_scored(spark):
     # "dolt" stands in for an insult.
     given = [(n, prose(n, 30) + " dolt" * (n % 2)) for n in range(80)]
     odd = [*enumerate(ODD_TEXTS, 100), (None, "dolt"), given[1], (200, given[1][1] * 6000)]
-    verdicts = [(n, n % 2) for n in range(80)] + [(1, 0), (100, 0), (101, None), (None, 1), (102, 7)]
+    verdicts = [(n, n % 2) for n in range(80)]
+    verdicts += [(1, 0), (100, 0), (101, None), (None, 1), (102, 7)]
     docs = with_clashes(documents(spark, given + odd), "score", "toxic", "values")
     labels = with_clashes(table(spark, verdicts, "doc_id long, toxic int"), "text")
     model = fit_toxicity(docs, labels)
@@ -144,8 +145,8 @@ def test_odd_rows_are_learned_from_and_scored(spark):
 
 
 def test_nothing_to_learn_from(spark):
-    docs, no_labels = documents(spark, [(1, "some text")]), table(spark, [], "doc_id long, toxic int")
-    one_class = table(spark, [(1, 0)], "doc_id long, toxic int")
+    docs = documents(spark, [(1, "some text")])
+    no_labels, one_class = (table(spark, some, "doc_id long, toxic int") for some in ([], [(1, 0)]))
     for model in (fit_toxicity(docs.limit(0), no_labels), fit_toxicity(docs, one_class)):
         assert model.scores(pa.array(["some text", None])).tolist() == [0.5, 0.5]
     assert rows(score_toxicity(docs.limit(0), model)) == []

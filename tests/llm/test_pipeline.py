@@ -35,7 +35,8 @@ def test_every_stage_takes_effect(spark, data_dir, vocabulary):
     foreign = (27, prose(27, 50, "жзийкл"), None, None, None)
     table(spark, [*labelled, foreign], SCHEMA).write.parquet(f"{data_dir}/documents.parquet")
 
-    result = rows(corpus_pipeline.run(spark, data_dir), "doc_id", "n_chars", "round_trip", "token_ids")
+    tokenized = corpus_pipeline.run(spark, data_dir)
+    result = rows(tokenized, "doc_id", "n_chars", "round_trip", "token_ids")
     decoded = vocabulary.decode(pa.array([ids for *_, ids in result])).to_pylist()
     expected = texts | {25: f"{prose(25, 40)}()"}
     assert [row[:3] for row in result] == [(n, len(text), True) for n, text in expected.items()]

@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from tallyweir.llm import queries
 from tallyweir.llm.batches import list_array
-from tallyweir.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_tokens, encode_texts
+from tallyweir.llm.byte_bpe import (
+    SPLIT_PATTERN,
+    ByteBpe,
+    decode_tokens,
+    encode_texts,
+    encode_verified,
+)
 from tallyweir.llm.merges import WIDTHS
 from tallyweir.llm.token_counts import PieceCounter, count_tokens, read_piece_model
 from tests.compare import in_order, rows
@@ -96,7 +102,8 @@ def test_odd_and_long_texts_make_the_round_trip(spark, vocabulary, encode):
 
 def test_unknown_ids_decode_to_null(spark, vocabulary):
     lists = [None, [], [64], [64, None], [-1], [vocabulary.size], [127]]
-    decoded = decode_tokens(table(spark, enumerate(lists), "n int, token_ids array<int>"), vocabulary)
+    encoded = table(spark, enumerate(lists), "n int, token_ids array<int>")
+    decoded = decode_tokens(encoded, vocabulary)
     expected = [None, b"", b"a", None, None, None, b"\xc3"]
     assert rows(decoded, "n", "decoded") == list(enumerate(expected))
 
@@ -104,7 +111,8 @@ def test_unknown_ids_decode_to_null(spark, vocabulary):
 def test_bytes_that_are_not_utf8_become_the_replacement_character(spark, vocabulary, encode):
     # The text is corrupted on purpose.
     docs = spark.range(1).select(F.unhex(F.lit("61FF62")).cast("string").alias("text"))
-    assert rows(encode_texts(docs, vocabulary), "token_ids") == [(encode("a\ufffdb"),)]
+    encoded = encode_verified(docs, vocabulary)
+    assert rows(encoded, "token_ids", "round_trip") == [(encode("a\ufffdb"), False)]
 
 
 def test_odd_and_long_texts_are_counted(spark, counter, pieces):
