@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyweir.functions.times import floor_to
-from tallyweir.operators.skew import split_crowded
+from tallyweir.operators.skew import fits_one_task, split_crowded
+from tallyweir.session import materialize
 
 _OFFSET_BLOCK_BITS = 17
 _NEIGHBOUR_BLOCK_ROWS = 4000
@@ -132,12 +133,18 @@ def running(
     }
     result = dict.fromkeys([*rows.columns, *measures])
     rows = rows.withColumns({name: b for name, b in named.items() if isinstance(b, Column)})
-    cuts = list(named)
+    cuts, summaries, sizes = list(named), None, None
     if not bounded:
-        rows, cuts = split_crowded(rows, keys, order, cuts, group_rows)
+        if cuts and not fits_one_task(rows, group_rows):
+            # The pass that sums up the blocks also counts them, so none is spent on that alone.
+            count = F.count("*").alias("rows")
+            counted = materialize(_summaries(rows, [*cuts, *keys], order, measures, count))
+            summaries, sizes = counted.drop("rows"), counted.select(*keys, *cuts, "rows")
+        rows, cuts = split_crowded(rows, keys, order, cuts, group_rows, sizes)
     if cuts:
         rows = known_not_null(rows, *keys, *cuts)
-    return _scan(rows, keys, cuts, order, measures).select(*result)
+    summaries = summaries if cuts == list(named) else None
+    return _scan(rows, keys, cuts, order, measures, summaries).select(*result)
 
 
 def with_neighbours(
@@ -179,6 +186,7 @@ def _scan(
     cuts: Sequence[str],
     order: Sequence[str],
     measures: Mapping[str, Measure],
+    summaries: DataFrame | None = None,
 ) -> DataFrame:
     in_block = Window.partitionBy(*cuts, *keys).orderBy(*order)
     scanned = rows.withColumns({name: m.over(in_block) for name, m in measures.items()})
@@ -187,11 +195,21 @@ def _scan(
 
     # What a block starts from is itself a scan: over the summaries, cut by the coarser blocks.
     carried = {f"_carried_{name}": measure for name, measure in measures.items()}
-    summaries = rows.groupBy(*cuts, *keys).agg(
-        *(measure.summary(order).alias(name) for name, measure in carried.items())
-    )
+    if summaries is None:
+        summaries = _summaries(rows, [*cuts, *keys], order, measures)
     of_earlier = {name: type(measure)(name, inclusive=False) for name, measure in carried.items()}
     carries = _scan(summaries, keys, cuts[:-1], cuts[-1:], of_earlier)
     return scanned.join(carries, [*cuts, *keys]).withColumns(
         {name: measure.combined(f"_carried_{name}", name) for name, measure in measures.items()}
     )
+
+
+def _summaries(
+    rows: DataFrame,
+    block: Sequence[str],
+    order: Sequence[str],
+    measures: Mapping[str, Measure],
+    *extra: Column,
+) -> DataFrame:
+    carried = (m.summary(order).alias(f"_carried_{name}") for name, m in measures.items())
+    return rows.groupBy(*block).agg(*carried, *extra)

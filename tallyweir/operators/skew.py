@@ -55,27 +55,34 @@ def max_group_rows(rows: DataFrame) -> int:
     return _setting(rows, MAX_GROUP_ROWS_SETTING, DEFAULT_MAX_GROUP_ROWS)
 
 
+def fits_one_task(rows: DataFrame, group_rows: int | None) -> bool:
+    """Whether groups are known to be small enough as they are."""
+    return group_rows is not None and group_rows <= max_group_rows(rows)
+
+
 def split_crowded(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     blocks: Sequence[str] = (),
     group_rows: int | None = None,
+    sizes: DataFrame | None = None,
 ) -> tuple[DataFrame, list[str]]:
     """Find the cheapest way to cut ordered groups so that no part is too large for one task.
 
     Returns all rows, and the columns to cut by: none if no group is crowded, else the ``blocks``,
-    and also ``PIECE`` if a block is still crowded. Sizes are estimated from a sample, which only
-    chooses among these plans and has no effect on any result. A caller who knows how large a group
-    can be gives that as ``group_rows``.
+    and also ``PIECE`` if a block is still crowded. A caller who knows how large a group can be
+    gives that as ``group_rows``, and one who has counted the ``rows`` of each block gives those
+    ``sizes``. Otherwise they are estimated from a sample, which has no effect on any result.
     """
-    limit = max_group_rows(rows)
-    if group_rows is not None and group_rows <= limit:
+    if fits_one_task(rows, group_rows):
         return rows, []
 
-    block, fraction = [*keys, *blocks], min(1.0, _ESTIMATE_ROWS / limit)
-    sample = rows.select(*block).sample(fraction, seed=0)
-    sizes = sample.groupBy(*block).agg((F.count("*") / fraction).alias("rows"))
+    limit, block = max_group_rows(rows), [*keys, *blocks]
+    if sizes is None:
+        fraction = min(1.0, _ESTIMATE_ROWS / limit)
+        sample = rows.select(*block).sample(fraction, seed=0)
+        sizes = sample.groupBy(*block).agg((F.count("*") / fraction).alias("rows"))
     groups = sizes.groupBy(*keys).agg(F.sum("rows").alias("rows"), F.max("rows").alias("in_block"))
     total, in_group, in_block = groups.agg(F.sum("rows"), F.max("rows"), F.max("in_block")).first()
     if total is None or in_group <= limit:
@@ -98,8 +105,9 @@ def _in_pieces(rows: DataFrame, order: Sequence[str]) -> DataFrame:
         .repartitionByRange(_PIECES_PER_TASK * shuffle_tasks(rows.sparkSession), *order, PIECE)
         .withColumn(PIECE, F.spark_partition_id())
     )
-    # Range bounds differ from one evaluation to the next, so the pieces must be fixed.
-    return materialize(pieces)
+    # Range bounds differ from one evaluation to the next, so the pieces must be fixed. Counting from
+    # 1 takes a projection, without which Spark fails on a checkpoint in a union that joins itself.
+    return materialize(pieces).withColumn(PIECE, F.col(PIECE) + 1)
 
 
 def _setting(rows: DataFrame, name: str, default: int) -> int:
