@@ -58,7 +58,8 @@ def catch_up(
     counts.replace(merged, number, parts, {"counted_versions": counted.next_number()})
     publish(_as_commits(readers, saved), f"{output}/positions")
 
-    results = as_results(_summed(_read_from("resume_offset", stretches, readers)), window, ["app_id"])
+    read = _summed(_read_from("resume_offset", stretches, readers))
+    results = as_results(read, window, ["app_id"])
     return results.select("app_id", *results.drop("app_id").columns)
 
 

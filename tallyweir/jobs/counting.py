@@ -155,12 +155,6 @@ def estimate_active_clients(spark: SparkSession, input: str, output: str) -> Dat
     return publish(active_clients(sketches), f"{output}/estimates")
 
 
-def _publish_per_application(results: DataFrame, output: str) -> DataFrame:
-    # The id stays in the files too, because a folder name cannot hold every id, such as ''.
-    filed = results.select("app_id", *results.drop("app_id").columns, F.col("app_id").alias("app"))
-    return publish(filed, f"{output}/counts", ["app"]).drop("app")
-
-
 def _text_table(spark: SparkSession, entries: dict[str, str], key: str, value: str) -> DataFrame:
     text = pa.string()
     table = pa.table({key: pa.array(entries.keys(), text), value: pa.array(entries.values(), text)})

@@ -146,7 +146,8 @@ class AppendLog(StoredTable):
     def _folder_names(self, before: int, first: int = 0) -> list[str]:
         names: list[str] = []
         while (last := before - len(names) - 1) >= first:
-            names[:0] = [*self.commits.note(last).get("earlier", ()), self.commits.folder_name(last)]
+            earlier = self.commits.note(last).get("earlier", ())
+            names[:0] = [*earlier, self.commits.folder_name(last)]
         return names
 
 
@@ -186,8 +187,8 @@ class PartitionedTable(StoredTable):
         filed = filed.repartitionByRange(shuffle_tasks(rows.sparkSession), *filed.columns)
         self._write_once(filed, number, [_PART], {**(note or {}), "parts": untouched})
         if self.keep is not None and number >= self.keep:
-            oldest_kept = self._locations(number + 2 - self.keep)
-            for part, folder in self._locations(number + 1 - self.keep).items() - oldest_kept.items():
+            given_up, oldest_kept = (self._locations(number - self.keep + step) for step in (1, 2))
+            for part, folder in given_up.items() - oldest_kept.items():
                 self.commits.remove_from_own(self.commits.number_of(folder), f"{_PART}={part}")
 
     def live_writes(self, first: int, before: int) -> list[int]:

@@ -65,8 +65,8 @@ def resume_positions(log: DataFrame, commits: DataFrame, deployments: DataFrame)
 def in_stretches(records: DataFrame, starts: DataFrame) -> DataFrame:
     """Cut each partition at some positions, and drop what lies before its first.
 
-    Adds ``stretch``, the greatest of the ``starts`` at or below a record's offset. A reader from any
-    of those positions then takes whole stretches, which need to be counted only once for all.
+    Adds ``stretch``, the greatest of the ``starts`` at or below a record's offset. A reader from
+    any of those positions then takes whole stretches, which are counted only once for all.
     """
     ascending = F.sort_array(F.collect_set("next_offset")).alias("cuts")
     cuts = broadcast_if_small(starts.groupBy("partition_no").agg(ascending))

@@ -55,7 +55,8 @@ class PublishDeadlines(BatchwiseJob):
         output_log = self.follow(self.published, self.format.output_schema, "earliest")
         facts = publications(flatten_updates(self.format.decode_updates(output_log)))
         items = self.counted(log).select(*LOG_COLUMNS, "client_name", "event_time")
-        return items.unionByName(facts.select(F.struct("*").alias("fact")), allowMissingColumns=True)
+        packed = facts.select(F.struct("*").alias("fact"))
+        return items.unionByName(packed, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         with cached(batch), cached(self._new_facts(batch, number)) as added:

@@ -137,7 +137,9 @@ class TallyService(ChangelogService):
             return [_BEFORE_ALL_WINDOWS, _BEFORE_ALL_WINDOWS]
         return self.cells.commits.note(before - 1)["horizons"]
 
-    def _published_counts(self, cells: DataFrame, period: tuple[int, int], before: int) -> DataFrame:
+    def _published_counts(
+        self, cells: DataFrame, period: tuple[int, int], before: int
+    ) -> DataFrame:
         """All states that earlier batches published for ``cells``, at record times in a period."""
         bounds = (F.timestamp_millis(F.lit(millis)) for millis in period)
         log = self.updates.read(before).where(F.col("record_time").between(*bounds))
