@@ -105,8 +105,8 @@ def _in_pieces(rows: DataFrame, order: Sequence[str]) -> DataFrame:
         .repartitionByRange(_PIECES_PER_TASK * shuffle_tasks(rows.sparkSession), *order, PIECE)
         .withColumn(PIECE, F.spark_partition_id())
     )
-    # Range bounds differ from one evaluation to the next, so the pieces must be fixed. Counting from
-    # 1 takes a projection, without which Spark fails on a checkpoint in a union that joins itself.
+    # Range bounds differ from one evaluation to the next, so the pieces must be fixed. Adding 1
+    # puts a projection on them: Spark fails on a bare checkpoint in a union that joins itself.
     return materialize(pieces).withColumn(PIECE, F.col(PIECE) + 1)
 
 
