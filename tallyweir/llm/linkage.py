@@ -1,9 +1,10 @@
 """Connected components by rounds of union-find, with one keyed shuffle per round.
 
 Every node has a home task, which gets all its links and joins what it sees. It then ties each node
-to the least one of the same home, and only those to the least of all. No node thus gathers a large
-component's links, even if that holds most of the graph. The idea is that of Park and others,
-"Partition Aware Connected Component Computation in Distributed Systems" (2016).
+to the least one of the same home, those to the least of a district of homes, and only those to the
+least of all. The links that one node gathers thus depend on the number of homes, and not on the
+size of its component. The idea is that of Park and others, "Partition Aware Connected Component
+Computation in Distributed Systems" (2016).
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from tallyweir.session import shuffle_tasks
 Pairs = tuple[np.ndarray, np.ndarray]
 
 _LINKS_PER_TASK = 500_000
+_DISTRICT_HOMES = 256
 _NODE = "struct<key: long, label: long, home: int>"
 _LINK = f"one {_NODE}, other {_NODE}, least long, unsettled boolean"
 
@@ -37,10 +39,13 @@ def least_reachable(nodes: int, links: Iterable[Pairs]) -> np.ndarray:
     return roots
 
 
-def spread_parents(roots: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    """Point each node at the least of its group in its component, and that one at the root."""
-    _, least, which = np.unique(roots << 32 | groups, return_index=True, return_inverse=True)
-    return np.where(least[which] == np.arange(len(roots)), roots, least[which])
+def spread_parents(roots: np.ndarray, *groupings: np.ndarray) -> np.ndarray:
+    """Arrange each component as a tree of its least nodes per group, from coarse groups to fine."""
+    parents = roots
+    for groups in groupings:
+        _, least, which = np.unique(roots << 32 | groups, return_index=True, return_inverse=True)
+        parents = np.where(least[which] == np.arange(len(roots)), parents, least[which])
+    return parents
 
 
 def least_labels(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -53,10 +58,11 @@ def least_labels(nodes: DataFrame, links: DataFrame) -> DataFrame:
     for end in ("one", "other"):
         home = F.pmod(F.hash(f"{end}.key"), F.lit(homes))
         links = links.withColumn(end, F.col(end).withField("home", home))
+    links = links.withColumn("least", F.least("one.label", "other.label"))
     both_homes = F.explode(F.array_distinct(F.array("one.home", "other.home")))
     while True:
-        sent = links.select("one", "other", both_homes.alias("to")).repartitionById(homes, "to")
-        links = materialize_narrow(sent.mapInArrow(_relink, _LINK))
+        sent = links.select("one", "other", "least", both_homes.alias("to"))
+        links = materialize_narrow(sent.repartitionById(homes, "to").mapInArrow(_relink, _LINK))
         if links.where("unsettled").isEmpty():
             found = nodes.union(links.select("one.key", "least"))
             return found.groupBy("key").agg(F.min("label").alias("label"))
@@ -74,15 +80,18 @@ def _relink(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     one, other = numbers.reshape(2, -1)
 
     roots = least_reachable(len(places), [(one, other)])
-    parents = spread_parents(roots, homes[places])
-    unsettled = np.any(parents[np.maximum(one, other)] != np.minimum(one, other))
+    parents = spread_parents(roots, homes[places] // _DISTRICT_HOMES, homes[places])
+    heard, least = np.concatenate([batch["least"] for batch in batches]), labels[places]
+    np.minimum.at(least, roots[one], heard)
+    moved = parents[np.maximum(one, other)] != np.minimum(one, other)
+    unsettled = np.any(moved | (least[roots[one]] != heard))
 
     children = np.flatnonzero(parents != np.arange(len(places)))
     yield pa.record_batch(
         {
             "one": ends.take(places[children]),
             "other": ends.take(places[parents[children]]),
-            "least": labels[places[roots[children]]],
+            "least": least[roots[children]],
             "unsettled": np.full(len(children), unsettled),
         }
     )

@@ -118,7 +118,9 @@ def test_links_form_components_however_buckets_are_tiled(spark, tile_rows):
     assert dict(rows(linked, "doc_id", "component_id")) == components(values)
 
 
-def test_labels_travel_along_a_long_chain_and_through_a_hub(spark):
+@pytest.mark.parametrize("district_homes", [256, 3])
+def test_labels_travel_along_a_long_chain_and_through_a_hub(spark, monkeypatch, district_homes):
+    monkeypatch.setattr("tallyweir.llm.linkage._DISTRICT_HOMES", district_homes)
     chain = random.Random(1).sample(range(500), 500)
     pairs = [*pairwise(chain), *((999, leaf) for leaf in range(600, 999))]
     nodes = table(spark, [(key, -key // 2) for key in range(1000)], "key long, label long")
