@@ -11,17 +11,16 @@ The loss mask covers an assistant's text only in the one window where that turn
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.llm.batches import with_computed
 from tallyweir.llm.byte_bpe import CHUNK_BYTES, ByteBpe
-from tallyweir.operators.scan import Measure, Total, running
+from tallyweir.operators.scan import Least, Total, running
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 SYSTEM, ASSISTANT = "system", "assistant"
@@ -87,17 +86,6 @@ def loss_text() -> Column:
     return F.array_join(F.transform("loss_spans", covered), "")
 
 
-class _Least(Measure):
-    def over(self, rows: WindowSpec) -> Column:
-        return F.min(self.value).over(self._so_far(rows))
-
-    def summary(self, order: Sequence[str]) -> Column:
-        return F.min(self.value)
-
-    def combined(self, carried: str, within_block: str) -> Column:
-        return F.least(carried, within_block)
-
-
 def _turn() -> Column:
     return F.struct(*_ORDER, "tokens")
 
@@ -116,7 +104,7 @@ def _with_prefix_sums(conversations: DataFrame, vocabulary: ByteBpe) -> DataFram
     measures = {
         "index": Total(F.lit(1), inclusive=False),
         "start": Total("tokens", inclusive=False),
-        "system": _Least(F.when(F.col("role") == SYSTEM, _turn())),
+        "system": Least(F.when(F.col("role") == SYSTEM, _turn())),
     }
     blocks = ["unnumbered", F.shiftright("turn", _TURN_BLOCK_BITS)]
     turns = turns.select("conversation", *_ORDER, tokens.alias("tokens"))

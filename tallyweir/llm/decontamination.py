@@ -24,7 +24,9 @@ from tallyweir.llm.arrays import GOLDEN, offsets_of, row_numbers
 from tallyweir.llm.batches import chunks, flat_lists, list_array, with_computed
 from tallyweir.llm.bloom import BloomFilter
 from tallyweir.llm.identity import IDENTITY, identified, without_documents
+from tallyweir.llm.storage import materialize_narrow
 from tallyweir.llm.words import Words
+from tallyweir.operators.skew import broadcast_if_small
 from tallyweir.session import materialize
 
 _SEEDED = "words array<long>, seeds array<struct<seed: long, position: int>>"
@@ -70,7 +72,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: OverlapRule = OverlapRul
     ``first_word`` and ``last_word`` of the document's matching words. Items with equal words count
     as the one with the least id. Null and empty texts match nothing, on either side.
     """
-    seeded_items = materialize(
+    seeded_items = materialize_narrow(
         items.select("item_id", "text")
         .transform(_with_seeds, rule, None)
         .groupBy("words")
@@ -78,6 +80,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: OverlapRule = OverlapRul
         .withColumn("item", F.xxhash64("words"))
     )
     item_seeds = seeded_items.select("item", F.inline("seeds")).toDF("item", "seed", "in_item")
+    item_seeds = broadcast_if_small(item_seeds, stored=True)
     known = BloomFilter.of(item_seeds.select("seed"))
     suspects = materialize(_with_seeds(identified(docs), rule, known))
 
@@ -92,7 +95,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: OverlapRule = OverlapRul
     equal = F.transform("item_text", lambda word, i: word.eqNullSafe(F.get("words", i + shift)))
     item_texts = seeded_items.select("item", "item_id", F.col("words").alias("item_text"))
     compared = (
-        alignments.join(item_texts, "item")
+        alignments.join(broadcast_if_small(item_texts, stored=True), "item")
         .join(suspects.select(_document(), "words"), "document")
         .select("document.*", "item", "item_id", "shift", equal.alias("equal"))
     )

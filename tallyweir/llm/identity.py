@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyweir.llm.storage import materialize_narrow
 from tallyweir.operators.skew import broadcast_if_small
 
 IDENTITY = ("doc_id", "version")
@@ -27,7 +28,8 @@ def identified(docs: DataFrame) -> DataFrame:
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``IDENTITY`` is not listed in ``unwanted``."""
-    listed = broadcast_if_small(unwanted.select(*IDENTITY)).alias("listed")
+    listed = materialize_narrow(unwanted.select(*IDENTITY))
+    listed = broadcast_if_small(listed, stored=True).alias("listed")
     same_id = F.col("docs.doc_id").eqNullSafe(F.col("listed.doc_id"))
     same_text = version(F.col("docs.text")) == F.col("listed.version")
     return docs.alias("docs").join(listed, same_id & same_text, "left_anti")

@@ -11,7 +11,7 @@ _NARROWER_BY = 32
 
 
 def materialize_narrow(rows: DataFrame) -> DataFrame:
-    """Compute a table without texts once, and keep it in the shared folder in few, even files."""
+    """Compute a table without the corpus once, and keep it in few, even, shared files."""
     spark = rows.sparkSession
     files = max(spark.sparkContext.defaultParallelism, shuffle_tasks(spark) // _NARROWER_BY)
     return materialize(rows.repartition(files))
