@@ -43,6 +43,8 @@ URL_RULES = (
     ("com", "/de/", BLOCK),
 )
 
+_SMALL_FILE_BYTES = 128 << 20
+
 _CHAT_DIGESTS = pa.schema(
     {
         "conv_id": "int64",
@@ -61,6 +63,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A data set's documents. A single small file, which one task would read, is spread first."""
+    docs = read_table(spark, data_dir, "documents")
+    is_large = F.col("_metadata.file_size") > _SMALL_FILE_BYTES
+    if len(docs.inputFiles()) == 1 and docs.where(is_large).isEmpty():
+        return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    return docs
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return Path(folder or os.environ["TOKENIZER_DIR"]) / name
@@ -75,7 +86,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         return [pa.array([hashlib.sha256(ids[a:b]).hexdigest() for a, b in pairwise(offsets)])]
 
     vocabulary = ByteBpe.from_file(tokenizer_file(BYTE_BPE_FILE))
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     decoded = decode_tokens(encode_texts(docs, vocabulary).drop("text"), vocabulary)
     decoded = decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
     return with_computed(decoded, "token_ids", "ids_sha256 string", digests).select(
@@ -86,7 +97,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document, having learned from the labels of two thirds of them."""
     held_out = _fold(3) == 1
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
     scored = score_toxicity(docs, model, threshold=0.7)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
@@ -94,7 +105,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose fingerprints of three-word shingles chain within three bits."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     groups = near_duplicate_groups(docs, shingle_words=3, max_distance=3)
     return groups.withColumn("fingerprint", as_hex("fingerprint"))
 
@@ -108,21 +119,21 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every document whether it holds a benchmark item."""
-    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return contamination_report(docs, items)
+    items = read_table(spark, data_dir, "benchmark")
+    return contamination_report(read_documents(spark, data_dir), items)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, having learned from three quarters of them."""
     held_out = _fold(4) == 2
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     named = identify_languages(docs.select("doc_id", "text"), fit_profiles(docs.where(~held_out)))
     return named.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from every document the 50-byte strings that an earlier one holds."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     n_bytes = _byte_length("text")
     return remove_repeats(docs, length=50).select(
         "doc_id",
@@ -136,7 +147,7 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every document's tokens, and mark those that exceed a context of 4,096."""
     counter = read_piece_model(tokenizer_file(PIECE_MODEL_FILE))
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     return count_tokens(docs, counter, limit=4096).select(
         "doc_id", _byte_length("text").alias("n_bytes"), "n_tokens", "over_limit"
     )
