@@ -18,7 +18,7 @@ from tallyweir.llm.byte_bpe import ByteBpe, encode_verified
 from tallyweir.llm.decontamination import drop_contaminated
 from tallyweir.llm.language import fit_profiles, keep_known_languages
 from tallyweir.llm.near_duplicates import drop_near_duplicates
-from tallyweir.llm.queries import BYTE_BPE_FILE, read_table, tokenizer_file
+from tallyweir.llm.queries import BYTE_BPE_FILE, read_documents, read_table, tokenizer_file
 from tallyweir.llm.repeats import without_repeats
 from tallyweir.session import build_session, new_workspace
 
@@ -74,7 +74,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Their results stay in a new part of the shared folder."""
     workspace = new_workspace(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{workspace}/{name}")
         docs = spark.read.parquet(f"{workspace}/{name}")
