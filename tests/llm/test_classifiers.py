@@ -129,7 +129,7 @@ def test_pairs_of_terms_are_learned_where_no_single_term_tells(spark):
 def test_odd_rows_are_learned_from_and_scored(spark):
     # "dolt" stands in for an insult.
     given = [(n, prose(n, 30) + " dolt" * (n % 2)) for n in range(80)]
-    odd = [*enumerate(ODD_TEXTS, 100), (None, "dolt"), given[1], (200, given[1][1] * 6000)]
+    odd = [*enumerate(ODD_TEXTS, 100), (None, "dolt"), given[1], (200, f"{given[1][1]} " * 6000)]
     verdicts = [(n, n % 2) for n in range(80)]
     verdicts += [(1, 0), (100, 0), (101, None), (None, 1), (102, 7)]
     docs = with_clashes(documents(spark, given + odd), "score", "toxic", "values")
