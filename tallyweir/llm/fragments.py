@@ -37,6 +37,9 @@ SPANS = pa.schema({"doc_id": "int64", "version": "int64", "start": "int32", "end
 
 _NO_STRING = 0
 
+# On text this level compresses as well as the default one, and faster.
+_LEVEL = 2
+
 
 @dataclass(frozen=True)
 class Fragments:
@@ -69,7 +72,8 @@ class Fragments:
         data, offsets = flat_bytes(self.texts)
         fields = self.origins, np.diff(offsets).astype("<i4")
         planes = np.hstack([field.view(np.uint8).reshape(len(field), -1) for field in fields]).T
-        return zstandard.compress(planes.tobytes()), zstandard.compress(data)
+        header = np.ascontiguousarray(planes).ravel()
+        return zstandard.compress(header, _LEVEL), zstandard.compress(data, _LEVEL)
 
     @property
     def sizes(self) -> np.ndarray:
@@ -132,6 +136,14 @@ class Fragments:
             routes[whole] = _gram_hashes(routes[whole], grams[anchors[whole] + offset])
         return mixed(routes)
 
+    def split_copies(self) -> tuple[Fragments, Fragments]:
+        """The fragments to search, and those equal to one of them that has a lesser document."""
+        buckets, doc_ids = self.texts.dictionary_encode().indices, self.origins["doc_id"].copy()
+        least = np.full(len(buckets), np.iinfo(np.int64).max)
+        np.minimum.at(least, buckets, doc_ids)
+        is_copy = doc_ids > least[buckets]
+        return self.take(np.flatnonzero(~is_copy)), self.take(np.flatnonzero(is_copy))
+
     def repeated(self, length: int) -> np.ndarray:
         """Flag the strings that occur here in a document with a lesser id, too."""
         return repeated_starts(*flat_bytes(self.texts), self.origins["doc_id"], length)
@@ -181,13 +193,9 @@ class Pile:
 
         Each is one suffix, and all of its bytes make its bucket, so there is nothing to refine.
         """
-        strings = self.take_all()
-        buckets, doc_ids = strings.texts.dictionary_encode().indices, strings.origins["doc_id"]
-        least = np.full(len(buckets), doc_ids.max())
-        np.minimum.at(least, buckets, doc_ids.copy())
-        repeated = doc_ids > least[buckets]
-        self.add(strings.take(np.flatnonzero(~repeated)))
-        return strings.take(np.flatnonzero(repeated))
+        firsts, copies = self.take_all().split_copies()
+        self.add(firsts)
+        return copies
 
 
 def _gram_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:

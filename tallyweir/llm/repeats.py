@@ -243,19 +243,23 @@ def _search_shard(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
 
 
 def _search_runs(shard: Fragments, length: int) -> Iterator[pa.RecordBatch]:
-    order, buckets = _contested_buckets(shard.routes(length), shard.origins["doc_id"])
-    for group in bounded_slices(row_sums(shard.sizes[order], buckets), _SORT_BYTES):
-        fragments = shard.take(order[buckets[group.start] : buckets[group.stop]])
+    """Sort the suffixes of a few routes at a time. Equal fragments need sorting only once."""
+    distinct, copies = _contested(shard, length)[0].split_copies()
+    yield copies.spans()
+    shard, routes = _contested(distinct, length)
+    for group in bounded_slices(row_sums(shard.sizes, routes), _SORT_BYTES):
+        fragments = shard.take(np.arange(routes[group.start], routes[group.stop]))
         yield fragments.flagged_spans(fragments.repeated(length), length)
 
 
-def _contested_buckets(routes: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _contested(fragments: Fragments, length: int) -> tuple[Fragments, np.ndarray]:
     """Fragments by route, with offsets. A route that one document has to itself is settled."""
+    routes = fragments.routes(length)
     order = np.argsort(routes)
-    bounds, doc_ids = run_offsets(routes[order]), doc_ids[order]
+    bounds, doc_ids = run_offsets(routes[order]), fragments.origins["doc_id"][order]
     first, last = (extreme.reduceat(doc_ids, bounds[:-1]) for extreme in (np.minimum, np.maximum))
     sizes = np.diff(bounds)
-    return order[np.repeat(first < last, sizes)], offsets_of(sizes[first < last])
+    return fragments.take(order[np.repeat(first < last, sizes)]), offsets_of(sizes[first < last])
 
 
 def _cut_out(marked: pa.Array) -> list[pa.Array]:
