@@ -12,6 +12,9 @@ from pyspark.sql.types import StructField, StructType
 
 from tallyweir.llm.arrays import bounded_slices, offsets_of
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+DEFAULT_BATCH_BYTES = 4 << 20
+
 # Small enough for the arrays made from one chunk to stay in a processor's cache.
 CHUNK_SIZE = 1 << 18
 
@@ -19,6 +22,28 @@ CHUNK_SIZE = 1 << 18
 ROW_SIZE = 64
 
 
+def map_batches(
+    rows: DataFrame,
+    task: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """``mapInArrow`` for workers that share an executor's memory with a full Java heap.
+
+    Spark sends batches of up to 10,000 texts, so a session that has not chosen a limit in bytes is
+    given one. Arrow allocates from the same heap as numpy, which is trimmed after every task.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, DEFAULT_BATCH_BYTES)
+
+    def frugal_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.set_memory_pool(pa.system_memory_pool())
+        yield from task(batches)
+        pa.system_memory_pool().release_unused()
+
+    return rows.mapInArrow(frugal_task, schema)
+
+
 def with_computed(
     rows: DataFrame,
     source: str,
@@ -44,7 +69,7 @@ def with_computed(
         for chunk in chunks(batches, source, chunk_size):
             yield pa.record_batch([*chunk.select(kept).columns, *compute(chunk[source])], numbers)
 
-    extended = rows.toDF(*_numbers(given)).mapInArrow(extend, schema)
+    extended = map_batches(rows.toDF(*_numbers(given)), extend, schema)
     return extended.toDF(*(field.name for field in result))
 
 

@@ -30,8 +30,8 @@ from tallyweir.llm.merges import MergeTable
 # The split pattern that the public 50,000-token byte-level vocabularies were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Larger chunks repeat more of their pieces.
-CHUNK_BYTES = 1 << 21
+# Larger chunks repeat more of their pieces, but each piece is a Python object for a moment.
+CHUNK_BYTES = 1 << 20
 
 
 class ByteBpe:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.llm.arrays import GOLDEN, offsets_of, row_numbers
-from tallyweir.llm.batches import chunks, flat_lists, list_array, with_computed
+from tallyweir.llm.batches import chunks, flat_lists, list_array, map_batches, with_computed
 from tallyweir.llm.bloom import BloomFilter
 from tallyweir.llm.identity import IDENTITY, identified, without_documents
 from tallyweir.llm.storage import materialize_narrow
@@ -166,7 +166,7 @@ def _with_seeds(rows: DataFrame, rule: OverlapRule, known: BloomFilter | None) -
             chunk = chunk.append_column("words", list_array(hashes.view(np.int64), words.offsets))
             yield chunk.append_column("seeds", seeds).filter(seeds.value_lengths().to_numpy() > 0)
 
-    return rows.mapInArrow(seeded, f"{rows.drop('text').schema.toDDL()}, {_SEEDED}")
+    return map_batches(rows, seeded, f"{rows.drop('text').schema.toDDL()}, {_SEEDED}")
 
 
 def _seeds(

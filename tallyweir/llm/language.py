@@ -21,7 +21,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweir.llm.arrays import offsets_of, ranges, row_numbers, row_sums, run_offsets
-from tallyweir.llm.batches import CHUNK_SIZE, chunks, flat_code_points, valid_texts, with_computed
+from tallyweir.llm.batches import (
+    CHUNK_SIZE,
+    chunks,
+    flat_code_points,
+    map_batches,
+    valid_texts,
+    with_computed,
+)
 from tallyweir.llm.words import translated
 
 UNDETERMINED = "und"
@@ -32,6 +39,7 @@ MAX_LANGUAGES = 10_000
 GRAM_MULTIPLIER = 0x9E3779B1
 BOUNDARY = ord(" ")
 
+_COUNTS = "lang string, gram long, count long"
 _GRAM_BITS = 32
 _GRAM_MASK = (1 << _GRAM_BITS) - 1
 _HELD_COUNTS = 1 << 20
@@ -90,7 +98,7 @@ def fit_profiles(labelled: DataFrame, size: int = 1000, longest: int = 3) -> Lan
     profiles = (
         labelled.select(F.col("lang").cast("string"), "text")
         .dropna()
-        .mapInArrow(partial(_language_counts, longest), "lang string, gram long, count long")
+        .transform(map_batches, partial(_language_counts, longest), _COUNTS)
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))
         .withColumn("rank", F.row_number().over(by_frequency))

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyweir.llm.batches import map_batches
 from tallyweir.llm.storage import materialize_narrow
 from tallyweir.session import shuffle_tasks
 
@@ -62,7 +63,7 @@ def least_labels(nodes: DataFrame, links: DataFrame) -> DataFrame:
     both_homes = F.explode(F.array_distinct(F.array("one.home", "other.home")))
     while True:
         sent = links.select("one", "other", "least", both_homes.alias("to"))
-        links = materialize_narrow(sent.repartitionById(homes, "to").mapInArrow(_relink, _LINK))
+        links = materialize_narrow(map_batches(sent.repartitionById(homes, "to"), _relink, _LINK))
         if links.where("unsettled").isEmpty():
             found = nodes.union(links.select("one.key", "least"))
             return found.groupBy("key").agg(F.min("label").alias("label"))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.llm.arrays import mixed, offsets_of, row_numbers
-from tallyweir.llm.batches import chunks
+from tallyweir.llm.batches import chunks, map_batches
 from tallyweir.llm.hamming import BUCKET, block_masks, each_tile, majority_bits, tiled_buckets
 from tallyweir.llm.identity import IDENTITY, identified, without_documents
 from tallyweir.llm.linkage import least_labels, least_reachable, spread_parents
@@ -83,7 +83,7 @@ def link_fingerprints(
         .agg(F.collect_list(node).alias("members"))
         .select("members")
     )
-    forests = tries.mapInArrow(partial(_spanning_links, max_distance), _LINKS)
+    forests = map_batches(tries, partial(_spanning_links, max_distance), _LINKS)
     components = least_labels(distinct.toDF("key", "label"), forests)
     # Stored apart from its aggregation, so that adaptive execution can split a crowd of copies.
     components = materialize_narrow(components.toDF("fingerprint", "component_id"))

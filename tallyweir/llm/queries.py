@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyweir.llm.batches import flat_lists, with_computed
+from tallyweir.llm.batches import flat_lists, map_batches, with_computed
 from tallyweir.llm.byte_bpe import ByteBpe, decode_tokens, encode_texts
 from tallyweir.llm.chat import format_chats, loss_text, new_turns
 from tallyweir.llm.decontamination import contamination_report
@@ -199,7 +199,7 @@ def chat_round_trip(conversations: DataFrame) -> DataFrame:
         )
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", "first_turn")
-        .mapInArrow(_digest_conversations, from_arrow_schema(_CHAT_DIGESTS))
+        .transform(map_batches, _digest_conversations, from_arrow_schema(_CHAT_DIGESTS))
     )
 
 

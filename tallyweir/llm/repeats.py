@@ -34,6 +34,7 @@ from tallyweir.llm.batches import (
     chunks,
     flat_bytes,
     list_array,
+    map_batches,
     with_computed,
 )
 from tallyweir.llm.fragments import NO_ANCHOR, ROUTING_BYTES, SPANS, Fragments, Pile
@@ -180,9 +181,9 @@ def _repeated_spans(corpus: DataFrame, length: int, text_bytes: int, shard_bytes
     crowded_from = max(_LEAST_CROWDED, n_fragments / shards / _CROWDED_SHARE)
     dealer = _Dealer(length, shards, _crowded_slots(corpus, length, crowded_from))
     return (
-        corpus.mapInArrow(dealer.messages, from_arrow_schema(_MESSAGES))
+        map_batches(corpus, dealer.messages, from_arrow_schema(_MESSAGES))
         .repartitionById(shards, "shard")
-        .mapInArrow(partial(_search_shard, length), from_arrow_schema(SPANS))
+        .transform(map_batches, partial(_search_shard, length), from_arrow_schema(SPANS))
     )
 
 
@@ -199,7 +200,7 @@ def _crowded_slots(corpus: DataFrame, length: int, crowded_from: float) -> np.nd
 
     slots = (
         corpus.sample(min(1.0, _SAMPLE_HITS / crowded_from), seed=0)
-        .mapInArrow(routes, "route long")
+        .transform(map_batches, routes, "route long")
         .groupBy("route")
         .count()
         .where(F.col("count") >= _SAMPLE_HITS)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.llm.arrays import row_numbers, run_offsets
-from tallyweir.llm.batches import chunks, flat_lists, list_array, with_computed
+from tallyweir.llm.batches import chunks, flat_lists, list_array, map_batches, with_computed
 from tallyweir.llm.factorization import FactorizationMachine, SparseRows
 from tallyweir.llm.words import Words
 from tallyweir.session import cached
@@ -105,7 +105,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
 def _select_terms(sample: DataFrame, telling: int, common: int) -> tuple[np.ndarray, np.ndarray]:
     """The chosen terms, each with a scale that grows with the log odds that it has alone."""
     counts = (
-        sample.mapInArrow(_texts_per_term, "term long, texts long, toxic long")
+        map_batches(sample, _texts_per_term, "term long, texts long, toxic long")
         .groupBy("term")
         .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     )
