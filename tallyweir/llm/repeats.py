@@ -180,8 +180,10 @@ def _repeated_spans(corpus: DataFrame, length: int, text_bytes: int, shard_bytes
     shards = max(shuffle_tasks(corpus.sparkSession), int(fragment_bytes // shard_bytes) + 1)
     crowded_from = max(_LEAST_CROWDED, n_fragments / shards / _CROWDED_SHARE)
     dealer = _Dealer(length, shards, _crowded_slots(corpus, length, crowded_from))
+    # What a task decides by itself depends on its order of rows, which a retry must repeat.
     return (
-        map_batches(corpus, dealer.messages, from_arrow_schema(_MESSAGES))
+        corpus.sortWithinPartitions(*IDENTITY)
+        .transform(map_batches, dealer.messages, from_arrow_schema(_MESSAGES))
         .repartitionById(shards, "shard")
         .transform(map_batches, partial(_search_shard, length), from_arrow_schema(SPANS))
     )
