@@ -37,6 +37,9 @@ SPANS = pa.schema({"doc_id": "int64", "version": "int64", "start": "int32", "end
 
 _NO_STRING = 0
 
+# Only the highest bits of a route choose its part, so each part still spreads over all shards.
+_PART_SHIFT = 48
+
 # On text this level compresses as well as the default one, and faster.
 _LEVEL = 2
 
@@ -103,8 +106,11 @@ class Fragments:
         texts = pa.array([data[start:end].tobytes() for start, end in pieces])
         return Fragments(self._origins_at(np.array(pieces)[:, 0]), texts)
 
-    def by_least_gram(self, length: int) -> Fragments:
-        """The runs of strings that share their least 16-gram."""
+    def by_least_gram(self, length: int, part: int = 0, parts: int = 1) -> Fragments:
+        """The runs of strings that share their least 16-gram.
+
+        The 16-grams are divided into ``parts`` by their hash, and the runs of one are given.
+        """
         grams = eight_grams(flat_bytes(self.texts)[0]).copy()
         hashes = _gram_hashes(grams[:-8], grams[8:])
         # The low bits of a hash give way to its position, so the minimum says where it was found.
@@ -112,9 +118,10 @@ class Fragments:
         least = sliding_minimum(hashes, length - ROUTING_BYTES + 1)
         runs = np.where(self._string_starts(length)[: len(least)], least | NO_ANCHOR, _NO_STRING)
         bounds = run_offsets(runs)
-        real = runs[bounds[:-1]] != _NO_STRING
-        starts = bounds[:-1][real]
-        fragments = self.cut(starts, np.diff(bounds)[real] + length - 1)
+        shared = runs[bounds[:-1]]
+        wanted = (shared != _NO_STRING) & ((mixed(shared) >> _PART_SHIFT) % parts == part)
+        starts = bounds[:-1][wanted]
+        fragments = self.cut(starts, np.diff(bounds)[wanted] + length - 1)
         fragments.origins["anchor"] = least[starts].astype(np.uint16) - starts.astype(np.uint16)
         return fragments
 

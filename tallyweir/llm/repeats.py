@@ -7,13 +7,16 @@ all suffixes which begin alike (``fragments``). There they are sorted by bucket-
 The number of shards follows the corpus, so a task's memory does not. Passages in very many
 documents would still crowd one shard. Their strings are first reduced within each task that reads
 them, what remains is spread by the hash of the whole string, and a shard reduces it as it arrives.
+
+The fragments outweigh the corpus. The shards are therefore searched in several passes, each of
+which reads the corpus again and frees its shuffle before the next one starts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +45,7 @@ from tallyweir.llm.identity import IDENTITY, quoted, version
 from tallyweir.session import materialize, session_defaults, shuffle_tasks
 
 SHARD_BYTES = 16 << 20
+PASSES = 2
 
 _MESSAGES = pa.schema(
     {"shard": "int32", "header": "binary", "body": "binary", "decided": pa.list_(pa.struct(SPANS))}
@@ -56,11 +60,13 @@ _LEAST_CROWDED = 1000
 _SAMPLE_HITS = 25
 _ROUTE_SLOTS = 1 << 24
 
-# The fragments outweigh the corpus, so their files go as soon as the spans are stored.
+# The files of a pass's fragments go as soon as its spans are stored.
 _RELEASE_SHUFFLE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 50, shard_bytes: int = SHARD_BYTES, passes: int = PASSES
+) -> DataFrame:
     """Remove every byte in a string of ``length`` bytes that a lesser ``doc_id`` also holds.
 
     Adds ``kept``, the remaining UTF-8 bytes, and ``removed``, the maximal removed runs as byte
@@ -70,12 +76,15 @@ def remove_repeats(docs: DataFrame, length: int = 50, shard_bytes: int = SHARD_B
     repeat within one document does not count. A null text is empty. Rows that tie on their id do
     not remove from each other, and a row without an id neither loses nor removes anything. Every
     input row gives one output row.
+
+    ``shard_bytes`` bounds a task's memory, and more ``passes`` trade reading for shuffle space.
+    Neither changes the result.
     """
     fields = "kept binary, removed array<struct<start: int, end: int>>"
-    return with_computed(_marked(docs, length, shard_bytes), "kept", fields, _cut_out)
+    return with_computed(_marked(docs, length, shard_bytes, passes), "kept", fields, _cut_out)
 
 
-def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 50, passes: int = PASSES) -> DataFrame:
     """The documents, in their own columns, with the repeats cut out of ``text``.
 
     What is left of a character that a cut goes through is dropped too. A document goes if a cut
@@ -88,7 +97,8 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         return [pa.array([raw and _text_outside(raw, own) for raw, own in pairs], pa.string())]
 
     others = [quoted(name) for name in docs.columns if name.lower() != "text"]
-    marked = _marked(docs.select("doc_id", "text", F.struct(*others).alias("others")), length)
+    packed = docs.select("doc_id", "text", F.struct(*others).alias("others"))
+    marked = _marked(packed, length, SHARD_BYTES, passes)
     marked = marked.select("others", "kept", F.isnull("kept.spans").alias("untouched"))
     return (
         with_computed(marked, "kept", "kept string", as_text)
@@ -98,10 +108,12 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     )
 
 
-def _marked(docs: DataFrame, length: int, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def _marked(docs: DataFrame, length: int, shard_bytes: int, passes: int) -> DataFrame:
     """Add as ``kept`` each text with its repeated spans, which overlap and are null if none."""
     if not ROUTING_BYTES <= length <= NO_ANCHOR:
         raise ValueError(f"the length must be from {ROUTING_BYTES} to {NO_ANCHOR} bytes")
+    if passes < 1:
+        raise ValueError("the search needs at least one pass")
     text_bytes, ids, distinct_ids = docs.agg(
         F.sum(F.octet_length("text")), F.count("doc_id"), F.count_distinct("doc_id")
     ).first()
@@ -110,12 +122,11 @@ def _marked(docs: DataFrame, length: int, shard_bytes: int = SHARD_BYTES) -> Dat
     docs = docs.alias("docs")
     corpus = docs.select(F.col("doc_id").cast("long"), told_apart.alias("version"), "text").dropna()
 
+    dealers = _dealers(corpus, length, text_bytes or 0, shard_bytes, passes)
     with session_defaults(docs.sparkSession, _RELEASE_SHUFFLE):
-        found = materialize(
-            _repeated_spans(corpus, length, text_bytes or 0, shard_bytes)
-            .groupBy(*IDENTITY)
-            .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-        )
+        by_pass = [materialize(_repeated_spans(corpus, dealer)) for dealer in dealers]
+    spans = F.flatten(F.collect_list("spans")).alias("spans")
+    found = reduce(DataFrame.union, by_pass).groupBy(*IDENTITY).agg(spans)
     same = (F.col("docs.doc_id") == F.col("found.doc_id")) & (told_apart == F.col("found.version"))
     passing = [f"docs.{quoted(name)}" for name in docs.columns if name.lower() != "kept"]
     return docs.join(found.alias("found"), same, "left").select(
@@ -130,11 +141,13 @@ class _Dealer:
     length: int
     shards: int
     crowded_slots: np.ndarray
+    part: int = 0
+    parts: int = 1
 
     def messages(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs, strings = Pile(), Pile()
         for texts in _text_chunks(batches, self.length):
-            fragments = texts.by_least_gram(self.length)
+            fragments = texts.by_least_gram(self.length, self.part, self.parts)
             slots = fragments.routes(self.length) % _ROUTE_SLOTS
             crowded = (self.crowded_slots[slots >> 3] >> (slots & 7) & 1).astype(bool)
             if crowded.any():
@@ -173,19 +186,29 @@ class _Dealer:
         )
 
 
-def _repeated_spans(corpus: DataFrame, length: int, text_bytes: int, shard_bytes: int) -> DataFrame:
+def _dealers(
+    corpus: DataFrame, length: int, text_bytes: int, shard_bytes: int, passes: int
+) -> list[_Dealer]:
+    """A dealer for each pass, with as many shards as its part of the fragments fills."""
     strings_per_fragment = (length - ROUTING_BYTES + 2) / 2
-    n_fragments = text_bytes / strings_per_fragment
+    n_fragments = text_bytes / strings_per_fragment / passes
     fragment_bytes = n_fragments * (strings_per_fragment + length - 1)
     shards = max(shuffle_tasks(corpus.sparkSession), int(fragment_bytes // shard_bytes) + 1)
     crowded_from = max(_LEAST_CROWDED, n_fragments / shards / _CROWDED_SHARE)
-    dealer = _Dealer(length, shards, _crowded_slots(corpus, length, crowded_from))
+    crowded = _crowded_slots(corpus, length, crowded_from)
+    return [_Dealer(length, shards, crowded, part, passes) for part in range(passes)]
+
+
+def _repeated_spans(corpus: DataFrame, dealer: _Dealer) -> DataFrame:
+    """The documents in which one pass finds repeats, each with those ``spans``."""
     # What a task decides by itself depends on its order of rows, which a retry must repeat.
     return (
         corpus.sortWithinPartitions(*IDENTITY)
         .transform(map_batches, dealer.messages, from_arrow_schema(_MESSAGES))
-        .repartitionById(shards, "shard")
-        .transform(map_batches, partial(_search_shard, length), from_arrow_schema(SPANS))
+        .repartitionById(dealer.shards, "shard")
+        .transform(map_batches, partial(_search_shard, dealer.length), from_arrow_schema(SPANS))
+        .groupBy(*IDENTITY)
+        .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     )
 
 

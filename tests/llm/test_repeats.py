@@ -59,8 +59,10 @@ def test_refined_buckets_are_those_of_sorted_suffixes(values, depth):
     assert len(set(zip(found, buckets))) == len(set(found)) == len(set(buckets))
 
 
-@pytest.mark.parametrize("length, shard_bytes", [(50, 1 << 20), (16, 20_000), (77, 30_000)])
-def test_patchwork_of_shared_passages(spark, length, shard_bytes):
+@pytest.mark.parametrize(
+    "length, shard_bytes, passes", [(50, 1 << 20, 2), (16, 20_000, 1), (77, 30_000, 3)]
+)
+def test_patchwork_of_shared_passages(spark, length, shard_bytes, passes):
     draw, source = random.Random(length), prose(0, 1500, "abcé漢")
 
     def patch():
@@ -69,7 +71,15 @@ def test_patchwork_of_shared_passages(spark, length, shard_bytes):
 
     texts = ["".join(patch() for _ in range(draw.randint(0, 12))) for _ in range(150)]
     ids = draw.sample(range(-(1 << 61), 1 << 61), len(texts))
-    assert_exact(spark, list(zip(ids, texts)), length, shard_bytes=shard_bytes)
+    assert_exact(spark, list(zip(ids, texts)), length, shard_bytes=shard_bytes, passes=passes)
+
+
+def test_the_passes_share_the_fragments_evenly():
+    batch = pa.record_batch({"doc_id": [1], "version": [0], "text": [prose(0, 20_000)]})
+    texts = Fragments.of_documents(batch)
+    starts = [texts.by_least_gram(50, part, 3).origins["start"] for part in range(3)]
+    assert sorted(np.concatenate(starts)) == list(texts.by_least_gram(50).origins["start"])
+    assert max(map(len, starts)) < 1.2 * min(map(len, starts))
 
 
 def test_odd_rows(spark):
