@@ -1,31 +1,35 @@
-"""Connected components by rounds of union-find, with one keyed shuffle per round.
+"""Connected components in which no task gathers the members of a large one.
 
-Every node has a home task, which gets all its links and joins what it sees. It then ties each node
-to the least one of the same home, those to the least of a district of homes, and only those to the
-least of all. The links that one node gathers thus depend on the number of homes, and not on the
-size of its component. The idea is that of Park and others, "Partition Aware Connected Component
-Computation in Distributed Systems" (2016).
+Links point from a child to a lesser parent. A round first joins, by union-find, the children that
+happen to share a task and all their parents. Then every link moves on to its parent's least parent.
+These are the small and the large star of Kiveris and others, "Connected Components in MapReduce
+and Beyond" (2014), and they end with each node tied to the least of its component.
+
+Links are grouped only by child, which learns of at most one parent from each union-find. A parent
+with many children is the key of nothing but a join, and adaptive execution splits that.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyweir.folders import scratch_folder
 from tallyweir.llm.batches import map_batches
 from tallyweir.llm.storage import materialize_narrow
-from tallyweir.session import shuffle_tasks
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
-_LINKS_PER_TASK = 500_000
-_DISTRICT_HOMES = 256
-_NODE = "struct<key: long, label: long, home: int>"
-_LINK = f"one {_NODE}, other {_NODE}, least long, unsettled boolean"
+# One union-find takes this many Arrow batches, which bounds its memory whatever a task reads.
+_BATCHES_AT_ONCE = 32
+
+_NODE = "struct<label: long, key: long>"
+_TIES = f"child {_NODE}, parent {_NODE}, unsettled boolean"
 
 
 def least_reachable(nodes: int, links: Iterable[Pairs]) -> np.ndarray:
@@ -40,59 +44,68 @@ def least_reachable(nodes: int, links: Iterable[Pairs]) -> np.ndarray:
     return roots
 
 
-def spread_parents(roots: np.ndarray, *groupings: np.ndarray) -> np.ndarray:
-    """Arrange each component as a tree of its least nodes per group, from coarse groups to fine."""
-    parents = roots
-    for groups in groupings:
-        _, least, which = np.unique(roots << 32 | groups, return_index=True, return_inverse=True)
-        parents = np.where(least[which] == np.arange(len(roots)), parents, least[which])
-    return parents
-
-
 def least_labels(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """For each ``key`` of ``nodes``, the least ``label`` that links lead to, its own included.
 
-    ``links`` has the columns ``one`` and ``other``, which are rows of ``nodes`` as structs.
+    ``links`` has the columns ``one`` and ``other``, which are rows of ``nodes`` as structs. The
+    result is stored, so that adaptive execution can split a hot key in a join with it.
     """
-    links = materialize_narrow(links)
-    homes = max(shuffle_tasks(links.sparkSession), 2 * links.count() // _LINKS_PER_TASK)
-    for end in ("one", "other"):
-        home = F.pmod(F.hash(f"{end}.key"), F.lit(homes))
-        links = links.withColumn(end, F.col(end).withField("home", home))
-    links = links.withColumn("least", F.least("one.label", "other.label"))
-    both_homes = F.explode(F.array_distinct(F.array("one.home", "other.home")))
-    while True:
-        sent = links.select("one", "other", "least", both_homes.alias("to"))
-        links = materialize_narrow(map_batches(sent.repartitionById(homes, "to"), _relink, _LINK))
-        if links.where("unsettled").isEmpty():
-            found = nodes.union(links.select("one.key", "least"))
-            return found.groupBy("key").agg(F.min("label").alias("label"))
-
-
-def _relink(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace a home's links by others that join the same nodes, and say if they differ."""
-    batches = list(batches)
-    if not batches:
-        return
-    ends = pa.concat_arrays([batch[end] for end in ("one", "other") for batch in batches])
-    keys, labels, homes = (field.to_numpy() for field in ends.flatten())
-    ordered = np.column_stack([labels, keys])
-    _, places, numbers = np.unique(ordered, axis=0, return_index=True, return_inverse=True)
-    one, other = numbers.reshape(2, -1)
-
-    roots = least_reachable(len(places), [(one, other)])
-    parents = spread_parents(roots, homes[places] // _DISTRICT_HOMES, homes[places])
-    heard, least = np.concatenate([batch["least"] for batch in batches]), labels[places]
-    np.minimum.at(least, roots[one], heard)
-    moved = parents[np.maximum(one, other)] != np.minimum(one, other)
-    unsettled = np.any(moved | (least[roots[one]] != heard))
-
-    children = np.flatnonzero(parents != np.arange(len(places)))
-    yield pa.record_batch(
-        {
-            "one": ends.take(places[children]),
-            "other": ends.take(places[parents[children]]),
-            "least": least[roots[children]],
-            "unsettled": np.full(len(children), unsettled),
-        }
+    spark = links.sparkSession
+    ends = [F.struct(f"{end}.label", f"{end}.key") for end in ("one", "other")]
+    ties = links.select(F.greatest(*ends), F.least(*ends), F.lit(True))
+    ties = ties.toDF("child", "parent", "unsettled")
+
+    # Each union-find writes its own file, so a retry that meets rows in another order is harmless.
+    # A checkpoint would inherit the join's size estimate, whose digits double with every round.
+    with scratch_folder(spark, "links") as scratch:
+        for number in count():
+            _to_least_nearby(ties).write.parquet(f"{scratch}/{number}")
+            ties = spark.read.schema(_TIES).parquet(f"{scratch}/{number}")
+            if ties.where("unsettled").isEmpty():
+                break
+            ties = _to_grandparents(ties)
+        found = nodes.union(ties.select("child.key", "parent.label"))
+        return materialize_narrow(found.groupBy("key").agg(F.min("label").alias("label")))
+
+
+def _to_least_nearby(ties: DataFrame) -> DataFrame:
+    """Tie every node to the least one that the links of the same task lead to."""
+    parents = F.collect_set("parent")
+    unsettled = F.bool_or("unsettled") | (F.size(parents) > 1)
+    children = ties.groupBy("child").agg(parents.alias("parents"), unsettled.alias("unsettled"))
+    return map_batches(children, _join_children, _TIES)
+
+
+def _to_grandparents(ties: DataFrame) -> DataFrame:
+    """Move each link to its parent's least parent, and mark those that had one."""
+    # Joined on another key than it is grouped by, or adaptive execution could not split the join.
+    above = ties.groupBy("child").agg(F.min("parent").alias("grandparent"))
+    above = above.select("child.key", "grandparent")
+    return ties.join(above, F.col("parent.key") == F.col("key"), "left").select(
+        "child",
+        F.coalesce("grandparent", "parent").alias("parent"),
+        F.isnotnull("grandparent").alias("unsettled"),
     )
+
+
+def _join_children(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    batches = iter(batches)
+    while some := list(islice(batches, _BATCHES_AT_ONCE)):
+        rows = pa.concat_batches(some)
+        ends = rows["child"], rows["parents"].flatten()
+        mentions = np.vstack([np.column_stack(end.flatten()) for end in ends])
+        nodes, numbers = np.unique(mentions, axis=0, return_inverse=True)
+        children = numbers[rows["parents"].value_parent_indices().to_numpy()]
+        roots = least_reachable(len(nodes), [(children, numbers[len(rows) :])])
+        tied = np.flatnonzero(roots != np.arange(len(nodes)))
+        yield pa.record_batch(
+            {
+                "child": _as_nodes(nodes[tied]),
+                "parent": _as_nodes(nodes[roots[tied]]),
+                "unsettled": np.full(len(tied), rows["unsettled"].true_count > 0),
+            }
+        )
+
+
+def _as_nodes(pairs: np.ndarray) -> pa.Array:
+    return pa.StructArray.from_arrays(list(pairs.T.copy()), ["label", "key"])

@@ -17,19 +17,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.llm.arrays import mixed, offsets_of, row_numbers
+from tallyweir.llm.arrays import offsets_of, row_numbers
 from tallyweir.llm.batches import chunks, map_batches
 from tallyweir.llm.hamming import BUCKET, block_masks, each_tile, majority_bits, tiled_buckets
 from tallyweir.llm.identity import IDENTITY, identified, without_documents
-from tallyweir.llm.linkage import least_labels, least_reachable, spread_parents
+from tallyweir.llm.linkage import least_labels, least_reachable
 from tallyweir.llm.storage import materialize_narrow
 from tallyweir.llm.trie import TrieForest
 
 TILE_ROWS = 100_000
 
-# The root of a spanning tree has at most this many branches, so that it is no hot key.
-_BRANCHES = 256
-
 _LINKS = "one struct<key: long, label: long>, other struct<key: long, label: long>"
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -85,8 +82,7 @@ def link_fingerprints(
     )
     forests = map_batches(tries, partial(_spanning_links, max_distance), _LINKS)
     components = least_labels(distinct.toDF("key", "label"), forests)
-    # Stored apart from its aggregation, so that adaptive execution can split a crowd of copies.
-    components = materialize_narrow(components.toDF("fingerprint", "component_id"))
+    components = components.toDF("fingerprint", "component_id")
     component = F.when(F.col("doc_id").isNotNull(), F.col("component_id"))
     return fingerprints.join(components, "fingerprint", "left").select(
         *fingerprints.columns, component.alias("component_id")
@@ -118,15 +114,16 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _spanning_links(radius: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Search each list of members as a trie, and give at most one link per member."""
+    """Search each list of members as a trie, and link each to the least that it is joined to."""
     for chunk in chunks(batches, "members"):
         members = chunk["members"].flatten()
         offsets = offsets_of(chunk["members"].value_lengths().to_numpy())
-        keys = members.field("key").to_numpy().view(np.uint64)
-        order = np.lexsort((keys, row_numbers(offsets)))
-        pairs = TrieForest(keys[order], offsets).close_pairs(radius)
-        branches = (mixed(keys[order]) % _BRANCHES).view(np.int64)
-        parents = order[spread_parents(least_reachable(len(keys), pairs), branches)]
-        linked = parents != order
-        ends = members.take(order[linked]), members.take(parents[linked])
+        keys, labels = (field.to_numpy() for field in members.flatten())
+        by_bits = np.lexsort((keys.view(np.uint64), row_numbers(offsets)))
+        by_label = np.lexsort((keys, labels))
+        ranks = np.argsort(by_label)[by_bits]
+        pairs = TrieForest(keys[by_bits].view(np.uint64), offsets).close_pairs(radius)
+        roots = by_label[least_reachable(len(keys), ((ranks[a], ranks[b]) for a, b in pairs))]
+        linked = roots != by_label
+        ends = members.take(by_label[linked]), members.take(roots[linked])
         yield pa.record_batch(list(ends), ["one", "other"])

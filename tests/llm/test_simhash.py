@@ -19,9 +19,17 @@ from tallyweir.llm.near_duplicates import (
     near_duplicate_groups,
 )
 from tallyweir.llm.trie import TrieForest
+from tallyweir.session import session_defaults
 from tests.compare import in_order, rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored, table, with_clashes
 
+# Many tasks with several batches each, and shuffle joins, however few the rows are.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2",
+}
+
 
 def signed(bits: int) -> int:
     return bits - (bits >> 63 << 64)
@@ -118,16 +126,16 @@ def test_links_form_components_however_buckets_are_tiled(spark, tile_rows):
     assert dict(rows(linked, "doc_id", "component_id")) == components(values)
 
 
-@pytest.mark.parametrize("district_homes", [256, 3])
-def test_labels_travel_along_a_long_chain_and_through_a_hub(spark, monkeypatch, district_homes):
-    monkeypatch.setattr("tallyweir.llm.linkage._DISTRICT_HOMES", district_homes)
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+def test_labels_travel_along_a_long_chain_and_through_a_hub(spark, settings):
     chain = random.Random(1).sample(range(500), 500)
     pairs = [*pairwise(chain), *((999, leaf) for leaf in range(600, 999))]
     nodes = table(spark, [(key, -key // 2) for key in range(1000)], "key long, label long")
     ends = (f"struct({e} AS key, floor(-{e} / 2) AS label) AS {e}" for e in ("one", "other"))
     links = table(spark, pairs, "one long, other long").selectExpr(*ends)
     expected = [-250] * 500 + [-key // 2 for key in range(500, 600)] + [-500] * 400
-    assert rows(least_labels(nodes, links)) == list(enumerate(expected))
+    with session_defaults(spark, settings):
+        assert rows(least_labels(nodes, links)) == list(enumerate(expected))
 
 
 def test_odd_and_long_texts_are_grouped(spark):
