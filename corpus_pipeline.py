@@ -32,7 +32,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of near duplicates, and rows without an id."""
+    """Keep the least id of each group of near duplicates, and texts without an id, once each."""
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 

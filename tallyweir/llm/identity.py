@@ -35,6 +35,27 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return docs.alias("docs").join(listed, same_id & same_text, "left_anti")
 
 
+def distinct_documents(docs: DataFrame) -> DataFrame:
+    """One row for each ``IDENTITY``, chosen by a hash of all its columns.
+
+    Only rows whose id is repeated are shuffled, and they are first reduced within each task.
+    """
+    ids = docs.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
+    ids = materialize_narrow(ids)
+    if ids.isEmpty():
+        return docs
+    docs, ids = docs.alias("docs"), broadcast_if_small(ids, stored=True).alias("repeated")
+    same_id = F.col("docs.doc_id").eqNullSafe(F.col("repeated.doc_id"))
+    chosen = (
+        docs.join(ids, same_id, "left_semi")
+        .select(F.struct("*").alias("row"))
+        .groupBy("row.doc_id", version(F.col("row.text")))
+        .agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("chosen"))
+        .select("chosen.*")
+    )
+    return docs.join(ids, same_id, "left_anti").union(chosen)
+
+
 def quoted(name: str) -> str:
     """A column's name in a form that dots and backticks cannot break."""
     return "`" + name.replace("`", "``") + "`"

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tallyweir.llm.arrays import offsets_of, row_numbers
 from tallyweir.llm.batches import chunks, map_batches
 from tallyweir.llm.hamming import BUCKET, block_masks, each_tile, majority_bits, tiled_buckets
-from tallyweir.llm.identity import IDENTITY, identified, without_documents
+from tallyweir.llm.identity import IDENTITY, distinct_documents, identified, without_documents
 from tallyweir.llm.linkage import least_labels, least_reachable
 from tallyweir.llm.storage import materialize_narrow
 from tallyweir.llm.trie import TrieForest
@@ -52,10 +52,12 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep of each group the document with the least id, with all its columns.
 
-    Rows that repeat that id stay with it, and so do rows without an id.
+    Of rows equal in id and text one stays. Different texts that tie on the least id all stay, and
+    so does each different text without an id.
     """
     groups = _groups(docs, shingle_words, max_distance)
-    return without_documents(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+    copies = groups.where(F.col("doc_id") != F.col("component_id"))
+    return without_documents(distinct_documents(docs), copies)
 
 
 def link_fingerprints(

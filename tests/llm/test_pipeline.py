@@ -54,5 +54,6 @@ def test_a_stage_takes_odd_rows_and_none(spark, data_dir, name, stage):
     if name != corpus_pipeline.STAGES[-1][0]:
         assert result.dtypes == docs.dtypes
     clean = result.where(F.col("lang") == "xx")
-    assert rows(clean, "doc_id", "kept") == [(50, "extra"), (50, "extra"), (None, "extra")]
+    repeats = 1 if stage is corpus_pipeline.remove_near_duplicates else 2
+    assert rows(clean, "doc_id", "kept") == [(50, "extra")] * repeats + [(None, "extra")]
     assert rows(stage(spark, docs.limit(0), data_dir)) == []

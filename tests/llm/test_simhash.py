@@ -156,7 +156,19 @@ def test_repeated_and_missing_ids(spark):
     assert groups == [(1, 1), (2, 2), (3, 1), (3, 2), (None, None)]
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert rows(kept, "doc_id", "version") == [(n, "extra") for n in (1, 1, 2, None)]
+    assert rows(kept, "doc_id", "version") == [(n, "extra") for n in (1, 2, None)]
+
+
+@pytest.mark.usefixtures("tight_limits")
+def test_the_same_one_of_repeated_rows_stays_in_any_order(spark):
+    given = [(doc_id, prose(1, 50), f"site {n}") for doc_id in (None, 1, 2) for n in range(20)]
+    schema = "doc_id long, text string, row string"
+    forward, backward = (
+        rows(drop_near_duplicates(table(spark, some, schema)), "doc_id", "row")
+        for some in (given, given[::-1])
+    )
+    assert forward == backward
+    assert [doc_id for doc_id, _ in forward] == [1, None]
 
 
 def test_empty_tables(spark):
