@@ -6,9 +6,12 @@ chains (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyweir.folders import scratch_folder
 from tallyweir.operators.skew import with_group_minimum
 from tallyweir.session import materialize
 
@@ -19,10 +22,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
     )
-    links = materialize(links.distinct())
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links.unionByName(links.select(F.col("root").alias("node"), "root").distinct())
+    stars = _as_stars(links.distinct())
+    return stars.unionByName(stars.select(F.col("root").alias("node"), "root").distinct())
+
+
+def _as_stars(links: DataFrame) -> DataFrame:
+    """Take steps until every component is a star.
+
+    Each step is stored as a table. A checkpoint would inherit the size estimate of the step's
+    joins, whose number of digits grows fourfold each time, until planning stalls on it.
+    """
+    spark = links.sparkSession
+    with scratch_folder(spark, "components") as scratch:
+        for step in count():
+            links.write.parquet(f"{scratch}/{step}")
+            links = spark.read.schema(links.schema).parquet(f"{scratch}/{step}")
+            if _are_stars(links):
+                return materialize(links)
+            links = _small_star(_large_star(links))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
