@@ -106,8 +106,9 @@ def count_deployments(spark: SparkSession, input: str, deployments: str, output:
     publish(_text_table(spark, reasons, "app_id", "reason"), f"{output}/rejected")
 
     items = read_countable(spark, input)
+    row_count = items.count() if accepted_windows else 0
     passes = (
-        tally_each(items, windows).select(
+        tally_each(items, windows, row_count).select(
             "app_id", "client_name", *window_bounds("size_ms"), *int32_counters()
         )
         for windows in in_passes(accepted_windows)

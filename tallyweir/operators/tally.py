@@ -7,7 +7,8 @@ or not) and ``record_time`` (their greatest event time).
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from tallyweir.functions.labels import (
     label_sums,
 )
 from tallyweir.functions.times import floor_to, period_start, utc_text, window_start_range
+from tallyweir.session import shuffle_tasks
 from tallyweir.windows import DEFAULT_WINDOW, WindowSpec
 
 CELL = ("client_name", "window_start")
@@ -38,6 +40,11 @@ RESULT_SCHEMA = """
 # Overlapping windows are assembled in stretches of this many window lengths.
 _STRETCH_WINDOWS = 16
 
+# A task holds all the windows that it assembles, so it should get no more than this many.
+WINDOWS_PER_TASK = 2_000_000
+# More tasks would cost more in shuffle blocks and small files than they save in memory.
+_MAX_ASSEMBLY_TASKS = 10_000
+
 
 def cell_counts() -> list[Column]:
     """Aggregates that turn labelled records into a cell."""
@@ -70,13 +77,18 @@ def tally(
     panes = items.groupBy(*by, pane).agg(*cell_counts())
     if window.is_tumbling:
         return panes
-    return _panes_to_windows(panes, by, _long(window.size_ms), _long(window.step_ms))
+    tasks = _assembly_tasks(items, [window])
+    return _panes_to_windows(panes, by, _long(window.size_ms), _long(window.step_ms), tasks)
 
 
-def tally_each(items: DataFrame, windows: Mapping[str, WindowSpec]) -> DataFrame:
+def tally_each(
+    items: DataFrame, windows: Mapping[str, WindowSpec], row_count: int | None = None
+) -> DataFrame:
     """Cells, with ``app_id`` and ``size_ms``, for several applications from one pass.
 
     Applications whose windows are made of the same panes share the count of those panes.
+    ``row_count`` bounds the number of records, if that is known. More records then get more tasks
+    instead of larger ones.
     """
     pane_widths = sorted({window.pane_ms for window in windows.values()})
     applications = (
@@ -97,7 +109,8 @@ def tally_each(items: DataFrame, windows: Mapping[str, WindowSpec]) -> DataFrame
         .where(F.col("pane_ms") == F.col("own_pane_ms"))
     )
     by = ["app_id", "size_ms", "client_name"]
-    return _panes_to_windows(panes, by, F.col("size_ms"), F.col("step_ms"))
+    tasks = _assembly_tasks(items, windows.values(), row_count)
+    return _panes_to_windows(panes, by, F.col("size_ms"), F.col("step_ms"), tasks)
 
 
 def tally_by_rules(
@@ -151,8 +164,24 @@ def window_bounds(size_ms: int | str) -> list[Column]:
     ]
 
 
+def _assembly_tasks(
+    items: DataFrame, windows: Iterable[WindowSpec], row_count: int | None = None
+) -> int:
+    """How many tasks add up panes into windows.
+
+    Left to itself, adaptive execution merges these tasks by the compressed size of their panes,
+    which says little about the memory that the windows take.
+    """
+    spark = items.sparkSession
+    if row_count is None:
+        return shuffle_tasks(spark)
+    per_record = sum(math.ceil(window.size_ms / window.step_ms) for window in windows)
+    needed = math.ceil(row_count * per_record / WINDOWS_PER_TASK)
+    return max(spark.sparkContext.defaultParallelism, min(needed, _MAX_ASSEMBLY_TASKS))
+
+
 def _panes_to_windows(
-    panes: DataFrame, by: Sequence[str], size_ms: Column, step_ms: Column
+    panes: DataFrame, by: Sequence[str], size_ms: Column, step_ms: Column, tasks: int
 ) -> DataFrame:
     """Add up panes into the windows that contain them.
 
@@ -169,7 +198,7 @@ def _panes_to_windows(
         panes.withColumn(
             "stretch", F.explode(F.sequence(floor_to(first, span), floor_to(last, span), span))
         )
-        .repartition(*by, stretch)
+        .repartition(tasks, *by, stretch)
         .withColumn("start_ms", F.explode(starts))
         .groupBy(*by, stretch, F.timestamp_millis("start_ms").alias("window_start"))
         .agg(*cell_sums())

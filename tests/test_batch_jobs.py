@@ -1,6 +1,7 @@
 """What the batch jobs write beside their results, and what happens when they run again."""
 
 import json
+import sys
 from datetime import date
 
 import pytest
@@ -114,6 +115,17 @@ def test_rejected_deployments_are_reported_and_passes_change_nothing(
     assert len(list(tmp_path.glob("counts/*/app=*"))) == 5
 
 
+def test_more_records_get_more_tasks_instead_of_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sys.modules[tally.__module__], "WINDOWS_PER_TASK", 1000, raising=False)
+    events = [(f"client-{number}", 3, at(DAY)) for number in range(10_000)]
+    log = write_file(tmp_path / "log.parquet", schemas.INPUT_LOG, input_rows(events))
+    apps = write_file(tmp_path / "apps.parquet", schemas.DEPLOYMENTS, [("a", "1h", "15m", None)])
+    counts = counting.count_deployments(spark, log, apps, str(tmp_path / "out"))
+    per_task = [windows for _, windows in rows(counts.groupBy(F.input_file_name()).count())]
+    assert sum(per_task) == 40_000
+    assert max(per_task) < 1500
+
+
 def test_positions_are_saved_only_after_the_counts(spark, hostile_data, tmp_path, monkeypatch):
     paths = [
         table_path(hostile_data, name) for name in ("input_log", "offset_commits", "deployments")

@@ -8,6 +8,7 @@ from tallyweir import schemas
 from tallyweir.operators.logs import repartition_log
 from tallyweir.plans import reports, tallies
 from tallyweir.plans.inputs import table_path
+from tallyweir.session import shuffle_tasks
 from tallyweir.sources.files import read_files
 
 
@@ -48,6 +49,11 @@ def test_counting_needs_one_shuffle(spark, small_data, executed_plan):
     assert executed_plan(tallies.tally_tumbling(spark, small_data)).count("Exchange") == 1
 
 
+def test_overlapping_windows_are_spread_however_small_their_panes(spark, small_data):
+    tasks = tallies.tally_trailing_hour(spark, small_data).rdd.getNumPartitions()
+    assert tasks == shuffle_tasks(spark)
+
+
 def test_counting_reads_only_the_columns_and_rows_it_needs(spark, small_data, capsys):
     tallies.tally_tumbling(spark, small_data).explain("formatted")
     details = dict(re.findall("^(PushedFilters|ReadSchema): (.*)", capsys.readouterr().out, re.M))
