@@ -62,14 +62,17 @@ def missed_deadlines(facts: DataFrame, deadline_ms: int, key_rows: int | None =
     from the greatest total down finds that for all records at once, without pairing them with the
     updates. ``key_rows`` bounds the number of facts of one key, if that is known.
     """
-    arrivals, published = facts.where(F.isnull("total")), facts.where(F.isnotnull("total"))
-    numbering = {"update_no": Total(F.lit(1))}
-    numbered = running(arrivals, RESULT_KEY, ["at"], numbering, group_rows=key_rows)
-    both = numbered.unionByName(published, allowMissingColumns=True)
+    # Keys tend to begin alike, so they sort much faster with their hash in front.
+    hashed, key = facts.withColumn("key_hash", F.xxhash64(*RESULT_KEY)), ["key_hash", *RESULT_KEY]
+    # Updates pass through the numbering uncounted, so that both scans share one shuffle.
+    is_arrival = F.isnull("total")
+    numbering = {"update_no": Total(is_arrival.cast("long"))}
+    numbered = running(hashed, key, ["at"], numbering, group_rows=key_rows)
+    both = numbered.withColumn("update_no", F.when(is_arrival, F.col("update_no")))
     # An update has no number, so it sorts before the record that has its total as number.
     covered = running(
         both.withColumn("depth", -F.coalesce("total", "update_no")),
-        RESULT_KEY,
+        key,
         ["depth", "update_no"],
         {"published_at": Least(F.when(F.isnotnull("total"), F.col("at")))},
         group_rows=key_rows,

@@ -178,13 +178,25 @@ class PartitionedTable(StoredTable):
         return self._load([f"{folders[part]}/{_PART}={part}" for part in sorted(wanted)])
 
     def replace(
-        self, rows: DataFrame, number: int, parts: Collection[int], note: dict | None = None
+        self,
+        rows: DataFrame,
+        number: int,
+        parts: Collection[int],
+        note: dict | None = None,
+        one_pass: bool = False,
     ) -> None:
-        """Make ``rows`` the whole content of ``parts``, and commit a ``note`` with them."""
+        """Make ``rows`` the whole content of ``parts``, and commit a ``note`` with them.
+
+        The rows are computed a second time to choose the ranges of the files. ``one_pass`` leaves
+        the splitting of large parts to adaptive execution instead, which stateful streams lack.
+        """
         untouched = {p: folder for p, folder in self._locations(number).items() if p not in parts}
-        # Ranges give a large part many tasks, and a small one a single file.
         filed = rows.select(F.expr(self.part).alias(_PART), *self.schema.names)
-        filed = filed.repartitionByRange(shuffle_tasks(rows.sparkSession), *filed.columns)
+        if one_pass:
+            filed = filed.hint("rebalance", _PART)
+        else:
+            # Ranges give a large part many tasks, and a small one a single file.
+            filed = filed.repartitionByRange(shuffle_tasks(rows.sparkSession), *filed.columns)
         self._write_once(filed, number, [_PART], {**(note or {}), "parts": untouched})
         if self.keep is not None and number >= self.keep:
             given_up, oldest_kept = (self._locations(number - self.keep + step) for step in (1, 2))

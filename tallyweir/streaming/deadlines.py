@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +13,11 @@ from tallyweir.operators.reconciliation import (
     missed_deadlines,
     publications,
 )
-from tallyweir.operators.tally import window_bounds
+from tallyweir.operators.tally import RESULT_KEY, window_bounds
 from tallyweir.operators.updates import flatten_updates
 from tallyweir.schemas import LOG_COLUMNS
-from tallyweir.session import cached
-from tallyweir.sinks.tables import PartitionedTable, by_hour_text
+from tallyweir.session import cached, materialize
+from tallyweir.sinks.tables import MAX_PARTS, PartitionedTable, by_hour_text
 from tallyweir.streaming.job import BatchwiseJob
 from tallyweir.streaming.settings import StreamSettings
 from tallyweir.streaming.state import STATES_KEPT, PartitionClocks
@@ -25,12 +27,16 @@ _MISS_SCHEMA = """
     client_name string, window_start string, window_stop string,
     update_no bigint, arrived_at timestamp, published_at timestamp"""
 
+# An hour's facts lie in this many parts. Batches add to them in turn, and leave the others alone.
+_LAYERS = 4
+
 
 class PublishDeadlines(BatchwiseJob):
     """Keep in ``misses`` the counted records whose result is not in the ``published`` log in time.
 
     Either stream may run ahead. Both are reduced to facts that are stored by the hour of their
-    window, and each batch judges the hours that it adds to anew, which removes disproved misses.
+    window, and each batch judges the keys that it adds to anew, which removes disproved misses.
+    Late records reach into most hours, so a batch neither judges nor rewrites all facts of those.
     """
 
     def __init__(
@@ -45,7 +51,8 @@ class PublishDeadlines(BatchwiseJob):
         self.deadline_ms = deadline_ms
         self.clocks = PartitionClocks(self.state / "clocks", self.window)
         hour = by_hour_text("window_start")
-        self.facts = PartitionedTable(self.state / "facts", FACT_SCHEMA, hour, STATES_KEPT)
+        schema, layer_of_hour = f"{FACT_SCHEMA}, layer int", f"layer * {MAX_PARTS} + {hour}"
+        self.facts = PartitionedTable(self.state / "facts", schema, layer_of_hour, STATES_KEPT)
         self.misses = PartitionedTable(self.output / "misses", _MISS_SCHEMA, hour, STATES_KEPT)
 
     def fixed_settings(self) -> dict:
@@ -60,11 +67,11 @@ class PublishDeadlines(BatchwiseJob):
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         with cached(batch), cached(self._new_facts(batch, number)) as added:
-            parts = self.facts.parts_of(added)
-            known = first_publications(added.unionByName(self.facts.read(number, parts)))
-            self.facts.replace(known, number, parts)
-        facts = self.facts.read(number + 1, parts)
-        self.misses.replace(missed_deadlines(facts, self.deadline_ms, facts.count()), number, parts)
+            keys = materialize(added.groupBy(*RESULT_KEY).count())
+            hours = self.misses.parts_of(keys)
+            self._add_facts(added, number, hours)
+            misses = self._misses_after(added, keys, number, hours)
+            self.misses.replace(misses, number, hours, one_pass=True)
 
     def result(self) -> DataFrame:
         return self.misses.read()
@@ -74,4 +81,32 @@ class PublishDeadlines(BatchwiseJob):
         bounds = window_bounds(self.window.size_ms)
         arrivals = counted.select("client_name", *bounds, F.col("appended_at").alias("at"))
         published = batch.where(F.isnotnull("fact")).select("fact.*")
-        return published.unionByName(arrivals, allowMissingColumns=True)
+        facts = first_publications(published.unionByName(arrivals, allowMissingColumns=True))
+        # Spark merges a bare union into the next one, and would then miss these rows in its cache.
+        return facts.select(*facts.columns)
+
+    def _add_facts(self, added: DataFrame, number: int, hours: Collection[int]) -> None:
+        layer = number % _LAYERS
+        parts = _fact_parts(hours, [layer])
+        facts = added.unionByName(self.facts.read(number, parts).drop("layer"))
+        self.facts.replace(facts.withColumn("layer", F.lit(layer)), number, parts, one_pass=True)
+
+    def _misses_after(
+        self, added: DataFrame, keys: DataFrame, number: int, hours: Collection[int]
+    ) -> DataFrame:
+        """All misses of a batch's ``hours``, given its ``keys`` with their ``count`` of facts."""
+        # With a hash join, the many stored rows of other keys need not be sorted.
+        key, touched = list(RESULT_KEY), keys.select(*RESULT_KEY).hint("shuffle_hash")
+        stored = self.facts.read(number, _fact_parts(hours, range(_LAYERS)))
+        earlier = materialize(stored.join(touched, key, "left_semi")).drop("layer")
+        key_rows = _greatest_count(keys) + _greatest_count(earlier.groupBy(*key).count())
+        judged = missed_deadlines(added.unionByName(earlier), self.deadline_ms, key_rows)
+        return judged.unionByName(self.misses.read(number, hours).join(touched, key, "left_anti"))
+
+
+def _fact_parts(hours: Collection[int], layers: Iterable[int]) -> set[int]:
+    return {layer * MAX_PARTS + hour for layer in layers for hour in hours}
+
+
+def _greatest_count(keys: DataFrame) -> int:
+    return keys.agg(F.max("count")).first()[0] or 0

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tallyweir import schemas
 from tallyweir.functions.labels import LABELS
+from tallyweir.operators.reconciliation import missed_deadlines
 from tallyweir.operators.updates import compact
 from tallyweir.plans import streams
 from tallyweir.plans.inputs_sql import INPUT
@@ -82,6 +83,32 @@ def test_a_miss_is_removed_when_a_later_batch_disproves_it(spark, tmp_path, monk
     assert stream.add(event, event).run("update_no", "published_at") == [(2, at(32)), (4, None)]
 
 
+def test_a_late_record_has_only_its_own_key_judged_and_written(spark, tmp_path, monkeypatch):
+    (tmp_path / "published").mkdir()
+    stream = Harness(spark, tmp_path, PublishDeadlines, str(tmp_path / "published"))
+    before = stream.add(*((name, 3, at(0)) for name in "abcde")).run("client_name", "update_no")
+    stored, judged = set(stream.job.facts.read().inputFiles()), []
+
+    def watched(facts, *arguments):
+        judged.extend(rows(facts, "client_name"))
+        return missed_deadlines(facts, *arguments)
+
+    monkeypatch.setattr("tallyweir.streaming.deadlines.missed_deadlines", watched)
+    assert stream.add(("e", 3, at(1))).run("client_name", "update_no") == [*before, ("e", 2)]
+    assert judged == [("e",), ("e",)]
+    assert spark.read.parquet(*set(stream.job.facts.read().inputFiles()) - stored).count() == 1
+
+
+def test_a_key_keeps_its_facts_when_a_layer_is_written_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyweir.streaming.deadlines._LAYERS", 2)
+    (tmp_path / "published").mkdir()
+    stream = Harness(spark, tmp_path, PublishDeadlines, str(tmp_path / "published"))
+    for offset in range(4):
+        stream.add_rows([(0, offset, at(4 - offset), "a", (3, at(0)))])
+        misses = stream.run("update_no", "arrived_at")
+    assert misses == [(number, at(number)) for number in range(1, 5)]
+
+
 def test_two_stages_count_what_one_would(spark, hostile_data):
     counts = f"""
         WITH {INPUT}
