@@ -55,29 +55,43 @@ def first_publications(facts: DataFrame) -> DataFrame:
     return facts.where(is_arrival).unionByName(earliest)
 
 
-def missed_deadlines(facts: DataFrame, deadline_ms: int, key_rows: int | None = None) -> DataFrame:
+def missed_deadlines(
+    facts: DataFrame, deadline_ms: int, key_rows: int | None = None, misses: DataFrame | None = None
+) -> DataFrame:
     """The counted records whose result was published late or never.
 
     A key's n-th record is covered by the first update whose counters add up to at least n. A scan
     from the greatest total down finds that for all records at once, without pairing them with the
     updates. ``key_rows`` bounds the number of facts of one key, if that is known.
+
+    An update can disprove a miss but never cause one. For a key that has gained nothing but
+    updates, its ``misses`` so far may therefore stand in for its earlier facts, as two facts each.
     """
+    facts = facts.withColumn("known_no", F.lit(None).cast("long"))
+    if misses is not None:
+        facts = facts.unionByName(_as_facts(misses))
     # Keys tend to begin alike, so they sort much faster with their hash in front.
     hashed, key = facts.withColumn("key_hash", F.xxhash64(*RESULT_KEY)), ["key_hash", *RESULT_KEY]
     # Updates pass through the numbering uncounted, so that both scans share one shuffle.
     is_arrival = F.isnull("total")
     numbering = {"update_no": Total(is_arrival.cast("long"))}
     numbered = running(hashed, key, ["at"], numbering, group_rows=key_rows)
-    both = numbered.withColumn("update_no", F.when(is_arrival, F.col("update_no")))
+    both = numbered.withColumn("update_no", F.when(is_arrival, F.coalesce("known_no", "update_no")))
     # An update has no number, so it sorts before the record that has its total as number.
     covered = running(
         both.withColumn("depth", -F.coalesce("total", "update_no")),
         key,
         ["depth", "update_no"],
-        {"published_at": Least(F.when(F.isnotnull("total"), F.col("at")))},
+        {"published_at": Least(F.when(F.isnull("update_no"), F.col("at")))},
         group_rows=key_rows,
     )
     in_time = F.col("published_at") <= shifted("at", deadline_ms)
     return covered.where(F.isnotnull("update_no") & ~in_time.eqNullSafe(True)).select(
         *RESULT_KEY, "update_no", F.col("at").alias("arrived_at"), "published_at"
     )
+
+
+def _as_facts(misses: DataFrame) -> DataFrame:
+    """Each miss as a record that keeps its number, and as the first update that covered it."""
+    record, update = "NULL, arrived_at, update_no", "update_no, published_at, NULL"
+    return misses.selectExpr(*RESULT_KEY, f"stack(2, {record}, {update}) AS (total, at, known_no)")

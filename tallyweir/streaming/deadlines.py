@@ -37,6 +37,7 @@ class PublishDeadlines(BatchwiseJob):
     Either stream may run ahead. Both are reduced to facts that are stored by the hour of their
     window, and each batch judges the keys that it adds to anew, which removes disproved misses.
     Late records reach into most hours, so a batch neither judges nor rewrites all facts of those.
+    It reads stored facts only for new records; new updates alone are held against stored misses.
     """
 
     def __init__(
@@ -67,7 +68,8 @@ class PublishDeadlines(BatchwiseJob):
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         with cached(batch), cached(self._new_facts(batch, number)) as added:
-            keys = materialize(added.groupBy(*RESULT_KEY).count())
+            gains = F.count("*").alias("count"), F.bool_or(F.isnull("total")).alias("has_arrival")
+            keys = materialize(added.groupBy(*RESULT_KEY).agg(*gains))
             hours = self.misses.parts_of(keys)
             self._add_facts(added, number, hours)
             misses = self._misses_after(added, keys, number, hours)
@@ -80,7 +82,8 @@ class PublishDeadlines(BatchwiseJob):
         counted = self.clocks.admit(batch.where(F.isnull("fact")).drop("fact"), number)
         bounds = window_bounds(self.window.size_ms)
         arrivals = counted.select("client_name", *bounds, F.col("appended_at").alias("at"))
-        published = batch.where(F.isnotnull("fact")).select("fact.*")
+        # No total is null here. Saying so spares a scan of the batch for arrivals among updates.
+        published = batch.where(F.isnotnull("fact")).select("fact.*").fillna({"total": 0})
         facts = first_publications(published.unionByName(arrivals, allowMissingColumns=True))
         # Spark merges a bare union into the next one, and would then miss these rows in its cache.
         return facts.select(*facts.columns)
@@ -95,13 +98,36 @@ class PublishDeadlines(BatchwiseJob):
         self, added: DataFrame, keys: DataFrame, number: int, hours: Collection[int]
     ) -> DataFrame:
         """All misses of a batch's ``hours``, given its ``keys`` with their ``count`` of facts."""
+        arrival_hour = F.when(F.col("has_arrival"), F.expr(self.misses.part))
+        most_added, arrival_hours = keys.agg(F.max("count"), F.collect_set(arrival_hour)).first()
+        stored = materialize(self._needed_state(keys, number, hours, arrival_hours))
+
+        is_touched, is_miss = F.isnotnull("has_arrival"), F.isnotnull("update_no")
+        size = (F.count("*") + F.count_if(is_miss)).alias("count")
+        most_stored = _greatest_count(stored.where(is_touched).groupBy(*RESULT_KEY).agg(size))
+        key_rows = (most_added or 0) + most_stored
+
+        facts = added.unionByName(stored.where(~is_miss).select(*added.columns))
+        misses = stored.where(is_miss).withColumnRenamed("at", "arrived_at")
+        judged = missed_deadlines(facts, self.deadline_ms, key_rows, misses.where(is_touched))
+        return judged.unionByName(misses.where(~is_touched).select(*judged.columns))
+
+    def _needed_state(
+        self, keys: DataFrame, number: int, hours: Collection[int], arrival_hours: Collection[int]
+    ) -> DataFrame:
+        """The stored facts of the keys that gain a record, and the stored misses of all others.
+
+        ``has_arrival`` is null where a key is not among the batch's ``keys``.
+        """
+        facts = self.facts.read(number, _fact_parts(arrival_hours, range(_LAYERS))).drop("layer")
+        misses = self.misses.read(number, hours).withColumnRenamed("arrived_at", "at")
+        is_fact = F.isnull("update_no")
         # With a hash join, the many stored rows of other keys need not be sorted.
-        key, touched = list(RESULT_KEY), keys.select(*RESULT_KEY).hint("shuffle_hash")
-        stored = self.facts.read(number, _fact_parts(hours, range(_LAYERS)))
-        earlier = materialize(stored.join(touched, key, "left_semi")).drop("layer")
-        key_rows = _greatest_count(keys) + _greatest_count(earlier.groupBy(*key).count())
-        judged = missed_deadlines(added.unionByName(earlier), self.deadline_ms, key_rows)
-        return judged.unionByName(self.misses.read(number, hours).join(touched, key, "left_anti"))
+        return (
+            facts.unionByName(misses, allowMissingColumns=True)
+            .join(keys.drop("count").hint("shuffle_hash"), list(RESULT_KEY), "left")
+            .where(F.when(F.col("has_arrival"), is_fact).otherwise(~is_fact))
+        )
 
 
 def _fact_parts(hours: Collection[int], layers: Iterable[int]) -> set[int]:

@@ -1,13 +1,16 @@
 """What streaming jobs keep, read and let go, and the jobs that join two logs or two stages."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyweir import schemas
 from tallyweir.functions.labels import LABELS
 from tallyweir.operators.reconciliation import missed_deadlines
+from tallyweir.operators.skew import MAX_GROUP_ROWS_SETTING
 from tallyweir.operators.updates import compact
 from tallyweir.plans import streams
 from tallyweir.plans.inputs_sql import INPUT
+from tallyweir.session import session_defaults
 from tallyweir.sinks.tables import PartitionedTable
 from tallyweir.streaming.deadlines import PublishDeadlines
 from tallyweir.streaming.open_windows import ExpiringWindows
@@ -109,6 +112,45 @@ def test_a_key_keeps_its_facts_when_a_layer_is_written_again(spark, tmp_path, mo
     assert misses == [(number, at(number)) for number in range(1, 5)]
 
 
+@pytest.mark.parametrize("limits", [{}, {MAX_GROUP_ROWS_SETTING: "3"}], ids=["whole", "split"])
+def test_updates_alone_are_judged_without_the_stored_facts(spark, tmp_path, monkeypatch, limits):
+    def publish(offset, *updates):
+        bounds = ("1970-01-01T00:00:00Z", "1970-01-01T00:00:20Z")
+        log = [
+            (0, offset + n, at(seconds), None, (name, *bounds), by3 and (by3, 0, None))
+            for n, (name, by3, seconds) in enumerate(updates)
+        ]
+        write_file(tmp_path / "published" / f"{offset}.parquet", schemas.OUTPUT_LOG, log * 2)
+
+    stream = Harness(spark, tmp_path, PublishDeadlines, str(tmp_path / "published"))
+    stream.add(*[("a", 3, at(0))] * 5, ("b", 3, at(0)), (None, 3, at(0)))
+    stream.add_rows([(1, 0, None, "c", (3, at(0)))] * 2)
+    publish(0, ("a", 1, 1), ("a", 3, 50))
+    assert len(stream.run()) == 7
+
+    read, files = stream.job.facts.read, []
+
+    def watched(*arguments):
+        files.extend(read(*arguments).inputFiles())
+        return read(*arguments)
+
+    monkeypatch.setattr(stream.job.facts, "read", watched)
+    publish(10, ("a", 2, 31), ("a", 4, 60), ("a", None, 2), (None, 9, 2), ("c", 1, 2), ("d", 1, 2))
+    with session_defaults(spark, limits):
+        assert stream.run("client_name", "update_no", "arrived_at", "published_at") == [
+            ("a", 3, at(2), at(50)),
+            ("a", 4, at(3), at(60)),
+            ("a", 5, at(4), None),
+            ("b", 1, at(5), None),
+            ("c", 1, None, at(2)),
+            ("c", 2, None, None),
+        ]
+    assert files == []
+
+    stream.add(("d", 3, at(0))).add_rows([(2, 0, at(0.5), "a", (3, at(0)))])
+    assert stream.run() == rows(missed_deadlines(read().drop("layer"), stream.job.deadline_ms))
+
+
 def test_two_stages_count_what_one_would(spark, hostile_data):
     counts = f"""
         WITH {INPUT}
