Count the labelled log in one pass in label_wire_service

Symptom: The counting stage of label_wire_service read and decoded every message twice, and merged each count twice: in the state store, and again when its table was read.
Evidence: On 0.06 GB, counts and quarantine each scanned the 3.92 million labelled messages. The three stages with the second scan and the state store took 35 of 78 CPU seconds.
Fix: One grouping per batch serves both tables, and the counts table adds up the batches when it is read or folded, so the state store goes. The counts are stored differently: a counting stage started before this refuses its old state, and must recount the labelled log under a new application id and output.
Effect: at 1 GB of input CPU 1350 -> 796 s, shuffle 1.11 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 4.94 -> 5.09 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 5417 -> 3071 s, shuffle 6.13 -> 5.50 GB, spill 0.00 -> 0.00 GB, read 29.63 -> 30.61 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 369 -> 638 MB; with hot keys, at 1 GB of input CPU 1380 -> 916 s, shuffle 1.06 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 4.98 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -299,6 +299,29 @@ class KeyedTable(StoredTable):
         )
 
 
+class AggregateTable(KeyedTable):
+    """A keyed table in which a write adds to a key's row instead of replacing or deleting it.
+
+    ``aggregates`` names the SQL function, such as ``sum`` or ``max``, by which reading and folding
+    merge each value column. The other columns are the key.
+    """
+
+    kind = "increments"
+
+    def __init__(self, root: Folder, schema: StructType | str, aggregates: Mapping[str, str]):
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        super().__init__(root, fields, [name for name in fields.names if name not in aggregates])
+        self.aggregates = dict(aggregates)
+
+    def definition(self) -> dict:
+        return {"schema": self.schema.toDDL(), "aggregates": self.aggregates}
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        merges = self.aggregates | {_WRITTEN_IN: "max"}
+        merged = (F.call_function(merge, F.col(name)).alias(name) for name, merge in merges.items())
+        return changes.groupBy(*self.key).agg(*merged).withColumn(DELETED, F.lit(False))
+
+
 def publish(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet"
 ) -> DataFrame:
@@ -346,7 +369,7 @@ def hours_between(first_ms: int, last_ms: int) -> set[int]:
 
 def _open_table(spark: SparkSession, path: str) -> StoredTable:
     root = Folder(spark, path)
-    for table_type in (Snapshots, AppendLog, KeyedTable, PartitionedTable):
+    for table_type in (Snapshots, AppendLog, KeyedTable, PartitionedTable, AggregateTable):
         commits = Commits(root, table_type.kind)
         if count := commits.next_number():
             return table_type(root, **commits.note(count - 1)["table"])

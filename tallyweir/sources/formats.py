@@ -52,12 +52,12 @@ class TypedRecords:
         """Whether a decoded record reaches the count."""
         return is_countable()
 
-    def sift(self, records: DataFrame) -> DataFrame:
+    def sift(self, records: DataFrame, columns: Sequence[str] = COUNTED_COLUMNS) -> DataFrame:
         """Keep of decoded records only what ``accepted`` and ``rejected`` need, to be cached."""
         is_bad = F.col("reason").isNotNull()
         original = F.struct(*StructType.fromDDL(self.input_schema).names, "reason")
         return records.where(is_bad | self.is_counted()).select(
-            *COUNTED_COLUMNS, F.when(is_bad, original).alias("rejected")
+            *columns, F.when(is_bad, original).alias("rejected")
         )
 
     def encode_updates(self, updates: DataFrame) -> DataFrame:

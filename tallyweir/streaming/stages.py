@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyweir.functions.times import epoch
 from tallyweir.operators.records import is_usable
 from tallyweir.operators.tally import with_windows
 from tallyweir.session import cached
-from tallyweir.sinks.tables import KeyedTable
+from tallyweir.sinks.tables import AggregateTable
 from tallyweir.sources.formats import LABELLED_FRAMES, LabelledFrames, rejected
-from tallyweir.streaming.job import BatchwiseJob, StreamJob, drain
+from tallyweir.streaming.job import BatchwiseJob, StreamJob
 from tallyweir.streaming.settings import StreamSettings
 
 
@@ -58,6 +59,7 @@ class CountingStage(BatchwiseJob):
     """Keep in ``counts`` how many labelled messages have each key and value in each window.
 
     No message is too late. Unreadable frames and unknown label numbers go to ``quarantine``.
+    One pass over a batch serves both tables, and ``counts`` adds up what the batches have counted.
     """
 
     key = ("window_start", "key_bytes", "value_bytes")
@@ -69,24 +71,35 @@ class CountingStage(BatchwiseJob):
         super().__init__(spark, settings)
         if not isinstance(self.format, LabelledFrames):
             raise ValueError("the counting stage's record format must be labelled-wire")
-        self.counts = KeyedTable(self.output / "counts", self.schema, self.key)
+        from_frames = {"client_name": "any_value", "item_type": "any_value"}
+        aggregates = {**from_frames, "events": "sum", "record_time": "max"}
+        self.counts = AggregateTable(self.output / "counts", self.schema, aggregates)
+
+    def fixed_settings(self) -> dict:
+        return {**super().fixed_settings(), "counts": self.counts.kind}
 
     def transform(self, log: DataFrame) -> DataFrame:
-        counts = (
-            with_windows(self.counted(log), self.window)
-            .groupBy(*self.key, "client_name", "item_type")
-            .agg(F.count("*").alias("events"), F.max("event_time").alias("record_time"))
-        )
-        unusable = self.format.sift(self.decoded(log)).select("rejected").dropna()
-        return counts.unionByName(unusable, allowMissingColumns=True)
+        columns = ("key_bytes", "value_bytes", "record_time", "appended_at")
+        messages = self.format.sift(self.decoded(log), columns)
+        # A rejected message is kept once, with or without a time: the epoch lies in one window.
+        time = F.when(F.isnull("rejected"), F.col("record_time")).otherwise(epoch())
+        return with_windows(messages.withColumn("event_time", time), self.window)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        if number in self.counts.commits:
-            drain(batch)
-            return
-        with cached(batch):
-            self.quarantine.append(rejected(batch), number)
-            self.counts.upsert(batch.where(F.isnull("rejected")), number)
+        with cached(self._condensed(batch)) as messages:
+            self.quarantine.append(rejected(messages), number)
+            self.counts.upsert(self.counted(messages), number)
 
     def result(self) -> DataFrame:
         return self.counts.read()
+
+    def _condensed(self, batch: DataFrame) -> DataFrame:
+        """One message for all ``events`` with its frames and window. Rejected ones stay apart."""
+        rejected_no = F.when(F.isnotnull("rejected"), F.monotonically_increasing_id())
+        latest = (F.max(name).alias(name) for name in ("record_time", "appended_at"))
+        return (
+            batch.withColumn("rejected_no", rejected_no)
+            .groupBy(*self.key, "rejected", "rejected_no")
+            .agg(F.count("*").alias("events"), *latest)
+            .drop("rejected_no")
+        )

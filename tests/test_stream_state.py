@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyweir import schemas
+from tallyweir import WindowSpec, schemas
 from tallyweir.functions.labels import LABELS
 from tallyweir.operators.reconciliation import missed_deadlines
 from tallyweir.operators.skew import MAX_GROUP_ROWS_SETTING
@@ -11,7 +11,7 @@ from tallyweir.operators.updates import compact
 from tallyweir.plans import streams
 from tallyweir.plans.inputs_sql import INPUT
 from tallyweir.session import session_defaults
-from tallyweir.sinks.tables import PartitionedTable
+from tallyweir.sinks.tables import AggregateTable, PartitionedTable, read_table
 from tallyweir.streaming.deadlines import PublishDeadlines
 from tallyweir.streaming.open_windows import ExpiringWindows
 from tallyweir.streaming.service import ChangelogService, TallyService
@@ -182,3 +182,32 @@ def test_each_stage_quarantines_what_it_cannot_use(spark, tmp_path, monkeypatch)
     assert second.run("item_type", "events", "record_time") == [("by5", 2, at(5))]
     reasons = second.job.quarantine.read().groupBy("reason").agg(F.count("*"))
     assert dict(rows(reasons)) == {"unknown_label": 2, "value_bad_body": 1, "value_wrong_schema": 1}
+
+
+def test_the_counting_stage_reads_each_message_once(spark, tmp_path):
+    settings = {"window": WindowSpec.parse("40s", "20s"), "max_lead_ms": 60_000}
+    stage = Harness(spark, tmp_path, CountingStage, record_format="labelled-wire", **settings)
+    key, value = frame(11, "a"), frame(15, 1)
+    # The bad frames are made up for the test.
+    bad = [(b"?", value, at(30)), (key, None, at(30)), (key, value, None), (key, value, at(61))]
+    others = [(key, value, at(30)), (key, value, at(45)), (None, value, at(30))]
+    log = [(0, offset, at(0), *message) for offset, message in enumerate(bad + others)]
+    for delivery in (log * 2, log, []):
+        counts = stage.add_rows(delivery).run("window_start", "events", "record_time")
+        assert stage.query.lastProgress.numInputRows == len(delivery)
+
+    assert counts == [(at(0), 3, at(30)), (at(20), 6, at(45)), (at(40), 3, at(45))]
+    reasons = ["key_bad_header", "value_missing", "no_event_time", "from_future"]
+    quarantined = [(*row, reason) for row, reason in zip(log, reasons) for _ in range(3)]
+    assert rows(stage.job.quarantine.read()) == quarantined
+
+
+def test_the_counting_stage_keeps_its_totals_through_folds(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(AggregateTable, "FAN_IN", 2)
+    stage = Harness(spark, tmp_path, CountingStage, record_format="labelled-wire")
+    for offset in range(5):
+        stage.add_rows([(0, offset, at(0), frame(11, ""), frame(15, 3), at(9 - offset))])
+        if offset == 3:
+            stage.crash(monkeypatch, after_writes=2)
+        assert stage.run("client_name", "events", "record_time") == [("", offset + 1, at(9))]
+    assert rows(read_table(spark, stage.job.counts.root.path)) == rows(stage.job.result())
