@@ -34,7 +34,7 @@ def with_stream_time(
 ) -> DataFrame:
     """Add each record's ``stream_time``, going on from the partitions' ``clocks`` if given.
 
-    ``row_count`` bounds the number of records, if that is known.
+    ``row_count`` bounds the number of records of one partition, if that is known.
     """
     timed = _in_offset_order(items, row_count, stream_time=Greatest("event_time"))
     if clocks is None:
@@ -47,12 +47,12 @@ def with_stream_time(
 
 
 def advance_clocks(clocks: DataFrame, items: DataFrame) -> DataFrame:
-    """Each partition's stream time once ``items`` have been read."""
+    """Each partition's stream time once ``items`` have been read, and its ``new_rows`` of those."""
     times = items.select("partition_no", F.col("event_time").alias("stream_time"))
     return (
-        clocks.unionByName(times)
+        clocks.unionByName(times.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
         .groupBy("partition_no")
-        .agg(F.max("stream_time").alias("stream_time"))
+        .agg(F.max("stream_time").alias("stream_time"), F.count("is_new").alias("new_rows"))
     )
 
 

@@ -45,7 +45,7 @@ class OpenWindows(BatchwiseJob):
     def result(self) -> DataFrame:
         """The saved state itself; the input is not read."""
         number = self.windows.next_number()
-        return self.windows.read(number).join(self.clocks.table.read(number), "partition_no")
+        return self.windows.read(number).join(self.clocks.read(number), "partition_no")
 
     def changing_windows(self, added: DataFrame, number: int) -> tuple[DataFrame, set[int]]:
         """The hours that a batch adds to or closes, and their windows with the new stream time."""
@@ -58,16 +58,16 @@ class OpenWindows(BatchwiseJob):
             .agg(*label_sums())
             .select(*PARTITION_CELL, *int32_counters())
         )
-        return windows.join(self.clocks.table.read(number + 1), "partition_no"), parts
+        return windows.join(self.clocks.read(number + 1), "partition_no"), parts
 
     def _closing_hours(self, number: int) -> DataFrame:
         """The start of each hour with windows that a partition had open and now has closed."""
-        before = self.clocks.table.read(number).withColumnRenamed("stream_time", "before")
+        before = self.clocks.read(number).withColumnRenamed("stream_time", "before")
         was, now = F.unix_millis("before"), F.unix_millis("stream_time")
         first, last = was - self.window.retention_ms, F.least(was, now - self.window.retention_ms)
         hours = F.explode(F.sequence(F.floor(first / HOUR_MS), F.floor(last / HOUR_MS)))
         return (
-            before.join(self.clocks.table.read(number + 1), "partition_no")
+            before.join(self.clocks.read(number + 1), "partition_no")
             .where(now > was)
             .select(hours.alias("hour"))
             .select(F.timestamp_millis(F.col("hour") * HOUR_MS))

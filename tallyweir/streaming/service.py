@@ -125,10 +125,12 @@ class TallyService(ChangelogService):
         ended = hours_between(was_closed, closed - HOUR_MS) - extent.parts
         cells = cells.unionByName(self.cells.read(number, ended))
         self.cells.replace(
-            cells.where(F.unix_millis("window_start") > closed),
+            # Comparing the bare column lets the reader skip the files of closed hours.
+            cells.where(F.col("window_start") > F.timestamp_millis(F.lit(closed))),
             number,
             extent.parts | ended,
             note={"horizons": [closed, max(closed, forgotten)]},
+            one_pass=True,
         )
 
     def _horizons(self, before: int) -> list[int]:

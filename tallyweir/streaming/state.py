@@ -61,27 +61,32 @@ class CellTable(PartitionedTable):
 
 
 class PartitionClocks:
-    """Each input partition's stream time."""
+    """Each input partition's stream time, saved with the number of rows that a batch brought it."""
 
     def __init__(self, folder: Folder, window: WindowSpec):
-        self.table = Snapshots(folder, CLOCK_SCHEMA, keep=STATES_KEPT)
+        self.table = Snapshots(folder, f"{CLOCK_SCHEMA}, new_rows bigint", keep=STATES_KEPT)
         self.window = window
 
+    def read(self, before: int) -> DataFrame:
+        """The clocks that a batch starts from."""
+        return self.table.read(before).drop("new_rows")
+
     def advance(self, items: DataFrame, number: int) -> DataFrame:
         """Save and return the clocks as they are after a batch."""
-        return self.table.write(advance_clocks(self.table.read(number), items), number)
+        return self.table.write(advance_clocks(self.read(number), items), number)
 
     def admit(self, items: DataFrame, number: int) -> DataFrame:
         """Advance the clocks by a cached batch, and give its records per window still open."""
-        self.advance(items, number)
-        return on_time(items, self.window, self.table.read(number), items.count())
+        # One row per partition of the log is too little to be worth a shuffle.
+        fullest = self.advance(items, number).coalesce(1).agg(F.max("new_rows")).first()[0]
+        return on_time(items, self.window, self.read(number), fullest)
 
     def closed_until(self, number: int, partitions: int | None = None) -> int | None:
         """Up to what start, in epoch milliseconds, windows are closed everywhere after a batch.
 
         None while no partition, or fewer than the expected ``partitions``, has brought a record.
         """
-        clocks = self.table.read(number + 1)
+        clocks = self.read(number + 1).coalesce(1)
         seen, slowest = clocks.agg(F.count("*"), F.min(F.unix_millis("stream_time"))).first()
         return slowest - self.window.retention_ms if seen >= (partitions or 1) else None
 

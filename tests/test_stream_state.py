@@ -10,7 +10,7 @@ from tallyweir.operators.skew import MAX_GROUP_ROWS_SETTING
 from tallyweir.operators.updates import compact
 from tallyweir.plans import streams
 from tallyweir.plans.inputs_sql import INPUT
-from tallyweir.session import session_defaults
+from tallyweir.session import materialize, session_defaults
 from tallyweir.sinks.tables import AggregateTable, PartitionedTable, read_table
 from tallyweir.streaming.deadlines import PublishDeadlines
 from tallyweir.streaming.open_windows import ExpiringWindows
@@ -19,7 +19,7 @@ from tallyweir.streaming.stages import CountingStage, LabellingStage
 from tests.compare import rows, sql_rows
 from tests.frames import frame
 from tests.harness import Harness
-from tests.tables import DAY, at, write_file
+from tests.tables import DAY, at, input_rows, write_file
 
 
 def test_a_small_batch_reads_only_its_own_hour_of_a_large_state(spark, tmp_path, monkeypatch):
@@ -52,6 +52,46 @@ def test_idle_hours_expire_and_a_late_partition_gets_their_counts_back(spark, tm
     assert published == [(at(9), 4), (at(7201), 2), (at(3 * DAY), 1)]
 
 
+@pytest.mark.parametrize(("group_rows", "summaries"), [(4, 0), (3, 1)])
+def test_a_batch_is_summed_up_in_blocks_only_if_a_partition_is_crowded(
+    spark, tmp_path, monkeypatch, group_rows, summaries
+):
+    events = [("a", 3, at(0)), ("a", 5, at(DAY)), ("a", 3, at(1)), (None, 3, at(0)), ("a", 3, None)]
+    stream, made = Harness(spark, tmp_path, TallyService), []
+    for partition in range(2):
+        log = input_rows(events, partition)
+        stream.add_rows([*log, log[0]])
+
+    def watched(blocks):
+        made.append(blocks)
+        return materialize(blocks)
+
+    monkeypatch.setattr("tallyweir.operators.scan.materialize", watched)
+    with session_defaults(spark, {MAX_GROUP_ROWS_SETTING: str(group_rows)}):
+        updates = stream.run("by3", "by5")
+        assert stream.add_rows([]).run("by3", "by5") == updates
+    assert updates == [(0, 1), (0, 2), (1, 0), (2, 0), (3, 0), (4, 0)]
+    assert len(made) == summaries
+
+
+def test_state_is_saved_in_one_pass_that_skips_closed_hours(spark, tmp_path, monkeypatch, capsys):
+    stream = Harness(spark, tmp_path, TallyService)
+    stream.add(*(("a", 3, at(seconds)) for seconds in (0, 7200, 7220))).run()
+    write = stream.job.cells._write_once
+
+    def explained(cells, *arguments):
+        cells.explain("formatted")
+        write(cells, *arguments)
+
+    monkeypatch.setattr(stream.job.cells, "_write_once", explained)
+    stream.add(("a", 3, at(7201)), ("a", 3, at(7221)), ("a", 3, at(DAY + 7200))).run()
+    kept = rows(stream.job.cells.read(), "window_start", "by3")
+    assert kept == [(at(7220), 2), (at(DAY + 7200), 1)]
+    plan = capsys.readouterr().out
+    assert "GreaterThan(window_start," in plan
+    assert "rangepartitioning" not in plan
+
+
 def test_each_partition_expires_its_own_windows_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tallyweir.streaming.open_windows.STATES_KEPT", 2)
     stream = Harness(spark, tmp_path, ExpiringWindows)
