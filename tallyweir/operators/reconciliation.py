@@ -67,7 +67,6 @@ def missed_deadlines(
     An update can disprove a miss but never cause one. For a key that has gained nothing but
     updates, its ``misses`` so far may therefore stand in for its earlier facts, as two facts each.
     """
-    facts = facts.withColumn("known_no", F.lit(None).cast("long"))
     if misses is not None:
         facts = facts.unionByName(_as_facts(misses))
     # Keys tend to begin alike, so they sort much faster with their hash in front.
@@ -76,13 +75,15 @@ def missed_deadlines(
     is_arrival = F.isnull("total")
     numbering = {"update_no": Total(is_arrival.cast("long"))}
     numbered = running(hashed, key, ["at"], numbering, group_rows=key_rows)
-    both = numbered.withColumn("update_no", F.when(is_arrival, F.coalesce("known_no", "update_no")))
+    total = F.col("total")
+    update_no = F.when(is_arrival, F.col("update_no")).when(total < 0, -total)
+    both = numbered.withColumn("update_no", update_no)
     # An update has no number, so it sorts before the record that has its total as number.
     covered = running(
-        both.withColumn("depth", -F.coalesce("total", "update_no")),
+        both.withColumn("depth", -F.coalesce("update_no", "total")),
         key,
         ["depth", "update_no"],
-        {"published_at": Least(F.when(F.isnull("update_no"), F.col("at")))},
+        {"published_at": Least(F.when(total > 0, F.col("at")))},
         group_rows=key_rows,
     )
     in_time = F.col("published_at") <= shifted("at", deadline_ms)
@@ -92,6 +93,10 @@ def missed_deadlines(
 
 
 def _as_facts(misses: DataFrame) -> DataFrame:
-    """Each miss as a record that keeps its number, and as the first update that covered it."""
-    record, update = "NULL, arrived_at, update_no", "update_no, published_at, NULL"
-    return misses.selectExpr(*RESULT_KEY, f"stack(2, {record}, {update}) AS (total, at, known_no)")
+    """Each miss as its record, and as the first update that covered it.
+
+    The record keeps its number as a negative total, which no update has. A column of its own would
+    widen every row that is sorted.
+    """
+    record, update = "-update_no, arrived_at", "update_no, published_at"
+    return misses.selectExpr(*RESULT_KEY, f"stack(2, {record}, {update}) AS (total, at)")
